@@ -1,0 +1,83 @@
+"""A Parquet table partitioned by ``trade_date`` whose days can be replaced safely."""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from halfpast.frames import local_frame
+from halfpast.storage import FileSystem, materialize
+
+
+def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    """Replace the Parquet partitions that ``rows`` has values for, and leave all others."""
+    writer = rows.write.partitionBy(*columns).option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite")
+
+
+def read_partitions(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table with a declared schema; empty if nothing has been written yet."""
+    if not FileSystem(spark, path).exists(path):
+        return local_frame(spark, [], schema)
+    return spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)
+
+
+@dataclass(frozen=True)
+class DayTable:
+    """A table with a declared ``schema`` and one writer at a time. It need not exist yet."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+
+    def read(self, days: Iterable[dt.date] | None = None) -> DataFrame:
+        """The stored rows; of the given days only, without listing the files of the others."""
+        stored = {entry.name for entry in self._files.entries(self.path)}
+        if days is not None:
+            stored &= {f"trade_date={day.isoformat()}" for day in days}
+        if not stored:
+            return local_frame(self.spark, [], self.schema)
+        paths = [self.path] if days is None else [f"{self.path}/{name}" for name in sorted(stored)]
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return self._conformed(reader.parquet(*paths))
+
+    def write_days(self, rows: DataFrame) -> None:
+        """Replace the days that ``rows`` has. Use it for rows that can be computed again."""
+        clustered = self._conformed(rows).hint("rebalance", "trade_date")
+        overwrite_partitions(clustered, self.path, "trade_date")
+
+    def revise_days(self, rows: DataFrame) -> None:
+        """Replace days by rows that were computed from this very table.
+
+        Spark swaps a day's folder in two steps, and a crash between them would lose rows that
+        exist nowhere else. So the new rows are journalled first; see :meth:`recover`.
+        """
+        files = self._files
+        with files.scratch(self._journals) as journal:
+            saved = materialize(self._conformed(rows), f"{journal}/rows")
+            files.touch(f"{journal}/complete")
+            self.write_days(saved)
+            files.touch(f"{journal}/applied")
+
+    def recover(self) -> None:
+        """Finish a revision that was interrupted. Call it before reading rows to revise."""
+        files = self._files
+        for journal in (entry.path for entry in files.entries(self._journals)):
+            if files.exists(f"{journal}/complete") and not files.exists(f"{journal}/applied"):
+                self.write_days(self.spark.read.schema(self.schema).parquet(f"{journal}/rows"))
+                files.touch(f"{journal}/applied")
+
+    @property
+    def _files(self) -> FileSystem:
+        return FileSystem(self.spark, self.path)
+
+    @property
+    def _journals(self) -> str:
+        return f"{self.path}/_journal"
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*StructType.fromDDL(self.schema).names)
