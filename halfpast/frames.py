@@ -63,8 +63,8 @@ def join_per_day(rows: DataFrame, per_day: DataFrame) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give a scan with fewer splits than cores to all cores, ahead of costly per-row work."""
+    """Give a scan that would leave most cores idle to all of them, ahead of costly per-row work."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.select(*STOCK_DAY).rdd.getNumPartitions() >= cores:
+    if scan.select(*STOCK_DAY).rdd.getNumPartitions() > cores / 2:
         return scan
     return scan.repartition(cores, *STOCK_DAY)

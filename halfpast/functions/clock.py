@@ -60,7 +60,9 @@ def slot_end(slot: Column) -> Column:
 def date_in_file_name(name: Column) -> Column:
     """The ``YYYYMMDD`` or ``YYYY-MM-DD`` that ends a CSV file's stem, whatever precedes it."""
     stem = F.replace(F.substring_index(name, ".csv", 1), F.lit("-"))
-    return F.try_to_date(F.right(stem, F.lit(8)), "yyyyMMdd")
+    # Casting an ISO date is several times faster than parsing with a pattern.
+    with_day = F.overlay(F.substring(stem, -8, 8), F.lit("-"), 7, 0)
+    return F.overlay(with_day, F.lit("-"), 5, 0).try_cast("date")
 
 
 def is_within(day: Column, days: DateRange) -> Column:

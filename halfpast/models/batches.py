@@ -34,3 +34,8 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
 def from_padded(values: pa.Array, present: np.ndarray) -> pa.Array:
     """Regroup one value per present place into the lists that :func:`to_padded` took apart."""
     return pa.ListArray.from_arrays(np.append(0, present.sum(axis=1).cumsum()), values)
+
+
+def repeated(value: float, count: int) -> pa.Array:
+    """One number many times over, with null for NaN."""
+    return pa.array(np.full(count, value), from_pandas=True)

@@ -88,6 +88,11 @@ def tree_scores(model: TreeModel, columns: np.ndarray) -> np.ndarray:
     return np.stack([tree.values.take(reached_leaves(tree, columns)) for tree in model.trees])
 
 
+def total_scores(model: TreeModel, columns: np.ndarray) -> np.ndarray:
+    """Each row's score, added up in the order of the trees."""
+    return sum(tree.values.take(reached_leaves(tree, columns)) for tree in model.trees)
+
+
 def scores_without_each_feature(model: TreeModel, columns: np.ndarray) -> np.ndarray:
     """Scores with each feature in turn missing, then the plain score: (features + 1, rows).
 
@@ -103,7 +108,7 @@ def scores_without_each_feature(model: TreeModel, columns: np.ndarray) -> np.nda
             left, right = ends.pop(split.left), ends.pop(split.right)
             left_taken = goes_left(split, columns)
             ends[split.node] = {
-                blank: _choose(left_taken, left.get(blank, left[plain]), right.get(blank, right[plain]))
+                blank: _choose(left_taken, *(end.get(blank, end[plain]) for end in (left, right)))
                 for blank in left | right
             }
             null_side = left if split.null_left else right

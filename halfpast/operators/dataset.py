@@ -59,7 +59,7 @@ def build_dataset(
     lags = settings.lags
     days = with_liquidity_weight(stock_day_targets(reports, daily, settings))
     days = with_market_regime(with_daily_lags(days, lags.daily), models)
-    intraday = intraday_lags(reports, lags.intraday, settings.cutoff)
+    intraday = intraday_lags(reports, lags.intraday, settings.cutoff, counted=days)
     rows = (
         days.where("is_complete")
         .join(intraday.withColumn("has_cutoff_bar", F.lit(True)), STOCK_DAY, "left")

@@ -23,14 +23,19 @@ class DensitySplit(NamedTuple):
     dense: DataFrame | None
 
 
-def split_by_density(reports: DataFrame, max_day_reports: int = MAX_DAY_REPORTS) -> DensitySplit:
+def split_by_density(
+    reports: DataFrame, max_day_reports: int = MAX_DAY_REPORTS, counted: DataFrame | None = None
+) -> DensitySplit:
     """Set apart the stocks that have more than ``max_day_reports`` reports on some day.
 
     Ordinary stocks can be shuffled once and sorted whole. Dense ones take a longer route that
     aggregates first and cuts their days into pieces. Both routes give the same rows, so the
-    split, which costs one counting job, only ever changes speed.
+    split only ever changes speed. It costs one counting pass, unless ``counted`` already gives
+    ``n_reports`` per stock and day.
     """
-    crowded = reports.groupBy(*STOCK_DAY).count().where(F.col("count") > max_day_reports)
+    if counted is None:
+        counted = reports.groupBy(*STOCK_DAY).agg(F.count("*").alias("n_reports"))
+    crowded = counted.where(F.col("n_reports") > max_day_reports)
     found = crowded.select("stock_id").distinct().take(MAX_LISTED_STOCKS + 1)
     if not found:
         return DensitySplit(reports, None)

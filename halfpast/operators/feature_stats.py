@@ -7,7 +7,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfpast.frames import local_frame
+from halfpast.frames import local_frame, union_all
 from halfpast.functions.numeric import clip, double_array
 from halfpast.models.linear import principal_components
 from halfpast.operators.comoments import collect_moments, pairwise_comoments
@@ -25,7 +25,7 @@ def _long_form(rows: DataFrame, columns: list[str], *kept: str) -> DataFrame:
     return rows.select(*kept, F.posexplode(double_array(columns)).alias("series", "value"))
 
 
-def column_profile(rows: DataFrame, columns: list[str], accuracy: int = 4_000) -> DataFrame:
+def column_profile(rows: DataFrame, columns: list[str], accuracy: int = 2_000) -> DataFrame:
     """Per column: counts, exact extremes, and quantiles within ``1 / accuracy`` in rank."""
     profiles = _long_form(rows, columns).groupBy("series").agg(
         F.count("value").alias("n_values"),
@@ -59,33 +59,35 @@ def correlations(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 def drift(earlier: DataFrame, later: DataFrame, columns: list[str]) -> DataFrame:
     """Each column's population stability index over its earlier deciles and a bin for nulls."""
-    steps = range(1, _DRIFT_BINS)
-    deciles = values_at_ranks(
-        _long_form(earlier, columns),
-        lambda count: [F.call_function("div", k * count - 1, F.lit(_DRIFT_BINS)) for k in steps],
-    )
-    edges = {
-        series: [ranked.at[(k * ranked.count - 1) // _DRIFT_BINS] for k in steps]
-        for series, ranked in deciles.items()
-    }
-    features = local_frame(
-        earlier.sparkSession,
-        [(series, name, edges.get(series, [])) for series, name in enumerate(columns)],
-        "series int, feature string, edges array<double>",
-    )
-
     is_later = F.col("is_later")
-    periods = earlier.withColumn("is_later", F.lit(False)).unionByName(later.withColumn("is_later", F.lit(True)))
-    edges_below = sum(F.when(F.get("edges", k - 1) < F.col("value"), 1).otherwise(0) for k in steps)
-    bin_number = F.when(F.isnull("value"), _NULL_BIN).otherwise(edges_below).alias("bin")
-    bins = (
+    periods = union_all(
+        rows.withColumn("is_later", F.lit(flag)) for rows, flag in ((earlier, False), (later, True))
+    )
+    counts = (
         _long_form(periods, columns, "is_later")
-        .join(F.broadcast(features), "series")
-        .groupBy("series", bin_number)
+        .groupBy("series", _decile_bin(earlier, columns).alias("bin"))
         .agg(F.count_if(~is_later).alias("earlier"), F.count_if(is_later).alias("later"))
     )
-    all_bins = features.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(_NULL_BIN))))
-    return _stability_index(all_bins.join(bins, ["series", "bin"], "left").fillna(0))
+    names = local_frame(earlier.sparkSession, enumerate(columns), "series int, feature string")
+    all_bins = names.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(_NULL_BIN))))
+    return _stability_index(all_bins.join(counts, ["series", "bin"], "left").fillna(0))
+
+
+def _decile_bin(rows: DataFrame, columns: list[str]) -> Column:
+    """For a long-form value, how many of its column's exact deciles in ``rows`` lie below it."""
+    steps = range(1, _DRIFT_BINS)
+    found = values_at_ranks(
+        _long_form(rows, columns),
+        lambda count: [F.call_function("div", k * count - 1, F.lit(_DRIFT_BINS)) for k in steps],
+    )
+
+    def edge(series: int, k: int) -> str:
+        ranked = found.get(series)
+        return f"{ranked.at[(k * ranked.count - 1) // _DRIFT_BINS]!r}D" if ranked else "NULL"
+
+    edges = (", ".join(edge(series, k) for series in range(len(columns))) for k in steps)
+    below = " + ".join(f"IF(array({per_series})[series] < value, 1, 0)" for per_series in edges)
+    return F.when(F.isnull("value"), _NULL_BIN).otherwise(F.expr(below))
 
 
 def _stability_index(bins: DataFrame) -> DataFrame:

@@ -45,12 +45,13 @@ def increments_within_reach(
     count: int = LAGS.intraday,
     cutoff: dt.time = CUTOFF,
     max_day_reports: int = MAX_DAY_REPORTS,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Bar increments, partitioned by stock, that are exact wherever ``count`` lags can read them.
 
     Dense stocks first shed the bars that no lag depends on, which bounds every stock's history.
     """
-    kept, dense = split_by_density(reports, max_day_reports)
+    kept, dense = split_by_density(reports, max_day_reports, counted)
     if dense is not None:
         reachable = _bars_within_reach(dense, count, cutoff).withColumn("file_name", F.lit(""))
         kept = kept.unionByName(reachable.select(*kept.columns))
@@ -90,13 +91,14 @@ def intraday_lags(
     count: int = LAGS.intraday,
     cutoff: dt.time = CUTOFF,
     max_day_reports: int = MAX_DAY_REPORTS,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """``ret_t_k`` and ``volume_t_k``: the increments ``k - 1`` bars before the cutoff bar.
 
     Lags reach back into earlier days and are null before the stock's first bar. A day needs a
-    bar exactly at the cutoff to get a row.
+    bar exactly at the cutoff to get a row. The last two arguments go to :func:`split_by_density`.
     """
-    increments = increments_within_reach(reports, count, cutoff, max_day_reports)
+    increments = increments_within_reach(reports, count, cutoff, max_day_reports, counted)
     return lags_at_cutoff(increments, count, cutoff)
 
 
@@ -124,7 +126,7 @@ def rolling_features(
     reports: DataFrame, days: DataFrame, lags: LagLayout = LAGS, cutoff: dt.time = CUTOFF
 ) -> DataFrame:
     """Daily and intraday lags side by side, for every stock and day that has either."""
-    intraday = intraday_lags(reports, lags.intraday, cutoff)
+    intraday = intraday_lags(reports, lags.intraday, cutoff, counted=days)
     return daily_lags(days, lags.daily).join(intraday, STOCK_DAY, "full")
 
 

@@ -17,6 +17,7 @@ from halfpast.functions.numeric import from_bps
 # A summary: the labelled rows, their weight, their weighted mean target, and the weighted
 # squared distances of the targets from that mean and from the predictions.
 SUMMARY = ["n_used", "weight", "mean", "spread", "error"]
+SUMMARY_FIELDS = "n_used bigint, weight double, mean double, spread double, error double"
 
 
 def is_labelled() -> Column:

@@ -39,9 +39,9 @@ def with_deviation(moments: DataFrame) -> DataFrame:
     return moments.withColumn("std_value", sample_deviation()).drop("squares")
 
 
-def fallback_moments(moments: DataFrame) -> DataFrame:
-    """Per column, the number of stocks and the plain averages of their means and deviations."""
-    return moments.groupBy("column_no").agg(
+def fallback_moments(moments: DataFrame, *keys: str) -> DataFrame:
+    """The number of stocks and the plain, not pooled, averages of their means and deviations."""
+    return moments.groupBy(*keys).agg(
         F.count("*").alias("n_values"),
         F.avg("mean_value").alias("mean_value"),
         F.avg(sample_deviation()).alias("std_value"),
@@ -67,7 +67,7 @@ class Standardizer:
     def with_parameters(self, panel: DataFrame) -> DataFrame:
         """Add ``seen``, and ``fit``: the mean and deviation that apply to each column."""
         own = with_deviation(self.moments).groupBy("stock_id").agg(_in_column_order().alias("fit"))
-        fallback = fallback_moments(self.moments).agg(_in_column_order()).scalar()
+        fallback = fallback_moments(self.moments, "column_no").agg(_in_column_order()).scalar()
         parameters = {"seen": F.isnotnull("fit"), "fit": F.coalesce("fit", fallback)}
         return panel.join(own, "stock_id", "left").withColumns(parameters)
 

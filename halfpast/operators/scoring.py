@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterator
+from functools import partial
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -13,28 +15,37 @@ from pyspark.sql import functions as F
 
 from halfpast.functions.numeric import double_array, from_bps, quoted
 from halfpast.models.batches import from_matrix, to_columns
-from halfpast.models.trees import Tree, TreeModel, tree_scores
+from halfpast.models.trees import Tree, TreeModel, total_scores
 from halfpast.settings import CUTOFF
 
 # Up to this many splits a model runs fastest as generated JVM code. Beyond it, planning and
 # compiling the expression costs seconds and NumPy on Arrow batches is faster.
 MAX_SPLITS_AS_EXPRESSION = 128
 
+Payload = TypeVar("Payload")
+
+
+def shipped(spark: SparkSession, payload: Payload) -> Callable[[], Payload]:
+    """Broadcast models, whose size was checked on loading, and return what fetches them in a task.
+
+    Inside a task's function they would be part of the plan and slow down every planning rule.
+    """
+    broadcast = spark.sparkContext.broadcast(cloudpickle.dumps(payload))
+    return lambda: cloudpickle.loads(broadcast.value)
+
 
 def on_features(model: TreeModel, kernel: Callable[[np.ndarray], np.ndarray], kind: str) -> Column:
     """Run a kernel of :mod:`halfpast.models` over the columns that the model splits on.
 
     A result of shape (n, rows) becomes an array of n values per row. The features travel as one
-    array column, which Spark converts to Arrow several times faster than separate columns. The
-    kernel holds the model, whose size was checked on loading, and is broadcast to keep it out of
-    the plan.
+    array column, which Spark converts to Arrow several times faster than separate columns.
     """
     width = len(model.features)
-    shipped = SparkSession.active().sparkContext.broadcast(cloudpickle.dumps(kernel))
+    fetch_kernel = shipped(SparkSession.active(), kernel)
 
     @F.arrow_udf(kind)
     def apply_kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        run = cloudpickle.loads(shipped.value)
+        run = fetch_kernel()
         for features in batches:
             result = run(to_columns(features, width))
             yield pa.array(result) if result.ndim == 1 else from_matrix(result.T)
@@ -45,7 +56,7 @@ def on_features(model: TreeModel, kernel: Callable[[np.ndarray], np.ndarray], ki
 def score(model: TreeModel, max_splits_as_expression: int = MAX_SPLITS_AS_EXPRESSION) -> Column:
     """The sum of the leaves that a row reaches, in the units of the stored target."""
     if max(model.n_splits, len(model.trees)) > max_splits_as_expression:
-        return on_features(model, lambda columns: tree_scores(model, columns).sum(axis=0), "double")
+        return on_features(model, partial(total_scores, model), "double")
     trees = [_tree_sql(tree, model.features) for tree in model.trees]
     return _computed_in_place(F.expr(" + ".join(trees)))
 

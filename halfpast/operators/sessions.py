@@ -29,9 +29,10 @@ def _latest_early(reports: DataFrame, cutoff: dt.time) -> Column:
 
 
 def session_states(reports: DataFrame, cutoff: dt.time = CUTOFF) -> DataFrame:
-    """What must be remembered of a stock's day to take its marks; see :func:`mark_columns`."""
+    """What :func:`mark_columns` needs to know of each stock's day, and the day's ``n_reports``."""
     early = _latest_early(reports, cutoff).alias("latest_early")
-    return reports.groupBy(*STOCK_DAY).agg(*_day_extent(reports), early)
+    size = F.count("*").alias("n_reports")
+    return reports.groupBy(*STOCK_DAY).agg(*_day_extent(reports), early, size)
 
 
 def merge_session_states(states: DataFrame, *also: Column) -> DataFrame:

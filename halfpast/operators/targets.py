@@ -11,30 +11,37 @@ from halfpast.frames import join_per_day, local_frame
 from halfpast.functions.numeric import clip
 from halfpast.operators.quantiles import exact_quantiles, expanding_quantiles
 from halfpast.operators.returns import with_forward_return
-from halfpast.operators.sessions import session_marks, with_daily_attributes
+from halfpast.operators.sessions import mark_columns, session_states, with_daily_attributes
 from halfpast.settings import DEFAULTS, STOCK_DAY, DatasetSettings
 from halfpast.storage import materialize
 
 _QUANTILES = DEFAULTS.target.quantiles
 
 
-def with_scaled_return(returns: DataFrame, daily: DataFrame, by_volatility: bool = True) -> DataFrame:
-    """Add the day's attributes and ``scaled``: ``fwd`` over ``est_vol``, null if that is zero."""
-    scaled = F.try_divide("fwd", "est_vol") if by_volatility else F.col("fwd")
-    return with_daily_attributes(returns, daily).withColumn("scaled", scaled)
+def scaled_returns(
+    reports: DataFrame, daily: DataFrame, settings: DatasetSettings = DEFAULTS
+) -> DataFrame:
+    """Every stock and day with a bar, with its marks, attributes, forward return and ``scaled``.
+
+    ``scaled`` is ``fwd`` over ``est_vol``, and null if that is missing or zero. The attributes
+    are joined while both sides are still partitioned by stock and day.
+    """
+    states = session_states(reports, settings.cutoff)
+    marks = states.select(*STOCK_DAY, "n_reports", *mark_columns(settings.cutoff))
+    days = with_forward_return(with_daily_attributes(marks, daily))
+    divisor = F.col("est_vol") if settings.target.scale_by_volatility else F.lit(1.0)
+    return days.withColumn("scaled", F.try_divide("fwd", divisor))
 
 
 def scaled_stock_days(
     reports: DataFrame, daily: DataFrame, settings: DatasetSettings = DEFAULTS
 ) -> DataFrame:
-    """One row per stock and day with a bar: ``is_complete``, ``scaled`` and ``mdv_63``.
+    """The columns of :func:`scaled_returns` that later steps need, as a written table.
 
-    Clip bounds, weights and daily lags all start here, so the table is written once and the
-    bars are not read again for any of them.
+    Clip bounds, weights and daily lags all start here, and none of them reads the bars again.
     """
-    returns = with_forward_return(session_marks(reports, settings.cutoff))
-    days = with_scaled_return(returns, daily, settings.target.scale_by_volatility)
-    return materialize(days.select(*STOCK_DAY, "is_complete", "scaled", "mdv_63"))
+    days = scaled_returns(reports, daily, settings)
+    return materialize(days.select(*STOCK_DAY, "n_reports", "is_complete", "scaled", "mdv_63"))
 
 
 def stock_day_targets(

@@ -37,7 +37,7 @@ def scaler_state_update(spark: SparkSession, data_dir: str) -> DataFrame:
     for period in inputs.periods(spark, data_dir):
         store.update(period)
     moments = store.standardizer().moments
-    stocks = with_deviation(moments).withColumn("is_fallback", F.lit(False))
+    stocks = with_deviation(moments).drop("column_no").withColumn("is_fallback", F.lit(False))
     marks = {"stock_id": F.lit(FALLBACK_ID), "is_fallback": F.lit(True)}
     state = stocks.unionByName(fallback_moments(moments).withColumns(marks))
     return state.select("stock_id", "is_fallback", "n_values", "mean_value", "std_value")

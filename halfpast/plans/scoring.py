@@ -40,19 +40,19 @@ def r2_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_model_r2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's weighted R² as its trees are added."""
     models = load_tree_models(spark, data_dir)
-    return diagnostics.staged_r2(inputs.spread_dataset(spark, data_dir), models)
+    return diagnostics.staged_r2(inputs.dataset(spark, data_dir), models)
 
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weighted R² that the main model loses when each feature in turn goes missing."""
     model = load_tree_model(spark, data_dir)
-    return diagnostics.feature_ablation(inputs.spread_dataset(spark, data_dir), model)
+    return diagnostics.feature_ablation(inputs.dataset(spark, data_dir), model)
 
 
 def leaf_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that reach every leaf of every model, to find dead or stale leaves."""
     models = load_tree_models(spark, data_dir)
-    return diagnostics.leaf_coverage(inputs.spread_dataset(spark, data_dir), models)
+    return diagnostics.leaf_coverage(inputs.dataset(spark, data_dir), models)
 
 
 def prediction_attributions(spark: SparkSession, data_dir: str) -> DataFrame:

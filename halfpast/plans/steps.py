@@ -182,8 +182,8 @@ def join_return_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scaled_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    days = _returns(spark, data_dir).where("is_complete")
-    return targets.with_scaled_return(days, inputs.daily(spark, data_dir))
+    days = targets.scaled_returns(inputs.reports(spark, data_dir), inputs.daily(spark, data_dir))
+    return days.where("is_complete")
 
 
 def join_target_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -359,7 +359,7 @@ def entity_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fallback_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and deviation that stand in for stocks which the earlier period lacks."""
-    return scaling.fallback_moments(_target_moments(spark, data_dir)).drop("column_no")
+    return scaling.fallback_moments(_target_moments(spark, data_dir))
 
 
 def join_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from halfpast.operators.increments import bar_increments
 from halfpast.operators.panel import join_bars_daily
 from halfpast.settings import BAR_KEY, BAR_MEASURES, DAILY_MEASURES, STOCK_DAY
 from halfpast.sources.day_table import DayTable
-from halfpast.streaming.runner import Trigger, resumable
+from halfpast.streaming.runner import Trigger, for_each_batch
 
 _DAILY_FIELDS = (
     "stock_id string, trade_date date, est_vol double, est_vol_file string, mdv_63 double, "
@@ -42,7 +42,7 @@ class BarIngest:
 
     def start(self, raw_bars: DataFrame, trigger: Trigger = None) -> StreamingQuery:
         """Start or resume the job on a stream of vendor bar rows."""
-        return resumable(raw_bars, self.folder, trigger).foreachBatch(self.apply_batch).start()
+        return for_each_batch(raw_bars, self.folder, trigger, self.apply_batch)
 
     def apply_batch(self, raw_bars: DataFrame, batch_id: int) -> None:
         """Merge one batch."""
@@ -62,8 +62,7 @@ class IncrementStream:
 
     def start(self, raw_bars: DataFrame, trigger: Trigger = None) -> StreamingQuery:
         """Start or resume the job on a stream of vendor bar rows."""
-        writer = resumable(bar_reports(raw_bars), self.folder, trigger)
-        return writer.foreachBatch(self.apply_batch).start()
+        return for_each_batch(bar_reports(raw_bars), self.folder, trigger, self.apply_batch)
 
     def apply_batch(self, reports: DataFrame, batch_id: int) -> None:
         """Recompute the days that one batch of reports touches."""
@@ -91,7 +90,7 @@ class PanelStream:
     ) -> StreamingQuery:
         """Start or resume the job. Both feeds share one query, so the panel has one writer."""
         both = union_all([bar_reports(raw_bars), daily_reports(raw_daily).drop("venue")])
-        return resumable(both, self.folder, trigger).foreachBatch(self.apply_batch).start()
+        return for_each_batch(both, self.folder, trigger, self.apply_batch)
 
     def apply_batch(self, both: DataFrame, batch_id: int) -> None:
         """Merge one batch of reports, of which the daily ones have no ``ts``."""

@@ -23,11 +23,9 @@ from halfpast.operators.sessions import (
 from halfpast.settings import CUTOFF, LAGS, STOCK_DAY, lag_names
 from halfpast.sources.day_table import DayTable, overwrite_partitions, read_partitions
 from halfpast.storage import materialize, scratch_folder
-from halfpast.streaming.runner import Trigger, resumable
+from halfpast.streaming.runner import Trigger, for_each_batch, resumable
 
-_TAIL_FIELDS = (
-    "stock_id string, trade_date date, ts timestamp_ntz, bar_ret double, bar_volume double, side int"
-)
+_TAIL_FIELDS = "stock_id string, ts timestamp_ntz, bar_ret double, bar_volume double, side int"
 
 
 @dataclass(frozen=True)
@@ -46,8 +44,7 @@ class CutoffFeatureStream:
     def start(self, raw_bars: DataFrame, trigger: Trigger = None) -> StreamingQuery:
         """Start or resume the job on a stream of vendor bar rows."""
         on_time = raw_bars.where(date_in_file_name(F.col("file_name")) == F.col("trade_date"))
-        writer = resumable(bar_reports(on_time), self.folder, trigger)
-        return writer.foreachBatch(self.apply_batch).start()
+        return for_each_batch(bar_reports(on_time), self.folder, trigger, self.apply_batch)
 
     def apply_batch(self, reports: DataFrame, batch_id: int) -> None:
         """Add the features of one batch of on-time reports."""
@@ -57,11 +54,10 @@ class CutoffFeatureStream:
         with scratch_folder(spark) as scratch:
             fresh = increments_within_reach(reports, self.count, self.cutoff)
             fresh = materialize(fresh, f"{scratch}/increments")
-            history = before.unionByName(fresh)
-            features = lags_at_cutoff(history, self.count, self.cutoff)
-            is_new = F.col("trade_date").isin(trading_days(fresh))
-            self._table(spark).write_days(features.where(is_new))
-            after = last_bars(history, ["stock_id"], self.count - 1)
+            # Remembered bars have no day, so they sort first and are never at a cutoff again.
+            history = union_all([fresh, before])
+            self._table(spark).write_days(lags_at_cutoff(history, self.count, self.cutoff))
+            after = last_bars(history, ["stock_id"], self.count - 1).drop("trade_date")
             overwrite_partitions(after.withColumn("side", F.lit(batch_id % 2)), tails_path, "side")
 
     def read(self, spark: SparkSession) -> DataFrame:

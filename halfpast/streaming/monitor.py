@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from halfpast.functions.clock import date_in_file_name, slot_end, slot_number
 from halfpast.operators.cleaning import bar_reports
 from halfpast.sources.day_table import overwrite_partitions, read_partitions
-from halfpast.streaming.runner import Trigger, resumable
+from halfpast.streaming.runner import Trigger, for_each_batch
 
 _SIGHTING = ["window_end", "stock_id"]
 _COUNTS = ["n_rows", "n_stocks", "n_late", "n_incomplete"]
@@ -31,8 +31,7 @@ class FeedMonitor:
 
     def start(self, raw_bars: DataFrame, trigger: Trigger = None) -> StreamingQuery:
         """Start or resume the job on a stream of vendor bar rows."""
-        writer = resumable(bar_reports(raw_bars), self.folder, trigger)
-        return writer.foreachBatch(self.apply_batch).start()
+        return for_each_batch(bar_reports(raw_bars), self.folder, trigger, self.apply_batch)
 
     def apply_batch(self, reports: DataFrame, batch_id: int) -> None:
         """Count one batch of reports."""
