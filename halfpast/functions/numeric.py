@@ -50,6 +50,11 @@ def clip(value: Column, lower: Column, upper: Column) -> Column:
     return F.when(value < lower, lower).when(value > upper, upper).otherwise(value)
 
 
+def as_correlation(comoment: Column, scale: Column) -> Column:
+    """A co-moment over its scale, kept within -1 and 1; null if a side does not vary."""
+    return clip(F.try_divide(comoment, scale), F.lit(-1.0), F.lit(1.0))
+
+
 def sqrt_liquidity(volume: Column) -> Column:
     """The square root of a typical volume; null if that is negative."""
     return F.when(volume >= 0, F.sqrt(volume))

@@ -45,7 +45,8 @@ class BarStore:
 
     def load(self, reports: DataFrame) -> None:
         """Fill a new store. Later outcomes compare with the values of this load."""
-        self._table.write_days(settle_bars(reports).withColumn("as_loaded", F.struct(*BAR_MEASURES)))
+        bars = settle_bars(reports)
+        self._table.write_days(bars.withColumn("as_loaded", F.struct(*BAR_MEASURES)))
 
     def merge(self, reports: DataFrame) -> None:
         """Apply new bars and corrections, reading and rewriting only the days they touch."""

@@ -7,7 +7,7 @@ sequences and far-out values neither underflow nor drown later evidence.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -136,4 +136,4 @@ def reestimate(model: RegimeModel, counts: np.ndarray, min_departures: float = 0
     shift = gaps[seen] / visits[seen]
     means[seen] += shift
     variances[seen] = np.maximum(squared_gaps[seen] / visits[seen] - shift**2, VARIANCE_FLOOR)
-    return replace(model, start=starts / starts.sum(), trans=trans, means=means, variances=variances)
+    return RegimeModel(model.model_id, starts / starts.sum(), trans, means, variances)

@@ -62,4 +62,5 @@ def intraday_profile(increments: DataFrame) -> DataFrame:
     )
     # A day has at most 97 slots, so the window needs no partitions.
     share = F.try_divide("volume", F.sum("volume").over(Window.partitionBy()))
-    return slots.select("slot_minute", "n_bars", "volume", share.alias("volume_share"), "mean_abs_ret")
+    shares = slots.withColumn("volume_share", share)
+    return shares.select("slot_minute", "n_bars", "volume", "volume_share", "mean_abs_ret")

@@ -1,4 +1,4 @@
-"""Judge predictions against realized targets: by slice, by rank, by decile and over time."""
+"""Measure predictions against realized targets: by slice, by rank, by decile and over time."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfpast.functions.moments import weighted_mean
-from halfpast.functions.numeric import clip, from_bps, named_values
+from halfpast.functions.numeric import as_correlation, from_bps, named_values
 from halfpast.operators.r2 import SUMMARY, is_labelled, merge_summaries, r2_of_summary, summarize
 from halfpast.operators.ranking import with_mid_rank, with_position
 from halfpast.settings import STOCK_DAY
@@ -16,7 +16,8 @@ RUN_DAY = ["run_id", "trade_date"]
 
 def with_outcomes(predictions: DataFrame, dataset: DataFrame) -> DataFrame:
     """Add ``target`` and ``sample_weight`` to predictions; both are null without a match."""
-    return predictions.join(dataset.select(*STOCK_DAY, "target", "sample_weight"), STOCK_DAY, "left")
+    labels = dataset.select(*STOCK_DAY, "target", "sample_weight")
+    return predictions.join(labels, STOCK_DAY, "left")
 
 
 def r2_by_slice(scored: DataFrame) -> DataFrame:
@@ -44,13 +45,13 @@ def daily_rank_correlation(outcomes: DataFrame) -> DataFrame:
         .agg(F.min_by("rank", "side").alias("by_pred"), F.max_by("rank", "side").alias("by_target"))
     )
     scale = F.sqrt(F.var_pop("by_pred") * F.var_pop("by_target"))
-    correlation = clip(F.try_divide(F.covar_pop("by_pred", "by_target"), scale), F.lit(-1), F.lit(1))
-    return ranks.groupBy(*RUN_DAY).agg(F.count("*").alias("n_pairs"), correlation.alias("rank_corr"))
+    correlation = as_correlation(F.covar_pop("by_pred", "by_target"), scale).alias("rank_corr")
+    return ranks.groupBy(*RUN_DAY).agg(F.count("*").alias("n_pairs"), correlation)
 
 
 def prediction_deciles(outcomes: DataFrame) -> DataFrame:
     """Weighted mean prediction and target per run and decile, deciles being cut within each day."""
-    used = outcomes.where(is_labelled()).select(*RUN_DAY, "stock_id", "pred", "target", "sample_weight")
+    used = outcomes.where(is_labelled()).drop("pred_time")
     placed = with_position(used, RUN_DAY, ["pred", "stock_id"])
     decile = F.expr("int(10 * position div group_size) + 1").alias("decile")
     weight = F.col("sample_weight")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfpast.frames import local_frame, union_all
-from halfpast.functions.numeric import clip, double_array
+from halfpast.functions.numeric import as_correlation, double_array
 from halfpast.models.linear import principal_components
 from halfpast.operators.comoments import collect_moments, pairwise_comoments
 from halfpast.operators.quantiles import values_at_ranks
@@ -48,12 +48,12 @@ def correlations(rows: DataFrame, columns: list[str]) -> DataFrame:
     names = sorted(columns)
     pairs = [(a, b, names[a], names[b]) for a, b in combinations(range(len(names)), 2)]
     wanted = local_frame(rows.sparkSession, pairs, "a int, b int, name_a string, name_b string")
-    correlation = F.try_divide("comoment", F.sqrt("spread_a") * F.sqrt("spread_b"))
+    correlation = as_correlation(F.col("comoment"), F.sqrt("spread_a") * F.sqrt("spread_b"))
     return wanted.join(pairwise_comoments(rows, names), ["a", "b"], "left").select(
         "name_a",
         "name_b",
         F.coalesce("n_rows", F.lit(0)).alias("n_pairs"),
-        clip(correlation, F.lit(-1), F.lit(1)).alias("correlation"),
+        correlation.alias("correlation"),
     )
 
 

@@ -35,7 +35,7 @@ def _earlier_by_slices(reports: DataFrame) -> DataFrame:
     ends = [latest_value(reports, name)["value"].alias(name) for name in BAR_MEASURES]
     slices = reports.withColumn("slice", slot_number(_SLICE)).groupBy(*keys).agg(*ends)
     carried = slices.select(
-        *keys, *[_last_before(name, STOCK_DAY, "slice").alias(f"earlier_{name}") for name in BAR_MEASURES]
+        *keys, *[_last_before(m, STOCK_DAY, "slice").alias(f"earlier_{m}") for m in BAR_MEASURES]
     )
     earlier = {
         f"earlier_{name}": F.coalesce(_last_before(name, keys, "ts"), f"earlier_{name}")

@@ -70,4 +70,5 @@ def _filled(first: Column, end: Column) -> Column:
         next_start = F.coalesce(F.get("runs", number + 1)["start"], end)
         return F.concat(run["values"], nulls(next_start - run["start"] - F.size(run["values"])))
 
-    return F.concat(nulls(F.col("runs")[0]["start"] - first), F.flatten(F.transform("runs", padded)))
+    leading = nulls(F.col("runs")[0]["start"] - first)
+    return F.concat(leading, F.flatten(F.transform("runs", padded)))

@@ -33,7 +33,7 @@ def resample_quarter_hours(reports: DataFrame, max_day_reports: int = MAX_DAY_RE
 
 def _fill_grid(bars: DataFrame) -> DataFrame:
     """Reduce bars to the slots they occupy, then stretch each slot up to the next such slot."""
-    latest = [F.max_by(name, F.when(F.isnotnull(name), F.col("ts"))).alias(name) for name in BAR_MEASURES]
+    latest = [F.max_by(m, F.when(F.isnotnull(m), F.col("ts"))).alias(m) for m in BAR_MEASURES]
     occupied = (
         bars.select(*BAR_KEY, *BAR_MEASURES, slot_number().alias("slot"))
         .groupBy(*STOCK_DAY, "slot")

@@ -91,8 +91,9 @@ def cumulative_anomalies(bars_with_earlier: DataFrame) -> DataFrame:
 
     fell = F.col("cum_volume") < F.coalesce("earlier_cum_volume", F.lit(0.0))
     lost = F.col("cum_ret") <= -1
-    findings = F.array(finding("volume_fell", "cum_volume", fell), finding("total_loss", "cum_ret", lost))
-    return bars_with_earlier.where(fell | lost).select(*BAR_KEY, F.inline(F.array_compact(findings)))
+    both = finding("volume_fell", "cum_volume", fell), finding("total_loss", "cum_ret", lost)
+    findings = F.inline(F.array_compact(F.array(*both)))
+    return bars_with_earlier.where(fell | lost).select(*BAR_KEY, findings)
 
 
 def missing_bar_runs(reports: DataFrame) -> DataFrame:

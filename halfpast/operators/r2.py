@@ -21,7 +21,7 @@ SUMMARY_FIELDS = "n_used bigint, weight double, mean double, spread double, erro
 
 
 def is_labelled() -> Column:
-    """Whether a typed row can be learnt from or judged: it has a target and a positive weight."""
+    """Whether a typed row can be learnt from or tested: it has a target and a positive weight."""
     return F.col("target").isNotNull() & (F.col("sample_weight") > 0)
 
 

@@ -66,7 +66,9 @@ def vote(decoded: DataFrame, name: str = "market_regime") -> DataFrame:
     """Replace ``states`` by the most common one, the smallest winning a tie, and its votes."""
     tallies = F.transform(
         F.array_distinct("states"),
-        lambda state: F.struct(F.size(F.array_remove("states", state)).alias("against"), state.alias("state")),
+        lambda state: F.struct(
+            F.size(F.array_remove("states", state)).alias("against"), state.alias("state")
+        ),
     )
     outcome = {
         name: F.col("winner.state"),
@@ -164,7 +166,8 @@ def _pooled_counts(sequences: DataFrame, model: RegimeModel) -> np.ndarray:
             yield pa.record_batch({"place": np.arange(counts.size), "expected": counts})
 
     parts = sequences.select("values").mapInArrow(per_batch, "place bigint, expected double")
-    return np.array([total for _, total in sorted(parts.groupBy("place").sum("expected").collect())])
+    totals = parts.groupBy("place").sum("expected").collect()
+    return np.array([total for _, total in sorted(totals)])
 
 
 def _keys(sequences: DataFrame) -> list[str]:

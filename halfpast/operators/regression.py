@@ -32,7 +32,8 @@ def _training_moments(
 ) -> dict[int, Moments]:
     features = [f"coalesce({name}, 0D) AS {name}" for name in lags.columns]
     labelled = dataset.where(is_labelled())
-    rows = labelled.selectExpr(*features, f"target / {BPS}D AS label", "sample_weight", "trade_date")
+    label = f"target / {BPS}D AS label"
+    rows = labelled.selectExpr(*features, label, "sample_weight", "trade_date")
     return collect_moments(rows, [*lags.columns, "label"], F.col("sample_weight"), period)
 
 
@@ -100,4 +101,5 @@ def lines_per_stock(dataset: DataFrame, features: Sequence[str]) -> DataFrame:
     )
     slope = F.when(F.col("n_used") >= 3, F.try_divide("comoment", "spread"))
     intercept = F.col("mean_y") - slope * F.col("mean_x")
-    return fits.select("stock_id", "feature", "n_used", intercept.alias("intercept"), slope.alias("slope"))
+    line = intercept.alias("intercept"), slope.alias("slope")
+    return fits.select("stock_id", "feature", "n_used", *line)

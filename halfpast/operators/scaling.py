@@ -12,7 +12,9 @@ from halfpast.functions.moments import merged_sample_moments, sample_deviation,
 from halfpast.functions.numeric import double_array, quoted
 from halfpast.storage import materialize
 
-MOMENTS_SCHEMA = "stock_id string, column_no int, n_values bigint, mean_value double, squares double"
+MOMENTS_SCHEMA = (
+    "stock_id string, column_no int, n_values bigint, mean_value double, squares double"
+)
 
 
 def stock_moments(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -80,9 +82,9 @@ class Standardizer:
         """
         added = []
         for number, name in enumerate(self.columns):
-            mean, deviation = (f"get(fit, {number}).{field}" for field in ("mean_value", "std_value"))
+            mean, deviation = f"get(fit, {number}).mean_value", f"get(fit, {number}).std_value"
             value, unchanged = quoted(name), f"seen AND {deviation} IS NULL"
             z = f"IF({unchanged}, {value}, try_divide({value} - {mean}, {deviation}))"
-            basis = f"CASE WHEN {unchanged} THEN 'unchanged' WHEN seen THEN 'own' ELSE 'fallback' END"
+            basis = f"IF({unchanged}, 'unchanged', IF(seen, 'own', 'fallback'))"
             added += [f"{z} AS {quoted('z_' + name)}", f"{basis} AS {quoted('basis_' + name)}"]
         return self.with_parameters(panel).selectExpr(*map(quoted, panel.columns), *added)

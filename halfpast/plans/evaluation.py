@@ -1,4 +1,4 @@
-"""Queries that judge the stored prediction runs against the realized targets."""
+"""Queries that measure the stored prediction runs against the realized targets."""
 
 from __future__ import annotations
 

@@ -38,7 +38,8 @@ def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def liquidity_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trading stock's share of its day's square-root liquidity."""
     trading = inputs.reports(spark, data_dir).select(*STOCK_DAY).distinct()
-    days = materialize(with_daily_attributes(trading, inputs.daily(spark, data_dir)).drop("est_vol"))
+    attributed = with_daily_attributes(trading, inputs.daily(spark, data_dir))
+    days = materialize(attributed.select(*STOCK_DAY, "mdv_63"))
     return with_liquidity_weight(days).select(*STOCK_DAY, "sample_weight")
 
 

@@ -12,9 +12,12 @@ from halfpast.operators.cleaning import bar_reports, daily_reports, settle_daily
 from halfpast.operators.dataset import typed_dataset
 from halfpast.operators.evaluation import with_outcomes
 from halfpast.operators.lags import with_daily_lags
+from halfpast.operators.scoring import with_prediction
 from halfpast.operators.targets import stock_day_targets
 from halfpast.operators.weights import with_liquidity_weight
-from halfpast.sources.dataset_files import write_dataset
+from halfpast.sources.dataset_files import file_columns
+from halfpast.sources.day_files import restore_day_files
+from halfpast.sources.models import load_tree_model
 from halfpast.sources.tables import read_table
 from halfpast.sources.vendor_files import write_vendor_files
 from halfpast.storage import new_folder
@@ -63,6 +66,11 @@ def spread_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_dataset(spread(read_table(spark, data_dir, "stored_features")))
 
 
+def scored_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`dataset` with the main model's prediction."""
+    return with_prediction(dataset(spark, data_dir), load_tree_model(spark, data_dir))
+
+
 def periods(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The rows of :func:`dataset` before :data:`FIRST_LATER_DAY`, and those from that day on."""
     rows, is_later = dataset(spark, data_dir), F.col("trade_date") >= FIRST_LATER_DAY
@@ -84,5 +92,5 @@ def vendor_files(spark: SparkSession, data_dir: str, folder: str | None = None)
 def dataset_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> str:
     """Restore the stored dataset as CSV day files, and return the folder that holds them."""
     folder = folder or new_folder(spark, "dataset")
-    write_dataset(read_table(spark, data_dir, "stored_features"), folder)
+    restore_day_files(folder, (read_table(spark, data_dir, "stored_features"), file_columns()))
     return folder

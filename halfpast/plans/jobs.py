@@ -55,7 +55,8 @@ def dataset_job_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_folder(spark, "dataset")
     with scratch_folder(spark) as scratch:
         files = inputs.vendor_files(spark, data_dir, scratch)
-        job = partial(run_dataset_job, spark, files, output, *BUILD_RANGE, data_dir, days_per_commit=20)
+        arguments = spark, files, output, *BUILD_RANGE, data_dir
+        job = partial(run_dataset_job, *arguments, days_per_commit=20)
         with suppress(InterruptedError):
             job(after_commit=stop)
         job()
@@ -85,7 +86,8 @@ def scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_to_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both jobs in turn: the written predictions, beside the stored target in the same units."""
-    dataset, output = _stored_dataset(spark, data_dir, BUILD_RANGE), new_folder(spark, "predictions")
+    dataset = _stored_dataset(spark, data_dir, BUILD_RANGE)
+    output = new_folder(spark, "predictions")
     run(spark, SCORE, dataset, output, *BUILD_RANGE, data_dir)
     predictions = read_predictions(spark, output)
     scored = predictions.join(read_dataset(spark, dataset), STOCK_DAY)

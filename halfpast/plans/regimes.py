@@ -84,7 +84,8 @@ def stock_regime_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refit_regime_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored model refitted to the current market series, one row per move."""
-    fits = regimes.refit_each(_market_sequence(spark, data_dir), load_regime_models(spark, data_dir))
+    models = load_regime_models(spark, data_dir)
+    fits = regimes.refit_each(_market_sequence(spark, data_dir), models)
     moves = F.posexplode("trans").alias("next_state", "trans_prob")
     state = ["start_prob", "state_mean", "state_variance"]
     return _stored(spark, fits).select("model_id", "state_no", moves, *state, "log_likelihood")

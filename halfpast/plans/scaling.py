@@ -28,7 +28,8 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The later period's 72 lags as z-scores, each column fitted on its own."""
     earlier, later = inputs.periods(spark, data_dir)
     scores = Standardizer.fit(earlier, LAGS.columns).apply(later)
-    return pack_lags(scores.selectExpr(*STOCK_DAY, *[f"z_{name} AS {name}" for name in LAGS.columns]))
+    renamed = [f"z_{name} AS {name}" for name in LAGS.columns]
+    return pack_lags(scores.selectExpr(*STOCK_DAY, *renamed))
 
 
 def scaler_state_update(spark: SparkSession, data_dir: str) -> DataFrame:

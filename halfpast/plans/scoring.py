@@ -33,8 +33,7 @@ def predictions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def r2_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main model's weighted R² by day, regime and stock."""
-    model = load_tree_model(spark, data_dir)
-    return r2_by_slice(with_prediction(inputs.dataset(spark, data_dir), model))
+    return r2_by_slice(inputs.scored_dataset(spark, data_dir))
 
 
 def staged_model_r2(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from halfpast.settings import (
 )
 from halfpast.sources import prediction_files
 from halfpast.sources.dataset_files import read_dataset, write_dataset
-from halfpast.sources.models import load_regime_models, load_tree_model, load_tree_models
+from halfpast.sources.models import load_regime_models, load_tree_models
 from halfpast.sources.tables import read_table
 from halfpast.sources.vendor_files import BAR_FEED, DAILY_FEED, read_feed, write_feed
 from halfpast.storage import materialize, new_folder
@@ -242,7 +242,8 @@ def intraday_lag_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_feature_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 72 unscaled lags, for every stock and day that has daily or intraday ones."""
-    return lags.rolling_features(inputs.reports(spark, data_dir), inputs.stock_days(spark, data_dir))
+    days = inputs.stock_days(spark, data_dir)
+    return lags.rolling_features(inputs.reports(spark, data_dir), days)
 
 
 def sqrt_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,7 +310,8 @@ def build_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def cast_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored row's regime as text and as the category that the model sees."""
     regime = numeric.regime_number(F.col("market_regime")).alias("regime_no")
-    return read_table(spark, data_dir, "stored_features").select(*STOCK_DAY, "market_regime", regime)
+    stored = read_table(spark, data_dir, "stored_features")
+    return stored.select(*STOCK_DAY, "market_regime", regime)
 
 
 def split_features_label_weight(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,14 +336,13 @@ def score_tree_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unscale_from_bps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main model's prediction and the stored target, both in volatilities."""
-    scored = scoring.with_prediction(inputs.dataset(spark, data_dir), load_tree_model(spark, data_dir))
+    scored = inputs.scored_dataset(spark, data_dir)
     return scored.select(*STOCK_DAY, "pred", numeric.from_bps(F.col("target")).alias("target"))
 
 
 def format_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main model's predictions straight from the table, with no CSV on the way."""
-    model = load_tree_model(spark, data_dir)
-    return scoring.format_predictions(scoring.with_prediction(inputs.dataset(spark, data_dir), model))
+    return scoring.format_predictions(inputs.scored_dataset(spark, data_dir))
 
 
 # Standardizing

@@ -73,7 +73,7 @@ def group_by_header(
         parts = file_system.entries(entry.path) if entry.is_folder else [entry]
         line = next(filter(None, (file_system.first_line(part.path) for part in parts)), None)
         if line is not None:
-            (header,) = csv.reader([line.removeprefix("﻿")])
+            (header,) = csv.reader([line.removeprefix("\N{BYTE ORDER MARK}")])
             groups[tuple(header)].append(entry)
     return groups
 
@@ -109,12 +109,15 @@ def read_by_header(
     """The wanted columns of grouped day files, and ``file_name``, the day file of each row.
 
     A value that does not fit its declared type is null. ``options`` go to Spark's CSV reader.
+    Parts are read whole, so their quoted values may hold line breaks; a single file is instead
+    split among tasks, unless the option ``multiLine`` is set.
     """
     scans = []
     for header, entries in groups.items():
         schema, selection = positional_schema(header, columns)
-        reader = spark.read.schema(schema).options(**{**CSV_DIALECT, **(options or {})})
         for in_parts in {entry.is_folder for entry in entries}:
+            dialect = {**CSV_DIALECT, "multiLine": in_parts, **(options or {})}
+            reader = spark.read.schema(schema).options(**dialect)
             paths = [entry.path for entry in entries if entry.is_folder == in_parts]
             tail = F.substring_index("_metadata.file_path", "/", -2 if in_parts else -1)
             named = reader.csv(paths).withColumn("file_name", F.substring_index(tail, "/", 1))
@@ -122,3 +125,20 @@ def read_by_header(
     if not scans:
         raise ValueError("all day files in the range are empty")
     return union_all(scans)
+
+
+def restore_day_files(folder: str, *layouts: tuple[DataFrame, Sequence[CsvColumn]]) -> None:
+    """Write archived rows into a new folder, as one folder of parts per ``file_name``.
+
+    Each layout pairs some rows with the columns that their files have.
+    """
+    file_system = FileSystem(layouts[0][0].sparkSession, folder)
+    if any(file_system.entries(folder)):
+        raise FileExistsError(f"{folder} already holds files")
+    for rows, columns in layouts:
+        chosen = rows.selectExpr("file_name", *[column.name for column in columns])
+        by_file = chosen.hint("rebalance", "file_name")
+        headed = by_file.toDF("file_name", *[column.header for column in columns])
+        headed.write.partitionBy("file_name").options(**CSV_DIALECT).csv(folder, mode="append")
+    for entry in file_system.entries(folder):
+        file_system.rename(entry.path, f"{folder}/{entry.name.removeprefix('file_name=')}")

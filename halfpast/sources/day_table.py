@@ -28,11 +28,15 @@ def read_partitions(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class DayTable:
-    """A table with a declared ``schema`` and one writer at a time. It need not exist yet."""
+    """A table with a declared ``schema`` and one writer at a time. It need not exist yet.
+
+    With ``parts``, each day is partitioned by those columns and a write replaces only its parts.
+    """
 
     spark: SparkSession
     path: str
     schema: str
+    parts: tuple[str, ...] = ()
 
     def read(self, days: Iterable[dt.date] | None = None) -> DataFrame:
         """The stored rows; of the given days only, without listing the files of the others."""
@@ -48,7 +52,7 @@ class DayTable:
     def write_days(self, rows: DataFrame) -> None:
         """Replace the days that ``rows`` has. Use it for rows that can be computed again."""
         clustered = self._conformed(rows).hint("rebalance", "trade_date")
-        overwrite_partitions(clustered, self.path, "trade_date")
+        overwrite_partitions(clustered, self.path, "trade_date", *self.parts)
 
     def revise_days(self, rows: DataFrame) -> None:
         """Replace days by rows that were computed from this very table.

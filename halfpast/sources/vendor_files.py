@@ -17,8 +17,8 @@ from halfpast.sources.day_files import (
     group_by_header,
     list_day_files,
     read_by_header,
+    restore_day_files,
 )
-from halfpast.storage import FileSystem
 
 
 @dataclass(frozen=True)
@@ -80,9 +80,9 @@ def stream_feed(
     A stream has one schema, so every file must have the given ``header``, by default all of the
     feed's columns. Any other header stops the query instead of being misread.
     """
-    known = {column.header: column for column in feed.columns}
-    header = list(header or known)
-    fields = [f"{quoted(name)} {known[name].type if name in known else 'string'}" for name in header]
+    types = {column.header: column.type for column in feed.columns}
+    header = list(header or types)
+    fields = [f"{quoted(name)} {types.get(name, 'string')}" for name in header]
     reader = spark.readStream.schema(", ".join(fields)).options(**CSV_DIALECT)
     files = reader.csv(feed.path(root), enforceSchema=False, pathGlobFilter="*.csv")
     selection = [
@@ -105,21 +105,12 @@ def write_feed(rows: DataFrame, root: str, feed: Feed, omit_if_empty: str | None
 
     Files in which the column ``omit_if_empty`` is always null are written without it.
     """
-    folder = feed.path(root)
-    file_system = FileSystem(rows.sparkSession, root)
-    if file_system.exists(folder):
-        raise FileExistsError(f"{folder} already exists")
-
-    layouts = [(rows, feed.columns)]
-    if omit_if_empty is not None:
-        filled = rows.groupBy("file_name").agg(F.count(omit_if_empty).alias("n_filled"))
-        empty = collect_bounded(filled.where("n_filled = 0"), MAX_DAYS, "day files")
-        lacks_column = F.col("file_name").isin([row.file_name for row in empty])
-        others = tuple(column for column in feed.columns if column.name != omit_if_empty)
-        layouts = [(rows.where(~lacks_column), feed.columns), (rows.where(lacks_column), others)]
-
-    for part, columns in layouts:
-        headed = part.select("file_name", *[F.col(c.name).alias(c.header) for c in columns])
-        headed.write.partitionBy("file_name").options(**CSV_DIALECT).csv(folder, mode="append")
-    for entry in file_system.entries(folder):
-        file_system.rename(entry.path, f"{folder}/{entry.name.removeprefix('file_name=')}")
+    if omit_if_empty is None:
+        restore_day_files(feed.path(root), (rows, feed.columns))
+        return
+    filled = rows.groupBy("file_name").agg(F.count(omit_if_empty).alias("n_filled"))
+    empty = collect_bounded(filled.where("n_filled = 0"), MAX_DAYS, "day files")
+    lacks_column = F.col("file_name").isin([row.file_name for row in empty])
+    others = [column for column in feed.columns if column.name != omit_if_empty]
+    layouts = (rows.where(~lacks_column), feed.columns), (rows.where(lacks_column), others)
+    restore_day_files(feed.path(root), *layouts)

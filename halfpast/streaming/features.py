@@ -95,7 +95,8 @@ class ForwardReturnStream:
             days = trading_days(arrived)
             if not days:
                 return
-            changed = materialize(self._changes(table.read(), arrived, days[0]), f"{scratch}/changed")
+            changes = self._changes(table.read(), arrived, first_day=days[0])
+            changed = materialize(changes, f"{scratch}/changed")
             others = table.read(trading_days(changed)).join(changed, STOCK_DAY, "anti")
             table.revise_days(others.unionByName(changed))
 

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from halfpast.frames import trading_days
 from halfpast.functions.clock import date_in_file_name, slot_end, slot_number
 from halfpast.operators.cleaning import bar_reports
-from halfpast.sources.day_table import overwrite_partitions, read_partitions
+from halfpast.sources.day_table import DayTable, overwrite_partitions, read_partitions
 from halfpast.streaming.runner import Trigger, for_each_batch
 
-_SIGHTING = ["window_end", "stock_id"]
+_SIGHTING = ["trade_date", "window_end", "stock_id"]
 _COUNTS = ["n_rows", "n_stocks", "n_late", "n_incomplete"]
 _COUNT_FIELDS = "window_end timestamp_ntz, " + ", ".join(f"{name} bigint" for name in _COUNTS)
 
@@ -35,38 +36,37 @@ class FeedMonitor:
 
     def apply_batch(self, reports: DataFrame, batch_id: int) -> None:
         """Count one batch of reports."""
-        spark = reports.sparkSession
-        windowed = reports.withColumn("window_end", slot_end(slot_number()))
-        first, last = windowed.agg(F.min("trade_date"), F.max("trade_date")).first()
-        if first is None:
-            return
+        table = self._sightings(reports.sparkSession)
         is_late = date_in_file_name(F.col("file_name")) > F.col("trade_date")
+        # Sightings are stored under their window's day, which is the next day just before midnight.
+        windowed = reports.withColumns({"window_end": slot_end(slot_number()), "is_late": is_late})
+        windowed = windowed.withColumn("trade_date", F.to_date("window_end"))
+        days = trading_days(windowed)
+        if not days:
+            return
         per_stock = windowed.groupBy(*_SIGHTING).agg(
             F.count("*").alias("n_rows"),
-            F.count_if(is_late).alias("n_late"),
+            F.count_if("is_late").alias("n_late"),
             F.count_if(F.isnull("cum_ret") | F.isnull("cum_volume")).alias("n_incomplete"),
         )
-        span = [F.lit(day).cast("timestamp_ntz") for day in (first, F.date_add(F.lit(last), 1))]
         seen = (
-            self._sightings(spark)
+            table.read(days)
             .where((F.col("batch") < batch_id) & (F.col("n_stocks") == 1))
-            .where(F.col("window_end").between(*span))
             .select(*_SIGHTING, F.lit(True).alias("seen"))
         )
         added = {"n_stocks": F.isnull("seen").cast("bigint"), "batch": F.lit(batch_id)}
-        sightings = per_stock.join(seen, _SIGHTING, "left").withColumns(added).drop("seen")
-        overwrite_partitions(sightings, f"{self.folder}/sightings", "batch")
+        table.write_days(per_stock.join(seen, _SIGHTING, "left").withColumns(added))
 
-        stored = self._sightings(spark).where(F.col("batch") == batch_id)
+        stored = table.read(days).where(F.col("batch") == batch_id)
         overwrite_partitions(_summed(stored, "batch"), f"{self.folder}/counts", "batch")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Per ``window_end``: all rows, distinct stocks, late rows and rows without a measure."""
         return _summed(read_partitions(spark, f"{self.folder}/counts", _COUNT_FIELDS))
 
-    def _sightings(self, spark: SparkSession) -> DataFrame:
-        schema = f"{_COUNT_FIELDS}, stock_id string, batch bigint"
-        return read_partitions(spark, f"{self.folder}/sightings", schema)
+    def _sightings(self, spark: SparkSession) -> DayTable:
+        schema = f"{_COUNT_FIELDS}, stock_id string, trade_date date, batch bigint"
+        return DayTable(spark, f"{self.folder}/sightings", schema, parts=("batch",))
 
 
 def _summed(counts: DataFrame, *keys: str) -> DataFrame:

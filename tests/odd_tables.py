@@ -22,7 +22,8 @@ _FEED_DAYS = [day(number) for number in (2, 3, 8, 9, 30, 31, 32, 33, 36, 37, 44,
 _STORED_DAYS = [dt.date(2023, 10, 27) + dt.timedelta(days=4 * number) for number in range(13)]
 _TIMES = [
     *["00:00:00", "09:30:00", "09:45:00", "10:30:00", "12:30:00.5", "15:15:00", "15:30:00"],
-    *["15:30:00.000", "15:30:00.000001", "16:00:00", "17:10:00", "23:59:59.9", "24:00:00", "", None],
+    *["15:30:00.000", "15:30:00.000001", "16:00:00", "17:10:00", "23:59:59.9"],
+    *["24:00:00", "", None],
 ]
 
 
@@ -92,7 +93,8 @@ def _features(chance: random.Random):
             if chance.random() < 0.5:
                 lags = {name: _measure(chance, value, 0.0, -0.0) for name, value in lags.items()}
             lags |= {"ret_d_20": None, "ret_d_19": 0.3, "volume_t_9": float(chance.randrange(2))}
-            regime = _mostly(chance, chance.choice(["0", "1.0", "2"]), None, "nan", "-1", "1.5", "07")
+            plain_regime = chance.choice(["0", "1.0", "2"])
+            regime = _mostly(chance, plain_regime, None, "nan", "-1", "1.5", "07")
             weight = _measure(chance, chance.random(), 0.0, -0.5)
             target = fixed_targets.get(stock, _measure(chance, chance.gauss(0, 9_000), 0.0, -0.0))
             yield stock, date, *lags.values(), regime, weight, target, f"{date}.csv"

@@ -30,7 +30,8 @@ def day(number: int) -> dt.date:
 
 def bar(stock, number, time, ret=None, volume=None, file=None) -> tuple:
     """A vendor bar row of :func:`day` ``number``, delivered on day ``file`` or else on time."""
-    return stock, number and day(number), time, ret, volume, None, f"{day(file or number):%Y%m%d}.csv"
+    file_name = f"{day(file or number):%Y%m%d}.csv"
+    return stock, number and day(number), time, ret, volume, None, file_name
 
 
 def raw_bars_of(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:

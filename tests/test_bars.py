@@ -38,7 +38,8 @@ def ticks(spark):
 
 def test_unusable_rows_go_to_quarantine_with_a_reason(spark, tmp_path):
     # The damaged rows are made up for the test.
-    malformed = ["24:00:00", "9:45:00", "10:00:00.", "10:00:00.1234567", "10:00:00\n", " 10:00:00", ""]
+    malformed = ["24:00:00", "9:45:00", "10:00:00.", "10:00:00.1234567"]
+    malformed += ["10:00:00\n", " 10:00:00", ""]
     rows = [bar(None, 2, "10:00:00"), bar("", 2, "10:00:00"), bar("A", None, "10:00:00", file=2)]
     rows += [bar("A", 2, time) for time in (None, *malformed)] + [bar(" ", 2, "23:59:59.999999")]
     for _ in range(2):

@@ -65,7 +65,7 @@ def test_the_bootstrap_interval_lies_where_all_possible_resamples_put_it(spark):
     random = np.random.default_rng(2)
     target, weight = random.normal(size=(5, 6)), random.random((5, 6))
     pred = target / 2 + random.normal(size=(5, 6)) / 2
-    rows = [(1, day(d + 1), target[d, n] * 1e4, pred[d, n], weight[d, n]) for d, n in np.ndindex(5, 6)]
+    rows = [(1, day(at[0] + 1), target[at] * 1e4, pred[at], weight[at]) for at in np.ndindex(5, 6)]
     rows += [(2, day(1), 1.0, 0.0, 1.0), (2, day(1), 2.0, 0.0, 1.0), (3, day(1), None, 0.0, 1.0)]
     summaries = daily_summaries(local_frame(spark, rows, OUTCOMES))
 

@@ -25,8 +25,16 @@ def put(path, *lines):
 def test_files_are_read_by_header_and_chosen_by_name(spark, tmp_path):
     bars, daily = tmp_path / "intraday_data", tmp_path / "daily_data"
     put(bars / "20240101.csv", "this file is out of range and would not parse")
-    put(bars / "20240102.csv", "﻿Date,Time,Id,CumReturnResid,CumVolume", "2024-01-02,10:00:00,007,inf,5")
-    put(bars / "2024-01-03.csv", "Note,CumVolume,Id,Time,Date,CumReturnResid", '"a,""b",6,NA,11:00:00,2023-12-29,0.5')
+    put(
+        bars / "20240102.csv",
+        "\N{BYTE ORDER MARK}Date,Time,Id,CumReturnResid,CumVolume",
+        "2024-01-02,10:00:00,007,inf,5",
+    )
+    put(
+        bars / "2024-01-03.csv",
+        "Note,CumVolume,Id,Time,Date,CumReturnResid",
+        '"a,""b",6,NA,11:00:00,2023-12-29,0.5',
+    )
     put(bars / "20240104.csv")
     put(bars / "notes.txt", "not a day file")
     put(daily / "dat.20240102.csv", "Date,ID,EST_VOL,MDV_63", "2024-01-02,007,0.1,nan")
@@ -46,7 +54,9 @@ def test_files_are_read_by_header_and_chosen_by_name(spark, tmp_path):
 
 def test_an_archived_feed_is_restored_exactly(spark, tmp_path):
     ids = [" A ", "0012", 'say "hi", twice', "#1", "back\\slash\\", "株Ø", "null", '""', " ", None]
-    rows = raw_bars_of(spark, [bar(stock, 2, "n/a", 0.1 + 0.2, -inf, 2 + n % 2) for n, stock in enumerate(ids)])
+    ids += ["two\nlines", "ends\r", "both\r\n", "\ttab"]
+    archived = [bar(stock, 2, "n/a", 0.1 + 0.2, -inf, 2 + n % 2) for n, stock in enumerate(ids)]
+    rows = raw_bars_of(spark, archived)
     root = str(tmp_path / "with blank")
     write_feed(rows, root, BAR_FEED)
     assert_same_rows(read_feed(spark, root, BAR_FEED).select(rows.columns), rows, tolerance=0)
@@ -77,14 +87,17 @@ def test_prediction_parts_are_sorted_by_stock_and_day(spark, tmp_path, many_part
     rows = [(day(number), "15:30:00", stock, 0.5) for number in (3, 2) for stock in "BCA"]
     schema = "trade_date date, pred_time string, stock_id string, pred double"
     write_predictions(local_frame(spark, rows, schema), str(tmp_path))
-    parts = [p.read_text().splitlines() for p in sorted((tmp_path / "predictions.csv").glob("*.csv"))]
+    paths = sorted((tmp_path / "predictions.csv").glob("*.csv"))
+    parts = [path.read_text().splitlines() for path in paths]
     assert {lines[0] for lines in parts} == {"Date,Time,Id,Pred"}
     assert [line for lines in parts for line in lines[1:]] == [
         f"2024-01-0{number},15:30:00,{stock},0.5" for stock in "ABC" for number in (2, 3)
     ]
 
 
-@pytest.mark.parametrize("text", ["20240102", "2024-1-2", "2024-02-30", "2024-01-02 ", "2024-W01-2"])
+@pytest.mark.parametrize(
+    "text", ["20240102", "2024-1-2", "2024-02-30", "2024-01-02 ", "2024-W01-2"]
+)
 def test_dates_must_be_written_in_full(text):
     with pytest.raises(ValueError):
         DateRange.parse(text)

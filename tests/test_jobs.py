@@ -94,7 +94,8 @@ def test_a_crash_while_a_day_is_swapped_loses_nothing(spark, tmp_path, monkeypat
         shutil.rmtree(tmp_path / "trade_date=2024-01-02")
         raise InterruptedError
 
-    store, late = BarStore(spark, str(tmp_path)), reports_of(spark, [bar("B", 2, "10:00:00", file=3)])
+    store = BarStore(spark, str(tmp_path))
+    late = reports_of(spark, [bar("B", 2, "10:00:00", file=3)])
     store.load(reports_of(spark, [bar("A", 2, "10:00:00")]))
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(DayTable, "write_days", crash_after_removing_the_day)

@@ -28,7 +28,8 @@ def design(training):
     weights = (training.sample_weight / training.sample_weight.sum()).to_numpy()
     features = training[LAGS.columns].fillna(0).to_numpy()
     mean = weights @ features
-    deviation = np.where(np.ptp(features, axis=0), np.sqrt(weights @ (features - mean) ** 2), np.inf)
+    varies = np.ptp(features, axis=0) > 0
+    deviation = np.where(varies, np.sqrt(weights @ (features - mean) ** 2), np.inf)
     label = training.target.to_numpy() / 1e4
     return weights, label, lambda rows: (rows[LAGS.columns].fillna(0).to_numpy() - mean) / deviation
 
@@ -63,11 +64,13 @@ def test_weekly_refits_from_one_pass(spark, data_dir, stored):
 def test_the_lasso_meets_its_optimality_conditions(spark, data_dir, stored):
     training = labelled(stored[stored.trade_date < inputs.FIRST_LATER_DAY])
     weights, label, standardize = design(training)
-    fit = learning.lasso_lag_selection(spark, data_dir).toPandas().set_index("feature").loc[LAGS.columns]
+    found = learning.lasso_lag_selection(spark, data_dir).toPandas()
+    fit = found.set_index("feature").loc[LAGS.columns]
     features = standardize(training)
     pull = (weights * (label - weights @ label - features @ fit.coefficient)) @ features
     assert 0 < fit.selected.sum() < 72
-    np.testing.assert_allclose(pull[fit.selected], 0.02 * np.sign(fit.coefficient[fit.selected]), atol=1e-6)
+    signs = np.sign(fit.coefficient[fit.selected])
+    np.testing.assert_allclose(pull[fit.selected], 0.02 * signs, atol=1e-6)
     assert (abs(pull[~fit.selected]) < 0.02 + 1e-6).all()
 
 
@@ -86,7 +89,8 @@ def test_principal_components(spark, data_dir, stored):
     assert len(found) == 3 * 26
     for number, rows in found.groupby("component"):
         axis, squares = axes[number - 1], singular[number - 1] ** 2
-        np.testing.assert_allclose(rows.loading, axis * np.sign(axis[abs(axis).argmax()]), atol=1e-9)
+        sign = np.sign(axis[abs(axis).argmax()])
+        np.testing.assert_allclose(rows.loading, sign * axis, atol=1e-9)
         np.testing.assert_allclose(rows.eigenvalue, squares / (len(returns) - 1))
         np.testing.assert_allclose(rows.variance_share, squares / (singular**2).sum())
 
@@ -100,7 +104,8 @@ def test_correlations_with_gaps_offsets_and_locally_constant_columns(spark, part
         "ret_d_4": [None] * 7,
     }
     rows = [dict(zip(columns, row, strict=True)) for row in zip(*columns.values(), strict=True)]
-    pairs = feature_stats.correlations(dataset_of(spark, rows).repartition(partitions), list(columns))
+    dataset = dataset_of(spark, rows).repartition(partitions)
+    pairs = feature_stats.correlations(dataset, list(columns))
     found = {(a[-1], b[-1]): (n, r) for a, b, n, r in pairs.collect()}
     assert found["1", "2"] == (5, None)
     assert found["2", "4"] == (0, None)
@@ -162,5 +167,6 @@ def test_tuning_stores_the_choice_that_does_best_on_later_days(spark, tmp_path):
     choices = tune_tree_model(rows, str(tmp_path), [Boosting(2, 1), Boosting(2, 3)]).collect()
     (best,) = [choice for choice in choices if choice.is_best]
     assert len(choices) == 4
-    assert (best.n_trees, best.max_depth, best.n_periods, best.mean_r2) == pytest.approx((1, 3, 2, 1))
+    assert (best.n_trees, best.max_depth, best.n_periods) == (1, 3, 2)
+    assert best.mean_r2 == pytest.approx(1)
     assert len(load_tree_model(spark, str(tmp_path)).trees) == 1

@@ -18,11 +18,15 @@ from tests.support import column, day
 
 
 def model_of(start, trans, means, variances, model_id=1):
-    return hmm.RegimeModel(model_id, *(np.array(p, float) for p in (start, trans, means, variances)))
+    parameters = (np.array(values, float) for values in (start, trans, means, variances))
+    return hmm.RegimeModel(model_id, *parameters)
 
 
 THREE_STATES = model_of(
-    [0.6, 0.0, 0.4], [[0.7, 0.3, 0], [0.2, 0.5, 0.3], [0.1, 0.1, 0.8]], [-1, 0.1, 1.3], [0.3, 1, 0.5]
+    start=[0.6, 0.0, 0.4],
+    trans=[[0.7, 0.3, 0], [0.2, 0.5, 0.3], [0.1, 0.1, 0.8]],
+    means=[-1, 0.1, 1.3],
+    variances=[0.3, 1, 0.5],
 )
 SERIES = {"A": [-1.2, 0.3, 2.0, 1.1, -0.4], "B": [0.7], "C": [1.5, -2.0, 0.1]}
 
@@ -31,7 +35,8 @@ def all_paths(model, values):
     """Every path with its joint density."""
     paths = np.array(list(product(range(model.n_states), repeat=len(values))))
     variances = model.variances[paths]
-    fits = np.exp(-((values - model.means[paths]) ** 2) / 2 / variances) / np.sqrt(2 * np.pi * variances)
+    gaps = values - model.means[paths]
+    fits = np.exp(-(gaps**2) / 2 / variances) / np.sqrt(2 * np.pi * variances)
     moves = model.trans[paths[:, :-1], paths[:, 1:]]
     return paths, model.start[paths[:, 0]] * moves.prod(axis=1) * fits.prod(axis=1)
 
@@ -106,7 +111,8 @@ def test_filtering_uses_only_the_past(sequences):
         past = SERIES[row.stock_id][: row.trade_date.day // 3 + 1]
         paths, density = all_paths(THREE_STATES, past)
         chance = density[paths[:, -1] == row.state_no].sum() / density.sum()
-        assert (row.probability, row.log_likelihood) == pytest.approx((chance, np.log(density.sum())))
+        assert row.probability == pytest.approx(chance)
+        assert row.log_likelihood == pytest.approx(np.log(density.sum()))
 
 
 def test_the_pooled_fit_adds_up_series_from_many_tasks(sequences, many_partitions):
@@ -138,7 +144,8 @@ def test_refitting_the_stored_models_raises_their_likelihood(spark, data_dir):
     np.testing.assert_allclose(filtered.groupby(["model_id", "trade_date"]).probability.sum(), 1)
     refitted = plans.refit_regime_models(spark, data_dir).toPandas()
     np.testing.assert_allclose(refitted.groupby(["model_id", "state_no"]).trans_prob.sum(), 1)
-    before, after = (rows.groupby("model_id").log_likelihood.last() for rows in (filtered, refitted))
+    before = filtered.groupby("model_id").log_likelihood.last()
+    after = refitted.groupby("model_id").log_likelihood.last()
     assert (after > before).all()
 
 

@@ -22,7 +22,9 @@ from tests.support import assert_same_rows, bar, column, reports_of, run_sql
     ],
     ids=["increments", "returns", "monitor"],
 )
-def test_scattered_and_replayed_batches_change_nothing(spark, data_dir, tmp_path, job_type, statement):
+def test_scattered_and_replayed_batches_change_nothing(
+    spark, data_dir, tmp_path, job_type, statement
+):
     reports = inputs.reports(spark, data_dir)
     # Half of the days arrive whole but out of order; the others are scattered row by row.
     scatter = F.when(F.day("trade_date") % 2 == 0, F.hash("ts", "file_name"))
@@ -38,7 +40,8 @@ def test_a_late_day_becomes_the_next_day_of_the_one_before_it(spark, tmp_path):
         return [bar("A", number, "15:30:00", ret), bar("A", number, "16:00:00", ret)]
 
     job = ForwardReturnStream(str(tmp_path))
-    job.apply_batch(reports_of(spark, whole_day(1, 0.0) + whole_day(2, 0.25) + whole_day(30, 1.0)), 0)
+    on_time = whole_day(1, 0.0) + whole_day(2, 0.25) + whole_day(30, 1.0)
+    job.apply_batch(reports_of(spark, on_time), 0)
     settled = list((tmp_path / "returns" / "trade_date=2024-01-01").iterdir())
     job.apply_batch(reports_of(spark, whole_day(20, 0.5)), 1)
     assert column(job.read(spark), "fwd", "trade_date") == [0.25, 0.5, 1.0, None]

@@ -35,7 +35,8 @@ def reports(spark):
     ]
     rows = [bar("A", 3, "13:00:00", -0.02), bar("B", 2, "15:30:00.000001", 0.7)]
     for stock, number, at_cutoff, at_close in marks:
-        rows += [bar(stock, number, "15:30:00", at_cutoff), bar(stock, number, "16:00:00", at_close)]
+        rows.append(bar(stock, number, "15:30:00", at_cutoff))
+        rows.append(bar(stock, number, "16:00:00", at_close))
     return reports_of(spark, rows)
 
 
@@ -63,7 +64,7 @@ def test_scaling_and_clipping_are_options(spark, reports, options, expected):
 
 
 def test_clipping_interpolates_and_keeps_nulls(spark):
-    values = local_frame(spark, enumerate([1.0, 2.0, 3.0, 4.0, 100.0, None]), "n int, scaled double")
+    values = local_frame(spark, enumerate([1, 2, 3, 4, 100, None]), "n int, scaled double")
     clipped = column(clip_at_quantiles(values), "target", "n")
     assert clipped == pytest.approx([1.04, 2, 3, 4, 96.16, None])
     assert exact_quantiles(values.where("scaled IS NULL"), "scaled", [0.5]) == [None]
@@ -90,7 +91,7 @@ def test_expanding_quantiles_see_only_earlier_days(spark):
 
 
 def test_daily_lags_skip_null_targets_and_the_day_after_them(spark):
-    rows = [("A", day(2 * n), True, target) for n, target in enumerate([1.0, 2.0, None, 4.0, 5.0], 1)]
+    rows = [("A", day(2 * n), True, target) for n, target in enumerate([1, 2, None, 4, 5], 1)]
     schema = "stock_id string, trade_date date, is_complete boolean, target double"
     days = local_frame(spark, [*rows, ("A", day(3), False, None)], schema)
     assert [row[1:] for row in daily_lags(days, 2).orderBy("trade_date").collect()] == [

@@ -37,7 +37,8 @@ def random_tree(tree, depth, ids, nodes):
         sides = [random_tree(tree, _chance.randrange(depth), ids, nodes)]
         sides.append(random_tree(tree, depth - 1, ids, nodes))
         feature = _chance.choice(FEATURES)
-        rule = _chance.sample(range(3), 2) if feature == "market_regime" else _chance.randint(0, 3) / 2
+        is_category = feature == "market_regime"
+        rule = _chance.sample(range(3), 2) if is_category else _chance.randint(0, 3) / 2
         node = split(tree, next(ids), feature, rule, _chance.random() < 0.5, *sides)
     nodes[node["node_id"]] = node
     return node["node_id"]
@@ -96,7 +97,8 @@ def test_attributions_are_the_shapley_values_of_all_coalitions(spark, partitions
     rows = dataset_of(spark, ROWS).repartition(partitions)
     explained = diagnostics.attributions(rows, MODEL).orderBy("stock_id").collect()
     for row, parts in zip(ROWS, explained, strict=True):
-        assert (parts.base_value, parts.pred) == pytest.approx((worth([], row), worth(FEATURES, row)))
+        assert parts.base_value == pytest.approx(worth([], row))
+        assert parts.pred == pytest.approx(worth(FEATURES, row))
         assert parts.ret_d_2 == 0
         for feature in FEATURES:
             others = [name for name in FEATURES if name != feature]
@@ -114,12 +116,14 @@ def test_attributions_of_the_main_model_add_up_to_its_predictions(spark, data_di
     parts = sum(np.stack(rows[block]).sum(axis=1) for block in LAGS.blocks) + rows.market_regime
     np.testing.assert_allclose(rows.base_value + parts, rows.pred, atol=1e-12)
     shared = ["stock_id", "trade_date", "pred"]
-    assert_same_rows(table.select(shared), run_sql(scoring_sql.PREDICTIONS, data_dir).select(shared))
+    expected = run_sql(scoring_sql.PREDICTIONS, data_dir)
+    assert_same_rows(table.select(shared), expected.select(shared))
 
 
 @pytest.mark.parametrize("name", ["small", "main"])
 def test_a_filter_on_predictions_runs_the_model_once(spark, data_dir, name, capsys):
-    scored = with_prediction(inputs.dataset(spark, data_dir), load_tree_model(spark, data_dir, name))
+    model = load_tree_model(spark, data_dir, name)
+    scored = with_prediction(inputs.dataset(spark, data_dir), model)
     rising = scored.where("pred > 0")
     rising.explain()
     assert capsys.readouterr().out.count("ArrowEvalPython") == (name == "main")
