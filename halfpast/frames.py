@@ -1,12 +1,14 @@
-"""Small DataFrame helpers with explicit size bounds."""
+"""Small DataFrame helpers. Whatever they collect or broadcast has an explicit size bound."""
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -68,3 +70,10 @@ def spread(scan: DataFrame) -> DataFrame:
     if scan.select(*STOCK_DAY).rdd.getNumPartitions() > cores / 2:
         return scan
     return scan.repartition(cores, *STOCK_DAY)
+
+
+def side_by_side(spark: SparkSession, actions: Iterable[Callable], at_once: int = 4) -> list:
+    """Run independent actions concurrently, so that the small stages of one idle no cores."""
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -15,16 +15,19 @@ QUARTER_HOUR = dt.timedelta(minutes=15)
 FIRST_SLOT, LAST_SLOT = 39, 64
 
 _TIME_OF_DAY = r"\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?\z"
+_REGULAR_TIMES = [f"{n // 4:02}:{n % 4 * 15:02}:00" for n in range(FIRST_SLOT, LAST_SLOT + 1)]
 
 
 def is_time_of_day(text: Column) -> Column:
     """Whether a text is exactly ``HH:MM:SS``, with a fraction of at most six digits."""
-    return text.rlike(_TIME_OF_DAY)
+    # Most bars are regular, and a set lookup spares them the pattern.
+    return text.isin(_REGULAR_TIMES) | text.rlike(_TIME_OF_DAY)
 
 
 def compose_timestamp(day: Column, time_text: Column) -> Column:
     """A date and a time-of-day text as one timestamp."""
-    return F.concat(day.cast("string"), F.lit(" "), time_text).try_cast("timestamp_ntz")
+    on_first_day = F.concat(F.lit("1970-01-01 "), time_text).try_cast("timestamp_ntz")
+    return on_first_day + F.unix_date(day).cast("interval day")
 
 
 def _midnight() -> Column:

@@ -91,6 +91,12 @@ def filter_states(model: RegimeModel, values: np.ndarray) -> tuple[np.ndarray, n
     return filtered, evidence
 
 
+def most_probable_so_far(model: RegimeModel, values: np.ndarray, present: np.ndarray) -> np.ndarray:
+    """Each step's most probable state given the values up to it. Ties go to the lowest state."""
+    filtered, _ = filter_states(model, values)
+    return np.where(present, _lowest_best(filtered.swapaxes(1, 2)), 0).astype(np.int32)
+
+
 def expected_counts(model: RegimeModel, values: np.ndarray, present: np.ndarray) -> np.ndarray:
     """The expectation step, as one vector that adds up over batches.
 

@@ -31,9 +31,11 @@ def dataset_columns(lags: LagLayout = LAGS) -> list[str]:
     return [*STOCK_DAY, *lags.features, "sample_weight", "target"]
 
 
-def with_market_regime(stock_days: DataFrame, models: Sequence[RegimeModel]) -> DataFrame:
+def with_market_regime(
+    stock_days: DataFrame, models: Sequence[RegimeModel], point_in_time: bool = False
+) -> DataFrame:
     """Give each row of a weighted, lagged panel the regime decoded for its day."""
-    regimes = market_regimes(market_returns(stock_days), models)
+    regimes = market_regimes(market_returns(stock_days), models, point_in_time)
     return join_per_day(stock_days, regimes.select("trade_date", "market_regime"))
 
 
@@ -58,7 +60,7 @@ def build_dataset(
     """
     lags = settings.lags
     days = with_liquidity_weight(stock_day_targets(reports, daily, settings))
-    days = with_market_regime(with_daily_lags(days, lags.daily), models)
+    days = with_market_regime(with_daily_lags(days, lags.daily), models, settings.point_in_time)
     intraday = intraday_lags(reports, lags.intraday, settings.cutoff, counted=days)
     rows = (
         days.where("is_complete")

@@ -23,6 +23,7 @@ from halfpast.models.hmm import (
     filter_states,
     log_likelihood,
     most_probable_paths,
+    most_probable_so_far,
     reestimate,
 )
 
@@ -41,13 +42,19 @@ def to_sequences(rows: DataFrame, value: str, keys: Sequence[str] = ()) -> DataF
     )
 
 
-def decode_states(sequences: DataFrame, models: Sequence[RegimeModel]) -> DataFrame:
-    """One row per series and day. ``states`` holds each model's most probable path there."""
+def decode_states(
+    sequences: DataFrame, models: Sequence[RegimeModel], point_in_time: bool = False
+) -> DataFrame:
+    """One row per series and day. ``states`` holds each model's most probable path there.
+
+    With ``point_in_time`` it holds each model's most probable state given no later day.
+    """
+    decode = most_probable_so_far if point_in_time else most_probable_paths
 
     @F.arrow_udf("array<array<int>>")
     def paths(lists: pa.Array) -> pa.Array:
         values, present = to_padded(lists)
-        states = [most_probable_paths(model, values, present)[present] for model in models]
+        states = [decode(model, values, present)[present] for model in models]
         return from_padded(from_matrix(np.column_stack(states)), present)
 
     steps = F.arrays_zip(F.col("days").alias("trade_date"), "states")
@@ -79,9 +86,11 @@ def vote(decoded: DataFrame, name: str = "market_regime") -> DataFrame:
     return voted.withColumns(outcome).drop("winner", "states")
 
 
-def market_regimes(market: DataFrame, models: Sequence[RegimeModel]) -> DataFrame:
-    """Each day's ``market_regime``: the models' vote on the whole ``market_ret`` series."""
-    return vote(decode_states(to_sequences(market, "market_ret"), models))
+def market_regimes(
+    market: DataFrame, models: Sequence[RegimeModel], point_in_time: bool = False
+) -> DataFrame:
+    """Each day's ``market_regime``: the models' vote on the ``market_ret`` series."""
+    return vote(decode_states(to_sequences(market, "market_ret"), models, point_in_time))
 
 
 def filter_regimes(sequences: DataFrame, models: Sequence[RegimeModel]) -> DataFrame:

@@ -51,6 +51,8 @@ def stock_day_targets(
     days = scaled_stock_days(reports, daily, settings)
     if not settings.target.clip:
         return _clip_to(days, [None, None])
+    if settings.point_in_time:
+        return clip_at_past_quantiles(days, settings.target.quantiles)
     return clip_at_quantiles(days, settings.target.quantiles)
 
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from halfpast.operators import activity, increments, lags
+from halfpast.operators.dataset import build_dataset
 from halfpast.operators.sessions import day_totals, with_daily_attributes
 from halfpast.operators.weights import with_liquidity_weight
 from halfpast.plans import inputs
-from halfpast.settings import BAR_KEY, STOCK_DAY, LagLayout
+from halfpast.settings import BAR_KEY, STOCK_DAY, DatasetSettings, LagLayout
+from halfpast.sources.models import load_regime_models
 from halfpast.storage import materialize
 
 
@@ -52,3 +54,10 @@ def trailing_median_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def intraday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and return size by time of day."""
     return activity.intraday_profile(bar_increments(spark, data_dir))
+
+
+def point_in_time_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelling dataset for backtests: no feature of a day depends on any later day."""
+    reports, daily = inputs.reports(spark, data_dir), inputs.daily(spark, data_dir)
+    models, settings = load_regime_models(spark, data_dir), DatasetSettings(point_in_time=True)
+    return lags.pack_lags(build_dataset(reports, daily, models, settings))

@@ -73,12 +73,17 @@ class TargetOptions:
 
 @dataclass(frozen=True)
 class DatasetSettings:
-    """Everything that shapes the modelling dataset, apart from its input."""
+    """Everything that shapes the modelling dataset, apart from its input.
+
+    Clip bounds and regimes normally come from the whole range, later days included. With
+    ``point_in_time`` each day gets those that were known on that day, as a fair backtest needs.
+    """
 
     cutoff: dt.time = CUTOFF
     lags: LagLayout = LAGS
     target: TargetOptions = TargetOptions()
     in_bps: bool = True
+    point_in_time: bool = False
 
 
 DEFAULTS = DatasetSettings()

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfpast.frames import MAX_DAYS, collect_bounded
+from halfpast.frames import MAX_DAYS, collect_bounded, side_by_side
 from halfpast.functions.numeric import quoted
 from halfpast.settings import DateRange
 from halfpast.sources.day_files import (
@@ -96,8 +96,11 @@ def stream_feed(
 
 def write_vendor_files(raw_bars: DataFrame, raw_daily: DataFrame, root: str) -> None:
     """Restore both archived feeds as the files that delivered them, under a new ``root``."""
-    write_feed(raw_bars, root, BAR_FEED)
-    write_feed(raw_daily, root, DAILY_FEED, omit_if_empty="venue")
+    writes = [
+        lambda: write_feed(raw_bars, root, BAR_FEED),
+        lambda: write_feed(raw_daily, root, DAILY_FEED, omit_if_empty="venue"),
+    ]
+    side_by_side(raw_bars.sparkSession, writes)
 
 
 def write_feed(rows: DataFrame, root: str, feed: Feed, omit_if_empty: str | None = None) -> None:

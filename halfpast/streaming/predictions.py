@@ -5,16 +5,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from halfpast.frames import trading_days
 from halfpast.models.trees import TreeModel
 from halfpast.operators.dataset import typed_dataset
-from halfpast.operators.evaluation import daily_summaries, running_r2, with_outcomes
-from halfpast.operators.r2 import is_labelled
+from halfpast.operators.evaluation import RUN_DAY, daily_summaries, running_r2, with_outcomes
+from halfpast.operators.r2 import SUMMARY_FIELDS, merge_summaries
 from halfpast.operators.scoring import format_predictions, with_prediction
 from halfpast.settings import LAGS, LagLayout
 from halfpast.sources.day_table import overwrite_partitions, read_partitions
-from halfpast.streaming.runner import Trigger, resumable
+from halfpast.streaming.runner import Trigger, for_each_batch, resumable
 
 
 @dataclass(frozen=True)
@@ -41,7 +43,8 @@ class ScoringStream:
 class RunningR2Stream:
     """Daily and cumulative R² of arriving predictions against a typed ``dataset`` at rest.
 
-    The streaming state is one summary per run and day, however many stocks there are.
+    A batch joins only the dataset's days that it predicts, and leaves one small summary per run
+    and day in a partition of its own, which a replay of the batch replaces.
     """
 
     folder: str
@@ -49,14 +52,17 @@ class RunningR2Stream:
 
     def start(self, predictions: DataFrame, trigger: Trigger = None) -> StreamingQuery:
         """Start or resume the job on a stream of predictions with a ``run_id``."""
-        summaries = daily_summaries(with_outcomes(predictions, self.dataset).where(is_labelled()))
-        writer = resumable(summaries, self.folder, trigger).outputMode("complete")
-        return writer.foreachBatch(self._publish).start()
+        return for_each_batch(predictions, self.folder, trigger, self.apply_batch)
 
-    def _publish(self, summaries: DataFrame, batch_id: int) -> None:
-        overwrite_partitions(running_r2(summaries), f"{self.folder}/r2", "run_id")
+    def apply_batch(self, predictions: DataFrame, batch_id: int) -> None:
+        """Summarize one batch."""
+        labels = self.dataset.where(F.col("trade_date").isin(trading_days(predictions)))
+        summaries = daily_summaries(with_outcomes(predictions, labels))
+        numbered = summaries.withColumn("batch", F.lit(batch_id))
+        overwrite_partitions(numbered, f"{self.folder}/summaries", "batch")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The current figures per run and day."""
-        schema = "run_id bigint, trade_date date, n_used bigint, day_r2 double, running_r2 double"
-        return read_partitions(spark, f"{self.folder}/r2", schema)
+        """The current figures per run and day, merged from the summaries alone."""
+        schema = f"run_id bigint, trade_date date, {SUMMARY_FIELDS}"
+        summaries = read_partitions(spark, f"{self.folder}/summaries", schema)
+        return running_r2(summaries.groupBy(*RUN_DAY).agg(*merge_summaries()))

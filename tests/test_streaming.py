@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from halfpast.operators.lags import intraday_lags
 from halfpast.plans import features_sql, inputs, streams_sql, targets_sql
+from halfpast.sources.tables import read_table
 from halfpast.sources.vendor_files import BAR_FEED, stream_feed
 from halfpast.streaming.bars import BarIngest, IncrementStream, PanelStream
 from halfpast.streaming.features import CutoffFeatureStream, ForwardReturnStream
 from halfpast.streaming.monitor import FeedMonitor
+from halfpast.streaming.predictions import RunningR2Stream
 from halfpast.streaming.runner import replay
 from tests.support import assert_same_rows, bar, column, reports_of, run_sql
 
@@ -35,6 +37,15 @@ def test_scattered_and_replayed_batches_change_nothing(
     assert_same_rows(job.read(spark), run_sql(statement, data_dir))
 
 
+def test_running_r2_merges_days_that_are_split_over_replayed_batches(spark, data_dir, tmp_path):
+    predictions = read_table(spark, data_dir, "prior_predictions")
+    batch = F.pmod(F.hash("stock_id", "trade_date"), F.lit(3))
+    job = RunningR2Stream(str(tmp_path), inputs.dataset(spark, data_dir))
+    for batch_id in (0, 1, 1, 2):
+        job.apply_batch(predictions.where(batch == batch_id), batch_id)
+    assert_same_rows(job.read(spark), run_sql(streams_sql.RUNNING_R2, data_dir))
+
+
 def test_a_late_day_becomes_the_next_day_of_the_one_before_it(spark, tmp_path):
     def whole_day(number, ret):
         return [bar("A", number, "15:30:00", ret), bar("A", number, "16:00:00", ret)]
