@@ -64,12 +64,16 @@ def join_per_day(rows: DataFrame, per_day: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(per_day), "trade_date", "left")
 
 
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a scan is so small that it has splits for at most half of the cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.select().rdd.getNumPartitions() <= cores / 2
+
+
 def spread(scan: DataFrame) -> DataFrame:
-    """Give a scan that would leave most cores idle to all of them, ahead of costly per-row work."""
+    """Give a small scan of stock days to all cores, ahead of costly per-row work."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.select(*STOCK_DAY).rdd.getNumPartitions() > cores / 2:
-        return scan
-    return scan.repartition(cores, *STOCK_DAY)
+    return scan.repartition(cores, *STOCK_DAY) if leaves_cores_idle(scan) else scan
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable], at_once: int = 4) -> list:

@@ -52,14 +52,16 @@ def build_dataset(
     daily: DataFrame,
     models: Sequence[RegimeModel],
     settings: DatasetSettings = DEFAULTS,
+    targets_path: str | None = None,
 ) -> DataFrame:
     """One row per complete stock and day that has daily or intraday lags.
 
     Rows with null features, weight or target stay, so a stock's latest day can be scored.
     Weights and regimes are taken before any row is dropped and before scaling to basis points.
+    The result reads an intermediate table, which ``targets_path`` can place.
     """
     lags = settings.lags
-    days = with_liquidity_weight(stock_day_targets(reports, daily, settings))
+    days = with_liquidity_weight(stock_day_targets(reports, daily, settings, targets_path))
     days = with_market_regime(with_daily_lags(days, lags.daily), models, settings.point_in_time)
     intraday = intraday_lags(reports, lags.intraday, settings.cutoff, counted=days)
     rows = (

@@ -34,21 +34,29 @@ def scaled_returns(
 
 
 def scaled_stock_days(
-    reports: DataFrame, daily: DataFrame, settings: DatasetSettings = DEFAULTS
+    reports: DataFrame,
+    daily: DataFrame,
+    settings: DatasetSettings = DEFAULTS,
+    path: str | None = None,
 ) -> DataFrame:
     """The columns of :func:`scaled_returns` that later steps need, as a written table.
 
     Clip bounds, weights and daily lags all start here, and none of them reads the bars again.
+    The table goes to ``path``, by default a new one in the shared folder.
     """
     days = scaled_returns(reports, daily, settings)
-    return materialize(days.select(*STOCK_DAY, "n_reports", "is_complete", "scaled", "mdv_63"))
+    needed = days.select(*STOCK_DAY, "n_reports", "is_complete", "scaled", "mdv_63")
+    return materialize(needed, path)
 
 
 def stock_day_targets(
-    reports: DataFrame, daily: DataFrame, settings: DatasetSettings = DEFAULTS
+    reports: DataFrame,
+    daily: DataFrame,
+    settings: DatasetSettings = DEFAULTS,
+    path: str | None = None,
 ) -> DataFrame:
     """:func:`scaled_stock_days` with ``target``, which is null on incomplete days."""
-    days = scaled_stock_days(reports, daily, settings)
+    days = scaled_stock_days(reports, daily, settings, path)
     if not settings.target.clip:
         return _clip_to(days, [None, None])
     if settings.point_in_time:

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfpast.frames import union_all
+from halfpast.frames import leaves_cores_idle, union_all
 from halfpast.settings import DateRange
 from halfpast.storage import Entry, FileSystem
 
@@ -30,6 +30,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A part is read by one task, so this many rows bound that task's work.
+MAX_PART_ROWS = 1_000_000
+
 _DATED_NAME = re.compile(r"(?:.*?(\d{8}|\d{4}-\d\d-\d\d)\.csv|day=(\d{4}-\d\d-\d\d))")
 
 
@@ -130,15 +133,18 @@ def read_by_header(
 def restore_day_files(folder: str, *layouts: tuple[DataFrame, Sequence[CsvColumn]]) -> None:
     """Write archived rows into a new folder, as one folder of parts per ``file_name``.
 
-    Each layout pairs some rows with the columns that their files have.
+    Each layout pairs some rows with the columns that their files have. A large archive is not
+    shuffled: each task writes its own parts of the files that it reads.
     """
     file_system = FileSystem(layouts[0][0].sparkSession, folder)
     if any(file_system.entries(folder)):
         raise FileExistsError(f"{folder} already holds files")
     for rows, columns in layouts:
         chosen = rows.selectExpr("file_name", *[column.name for column in columns])
-        by_file = chosen.hint("rebalance", "file_name")
-        headed = by_file.toDF("file_name", *[column.header for column in columns])
-        headed.write.partitionBy("file_name").options(**CSV_DIALECT).csv(folder, mode="append")
+        if leaves_cores_idle(chosen):
+            chosen = chosen.hint("rebalance", "file_name")
+        headed = chosen.toDF("file_name", *[column.header for column in columns])
+        writer = headed.write.partitionBy("file_name").option("maxRecordsPerFile", MAX_PART_ROWS)
+        writer.options(**CSV_DIALECT).csv(folder, mode="append")
     for entry in file_system.entries(folder):
         file_system.rename(entry.path, f"{folder}/{entry.name.removeprefix('file_name=')}")

@@ -27,9 +27,12 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._io = spark._jvm.java.io
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def _path(self, path: str):
+        return self._path_type(str(path))
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 

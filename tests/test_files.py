@@ -5,7 +5,7 @@ from math import inf
 import pytest
 
 from halfpast.frames import local_frame
-from halfpast.jobs.dataset import load_panel
+from halfpast.jobs.dataset import load_panel, run_dataset_job
 from halfpast.settings import DateRange, LagLayout
 from halfpast.sources.dataset_files import read_dataset, write_dataset
 from halfpast.sources.prediction_files import write_predictions
@@ -52,6 +52,18 @@ def test_files_are_read_by_header_and_chosen_by_name(spark, tmp_path):
         load_panel(spark, str(tmp_path), "2024-02-01", "2024-02-02")
 
 
+def test_dates_in_another_format_fail_the_build_until_it_is_declared(spark, data_dir, tmp_path):
+    bars = [f"20240102,{time},A,0.01,5" for time in ("15:30:00", "16:00:00")]
+    put(tmp_path / "intraday_data/20240102.csv", "Date,Time,Id,CumReturnResid,CumVolume", *bars)
+    put(tmp_path / "daily_data/day_20240102.csv", "Date,ID,EST_VOL,MDV_63", "20240102,A,0.1,9")
+    output = str(tmp_path / "dataset")
+    arguments = spark, str(tmp_path), output, "2024-01-02", "2024-01-02", data_dir
+    with pytest.raises(ValueError, match="date format"):
+        run_dataset_job(*arguments)
+    run_dataset_job(*arguments, csv_options={"dateFormat": "yyyyMMdd"})
+    assert read_dataset(spark, output).select("ret_t_1", "sample_weight").collect() == [(100, 1)]
+
+
 def test_an_archived_feed_is_restored_exactly(spark, tmp_path):
     ids = [" A ", "0012", 'say "hi", twice', "#1", "back\\slash\\", "株Ø", "null", '""', " ", None]
     ids += ["two\nlines", "ends\r", "both\r\n", "\ttab"]

@@ -1,6 +1,7 @@
 """The command line, restarts of the dataset job, and the stored tables."""
 
 import shutil
+from pathlib import Path
 
 import pytest
 
@@ -13,6 +14,7 @@ from halfpast.plans import inputs, jobs_sql
 from halfpast.sources.dataset_files import read_dataset
 from halfpast.sources.day_table import DayTable
 from halfpast.sources.prediction_files import read_predictions
+from halfpast.storage import shared_folder
 from tests.support import assert_same_rows, bar, column, day, reports_of, run_sql
 
 WHOLE_RANGE = ("2024-01-01", "2024-02-29")
@@ -30,9 +32,12 @@ def parts_in(folder):
 def test_the_command_line_builds_and_then_scores(spark, data_dir, vendor_files, tmp_path, capsys):
     dataset, scores = str(tmp_path / "dataset"), str(tmp_path / "scores")
     shared = ["-s", "2024-01-08", "-e", "2024-01-12", "-p", data_dir]
+    intermediates = Path(shared_folder(spark).removeprefix("file:"))
+    there_before = set(intermediates.glob("*"))
     cli.main(["-m", "1", "-i", vendor_files, "-o", dataset, "--intraday-lags", "30", *shared])
     cli.main(["-m", "2", "-i", dataset, "-o", scores, "--model-name", "small", *shared])
     assert "weighted R2" in capsys.readouterr().out
+    assert set(intermediates.glob("*")) == there_before
     stored = read_dataset(spark, dataset)
     assert "ret_t_30" in stored.columns
     assert set(column(stored, "trade_date", "stock_id")) == {day(n) for n in range(8, 13)}

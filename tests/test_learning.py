@@ -148,8 +148,9 @@ def test_stored_trees_route_nulls_and_regimes_as_in_training(spark, tmp_path):
         assert_same_rows(scored.select("stock_id", "pred"), expected)
 
 
-def test_training_without_labels_predicts_zero(spark, tmp_path):
-    rows = dataset_of(spark, [{"ret_d_1": 1.0}])
+@pytest.mark.parametrize("target", [None, 5.0])
+def test_training_on_too_few_labels_predicts_zero(spark, tmp_path, target):
+    rows = dataset_of(spark, [{"ret_d_1": 1.0, "target": target}])
     train_tree_model(rows, str(tmp_path))
     assert with_prediction(rows, load_tree_model(spark, str(tmp_path))).first().pred == 0
 
