@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from halfpast.operators.increments import bar_increments
 from halfpast.operators.panel import join_bars_daily
 from halfpast.plans import evaluation, features, learning, steps, targets
 from halfpast.settings import LagLayout
@@ -73,6 +74,22 @@ def test_the_bars_of_a_hot_stock_and_day_are_joined_by_several_tasks(spark, plan
     assert "skew=true" in plan_of(panel)
 
 
+def test_the_ticks_of_one_stock_and_day_are_differenced_by_many_tasks(spark, many_partitions):
+    ticks = spark.range(1, 100_001).selectExpr(
+        "'HOT' AS stock_id",
+        "DATE '2024-01-02' AS trade_date",
+        "TIMESTAMP_NTZ '2024-01-02 10:00:00' + id * INTERVAL '0.003' SECOND AS ts",
+        "0D AS cum_ret",
+        "id * 7D AS cum_volume",
+        "'20240102.csv' AS file_name",
+    )
+    placed = bar_increments(ticks).withColumn("task", F.spark_partition_id())
+    tasks = placed.groupBy("task", "bar_volume").count().toPandas()
+    assert set(tasks.bar_volume) == {7}
+    assert tasks["count"].sum() == 100_000
+    assert tasks["count"].max() < 25_000
+
+
 def test_a_large_day_is_written_by_several_tasks(spark, tmp_path, tiny_limits):
     ids = F.explode(F.sequence(F.lit(1), F.lit(20_000)))
     one_day = dataset_of(spark, [{}]).withColumn("stock_id", ids).repartition(8, "stock_id")
