@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -120,3 +120,10 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     path = path or new_folder(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`materialize` whose tables last only for the block."""
+    with scratch_folder(spark) as folder:
+        yield lambda rows: materialize(rows, f"{folder}/{uuid.uuid4().hex}")
