@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from itertools import filterfalse, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,26 +15,12 @@ from halfpast.llm.columns import broadcast_model, map_texts, text_of, with_field
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# A word with the white space before it. Python alone counts U+001C to U+001F as white space.
-_WORD = re.compile(r"[^\S\x1c-\x1f]*+[\S\x1c-\x1f]+|\s+")
+_SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
 
 # Together these bound the memory of a worker's cache to about 100 MB.
 _MAX_CACHED_WORDS, _MAX_CACHED_LENGTH = 600_000, 24
 
 
-class _WordIds(dict):
-    """The packed ids of words, asked of the tokenizer when a word is first seen."""
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
-
-    def __missing__(self, word: str) -> bytes:
-        ids = array("i", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        if len(word) <= _MAX_CACHED_LENGTH and len(self) < _MAX_CACHED_WORDS:
-            self[word] = ids
-        return ids
-
-
 class TextEncoder:
     """Gives exactly the ids of a ``tokenizers`` file, without padding or truncation.
 
@@ -48,11 +35,27 @@ class TextEncoder:
         tokenizer.no_padding()
         tokenizer.no_truncation()
         self._by_word = _keeps_words_apart(tokenizer)
-        self._ids = _WordIds(tokenizer)
+        self._tokenizer = tokenizer
+        self._known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
-        pieces = _WORD.findall(text) if self._by_word else [text]
-        return np.frombuffer(b"".join(map(self._ids.__getitem__, pieces)), np.int32)
+        head, *words = _SPACE_BEFORE_WORD.split(text) if self._by_word else [text]
+        new = list(set(filterfalse(self._known.__contains__, words)))
+        head_ids, *new_ids = self._packed_ids([head, *(f" {word}" for word in new)])
+        self._known.update(zip(new, new_ids, strict=True))
+        ids = head_ids + b"".join(map(self._known.__getitem__, words))
+        for word in new:
+            if len(word) > _MAX_CACHED_LENGTH or len(self._known) > _MAX_CACHED_WORDS:
+                del self._known[word]
+        return np.frombuffer(ids, np.int32)
+
+    def _packed_ids(self, pieces: list[str]) -> list[bytes]:
+        """Encode the pieces apart from each other, in one call of the tokenizer."""
+        encoded = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        ids = array("i", encoded.ids)
+        counts = np.bincount(np.array(encoded.word_ids, np.intp), minlength=len(pieces))
+        packed, ends = ids.tobytes(), (counts.cumsum() * ids.itemsize).tolist()
+        return [packed[start:end] for start, end in pairwise([0, *ends])]
 
 
 def with_token_counts(
