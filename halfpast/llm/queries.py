@@ -11,11 +11,18 @@ from pyspark.sql import functions as F
 from halfpast.llm.columns import text_of
 from halfpast.llm.decontamination import find_contamination
 from halfpast.llm.language import LanguageIdentifier
+from halfpast.llm.main_text import MainTextExtractor
+from halfpast.llm.near_duplicates import find_near_duplicates
+from halfpast.llm.neighbours import NeighbourGraph
 from halfpast.llm.packing import pack_documents
+from halfpast.llm.pii import PiiDetector
+from halfpast.llm.pii_patterns import KINDS
 from halfpast.llm.quality import RuleEnsemble
 from halfpast.llm.sampling import in_fold
+from halfpast.llm.shingles import Similarity
 from halfpast.llm.token_files import read_token_files, write_token_files
 from halfpast.llm.tokens import with_token_counts
+from halfpast.llm.toxicity import ToxicityScorer
 from halfpast.sources.tables import table_path
 from halfpast.storage import new_folder
 
@@ -36,6 +43,34 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), *results)
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of the pattern matches."""
+
+    def listed(spans: Column) -> Column:
+        spelt = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(spelt, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span.kind == kind)).cast("long")
+
+    docs = read_corpus_table(spark, data_dir, "documents", "doc_id", "text")
+    matched = F.filter("spans", lambda span: span.by_pattern)
+    found = PiiDetector.fit(docs).find(docs)
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(listed(matched), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_corpus_table(spark, data_dir, "pages", "page_id", "url", "html")
+    extracted = MainTextExtractor.for_common_layouts().extract(pages)
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def pack_texts(docs: DataFrame) -> DataFrame:
     """Pack documents by their tokens. Texts equal but for case and spacing form a cluster."""
     folded = F.trim(F.regexp_replace(F.lower(text_of("text")), r"[\t-\r]\s*| \s+", " "))
@@ -61,6 +96,15 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is toxic, learned from the four fifths not held out."""
+    docs = read_corpus_table(spark, data_dir, "documents", "doc_id", "text")
+    held_out = in_fold("doc_id", 5, 0)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    scored = ToxicityScorer.fit(docs, labels).score(docs)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "n_clauses")
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's position, length and checksum, read back from new token files."""
 
@@ -75,6 +119,13 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32"))
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all other vectors, for each vector whose id is divisible by 100."""
+    rows = read_corpus_table(spark, data_dir, "embeddings")
+    found = NeighbourGraph.build(rows).search(rows.where(F.col("vec_id") % 100 == 0), k=10)
+    return found.withColumnRenamed("distance", "score")
+
+
 def fit_quality_rules(docs: DataFrame, data_dir: str) -> RuleEnsemble:
     """Rules learned from the folder's labels of the two thirds of documents not held out."""
     labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
@@ -88,5 +139,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _held_out_of_quality().alias("held_out"), "score", "predicted")
 
 
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of texts that share four fifths of their word pairs."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return find_near_duplicates(docs, Similarity(shingle_words=2, threshold=0.8))
+
+
 def _held_out_of_quality() -> Column:
     return in_fold("doc_id", 3, 1)
