@@ -46,9 +46,9 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def chunk_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch between texts into runs of about :data:`CHUNK_BYTES`."""
-    chunks = pc.binary_length(texts).to_numpy().cumsum() // CHUNK_BYTES
+def chunk_slices(texts: pa.Array, n_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Cut a batch between texts into runs of about ``n_bytes``."""
+    chunks = pc.binary_length(texts).to_numpy().cumsum() // n_bytes
     cuts = (np.flatnonzero(np.diff(chunks)) + 1).tolist()
     return map(slice, [0, *cuts], [*cuts, len(texts)])
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from halfpast.frames import collect_bounded, local_frame
 from halfpast.llm.columns import broadcast_model, chunk_slices, named, text_of
-from halfpast.llm.tokens import TextEncoder
+from halfpast.llm.tokens import ENCODE_BYTES, TextEncoder
 
 MAX_SHARDS = 1_000_000
 
@@ -78,20 +78,20 @@ def write_token_files(
     """
     spark = docs.sparkSession
     encoder = broadcast_model(spark, TextEncoder(tokenizer_path))
-    end = np.array([end_id], np.int32)
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for rows in (batch[part] for batch in batches for part in chunk_slices(batch["text"])):
-            ids = [np.append(encoder.value.encode(body), end) for body in rows["text"].to_pylist()]
-            offsets = np.cumsum([0, *map(len, ids)])
+        chunks = (rows[part] for rows in batches for part in chunk_slices(rows["text"], ENCODE_BYTES))
+        for rows in chunks:
+            ids, offsets = encoder.value.encode(rows["text"])
+            ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"],
                     "start_in_shard": written + offsets[:-1],
                     "end_in_shard": written + offsets[1:],
                     "n_tokens": np.diff(offsets),
-                    "ids": pa.ListArray.from_arrays(offsets, np.concatenate(ids)),
+                    "ids": pa.ListArray.from_arrays(offsets, ids),
                 }
             )
             written += offsets[-1]

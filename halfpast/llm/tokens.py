@@ -1,60 +1,87 @@
-"""Encode texts with a ready-made tokenizer, remembering the ids of words that come again."""
+"""Encode texts with a ready-made tokenizer, asking it only once about words that come again."""
 
 from __future__ import annotations
 
 import os
 import re
 from array import array
-from itertools import filterfalse, pairwise
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from halfpast.llm.columns import broadcast_model, map_texts, text_of, with_fields
+from halfpast.llm.columns import broadcast_model, chunk_slices, text_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
+# The more text is encoded at once, the more of its words repeat.
+ENCODE_BYTES = 4 << 20
 
 # Together these bound the memory of a worker's cache to about 100 MB.
-_MAX_CACHED_WORDS, _MAX_CACHED_LENGTH = 600_000, 24
+_MAX_CACHED_PIECES, _MAX_CACHED_BYTES = 600_000, 32
+_PIECES_PER_CALL = 256
 
 
 class TextEncoder:
     """Gives exactly the ids of a ``tokenizers`` file, without padding or truncation.
 
-    A plain byte-level tokenizer never merges across the end of a word, so its texts are encoded
-    word by word through a cache. Any other tokenizer gets each text whole.
+    A plain byte-level tokenizer never merges across the end of a word. Its texts are cut there,
+    and each distinct piece is encoded once. A text that spells an added token is encoded whole, and
+    so is every text under any other tokenizer.
     """
 
     def __init__(self, path: str | None = None) -> None:
         """Read the file once; by default it is ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``."""
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.no_padding()
-        tokenizer.no_truncation()
-        self._by_word = _keeps_words_apart(tokenizer)
-        self._tokenizer = tokenizer
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> np.ndarray:
-        head, *words = _SPACE_BEFORE_WORD.split(text) if self._by_word else [text]
-        new = list(set(filterfalse(self._known.__contains__, words)))
-        head_ids, *new_ids = self._packed_ids([head, *(f" {word}" for word in new)])
-        self._known.update(zip(new, new_ids, strict=True))
-        ids = head_ids + b"".join(map(self._known.__getitem__, words))
-        for word in new:
-            if len(word) > _MAX_CACHED_LENGTH or len(self._known) > _MAX_CACHED_WORDS:
-                del self._known[word]
-        return np.frombuffer(ids, np.int32)
-
-    def _packed_ids(self, pieces: list[str]) -> list[bytes]:
-        """Encode the pieces apart from each other, in one call of the tokenizer."""
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.no_padding()
+        self._tokenizer.no_truncation()
+        self._by_word = _keeps_words_apart(self._tokenizer)
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._added = "|".join(re.escape(token.content) for token in added)
+        self._known: dict[bytes, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some non-null texts end to end, and the offsets that bound each text's."""
+        _, offsets, data = pa.concat_arrays([texts.cast(pa.binary())]).buffers()
+        bounds = np.frombuffer(offsets, np.int32, len(texts) + 1)
+        is_cut = np.zeros(bounds[-1] + 1, bool)
+        if self._by_word and bounds[-1]:
+            is_cut[1:-1] = _word_ends(np.frombuffer(data, np.uint8, bounds[-1]))
+        if self._added:
+            for whole in np.flatnonzero(pc.match_substring_regex(texts, self._added)):
+                is_cut[bounds[whole] : bounds[whole + 1]] = False
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+
+        pieces = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), data])
+        coded = pieces.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        _, offsets, data = pa.array(self._lookup(distinct), pa.binary()).take(coded.indices).buffers()
+        ends = np.frombuffer(offsets, np.int32, len(cuts))[np.searchsorted(cuts, bounds)] // 4
+        return np.frombuffer(data or b"", np.int32, ends[-1]), ends.astype(np.int64)
+
+    def _lookup(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of each piece, packed as 32-bit numbers."""
+        found = list(map(self._known.get, pieces))
+        new = [place for place, ids in enumerate(found) if ids is None]
+        for first in range(0, len(new), _PIECES_PER_CALL):
+            places = new[first : first + _PIECES_PER_CALL]
+            encoded = self._tokenize([pieces[place].decode() for place in places])
+            for place, ids in zip(places, encoded, strict=True):
+                found[place] = ids
+                if len(pieces[place]) <= _MAX_CACHED_BYTES and len(self._known) < _MAX_CACHED_PIECES:
+                    self._known[pieces[place]] = ids
+        return found
+
+    def _tokenize(self, pieces: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        ids = array("i", encoded.ids)
         counts = np.bincount(np.array(encoded.word_ids, np.intp), minlength=len(pieces))
-        packed, ends = ids.tobytes(), (counts.cumsum() * ids.itemsize).tolist()
+        packed, ends = array("i", encoded.ids).tobytes(), (4 * counts.cumsum()).tolist()
         return [packed[start:end] for start, end in pairwise([0, *ends])]
 
 
@@ -64,22 +91,32 @@ def with_token_counts(
     """Add ``n_tokens``: the ids of the whole text and one end mark, so 1 for a null text."""
     encoder = broadcast_model(docs.sparkSession, TextEncoder(tokenizer_path))
 
-    def count(body: str) -> tuple[int]:
-        return (len(encoder.value.encode(body)) + 1,)
+    @F.arrow_udf("long")
+    def count_tokens(texts: pa.Array) -> pa.Array:
+        chunks = (encoder.value.encode(texts[part]) for part in chunk_slices(texts, ENCODE_BYTES))
+        return pa.array(np.concatenate([np.diff(offsets) + 1 for _, offsets in chunks]))
 
-    return with_fields(docs, map_texts(count, "n_tokens long", text_of(text)))
+    return docs.withColumn("n_tokens", count_tokens(text_of(text)))
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """For each two neighbouring bytes of UTF-8, whether no token can hold both.
+
+    That is sure where an ASCII letter meets any other ASCII character, and where a space or line
+    feed follows a visible ASCII or Latin-1 character.
+    """
+    is_letter, is_ascii = (data | 0x20) - ord("a") < 26, data < 0x80
+    is_visible = is_ascii & (data > ord(" "))
+    is_visible[1:] |= data[:-1] == 0xC3
+    is_gap = (data == ord(" ")) | (data == ord("\n"))
+    return (is_letter[:-1] & is_ascii[1:] & ~is_letter[1:]) | (is_visible[:-1] & is_gap[1:])
 
 
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
-    reaches_over = [
-        token.lstrip or token.rstrip or token.single_word or token.content.split() != [token.content]
-        for token in tokenizer.get_added_tokens_decoder().values()
-    ]
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(reaches_over)
     )
