@@ -6,18 +6,19 @@ The batch is the last axis of every array, and both directions of the LSTM advan
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from halfpast.llm.columns import code_points
 
 # A window scores STRIDE characters and overlaps its neighbours to see MARGIN more on either side.
 STRIDE, MARGIN = 256, 32
 
-_WINDOWS_AT_ONCE = 1000
+_WINDOWS_AT_ONCE = 600
 _N_SYMBOLS = 128
 _BATCH, _LEARNING_RATE, _MAX_GRADIENT = 32, 0.03, 5.0
 
@@ -93,49 +94,66 @@ class Tagger(NamedTuple):
         the window in which it is most central, and one Viterbi path over the whole text reconciles
         the windows, so spans run freely across their borders.
         """
-        if not texts:
-            return
-        windows = [_windows(text) for text in texts]
-        stacked = np.concatenate(windows)
-        scores = np.empty((len(self.bias), len(stacked), STRIDE), np.float32)
-        for first in range(0, len(stacked), _WINDOWS_AT_ONCE):
-            part = slice(first, first + _WINDOWS_AT_ONCE)
-            central = self.scores(stacked[part].T)[MARGIN:-MARGIN]
-            for tag, plane in enumerate(scores):
-                plane[part] = central[:, tag].T
-        scores, start = scores.reshape(len(self.bias), -1), 0
-        for text, own in zip(texts, windows, strict=True):
-            yield _spans(best_path(scores[:, start : start + len(text)], self.transitions))
-            start += len(own) * STRIDE
-
-    def scores(self, symbols: np.ndarray, tape: list | None = None) -> np.ndarray:
-        """The score of each tag at each place. ``tape`` receives what the gradients will need."""
+        waiting, n_windows = [], 0
+        for text in texts:
+            waiting.append(text)
+            n_windows += _count_windows(text)
+            if n_windows >= _WINDOWS_AT_ONCE:
+                yield from self._find_together(waiting)
+                waiting, n_windows = [], 0
+        if waiting:
+            yield from self._find_together(waiting)
+
+    def _find_together(self, texts: Sequence[str]) -> Iterator[list[Span]]:
+        windows = np.concatenate([_windows(text) for text in texts])
+        batches = np.array_split(windows, max(len(windows) // _WINDOWS_AT_ONCE, 1))
+        parts = [self.scores(batch.T, MARGIN) for batch in batches]
+        scores = np.concatenate(parts, axis=2) if len(parts) > 1 else parts[0]
+        gains, first = span_gains(scores, self.transitions).T.ravel(), 0
+        for text in texts:
+            spans = []
+            for start, end in doubtful_stretches(gains[first : first + len(text)], self.transitions):
+                window, place = np.divmod(np.arange(first + start, first + end), STRIDE)
+                spans += _spans(viterbi(scores[place, :, window], self.transitions), start)
+            yield spans
+            first += _count_windows(text) * STRIDE
+
+    def scores(self, symbols: np.ndarray, margin: int = 0, tape: list | None = None) -> np.ndarray:
+        """The score of each tag at each place but the margins, which only give context.
+
+        ``tape`` receives what the gradients will need.
+        """
         (length, batch), units, number = symbols.shape, self.emission.shape[2], self.bias.dtype
-        symbols = np.ascontiguousarray(symbols, np.intp)
+        symbols = np.ascontiguousarray(symbols)
         inputs = np.zeros((2, self.gates.shape[2], batch), number)
         inputs[:, -1] = 1
         state, cell = inputs[:, :units], np.zeros((2, units, batch), number)
         gates = np.empty((2, 4 * units, batch), number)
         logistic, (admit, keep, show, news) = gates[:, : 3 * units], np.split(gates, 4, axis=1)
-        scores = np.empty((length, 2, len(self.bias), batch), number)
-        for step in range(length):
-            self.embedding.take(symbols[step], axis=1, out=inputs[0, units:-1], mode="clip")
-            self.embedding.take(symbols[~step], axis=1, out=inputs[1, units:-1], mode="clip")
+        scores = np.empty((length - 2 * margin, len(self.bias), batch), number)
+        scores[:] = self.bias[:, None]
+        by_symbol = np.ascontiguousarray(self.embedding.T)
+        for step in range(length - margin):
+            inputs[0, units:-1] = by_symbol.take(symbols[step], axis=0).T
+            inputs[1, units:-1] = by_symbol.take(symbols[~step], axis=0).T
             np.tanh(np.matmul(self.gates, inputs, out=gates), out=gates)
             logistic += 1
             logistic *= 0.5
             if tape is not None:
                 tape.append((inputs.copy(), gates.copy(), cell.copy()))
             cell *= keep
-            cell += np.multiply(admit, news, out=news)
-            np.multiply(show, np.tanh(cell, out=state), out=state)
-            np.matmul(self.emission, state, out=scores[step])
-        return scores[:, 0] + scores[::-1, 1] + self.bias[:, None]
+            cell += admit * news
+            np.multiply(show, np.tanh(cell), out=state)
+            if step >= margin:
+                forward, backward = self.emission @ state
+                scores[step - margin] += forward
+                scores[margin + ~step] += backward
+        return scores
 
     def loss_and_gradients(self, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, Tagger]:
         """The mean negative log likelihood, and its gradients by backpropagation through time."""
         tape, units = [], self.emission.shape[2]
-        loss, d_scores, d_transitions = _crf_loss(self.scores(symbols, tape), self.transitions, tags)
+        loss, d_scores, d_transitions = _crf_loss(self.scores(symbols, 0, tape), self.transitions, tags)
         inputs, gates, before = map(np.stack, zip(*tape, strict=True))
         admit, keep, show, news = np.split(gates, 4, axis=2)
         squashed = np.tanh(keep * before + admit * news)
@@ -163,33 +181,35 @@ class Tagger(NamedTuple):
         )
 
 
-def best_path(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """The likeliest tags of a whole text, given one row of scores per tag.
+def span_gains(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """The most that a path can gain at each place by not having tag 0 there. Tags are axis 1."""
+    entries = transitions.max(axis=0) - transitions[0, 0]
+    others = (scores[:, tag] + entries[tag] for tag in range(1, len(entries)))
+    return reduce(np.maximum, others) - scores[:, 0]
+
+
+def doubtful_stretches(gains: np.ndarray, transitions: np.ndarray) -> list[list[int]]:
+    """The stretches of a text outside of which its best path is proven to have tag 0.
 
-    The best path leaves tag 0 only over stretches where that gains something. An upper bound on
-    each character's gain rules out nearly all of a text, and Viterbi's algorithm does the rest.
+    That path leaves tag 0 only for runs that gain something in sum. Hardly any place lies in such
+    a run, so Viterbi's algorithm on these stretches alone gives the path of the whole text.
     """
-    entries = transitions[:, 1:].max(axis=0) - transitions[0, 0]
-    gains = (scores[1:] + entries[:, None]).max(axis=0) - scores[0]
     leaving = transitions[1:, 0].max() - transitions[0, 0]
-    tags = np.zeros(len(gains), np.int8)
     if gains.max(initial=-np.inf) + max(leaving, 0) < 0:
-        return tags
+        return []
     totals = np.append(0, gains.cumsum(dtype=np.float64))
     through = np.maximum.accumulate(totals[:0:-1])[::-1] - np.minimum.accumulate(totals[:-1])
     borders = np.flatnonzero(np.diff(through + leaving >= 0, prepend=False, append=False))
-    for start, end in borders.reshape(-1, 2):
-        tags[start:end] = viterbi(scores[:, start:end], transitions)
-    return tags
+    return borders.reshape(-1, 2).tolist()
 
 
 def viterbi(scores: np.ndarray, transitions: np.ndarray) -> list[int]:
-    """The likeliest tags of a stretch that has tag 0 on both sides."""
-    best, origins = transitions[0].astype(np.float64) + scores[:, 0], []
-    for column in scores.T[1:]:
+    """The likeliest tags of a stretch that has tag 0 on both sides, from one row per place."""
+    best, origins = transitions[0].astype(np.float64) + scores[0], []
+    for row in scores[1:]:
         moves = best[:, None] + transitions
         origins.append(moves.argmax(axis=0))
-        best = moves.max(axis=0) + column
+        best = moves.max(axis=0) + row
     path = [int((best + transitions[:, 0]).argmax())]
     for origin in reversed(origins):
         path.append(int(origin[path[-1]]))
@@ -231,18 +251,22 @@ def _encode(examples: Sequence[Example]) -> tuple[np.ndarray, np.ndarray]:
     return symbols, tags
 
 
+def _count_windows(text: str) -> int:
+    return max(math.ceil(len(text) / STRIDE), 1)
+
+
 def _windows(text: str) -> np.ndarray:
-    padded = np.zeros(max(-(-len(text) // STRIDE), 1) * STRIDE + 2 * MARGIN, np.uint8)
-    padded[MARGIN : MARGIN + len(text)] = symbols_of(text)
-    return sliding_window_view(padded, STRIDE + 2 * MARGIN)[::STRIDE]
+    rows = np.zeros((_count_windows(text) + 1, STRIDE), np.uint8)
+    rows.ravel()[MARGIN : MARGIN + len(text)] = symbols_of(text)
+    return np.concatenate([rows[:-1], rows[1:, : 2 * MARGIN]], axis=1)
 
 
-def _spans(tags: np.ndarray) -> list[Span]:
+def _spans(tags: list[int], start: int) -> list[Span]:
     spans: list[Span] = []
-    for place in np.flatnonzero(tags > 0).tolist():
-        kind, continues = divmod(int(tags[place]) - 1, 2)
+    for place, tag in enumerate(tags, start):
+        kind, continues = divmod(tag - 1, 2)
         if continues and spans and (spans[-1].kind, spans[-1].end) == (kind, place):
             spans[-1] = Span(kind, spans[-1].start, place + 1)
-        else:
+        elif tag:
             spans.append(Span(kind, place, place + 1))
     return spans
