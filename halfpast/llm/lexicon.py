@@ -8,7 +8,7 @@ from __future__ import annotations
 import heapq
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow.compute as pc
@@ -42,9 +42,13 @@ GRAMMAR_WORDS = {
 _MIN_STEM, _MAX_STEM = 3, 9
 _MIN_PRECISION = 0.85
 
-# While terms are chosen, a document's log odds are taken to start here and rise so much per hit.
-_BASE_ODDS, _ODDS_PER_HIT = -3.5, 2.5
-_MIN_GAIN = 6.0
+# A toxic document's first hit gains a term about 1, and each later hit less. A clean document's
+# hit costs this much if the labels are balanced. A term must gain more than luck would give it.
+_PRIOR_HITS, _CLEAN_HIT_COST = 0.6, 0.5
+_MIN_GAIN, _MIN_GAIN_PER_DOCUMENT = 2.0, 0.003
+
+# A term's weight starts from so many imagined hits, which are as toxic as those of its stem.
+_SMOOTHING = 2.0
 
 
 class TermIndex:
@@ -66,16 +70,16 @@ class TermIndex:
 
 
 def learn_insults(sample: DataFrame, max_rows: int, max_terms: int) -> dict[str, float]:
-    """The terms that explain a labelled sample's toxic documents, with their precision as weight.
+    """The terms that explain a labelled sample's toxic documents, weighted by their precision.
 
     Spark counts every word and stem by label. Of the ``max_terms`` most telling, one after the
     other is taken while it explains documents that the earlier ones do not. That leaves out the
     many rare words which only happen to stand in a toxic document and its copies.
     """
-    precisions = _telling_terms(sample, max_terms)
-    if not precisions:
+    candidates = _telling_terms(sample, max_terms)
+    if not candidates:
         return {}
-    index = TermIndex(precisions)
+    index = TermIndex(candidates)
 
     def count_terms(text: str) -> tuple:
         return (list(Counter(index.known(TOKEN.findall(text.lower())).values()).items()),)
@@ -86,12 +90,11 @@ def learn_insults(sample: DataFrame, max_rows: int, max_terms: int) -> dict[str,
     owners = pc.list_parent_indices(table["hits"]).to_pylist()
     for document, hit in zip(owners, pc.list_flatten(table["hits"]).to_pylist(), strict=True):
         postings[hit["term"]] += [document] * hit["n"]
-    chosen = _choose_terms(postings, index, table["label"].to_numpy())
-    return {term: precisions[term] for term in chosen}
+    return _weighted_terms(postings, index, table["label"].to_numpy())
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> dict[str, float]:
-    """Terms that are far more frequent in toxic text, with their share of the two frequencies."""
+def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
+    """Terms that are far more frequent in toxic text than in clean text."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0))
     counts = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
     marked = sample.select("text", F.col("label").alias("toxic"), (1 - F.col("label")).alias("clean"))
@@ -111,19 +114,37 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> dict[str, float]:
     surprise = (toxic - share * (toxic + clean)) / F.sqrt(toxic + clean)
     telling = spelt.groupBy("term").agg(*counts).where((toxic >= 2) & (precision >= _MIN_PRECISION))
     best = telling.orderBy(surprise.desc(), "term").limit(max_terms)
-    return dict(best.select("term", precision).collect())
+    return [row.term for row in best.collect()]
+
+
+def _weighted_terms(
+    postings: Mapping[str, list[int]], index: TermIndex, labels: np.ndarray
+) -> dict[str, float]:
+    """The chosen terms and the narrower ones that they cover, each with a precision of its own.
+
+    ``postings`` list a document once for each of its words, under the word's most specific term.
+    """
+    weights = {}
+    for term, covered in _choose_terms(postings, index, labels):
+        hits = {part: labels[postings[part]] for part in covered}
+        overall = np.concatenate(list(hits.values()))
+        weights[term] = prior = float(overall.sum() / (len(overall) + _SMOOTHING))
+        for part, own in hits.items():
+            weights[part] = float((own.sum() + _SMOOTHING * prior) / (len(own) + _SMOOTHING))
+    return weights
 
 
 def _choose_terms(
     postings: Mapping[str, list[int]], index: TermIndex, labels: np.ndarray
-) -> list[str]:
-    """Lazy greedy selection. ``postings`` list a document for each hit of a most specific term."""
+) -> Iterator[tuple[str, list[str]]]:
+    """Lazy greedy selection. Yields each term with the postings that it is the first to cover."""
     narrower = defaultdict(list)
-    for term in postings:
+    for term in sorted(postings):
         for wider in index.terms_of(term.rstrip("*")):
             if wider == term or wider.endswith("*"):
                 narrower[wider].append(term)
-    uncovered, n_hits, signs = dict(postings), np.zeros(len(labels)), 2.0 * labels - 1
+    uncovered, n_hits = dict(postings), np.full(len(labels), _PRIOR_HITS)
+    cost = _CLEAN_HIT_COST * labels.sum() / max(len(labels) - labels.sum(), 1)
 
     def new_hits(term: str) -> tuple[np.ndarray, np.ndarray]:
         documents = [document for part in narrower[term] for document in uncovered.get(part, ())]
@@ -131,14 +152,11 @@ def _choose_terms(
 
     def ranked(term: str) -> tuple[float, bool, int, str]:
         documents, more = new_hits(term)
-        before, after = (
-            np.logaddexp(0, -signs[documents] * (_BASE_ODDS + _ODDS_PER_HIT * count)).sum()
-            for count in (n_hits[documents], n_hits[documents] + more)
-        )
-        return after - before, term.endswith("*"), -len(term), term
-
-    chosen, waiting = [], sorted(map(ranked, narrower))
-    while waiting and waiting[0][0] <= -_MIN_GAIN:
+        gains = np.where(labels[documents], np.log1p(more / n_hits[documents]), -cost * more)
+        return -gains.sum(), term.endswith("*"), -len(term), term
+
+    waiting = sorted(map(ranked, narrower))
+    while waiting and -waiting[0][0] >= max(_MIN_GAIN, _MIN_GAIN_PER_DOCUMENT * labels.sum()):
         entry = heapq.heappop(waiting)
         term = entry[-1]
         if (current := ranked(term)) != entry:
@@ -146,7 +164,4 @@ def _choose_terms(
             continue
         documents, more = new_hits(term)
         n_hits[documents] += more
-        for part in narrower[term]:
-            uncovered.pop(part, None)
-        chosen.append(term)
-    return chosen
+        yield term, [part for part in narrower[term] if uncovered.pop(part, None)]
