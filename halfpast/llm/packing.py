@@ -8,6 +8,7 @@ and no source or cluster can crowd one task. Each group is then packed on its ow
 from __future__ import annotations
 
 import math
+import statistics
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -77,7 +78,7 @@ def pack_documents(
 
     No bin holds two pieces of one duplicate ``cluster``, or more than ``max_per_source`` pieces of
     one ``source``. A null source or cluster conflicts with nothing; pass None for the column to
-    lift its rule. Pieces are placed longest first, then by id, about ``group_pieces`` to a task.
+    lift its rule. A task places about ``group_pieces`` pieces, and equally long ones by id.
 
     Returns one row per piece: ``doc_id``, ``source``, ``cluster``, ``copy``, its ``piece_start`` in
     the document, its ``n_tokens``, and its ``bin_id`` and ``position`` there. Bin ids are unique
@@ -99,8 +100,7 @@ def pack_documents(
     empty = pieces.where("n_tokens = 0").withColumns({"bin_id": no_place, "position": no_place})
 
     def pack_group(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        order = [("n_tokens", "descending"), *((name, "ascending") for name in _PIECE_COLUMNS)]
-        group = group.select(_PIECE_COLUMNS).sort_by(order)
+        group = _in_placing_order(group.select(_PIECE_COLUMNS))
         marks = _bits(group["source"]), _bits(group["cluster"])
         described = zip(group["n_tokens"].to_pylist(), *marks, strict=True)
         numbers, positions = zip(*best_fit(described, capacity, max_per_source), strict=True)
@@ -122,6 +122,18 @@ def _pieces(lengths: DataFrame, capacity: int) -> DataFrame:
     return cut.select(*_PIECE_COLUMNS)
 
 
+def _in_placing_order(group: pa.Table) -> pa.Table:
+    """Longest first, but the most common source before all others.
+
+    Its pieces need bins of their own anyway. Placed last, its short ones would find all bins full.
+    """
+    order = [("n_tokens", "descending"), *((name, "ascending") for name in _PIECE_COLUMNS)]
+    group = group.sort_by(order)
+    sources = group["source"].to_pylist()
+    common = statistics.mode([source for source in sources if source is not None] or [None])
+    return group.take(sorted(range(len(group)), key=lambda place: sources[place] != common))
+
+
 def _bits(values: pa.ChunkedArray) -> Iterator[int]:
     """A bit of its own for each value in the group, and none for null."""
     codes = values.combine_chunks().dictionary_encode().indices.to_pylist()
