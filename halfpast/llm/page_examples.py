@@ -28,6 +28,7 @@ _MARKUP = {
     "comment": ("article", "comment comment-body reply response"),
     "article": ("article article main", "article post entry story content main main-content "
                 "blog-post primary"),
+    "title": ("header", "headline title heading entry-header article-header post-title"),
     "body": ("section", "article-body entry-content post-content post-body story-text text prose"),
     "wrapper": ("main", "wrapper wrap container page site layout row col grid inner content"),
 }
@@ -53,6 +54,8 @@ class _Page:
         self.lines: list[str] = []
 
     def html(self) -> str:
+        if self._chance(0.05):
+            return self._article()
         top = self._some(0.6, "header", "menu") + self._some(0.3, "notice", "advert")
         middle = self._some(0.12, *_AROUND) + (self._article() if self._chance(0.97) else "")
         middle += self._some(0.4, "comments") + self._some(0.15, *_AROUND)
@@ -67,12 +70,15 @@ class _Page:
 
     def _article(self) -> str:
         title = self._prose(self._random.choice(("h1", "h1", "h1", "h2")), 7) if self._chance(0.9) else ""
+        if "<h1>" in title and self._chance(0.2):
+            title = self._marked("title", title)
         body = self._paragraph()
         for _ in range(self._random.choice((0, 1, 2, 4, 6, 9, 14, 30))):
             body += self._paragraph() if self._chance(0.8) else self._insert()
         if self._chance(0.3):
             body = self._marked("body", body)
-        return self._marked("article", title + body + self._some(0.1, "share", "comments", "footer"))
+        article = title + body + self._some(0.1, "share", "comments", "footer")
+        return self._marked("article", article) if self._chance(0.9) else article
 
     def _paragraph(self) -> str:
         return self._prose("div" if self._chance(0.04) else "p", self._paragraph_words)
