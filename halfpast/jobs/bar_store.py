@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfpast.frames import trading_days, union_all
+from halfpast.frames import union_all
 from halfpast.operators.cleaning import bar_reports, rejected_bars, settle_bars, with_measure_files
 from halfpast.settings import BAR_KEY, BAR_MEASURES
-from halfpast.sources.day_table import DayTable, overwrite_partitions
+from halfpast.sources.partitioned import DEFAULT_BUCKETS, BucketedTable, overwrite_partitions
 
 # Settled bars. Each measure remembers its file, so a merge never needs earlier files again.
 BAR_FIELDS = (
@@ -30,29 +27,26 @@ def validate_bars(raw_bars: DataFrame, quarantine: str, delivery: int = 0) -> Da
     return bar_reports(raw_bars)
 
 
-def stored_and_new(table: DayTable, reports: DataFrame, days: Iterable[dt.date]) -> DataFrame:
-    """The table's bars of some days together with new reports, ready to be settled again."""
-    table.recover()
-    return union_all([table.read(days), with_measure_files(reports, BAR_MEASURES)])
+def stored_and_new(stored: DataFrame, reports: DataFrame) -> DataFrame:
+    """Settled bars together with new reports, ready to be settled again."""
+    return union_all([stored, with_measure_files(reports, BAR_MEASURES)])
 
 
 class BarStore:
-    """Settled bars stored by day. Merges commute and can be repeated without effect."""
+    """Settled bars stored by day and bucket. Merges commute and can be repeated without effect."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, n_buckets: int = DEFAULT_BUCKETS) -> None:
         loaded = "as_loaded struct<cum_ret: double, cum_volume: double>"
-        self._table = DayTable(spark, path, f"{BAR_FIELDS}, {loaded}")
+        self._table = BucketedTable(spark, path, f"{BAR_FIELDS}, {loaded}", n_buckets)
 
     def load(self, reports: DataFrame) -> None:
         """Fill a new store. Later outcomes compare with the values of this load."""
-        bars = settle_bars(reports)
-        self._table.write_days(bars.withColumn("as_loaded", F.struct(*BAR_MEASURES)))
+        self._table.load(settle_bars(reports).withColumn("as_loaded", F.struct(*BAR_MEASURES)))
 
     def merge(self, reports: DataFrame) -> None:
-        """Apply new bars and corrections, reading and rewriting only the days they touch."""
-        if days := trading_days(reports):
-            together = stored_and_new(self._table, reports, days)
-            self._table.revise_days(settle_bars(together, F.max("as_loaded").alias("as_loaded")))
+        """Apply new bars and corrections, settling only the stock days that they touch."""
+        loaded = F.max("as_loaded").alias("as_loaded")
+        self._table.update(reports, lambda old: settle_bars(stored_and_new(old, reports), loaded))
 
     def read(self) -> DataFrame:
         """The current bars, each ``inserted``, ``updated`` or ``kept`` since the load."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from halfpast.frames import trading_days
 from halfpast.settings import STOCK_DAY
-from halfpast.sources.day_table import DayTable
+from halfpast.sources.partitioned import PartitionedTable
 
 _SCHEMA = (
     "trade_date date, pred_time string, stock_id string, pred double, prior_run_id bigint, "
@@ -19,13 +19,13 @@ class PredictionStore:
     """Predictions stored by day. Nothing is deleted, and merging a run again changes nothing."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = DayTable(spark, path, _SCHEMA)
+        self._table = PartitionedTable(spark, path, _SCHEMA)
 
     def load(self, runs: DataFrame) -> None:
         """Fill a new store from earlier runs, of which the greatest ``run_id`` counts."""
         latest = F.max(F.struct(F.col("run_id").alias("prior_run_id"), "pred_time", "pred"))
         rows = runs.groupBy(*STOCK_DAY).agg(latest.alias("latest"))
-        self._table.write_days(rows.select(*STOCK_DAY, "latest.*", F.lit("kept").alias("outcome")))
+        self._table.write(rows.select(*STOCK_DAY, "latest.*", F.lit("kept").alias("outcome")))
 
     def merge(self, predictions: DataFrame) -> None:
         """Apply a new run, reading and rewriting only the days that it scored."""
@@ -39,7 +39,7 @@ class PredictionStore:
         )
         current = {name: F.coalesce(f"new.{name}", name) for name in ("pred_time", "pred")}
         merged = stored.join(new, STOCK_DAY, "full").withColumns({**current, "outcome": outcome})
-        self._table.revise_days(merged)
+        self._table.revise(merged)
 
     def read(self) -> DataFrame:
         """The current predictions, each ``inserted``, ``updated`` or ``kept`` since the load."""

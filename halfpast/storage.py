@@ -26,7 +26,7 @@ class FileSystem:
     """The few metadata calls the jobs need, on whichever Hadoop file system holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._io = spark._jvm.java.io
+        self._spark, self._io = spark, spark._jvm.java.io
         self._path_type = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -69,16 +69,29 @@ class FileSystem:
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot rename {source} to {target}")
 
+    def replace(self, source: str, target: str) -> None:
+        """Put a finished file in the place of another, in one step where the file system can."""
+        jvm, gateway = self._spark._jvm, self._spark.sparkContext._gateway
+        modes = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+        overwrite = gateway.new_array(modes, 1)
+        overwrite[0] = modes.OVERWRITE
+        paths = self._path(source), self._path(target)
+        jvm.org.apache.hadoop.fs.FileUtil.rename(self._fs, *paths, overwrite)
+
     @contextmanager
-    def scratch(self, parent: str) -> Iterator[str]:
-        """Make a uniquely named folder, and remove it once the block has succeeded.
+    def scratch(self, parent: str, keep_on_failure: bool = True) -> Iterator[str]:
+        """Make a uniquely named folder, and remove it after the block.
 
-        After a failure the folder stays, for recovery or inspection.
+        By default it stays after a failure, for recovery.
         """
-        folder = f"{parent}/{uuid.uuid4().hex}"
+        folder, succeeded = f"{parent}/{uuid.uuid4().hex}", False
         self.make_folder(folder)
-        yield folder
-        self._fs.delete(self._path(folder), True)
+        try:
+            yield folder
+            succeeded = True
+        finally:
+            if succeeded or not keep_on_failure:
+                self._fs.delete(self._path(folder), True)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -106,7 +119,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new shared folder for data that nothing reads after the block."""
     parent = shared_folder(spark)
-    with FileSystem(spark, parent).scratch(parent) as folder:
+    with FileSystem(spark, parent).scratch(parent, keep_on_failure=False) as folder:
         yield folder
 
 

@@ -1,8 +1,9 @@
 """Keep bar-level tables current as files arrive.
 
 A correction may come arbitrarily late, so no watermark could ever expire state. The stored table
-is therefore the state: each batch settles its rows against the days it touches. What wins is
-decided by file name, so batching, order and replays after a restart change nothing.
+is therefore the state: each batch settles its rows against the stock days it touches, and rewrites
+only their buckets, of which each day has ``n_buckets``. What wins is decided by file name, so
+batching, order and replays after a restart change nothing.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from halfpast.frames import trading_days, union_all
+from halfpast.frames import union_all
 from halfpast.jobs.bar_store import BAR_FIELDS, BarStore, stored_and_new, validate_bars
 from halfpast.operators.cleaning import (
     bar_reports,
@@ -25,7 +26,7 @@ from halfpast.operators.cleaning import (
 from halfpast.operators.increments import bar_increments
 from halfpast.operators.panel import join_bars_daily
 from halfpast.settings import BAR_KEY, BAR_MEASURES, DAILY_MEASURES, STOCK_DAY
-from halfpast.sources.day_table import DayTable
+from halfpast.sources.partitioned import DEFAULT_BUCKETS, BucketedTable
 from halfpast.streaming.runner import Trigger, for_each_batch
 
 _DAILY_FIELDS = (
@@ -39,6 +40,7 @@ class BarIngest:
     """One current bar per stock and time in ``bars``; unusable rows in ``quarantine``."""
 
     folder: str
+    n_buckets: int = DEFAULT_BUCKETS
 
     def start(self, raw_bars: DataFrame, trigger: Trigger = None) -> StreamingQuery:
         """Start or resume the job on a stream of vendor bar rows."""
@@ -47,7 +49,7 @@ class BarIngest:
     def apply_batch(self, raw_bars: DataFrame, batch_id: int) -> None:
         """Merge one batch."""
         reports = validate_bars(raw_bars, f"{self.folder}/quarantine", batch_id)
-        BarStore(raw_bars.sparkSession, f"{self.folder}/bars").merge(reports)
+        BarStore(raw_bars.sparkSession, f"{self.folder}/bars", self.n_buckets).merge(reports)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current bars."""
@@ -59,24 +61,24 @@ class IncrementStream:
     """Settled bars with their own return and volume, which a late bar revises."""
 
     folder: str
+    n_buckets: int = DEFAULT_BUCKETS
 
     def start(self, raw_bars: DataFrame, trigger: Trigger = None) -> StreamingQuery:
         """Start or resume the job on a stream of vendor bar rows."""
         return for_each_batch(bar_reports(raw_bars), self.folder, trigger, self.apply_batch)
 
     def apply_batch(self, reports: DataFrame, batch_id: int) -> None:
-        """Recompute the days that one batch of reports touches."""
+        """Recompute the stock days that one batch of reports touches."""
         table = self._table(reports.sparkSession)
-        if days := trading_days(reports):
-            table.revise_days(bar_increments(stored_and_new(table, reports, days)))
+        table.update(reports, lambda old: bar_increments(stored_and_new(old, reports)))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current increments."""
         return self._table(spark).read().select(*BAR_KEY, "bar_ret", "bar_volume")
 
-    def _table(self, spark: SparkSession) -> DayTable:
+    def _table(self, spark: SparkSession) -> BucketedTable:
         schema = f"{BAR_FIELDS}, bar_ret double, bar_volume double"
-        return DayTable(spark, f"{self.folder}/increments", schema)
+        return BucketedTable(spark, f"{self.folder}/increments", schema, self.n_buckets)
 
 
 @dataclass(frozen=True)
@@ -84,6 +86,7 @@ class PanelStream:
     """Settled bars with their daily attributes, whichever of the two arrives first."""
 
     folder: str
+    n_buckets: int = DEFAULT_BUCKETS
 
     def start(
         self, raw_bars: DataFrame, raw_daily: DataFrame, trigger: Trigger = None
@@ -95,22 +98,20 @@ class PanelStream:
     def apply_batch(self, both: DataFrame, batch_id: int) -> None:
         """Merge one batch of reports, of which the daily ones have no ``ts``."""
         spark = both.sparkSession
-        days = trading_days(both)
-        if not days:
-            return
-        daily, panel = DayTable(spark, f"{self.folder}/daily", _DAILY_FIELDS), self._table(spark)
-        daily.recover()
+        daily = BucketedTable(spark, f"{self.folder}/daily", _DAILY_FIELDS, self.n_buckets)
         new_daily = with_measure_files(both.where(F.isnull("ts")), DAILY_MEASURES)
-        daily.revise_days(settle_daily(union_all([daily.read(days), new_daily])))
+        daily.update(new_daily, lambda old: settle_daily(union_all([old, new_daily])))
 
-        bars = settle_bars(stored_and_new(panel, both.where(F.isnotnull("ts")), days))
-        attributes = daily.read(days).select(*STOCK_DAY, *DAILY_MEASURES)
-        panel.revise_days(join_bars_daily(bars, attributes))
+        def rejoined(old: DataFrame) -> DataFrame:
+            bars = settle_bars(stored_and_new(old, both.where(F.isnotnull("ts"))))
+            return join_bars_daily(bars, daily.rows_of(both).select(*STOCK_DAY, *DAILY_MEASURES))
+
+        self._table(spark).update(both, rejoined)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current panel."""
         return self._table(spark).read().select(*BAR_KEY, *BAR_MEASURES, *DAILY_MEASURES)
 
-    def _table(self, spark: SparkSession) -> DayTable:
+    def _table(self, spark: SparkSession) -> BucketedTable:
         schema = f"{BAR_FIELDS}, est_vol double, mdv_63 double"
-        return DayTable(spark, f"{self.folder}/panel", schema)
+        return BucketedTable(spark, f"{self.folder}/panel", schema, self.n_buckets)

@@ -5,11 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from halfpast.frames import trading_days, union_all
+from halfpast.frames import union_all
 from halfpast.functions.clock import date_in_file_name
 from halfpast.operators.cleaning import bar_reports
 from halfpast.operators.lags import increments_within_reach, lags_at_cutoff, last_bars
@@ -21,8 +21,14 @@ from halfpast.operators.sessions import (
     session_states,
 )
 from halfpast.settings import CUTOFF, LAGS, STOCK_DAY, lag_names
-from halfpast.sources.day_table import DayTable, overwrite_partitions, read_partitions
-from halfpast.storage import materialize, scratch_folder
+from halfpast.sources.partitioned import (
+    DEFAULT_BUCKETS,
+    BucketedTable,
+    PartitionedTable,
+    overwrite_partitions,
+    read_partitions,
+)
+from halfpast.storage import scratch_tables
 from halfpast.streaming.runner import Trigger, for_each_batch, resumable
 
 _TAIL_FIELDS = "stock_id string, ts timestamp_ntz, bar_ret double, bar_volume double, side int"
@@ -51,12 +57,11 @@ class CutoffFeatureStream:
         spark, tails_path = reports.sparkSession, f"{self.folder}/tails"
         tails = read_partitions(spark, tails_path, _TAIL_FIELDS)
         before = tails.where(F.col("side") != batch_id % 2).drop("side")
-        with scratch_folder(spark) as scratch:
-            fresh = increments_within_reach(reports, self.count, self.cutoff)
-            fresh = materialize(fresh, f"{scratch}/increments")
+        with scratch_tables(spark) as store:
+            fresh = store(increments_within_reach(reports, self.count, self.cutoff))
             # Remembered bars have no day, so they sort first and are never at a cutoff again.
             history = union_all([fresh, before])
-            self._table(spark).write_days(lags_at_cutoff(history, self.count, self.cutoff))
+            self._table(spark).write(lags_at_cutoff(history, self.count, self.cutoff))
             after = last_bars(history, ["stock_id"], self.count - 1).drop("trade_date")
             overwrite_partitions(after.withColumn("side", F.lit(batch_id % 2)), tails_path, "side")
 
@@ -64,22 +69,23 @@ class CutoffFeatureStream:
         """All features emitted so far."""
         return self._table(spark).read()
 
-    def _table(self, spark: SparkSession) -> DayTable:
+    def _table(self, spark: SparkSession) -> PartitionedTable:
         lags = lag_names("ret_t", self.count) + lag_names("volume_t", self.count)
         schema = "stock_id string, trade_date date, " + ", ".join(f"{n} double" for n in lags)
-        return DayTable(spark, f"{self.folder}/features", schema)
+        return PartitionedTable(spark, f"{self.folder}/features", schema)
 
 
 @dataclass(frozen=True)
 class ForwardReturnStream:
     """Forward returns that are filled in, or revised, whenever one of their legs arrives.
 
-    The table keeps a small mergeable state per stock and day, never the bars, together with the
-    ``next_day`` on which each return ends.
+    The table keeps a small mergeable state per stock and day, never the bars. A calendar with one
+    row per stock tells which days neighbour an arrived one, so a batch opens no others.
     """
 
     folder: str
     cutoff: dt.time = CUTOFF
+    n_buckets: int = DEFAULT_BUCKETS
 
     def start(self, raw_bars: DataFrame, trigger: Trigger = None) -> StreamingQuery:
         """Start or resume the job on a stream of vendor bar rows."""
@@ -87,41 +93,47 @@ class ForwardReturnStream:
         return writer.foreachBatch(self.apply_batch).start()
 
     def apply_batch(self, reports: DataFrame, batch_id: int) -> None:
-        """Merge one batch of reports and rewrite the days whose returns it can change."""
+        """Merge one batch of reports, and revise the returns that start or end on its stock days."""
         table = self._table(reports.sparkSession)
-        table.recover()
-        with scratch_folder(reports.sparkSession) as scratch:
-            arrived = materialize(session_states(reports, self.cutoff), f"{scratch}/arrived")
-            days = trading_days(arrived)
-            if not days:
-                return
-            changes = self._changes(table.read(), arrived, first_day=days[0])
-            changed = materialize(changes, f"{scratch}/changed")
-            others = table.read(trading_days(changed)).join(changed, STOCK_DAY, "anti")
-            table.revise_days(others.unionByName(changed))
-
-    def _changes(self, stored: DataFrame, arrived: DataFrame, first_day: dt.date) -> DataFrame:
-        """The rows that arrived, and those whose return ends on such a row, brought up to date.
-
-        A return that ended before the batch's first day cannot change, so the scan skips it.
-        """
-        may_change = F.isnull("next_day") | (F.col("next_day") >= first_day)
-        together = union_all([stored.where(may_change), arrived.withColumn("arrived", F.lit(True))])
-        states = merge_session_states(together, F.max("arrived").alias("arrived"))
-        following = {
-            f"next_{name}": F.lead(column).over(days_with_early_bars())
-            for name, column in (("day", "trade_date"), ("arrived", "arrived"))
-        }
-        rows = with_forward_return(states.select("*", *mark_columns(self.cutoff)))
-        return rows.withColumns(following).where("arrived OR next_arrived").select(*stored.columns)
+        with scratch_tables(reports.sparkSession) as store:
+            arrived = store(session_states(reports, self.cutoff))
+            around = store(_neighbouring_days(arrived, self._calendars(arrived, table.bucket())))
+            states = merge_session_states(union_all([table.rows_of(around), arrived]))
+            returns = with_forward_return(states.select("*", *mark_columns(self.cutoff)))
+            revised = around.where("is_revised")
+            table.update(revised, lambda _: returns.join(revised, STOCK_DAY, "semi"))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current forward returns."""
         return self._table(spark).read().where("is_complete").select(*STOCK_DAY, *RETURN_COLUMNS)
 
-    def _table(self, spark: SparkSession) -> DayTable:
+    def _calendars(self, arrived: DataFrame, bucket: Column) -> DataFrame:
+        """Enter the arrived days on which a return can end, and give their buckets' calendars."""
+        schema = "stock_id string, days array<date>, bucket int"
+        table = PartitionedTable(arrived.sparkSession, f"{self.folder}/calendars", schema, ("bucket",))
+        marks = arrived.select(*STOCK_DAY, bucket.alias("bucket"), *mark_columns(self.cutoff))
+        buckets = marks.agg(F.collect_set("bucket")).first()[0]
+        table.recover()
+        new = marks.where("has_early").withColumn("days", F.array("trade_date"))
+        days = F.array_distinct(F.flatten(F.collect_list("days"))).alias("days")
+        table.revise(union_all([table.read(buckets), new]).groupBy("stock_id", "bucket").agg(days))
+        return table.read(buckets)
+
+    def _table(self, spark: SparkSession) -> BucketedTable:
         schema = (
-            f"stock_id string, trade_date date, {SESSION_STATE_FIELDS}, next_day date, "
-            "is_complete boolean, close_ret double, next_cutoff double, fwd double"
+            f"stock_id string, trade_date date, {SESSION_STATE_FIELDS}, is_complete boolean, "
+            "close_ret double, next_cutoff double, fwd double"
         )
-        return DayTable(spark, f"{self.folder}/returns", schema)
+        return BucketedTable(spark, f"{self.folder}/returns", schema, self.n_buckets)
+
+
+def _neighbouring_days(arrived: DataFrame, calendars: DataFrame) -> DataFrame:
+    """Each arrived stock day and the one before, which are revised, and the one after."""
+    return arrived.join(calendars, "stock_id", "left").selectExpr(
+        "stock_id",
+        """stack(3,
+            array_max(filter(days, day -> day < trade_date)), true,
+            trade_date, true,
+            array_min(filter(days, day -> day > trade_date)), false
+        ) AS (trade_date, is_revised)""",
+    )

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from halfpast.frames import trading_days
 from halfpast.functions.clock import date_in_file_name, slot_end, slot_number
 from halfpast.operators.cleaning import bar_reports
-from halfpast.sources.day_table import DayTable, overwrite_partitions, read_partitions
+from halfpast.sources.partitioned import PartitionedTable, overwrite_partitions, read_partitions
 from halfpast.streaming.runner import Trigger, for_each_batch
 
 _SIGHTING = ["trade_date", "window_end", "stock_id"]
@@ -55,7 +55,7 @@ class FeedMonitor:
             .select(*_SIGHTING, F.lit(True).alias("seen"))
         )
         added = {"n_stocks": F.isnull("seen").cast("bigint"), "batch": F.lit(batch_id)}
-        table.write_days(per_stock.join(seen, _SIGHTING, "left").withColumns(added))
+        table.write(per_stock.join(seen, _SIGHTING, "left").withColumns(added))
 
         stored = table.read(days).where(F.col("batch") == batch_id)
         overwrite_partitions(_summed(stored, "batch"), f"{self.folder}/counts", "batch")
@@ -64,9 +64,9 @@ class FeedMonitor:
         """Per ``window_end``: all rows, distinct stocks, late rows and rows without a measure."""
         return _summed(read_partitions(spark, f"{self.folder}/counts", _COUNT_FIELDS))
 
-    def _sightings(self, spark: SparkSession) -> DayTable:
+    def _sightings(self, spark: SparkSession) -> PartitionedTable:
         schema = f"{_COUNT_FIELDS}, stock_id string, trade_date date, batch bigint"
-        return DayTable(spark, f"{self.folder}/sightings", schema, parts=("batch",))
+        return PartitionedTable(spark, f"{self.folder}/sightings", schema, ("trade_date", "batch"))
 
 
 def _summed(counts: DataFrame, *keys: str) -> DataFrame:

@@ -15,7 +15,7 @@ from halfpast.operators.evaluation import RUN_DAY, daily_summaries, running_r2,
 from halfpast.operators.r2 import SUMMARY_FIELDS, merge_summaries
 from halfpast.operators.scoring import format_predictions, with_prediction
 from halfpast.settings import LAGS, LagLayout
-from halfpast.sources.day_table import overwrite_partitions, read_partitions
+from halfpast.sources.partitioned import overwrite_partitions, read_partitions
 from halfpast.streaming.runner import Trigger, for_each_batch, resumable
 
 
