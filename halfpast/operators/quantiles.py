@@ -60,11 +60,16 @@ def values_at_ranks(values: DataFrame, ranks: RankRule) -> dict[int, RankedValue
     return _narrow(values, histogram, ranks, F.col("member") == F.col("series"))
 
 
+def quantiles_by_series(values: DataFrame, shares: Sequence[float]) -> dict[int, list[float]]:
+    """Linearly interpolated quantiles of each series that has a non-null value."""
+    found = values_at_ranks(values, _neighbouring_ranks(shares))
+    return {series: [ranked.quantile(q) for q in shares] for series, ranked in found.items()}
+
+
 def exact_quantiles(rows: DataFrame, column: str, shares: Sequence[float]) -> list[float | None]:
     """Linearly interpolated quantiles of a column's non-null values; None if there are none."""
     values = rows.select(F.lit(0).alias("series"), F.col(column).alias("value"))
-    found = values_at_ranks(values, _neighbouring_ranks(shares))
-    return [found[0].quantile(share) if found else None for share in shares]
+    return quantiles_by_series(values, shares).get(0, [None] * len(shares))
 
 
 def expanding_quantiles(

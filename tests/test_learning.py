@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from halfpast.jobs.training import Boosting, train_tree_model, tune_tree_model
+from halfpast.jobs.training import Boosting, store_holdout_report, train_tree_model, tune_tree_model
 from halfpast.operators import feature_stats, regression
 from halfpast.operators.r2 import weighted_r2
 from halfpast.operators.scoring import with_prediction
@@ -142,30 +142,46 @@ def test_stored_trees_route_nulls_and_regimes_as_in_training(spark, tmp_path):
     rows = dataset_of(spark, patterned_rows([1, 2]))
     for sign, folder in ((1, str(tmp_path / "plain")), (-1, str(tmp_path / "mirrored"))):
         signed = rows.withColumn("target", rows.target * sign)
-        train_tree_model(signed, folder, Boosting(n_trees=1, max_depth=3))
+        train_tree_model(signed, folder, Boosting(n_trees=1, max_depth=3, learning_rate=1.0))
         scored = with_prediction(signed, load_tree_model(spark, folder))
         expected = signed.selectExpr("stock_id", "target / 1e4 AS pred")
         assert_same_rows(scored.select("stock_id", "pred"), expected)
 
 
-@pytest.mark.parametrize("target", [None, 5.0])
-def test_training_on_too_few_labels_predicts_zero(spark, tmp_path, target):
-    rows = dataset_of(spark, [{"ret_d_1": 1.0, "target": target}])
-    train_tree_model(rows, str(tmp_path))
-    assert with_prediction(rows, load_tree_model(spark, str(tmp_path))).first().pred == 0
+@pytest.mark.parametrize(("target", "n_rows", "pred"), [(None, 1, 0), (5e3, 1, 0.5), (5e3, 3, 0.5)])
+def test_however_few_labelled_rows_are_fitted(spark, tmp_path, target, n_rows, pred):
+    rows = dataset_of(spark, [{"market_regime": number, "target": target} for number in range(n_rows)])
+    train_tree_model(rows, str(tmp_path), Boosting(n_trees=2))
+    scored = with_prediction(rows, load_tree_model(spark, str(tmp_path)))
+    assert column(scored, "pred", "stock_id") == [pred] * n_rows
+    report = store_holdout_report(scored, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "holdout_report.parquet")).first() == report
 
 
-def test_training_again_gives_the_same_trees(spark, data_dir, tmp_path):
-    rows = inputs.dataset(spark, data_dir)
-    first = train_tree_model(rows, str(tmp_path / "first"), Boosting(n_trees=3))
-    second = train_tree_model(rows.repartition(5), str(tmp_path / "second"), Boosting(n_trees=3))
-    for ours, theirs in zip(first.trees, second.trees, strict=True):
-        assert (ours.splits, list(ours.values)) == (theirs.splits, list(theirs.values))
+def test_the_trees_depend_neither_on_tasks_nor_on_row_order(spark, tmp_path):
+    rows = inputs.dataset(spark, data_folder("sf0.1"))
+    layouts = rows, rows.repartition(7), rows.repartition(19).sortWithinPartitions("target")
+    first, *others = (
+        train_tree_model(layout, str(tmp_path / str(number)), Boosting(n_trees=3))
+        for number, layout in enumerate(layouts)
+    )
+    for other in others:
+        assert other.features == first.features
+        for ours, theirs in zip(first.trees, other.trees, strict=True):
+            assert (ours.splits, list(ours.values)) == (theirs.splits, list(theirs.values))
+
+
+def test_the_best_choice_lies_inside_the_default_grid(spark):
+    choices = learning.tune_tree_model(spark, data_folder("sf0.1")).toPandas()
+    grid = choices[["n_trees", "max_depth", "learning_rate"]]
+    assert grid.nunique().tolist() == [80, 3, 3]
+    assert (grid[choices.is_best].squeeze() < grid.max()).all()
 
 
 def test_tuning_stores_the_choice_that_does_best_on_later_days(spark, tmp_path):
     rows = dataset_of(spark, patterned_rows([1, 2, 3, 4]))
-    choices = tune_tree_model(rows, str(tmp_path), [Boosting(2, 1), Boosting(2, 3)]).collect()
+    candidates = [Boosting(2, depth, learning_rate=1.0) for depth in (1, 3)]
+    choices = tune_tree_model(rows, str(tmp_path), candidates).collect()
     (best,) = [choice for choice in choices if choice.is_best]
     assert len(choices) == 4
     assert (best.n_trees, best.max_depth, best.n_periods) == (1, 3, 2)
