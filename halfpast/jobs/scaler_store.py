@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from halfpast.frames import local_frame, trading_days
+from halfpast.frames import MAX_DAYS, collect_bounded, local_frame
 from halfpast.operators.scaling import MOMENTS_SCHEMA, Standardizer, merge_moments, stock_moments
 from halfpast.storage import FileSystem
 
-_DAYS_SCHEMA = "trade_date date"
+_DAYS_SCHEMA = "trade_date date, n_rows bigint, digest decimal(38, 0)"
 
 
 class ScalerStore:
-    """Numbered versions of per-stock moments, each with the list of days that went into it.
+    """Numbered versions of per-stock moments, each with a digest of every day that went into it.
 
     A version counts only once it is marked complete, so an interrupted update leaves the previous
     one in force.
@@ -26,10 +27,19 @@ class ScalerStore:
         self._files = FileSystem(spark, path)
 
     def update(self, panel: DataFrame) -> None:
-        """Merge in the panel's days. Days arrive whole: one that is already in is passed over."""
+        """Merge in the panel's days, each of which must be whole.
+
+        A day that is already in is passed over if it has the same rows. If they differ, the whole
+        update is refused, since merged moments cannot be taken apart again.
+        """
         current = self._current()
-        known = trading_days(self._read(f"{current}/days", _DAYS_SCHEMA)) if current else []
-        new_days = sorted(set(trading_days(panel)) - set(known))
+        known = _by_day(self._read(f"{current}/days", _DAYS_SCHEMA)) if current else {}
+        values = [F.col(name).cast("double") for name in self._columns]
+        row_hash = F.xxhash64("stock_id", *values, *map(F.isnull, values)).cast("decimal(38, 0)")
+        offered = _by_day(panel.groupBy("trade_date").agg(F.count("*"), F.sum(row_hash)))
+        if changed := sorted(str(day) for day, row in offered.items() if known.get(day, row) != row):
+            raise ValueError(f"{', '.join(changed)} went into {self._path} with other rows")
+        new_days = sorted(offered.keys() - known.keys())
         if current and not new_days:
             return
         moments = stock_moments(panel.where(F.col("trade_date").isin(new_days)), self._columns)
@@ -38,7 +48,7 @@ class ScalerStore:
 
         version = f"{self._path}/{max(self._numbers(), default=0) + 1}"
         moments.write.parquet(f"{version}/moments")
-        days = local_frame(self._spark, [(day,) for day in known + new_days], _DAYS_SCHEMA)
+        days = local_frame(self._spark, (known | offered).values(), _DAYS_SCHEMA)
         days.coalesce(1).write.parquet(f"{version}/days")
         self._files.touch(f"{version}/complete")
 
@@ -58,3 +68,7 @@ class ScalerStore:
 
     def _read(self, path: str, schema: str) -> DataFrame:
         return self._spark.read.schema(schema).parquet(path)
+
+
+def _by_day(days: DataFrame) -> dict[dt.date, Row]:
+    return {row.trade_date: row for row in collect_bounded(days, MAX_DAYS, "days")}

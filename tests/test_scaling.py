@@ -44,6 +44,15 @@ def test_stored_state_survives_repeats_and_an_interrupted_update(spark, tmp_path
     assert column(store.standardizer().moments, "squares", "stock_id")[2] == 0
 
 
+def test_a_merged_day_that_comes_with_other_rows_is_refused(spark, tmp_path):
+    store = ScalerStore(spark, str(tmp_path), ["target"])
+    store.update(series_of(spark, A=[1]))
+    for changed in (series_of(spark, A=[1, 5], B=[2]), series_of(spark, A=[2])):
+        with pytest.raises(ValueError, match="2024-01-01 went into"):
+            store.update(changed)
+    assert store.standardizer().moments.count() == 1
+
+
 def test_narrow_blocks_join_into_the_same_matrix(spark, data_dir, many_partitions):
     matrix = stock_matrix(inputs.dataset(spark, data_dir), "target", block_width=2)
     rows = matrix.rows().withColumnRenamed("values", "targets")
