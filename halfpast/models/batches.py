@@ -21,7 +21,7 @@ def to_padded(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     lengths = lists.value_lengths().to_numpy()
     present = np.arange(lengths.max(initial=1)) < lengths[:, None]
     padded = np.zeros(present.shape)
-    padded[present] = lists.flatten().to_numpy()
+    padded[present] = lists.flatten().to_numpy(zero_copy_only=False)
     return padded, present
 
 

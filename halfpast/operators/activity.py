@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfpast.functions.clock import slot_number
+from halfpast.models.batches import from_padded, to_padded
 from halfpast.operators.sessions import with_daily_attributes
 from halfpast.settings import STOCK_DAY
 
@@ -21,19 +24,27 @@ def realized_volatility(increments: DataFrame, daily: DataFrame) -> DataFrame:
 
 
 def ewma_volatility(totals: DataFrame, daily: DataFrame, decay: float = 0.94) -> DataFrame:
-    """Exponentially weighted volatility of earlier day returns, and ``est_vol`` filled by it."""
-    history = Window.partitionBy("stock_id").orderBy("trade_date")
-    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
-    squares = F.collect_list(F.col("day_ret") * F.col("day_ret")).over(earlier)
-    variance = F.aggregate(
-        "squares",
-        F.lit(None).cast("double"),
-        lambda before, square: F.coalesce(decay * before + (1 - decay) * square, square),
-    )
-    days = with_daily_attributes(totals, daily).withColumn("squares", squares)
-    filled = F.when(F.col("est_vol") > 0, F.col("est_vol")).otherwise(F.col("ewma_vol"))
-    estimated = days.withColumn("ewma_vol", F.sqrt(variance))
-    return estimated.select(*STOCK_DAY, "ewma_vol", filled.alias("filled_vol"))
+    """Exponentially weighted volatility of earlier day returns, and ``est_vol`` filled by it.
+
+    Each stock's days, which the calendar bounds, are packed into one row and folded once.
+    """
+
+    @F.arrow_udf("array<double>")
+    def volatility_before(returns: pa.Array) -> pa.Array:
+        values, present = to_padded(returns)
+        before, variance = np.empty_like(values), np.full(len(values), np.nan)
+        for day, square in enumerate(values.T**2):
+            before[:, day] = variance
+            blended = decay * variance + (1 - decay) * square
+            variance = np.where(np.isnan(blended), np.fmax(variance, square), blended)
+        return from_padded(pa.array(np.sqrt(before[present]), from_pandas=True), present)
+
+    steps = F.sort_array(F.collect_list(F.struct("trade_date", "day_ret", "est_vol")))
+    series = with_daily_attributes(totals, daily).groupBy("stock_id").agg(steps.alias("day"))
+    folded = series.withColumn("ewma_vol", volatility_before("day.day_ret"))
+    days = folded.select("stock_id", F.inline(F.arrays_zip("day", "ewma_vol")))
+    filled = F.when(F.col("day.est_vol") > 0, F.col("day.est_vol")).otherwise(F.col("ewma_vol"))
+    return days.select("stock_id", "day.trade_date", "ewma_vol", filled.alias("filled_vol"))
 
 
 def trailing_median_volume(totals: DataFrame, daily: DataFrame, length: int = 63) -> DataFrame:

@@ -96,6 +96,7 @@ def bootstrap_r2(
     choice = F.pmod(F.xxhash64(F.lit(seed), "resample", "draw"), F.greatest("n_days", F.lit(1)))
     drawn = (
         described.withColumn("resample", F.explode_outer(numbers))
+        .repartition(summaries.sparkSession.sparkContext.defaultParallelism, "run_id", "resample")
         .withColumn("draw", F.explode(F.sequence(F.lit(1), F.greatest("n_days", F.lit(1)))))
         .select(*facts, "resample", F.get("days", choice.cast("int")).alias("day"))
         .select(*facts, "resample", "day.*")
