@@ -15,6 +15,7 @@ QUARTER_HOUR = dt.timedelta(minutes=15)
 FIRST_SLOT, LAST_SLOT = 39, 64
 
 _TIME_OF_DAY = r"\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?\z"
+_SLASHED = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 _REGULAR_TIMES = [f"{n // 4:02}:{n % 4 * 15:02}:00" for n in range(FIRST_SLOT, LAST_SLOT + 1)]
 
 
@@ -63,9 +64,21 @@ def slot_end(slot: Column) -> Column:
 def date_in_file_name(name: Column) -> Column:
     """The ``YYYYMMDD`` or ``YYYY-MM-DD`` that ends a CSV file's stem, whatever precedes it."""
     stem = F.replace(F.substring_index(name, ".csv", 1), F.lit("-"))
+    return _with_dashes(F.substring(stem, -8, 8)).try_cast("date")
+
+
+def parse_date(text: Column) -> Column:
+    """A date spelt ``YYYY-MM-DD``, ``YYYYMMDD`` or ``MM/DD/YYYY``; null for anything else."""
     # Casting an ISO date is several times faster than parsing with a pattern.
-    with_day = F.overlay(F.substring(stem, -8, 8), F.lit("-"), 7, 0)
-    return F.overlay(with_day, F.lit("-"), 5, 0).try_cast("date")
+    return (
+        F.when(text.contains("/"), F.regexp_replace(text, _SLASHED, "$3-$1-$2").try_cast("date"))
+        .when(F.octet_length(text) == 8, _with_dashes(text).try_cast("date"))
+        .when(F.octet_length(text) >= 10, text.try_cast("date"))
+    )
+
+
+def _with_dashes(digits: Column) -> Column:
+    return F.overlay(F.overlay(digits, F.lit("-"), 7, 0), F.lit("-"), 5, 0)
 
 
 def is_within(day: Column, days: DateRange) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfpast.functions.clock import compose_timestamp, is_time_of_day
+from halfpast.functions.clock import compose_timestamp, date_in_file_name, is_time_of_day
 from halfpast.functions.numeric import finite
 from halfpast.settings import BAR_KEY, BAR_MEASURES, DAILY_MEASURES, STOCK_DAY
 
@@ -31,11 +31,15 @@ def bar_timestamp() -> Column:
     return compose_timestamp(F.col("trade_date"), F.col("bar_time"))
 
 
+def bar_report_columns() -> list[Column | str]:
+    """What a report keeps of a vendor bar row."""
+    measures = [finite(name).alias(name) for name in BAR_MEASURES]
+    return [*STOCK_DAY, bar_timestamp().alias("ts"), *measures, "file_name"]
+
+
 def bar_reports(raw_bars: DataFrame) -> DataFrame:
     """The usable rows of the bar feed, with timestamps and finite measures. Nothing is merged."""
-    measures = [finite(name).alias(name) for name in BAR_MEASURES]
-    usable = raw_bars.where(is_usable_bar())
-    return usable.select(*STOCK_DAY, bar_timestamp().alias("ts"), *measures, "file_name")
+    return raw_bars.where(is_usable_bar()).select(*bar_report_columns())
 
 
 def rejected_bars(raw_bars: DataFrame) -> DataFrame:
@@ -49,11 +53,25 @@ def rejected_bars(raw_bars: DataFrame) -> DataFrame:
     return raw_bars.where(~is_usable_bar()).withColumn("reason", reason)
 
 
+def daily_report_columns() -> list[Column | str]:
+    """What a report keeps of a vendor daily row."""
+    measures = [finite(name).alias(name) for name in DAILY_MEASURES]
+    return [*STOCK_DAY, *measures, F.nullif("venue", F.lit("")).alias("venue"), "file_name"]
+
+
 def daily_reports(raw_daily: DataFrame) -> DataFrame:
     """The usable rows of the daily feed, with finite measures. Nothing is merged."""
-    measures = [finite(name).alias(name) for name in DAILY_MEASURES]
-    venue = F.nullif("venue", F.lit("")).alias("venue")
-    return raw_daily.where(has_usable_key()).select(*STOCK_DAY, *measures, venue, "file_name")
+    return raw_daily.where(has_usable_key()).select(*daily_report_columns())
+
+
+def without_late_deliveries(reports: DataFrame, daily: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The bar reports and the settled daily values that were delivered by their own day."""
+
+    def in_time(file: str) -> Column:
+        return date_in_file_name(F.col(file)) <= F.col("trade_date")
+
+    values = {name: F.when(in_time(f"{name}_file"), F.col(name)) for name in DAILY_MEASURES}
+    return reports.where(in_time("file_name")), daily.withColumns(values)
 
 
 def _delivery(reports: DataFrame, measure: str, *leading: str) -> Column:

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfpast.frames import join_per_day
-from halfpast.functions.numeric import finite_sql, regime_number
+from halfpast.functions.numeric import finite_sql, regime_number, sqrt_liquidity
 from halfpast.models.hmm import RegimeModel
+from halfpast.operators.cleaning import without_late_deliveries
 from halfpast.operators.lags import intraday_lags, with_daily_lags
-from halfpast.operators.regimes import market_regimes
+from halfpast.operators.regimes import decode_states, to_sequences, vote
 from halfpast.operators.targets import stock_day_targets
-from halfpast.operators.weights import market_returns, with_liquidity_weight
 from halfpast.settings import BPS, DEFAULTS, LAGS, STOCK_DAY, DatasetSettings, LagLayout
 
 
@@ -31,12 +31,29 @@ def dataset_columns(lags: LagLayout = LAGS) -> list[str]:
     return [*STOCK_DAY, *lags.features, "sample_weight", "target"]
 
 
-def with_market_regime(
-    stock_days: DataFrame, models: Sequence[RegimeModel], point_in_time: bool = False
+def market_days(
+    stock_days: DataFrame,
+    models: Sequence[RegimeModel],
+    point_in_time: bool = False,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Give each row of a weighted, lagged panel the regime decoded for its day."""
-    regimes = market_regimes(market_returns(stock_days), models, point_in_time)
-    return join_per_day(stock_days, regimes.select("trade_date", "market_regime"))
+    """Each day's total liquidity, ``day_size``, and its ``market_regime``, from one pass.
+
+    ``stock_days`` need ``mdv_63`` and ``ret_d_1``. The columns ``by`` tell several markets apart.
+    """
+    size = sqrt_liquidity(F.col("mdv_63"))
+    market_ret = F.zeroifnull(F.try_divide(F.sum(size * F.col("ret_d_1")), F.sum(size)))
+    totals = stock_days.groupBy(*by, "trade_date").agg(
+        market_ret.alias("market_ret"), F.sum(size).alias("day_size")
+    )
+    sequences = to_sequences(totals, "market_ret", by, carried=["day_size"])
+    decoded = decode_states(sequences, models, point_in_time, carried=["day_size"])
+    return vote(decoded).select(*by, "trade_date", "day_size", "market_regime")
+
+
+def with_market_regime(stock_days: DataFrame, models: Sequence[RegimeModel]) -> DataFrame:
+    """Give each row of a lagged panel the regime decoded for its day."""
+    return join_per_day(stock_days, market_days(stock_days, models).drop("day_size"))
 
 
 def scale_to_bps(rows: DataFrame, lags: LagLayout = LAGS) -> DataFrame:
@@ -60,12 +77,23 @@ def build_dataset(
     Weights and regimes are taken before any row is dropped and before scaling to basis points.
     The result reads an intermediate table, which ``targets_path`` can place.
     """
-    lags = settings.lags
-    days = with_liquidity_weight(stock_day_targets(reports, daily, settings, targets_path))
-    days = with_market_regime(with_daily_lags(days, lags.daily), models, settings.point_in_time)
-    intraday = intraday_lags(reports, lags.intraday, settings.cutoff, counted=days)
+    if settings.point_in_time:
+        reports, daily = without_late_deliveries(reports, daily)
+    targets = stock_day_targets(reports, daily, settings, targets_path)
+    intraday = intraday_lags(reports, settings.lags.intraday, settings.cutoff, counted=targets)
+    days = with_daily_lags(targets, settings.lags.daily)
+    market = market_days(days, models, settings.point_in_time)
+    return assemble_dataset(days, market, intraday, settings)
+
+
+def assemble_dataset(
+    days: DataFrame, market: DataFrame, intraday: DataFrame, settings: DatasetSettings
+) -> DataFrame:
+    """Join lagged stock days, their :func:`market_days` and their intraday lags."""
+    lags, weight = settings.lags, F.try_divide(sqrt_liquidity(F.col("mdv_63")), "day_size")
     rows = (
-        days.where("is_complete")
+        join_per_day(days.where("is_complete"), market)
+        .withColumn("sample_weight", weight)
         .join(intraday.withColumn("has_cutoff_bar", F.lit(True)), STOCK_DAY, "left")
         .where("has_cutoff_bar OR ret_d_1 IS NOT NULL")
         .selectExpr(*dataset_columns(lags))
@@ -73,14 +101,19 @@ def build_dataset(
     return scale_to_bps(rows, lags) if settings.in_bps else rows
 
 
-def typed_dataset(stored: DataFrame, lags: LagLayout = LAGS) -> DataFrame:
-    """Stored rows with NaN and infinities as null and the regime's text as a number."""
+def typed_dataset(
+    stored: DataFrame, lags: LagLayout = LAGS, leading: Sequence[str] = ()
+) -> DataFrame:
+    """Stored rows with NaN and infinities as null and the regime's text as a number.
+
+    ``leading`` are SQL expressions for further columns, which come first.
+    """
     kept = {*STOCK_DAY, "market_regime"}
     columns = [
         name if name in kept else f"{finite_sql(name)} AS {name}" for name in dataset_columns(lags)
     ]
     regime = regime_number(F.col("market_regime"))
-    return stored.withColumn("market_regime", regime).selectExpr(*columns)
+    return stored.withColumn("market_regime", regime).selectExpr(*leading, *columns)
 
 
 def split_dataset(dataset: DataFrame) -> DatasetParts:

@@ -33,17 +33,21 @@ EM_ITERATIONS = 10
 _MIN_DEPARTURES = 1e-6
 
 
-def to_sequences(rows: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
-    """One row per series: its ``days`` and its non-null ``values``, in date order."""
-    steps = F.sort_array(F.collect_list(F.struct("trade_date", value))).alias("steps")
+def to_sequences(
+    rows: DataFrame, value: str, keys: Sequence[str] = (), carried: Sequence[str] = ()
+) -> DataFrame:
+    """One row per series: its ``days``, non-null ``values`` and ``carried`` columns, by date."""
+    steps = F.sort_array(F.collect_list(F.struct("trade_date", value, *carried))).alias("steps")
     packed = rows.dropna(subset=value).groupBy(*keys).agg(steps).where(F.size("steps") > 0)
-    return packed.select(
-        *keys, F.col("steps.trade_date").alias("days"), F.col("steps")[value].alias("values")
-    )
+    names = {"days": "trade_date", "values": value, **{name: name for name in carried}}
+    return packed.select(*keys, *[F.col("steps")[field].alias(name) for name, field in names.items()])
 
 
 def decode_states(
-    sequences: DataFrame, models: Sequence[RegimeModel], point_in_time: bool = False
+    sequences: DataFrame,
+    models: Sequence[RegimeModel],
+    point_in_time: bool = False,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """One row per series and day. ``states`` holds each model's most probable path there.
 
@@ -57,9 +61,9 @@ def decode_states(
         states = [decode(model, values, present)[present] for model in models]
         return from_padded(from_matrix(np.column_stack(states)), present)
 
-    steps = F.arrays_zip(F.col("days").alias("trade_date"), "states")
+    steps = F.arrays_zip(F.col("days").alias("trade_date"), "states", *carried)
     decoded = sequences.withColumn("states", paths("values"))
-    return decoded.select(*_keys(sequences), F.inline(steps))
+    return decoded.select(*_keys(sequences.drop(*carried)), F.inline(steps))
 
 
 def states_by_model(decoded: DataFrame, models: Sequence[RegimeModel]) -> DataFrame:

@@ -28,11 +28,16 @@ def _latest_early(reports: DataFrame, cutoff: dt.time) -> Column:
     return latest_value(reports, "cum_ret", among=~is_after(cutoff))
 
 
-def session_states(reports: DataFrame, cutoff: dt.time = CUTOFF) -> DataFrame:
-    """What :func:`mark_columns` needs to know of each stock's day, and the day's ``n_reports``."""
+def session_states(
+    reports: DataFrame, cutoff: dt.time = CUTOFF, *also: Column, by: Sequence[str] = ()
+) -> DataFrame:
+    """What :func:`mark_columns` needs to know of each stock's day, and the day's ``n_reports``.
+
+    ``also`` adds aggregates, and ``by`` cuts the days further.
+    """
     early = _latest_early(reports, cutoff).alias("latest_early")
     size = F.count("*").alias("n_reports")
-    return reports.groupBy(*STOCK_DAY).agg(*_day_extent(reports), early, size)
+    return reports.groupBy(*STOCK_DAY, *by).agg(*_day_extent(reports), early, size, *also)
 
 
 def merge_session_states(states: DataFrame, *also: Column) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from halfpast.frames import join_per_day, local_frame
 from halfpast.functions.numeric import clip
 from halfpast.operators.quantiles import exact_quantiles, expanding_quantiles
-from halfpast.operators.returns import with_forward_return
+from halfpast.operators.returns import days_with_early_bars, with_forward_return
 from halfpast.operators.sessions import mark_columns, session_states, with_daily_attributes
 from halfpast.settings import DEFAULTS, STOCK_DAY, DatasetSettings
 from halfpast.storage import materialize
@@ -28,6 +29,11 @@ def scaled_returns(
     """
     states = session_states(reports, settings.cutoff)
     marks = states.select(*STOCK_DAY, "n_reports", *mark_columns(settings.cutoff))
+    return with_scaled_return(marks, daily, settings)
+
+
+def with_scaled_return(marks: DataFrame, daily: DataFrame, settings: DatasetSettings) -> DataFrame:
+    """The steps of :func:`scaled_returns` that follow the session marks."""
     days = with_forward_return(with_daily_attributes(marks, daily))
     divisor = F.col("est_vol") if settings.target.scale_by_volatility else F.lit(1.0)
     return days.withColumn("scaled", F.try_divide("fwd", divisor))
@@ -45,7 +51,8 @@ def scaled_stock_days(
     The table goes to ``path``, by default a new one in the shared folder.
     """
     days = scaled_returns(reports, daily, settings)
-    needed = days.select(*STOCK_DAY, "n_reports", "is_complete", "scaled", "mdv_63")
+    ends_on = F.lead("trade_date").over(days_with_early_bars()).alias("ends_on")
+    needed = days.select(*STOCK_DAY, "n_reports", "is_complete", "scaled", ends_on, "mdv_63")
     return materialize(needed, path)
 
 
@@ -60,7 +67,7 @@ def stock_day_targets(
     if not settings.target.clip:
         return _clip_to(days, [None, None])
     if settings.point_in_time:
-        return clip_at_past_quantiles(days, settings.target.quantiles)
+        return clip_at_known_quantiles(days, settings.target.quantiles)
     return clip_at_quantiles(days, settings.target.quantiles)
 
 
@@ -78,8 +85,21 @@ def clip_at_approximate_quantiles(
 
 
 def clip_at_past_quantiles(days: DataFrame, quantiles: Sequence[float] = _QUANTILES) -> DataFrame:
-    """Clip each day at the exact quantiles of the days before it, so nothing looks ahead."""
-    per_day = expanding_quantiles(days, "scaled", quantiles)
+    """Clip each day at the exact quantiles of the days before it."""
+    return _clip_per_day(days, expanding_quantiles(days, "scaled", quantiles))
+
+
+def clip_at_known_quantiles(days: DataFrame, quantiles: Sequence[float] = _QUANTILES) -> DataFrame:
+    """Clip each day at the exact quantiles of the returns that had ended before it.
+
+    A paused stock's return ends long after its own day, and nobody knows it until then.
+    """
+    dated = days.selectExpr("stack(2, ends_on, scaled, trade_date, NULL) AS (trade_date, scaled)")
+    known = dated.dropna(subset="trade_date")
+    return _clip_per_day(days, expanding_quantiles(known, "scaled", quantiles))
+
+
+def _clip_per_day(days: DataFrame, per_day: Mapping[dt.date, Sequence[float]]) -> DataFrame:
     bounds = local_frame(
         days.sparkSession,
         [(day, lower, upper) for day, (lower, upper) in per_day.items()],

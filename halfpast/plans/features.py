@@ -57,7 +57,7 @@ def intraday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def point_in_time_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The modelling dataset for backtests: no feature of a day depends on any later day."""
+    """The modelling dataset for backtests: no feature of a day depends on any later file."""
     reports, daily = inputs.reports(spark, data_dir), inputs.daily(spark, data_dir)
     models, settings = load_regime_models(spark, data_dir), DatasetSettings(point_in_time=True)
     return lags.pack_lags(build_dataset(reports, daily, models, settings))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 STOCK_DAY = ["stock_id", "trade_date"]
@@ -29,6 +30,12 @@ class LagLayout:
         if self.daily < 1 or self.intraday < 1:
             raise ValueError("a layout needs at least one daily and one intraday lag")
 
+    @classmethod
+    def of(cls, columns: Sequence[str]) -> LagLayout:
+        """The layout of a dataset that has these columns."""
+        prefixes = [name.rpartition("_")[0] for name in columns]
+        return cls(prefixes.count("ret_d"), prefixes.count("ret_t"))
+
     @property
     def blocks(self) -> dict[str, list[str]]:
         """The lag columns by their prefix."""
@@ -75,8 +82,9 @@ class TargetOptions:
 class DatasetSettings:
     """Everything that shapes the modelling dataset, apart from its input.
 
-    Clip bounds and regimes normally come from the whole range, later days included. With
-    ``point_in_time`` each day gets those that were known on that day, as a fair backtest needs.
+    Clip bounds, regimes and corrections normally come from the whole range, later files included.
+    With ``point_in_time``, as a fair backtest needs, no feature of a day depends on a later file:
+    rows delivered late are left out, and each day gets the bounds and the regime known on it.
     """
 
     cutoff: dt.time = CUTOFF
@@ -108,6 +116,9 @@ class DateRange:
     def __contains__(self, day: dt.date) -> bool:
         return self.start <= day <= self.end
 
+    def __str__(self) -> str:
+        return f"{self.start} to {self.end}"
+
 
 def _parse_day(text: str) -> dt.date:
     if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):

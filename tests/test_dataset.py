@@ -2,15 +2,20 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from halfpast.operators.dataset import build_dataset
+from halfpast.frames import local_frame
+from halfpast.functions.clock import date_in_file_name
+from halfpast.models.hmm import RegimeModel
+from halfpast.operators.cleaning import daily_reports, settle_daily
+from halfpast.operators.dataset import build_dataset, with_market_regime
 from halfpast.operators.lags import pack_lags
-from halfpast.plans import features, inputs, jobs_sql
+from halfpast.plans import features, inputs, jobs_sql, steps
 from halfpast.settings import DEFAULTS, DatasetSettings
 from halfpast.sources.models import load_regime_models
-from tests.support import assert_same_rows, day, run_sql
+from tests.support import assert_same_rows, column, day, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -33,10 +38,31 @@ def test_moving_the_bars_and_the_cutoff_together_changes_nothing(spark, data_dir
     assert_same_rows(dataset, run_sql(jobs_sql.BUILT_DATASET, data_dir))
 
 
-@pytest.mark.parametrize("last_day", [day(12), day(39)])
-def test_point_in_time_features_ignore_later_days(spark, data_dir, build, last_day):
-    so_far = F.col("trade_date") <= last_day
-    reports = inputs.reports(spark, data_dir).where(so_far)
-    known_then = pack_lags(build(reports, DatasetSettings(point_in_time=True)))
-    known_now = features.point_in_time_dataset(spark, data_dir).where(so_far)
-    assert_same_rows(known_then.drop("target"), known_now.drop("target"))
+@pytest.mark.parametrize(
+    ("tables", "last_day"), [("data_dir", day(12)), ("data_dir", day(39)), ("odd_dir", day(33))]
+)
+def test_point_in_time_features_ignore_later_files(spark, request, tables, last_day):
+    folder, delivered = request.getfixturevalue(tables), date_in_file_name(F.col("file_name")) <= last_day
+    reports = inputs.reports(spark, folder).where(delivered)
+    daily = settle_daily(daily_reports(inputs.raw_daily(spark, folder).where(delivered)))
+    models, settings = load_regime_models(spark, folder), DatasetSettings(point_in_time=True)
+    known_then = pack_lags(build_dataset(reports, daily, models, settings))
+    builds = known_then, features.point_in_time_dataset(spark, folder)
+    assert_same_rows(*(rows.where(F.col("trade_date") <= last_day).drop("target") for rows in builds))
+
+
+def test_regimes_land_on_their_own_days_when_the_first_stock_starts_late(spark):
+    falling_or_rising = RegimeModel(1, np.full(2, 0.5), np.full((2, 2), 0.5), np.array([-1, 1]), np.ones(2))
+    rows = [("A", 4, 1.0), ("B", 2, -1.0), ("B", 3, -1.0), ("B", 4, 1.0)]
+    days = local_frame(
+        spark,
+        [(stock, day(number), previous, 9.0) for stock, number, previous in rows],
+        "stock_id string, trade_date date, ret_d_1 double, mdv_63 double",
+    )
+    regimes = with_market_regime(days, [falling_or_rising])
+    assert column(regimes, "market_regime", "stock_id", "trade_date") == [1, 0, 0, 1]
+
+
+def test_the_sorted_panel_arrives_in_order(spark, data_dir, many_partitions):
+    keys = [(row.stock_id, row.ts) for row in steps.sort_panel(spark, data_dir).collect()]
+    assert keys == sorted(keys)

@@ -10,7 +10,7 @@ from halfpast.operators.panel import join_bars_daily
 from halfpast.plans import evaluation, features, learning, steps, targets
 from halfpast.settings import LagLayout
 from halfpast.sources.dataset_files import write_dataset
-from tests.support import dataset_of, day
+from tests.support import data_folder, dataset_of, day
 
 
 @pytest.fixture
@@ -59,6 +59,12 @@ def test_only_per_day_tables_are_broadcast(spark, data_dir, plan_of, tiny_limits
     assert not re.search("NestedLoop|Cartesian", plan)
 
 
+def test_the_dataset_plan_stays_small_with_a_dense_stock(spark, plan_of, tiny_limits):
+    plan = plan_of(steps.build_dataset(spark, data_folder("sf0.1")))
+    assert "WindowGroupLimit" in plan
+    assert (plan.count("FileScan "), plan.count("Exchange hashpartitioning")) == (4, 8)
+
+
 def test_dates_and_columns_are_pushed_into_the_scan(spark, data_dir, plan_of):
     assert "GreaterThanOrEqual(trade_date" in plan_of(learning.ridge_baseline(spark, data_dir))
     assert "ret_d_" not in plan_of(evaluation.weighted_r2(spark, data_dir))
