@@ -88,7 +88,7 @@ def with_prediction(dataset: DataFrame, model: TreeModel) -> DataFrame:
     return dataset.withColumn("pred", from_bps(score(model)))
 
 
-def format_predictions(scored: DataFrame, cutoff: dt.time = CUTOFF) -> DataFrame:
+def format_predictions(scored: DataFrame, cutoff: dt.time = CUTOFF, *also: str) -> DataFrame:
     """Day, decision time, stock and prediction: the rows that are handed on."""
     pred_time = F.lit(cutoff.isoformat()).alias("pred_time")
-    return scored.select("trade_date", pred_time, "stock_id", "pred")
+    return scored.select("trade_date", pred_time, "stock_id", "pred", *also)

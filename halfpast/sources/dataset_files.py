@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from halfpast.operators.dataset import typed_dataset
 from halfpast.settings import LAGS, DateRange, LagLayout
@@ -16,6 +17,7 @@ from halfpast.sources.day_files import (
     list_day_files,
     read_by_header,
 )
+from halfpast.storage import FileSystem, materialize
 
 # The headers of a day file. Stock and day come first, under blank headers; a lag's header ends
 # in its number.
@@ -51,13 +53,42 @@ def write_dataset(dataset: DataFrame, folder: str, lags: LagLayout = LAGS) -> No
     """
     columns = file_columns(lags)
     rows = dataset.selectExpr(*[column.name for column in columns], "trade_date AS day")
-    ordered = rows.hint("rebalance", "day").sortWithinPartitions("day", "stock_id")
-    writer = ordered.toDF(*[column.header for column in columns], "day").write.partitionBy("day")
-    writer.options(**CSV_DIALECT, partitionOverwriteMode="dynamic").csv(folder, mode="overwrite")
+    writer = _writer_by_day(rows.hint("rebalance", "day"), columns)
+    writer.option("partitionOverwriteMode", "dynamic").csv(folder, mode="overwrite")
 
 
-def read_dataset(spark: SparkSession, folder: str, days: DateRange = DateRange()) -> DataFrame:
-    """The typed rows of the days in range, with as many lags as the files have.
+def export_day_files(dataset: DataFrame, folder: str) -> None:
+    """Write each day as one plain file, ``YYYY-MM-DD.csv``, in order of stock.
+
+    This is for readers that list ``*.csv``. One task streams each day's file, so it is slower on
+    large days than :func:`write_dataset`. A file appears only once it is whole, in the place of
+    any earlier one of its day. Other files stay.
+    """
+    columns, files = file_columns(LagLayout.of(dataset.columns)), FileSystem(dataset.sparkSession, folder)
+    rows = dataset.selectExpr(*[column.name for column in columns], "trade_date AS day")
+    with files.scratch(f"{folder}/_export", keep_on_failure=False) as scratch:
+        _writer_by_day(rows.repartition("day"), columns).option("maxRecordsPerFile", 0).csv(f"{scratch}/days")
+        for day in files.entries(f"{scratch}/days"):
+            (part,) = files.entries(day.path)
+            files.replace(part.path, f"{folder}/{day.name.removeprefix('day=')}.csv")
+
+
+def read_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed records of exported day files, each with its ``file_name`` and ``row_no`` there."""
+    groups = group_by_header(spark, list_day_files(spark, folder, DateRange()))
+    lags = _layout_of(max(groups, key=len, default=()))
+    records = read_by_header(spark, groups, file_columns(lags), {"multiLine": "true"})
+    # One task reads a whole file, so its records get consecutive numbers.
+    numbered = materialize(records.withColumn("serial", F.monotonically_increasing_id()))
+    firsts = numbered.groupBy("file_name").agg(F.min("serial").alias("first"))
+    placed = numbered.join(F.broadcast(firsts), "file_name")
+    return typed_dataset(placed, lags, leading=["file_name", "serial - first + 1 AS row_no"])
+
+
+def read_dataset(
+    spark: SparkSession, folder: str, days: Container[dt.date] = DateRange()
+) -> DataFrame:
+    """The typed rows of the given days, with as many lags as the files have.
 
     Where a day was rebuilt next to an older ``YYYY-MM-DD.csv``, only the rebuilt folder is read.
     """
@@ -68,6 +99,12 @@ def read_dataset(spark: SparkSession, folder: str, days: DateRange = DateRange()
     return typed_dataset(read_by_header(spark, groups, file_columns(lags)), lags)
 
 
+def _writer_by_day(rows: DataFrame, columns: Sequence[CsvColumn]) -> DataFrameWriter:
+    ordered = rows.sortWithinPartitions("day", "stock_id")
+    headed = ordered.toDF(*[column.header for column in columns], "day")
+    return headed.write.partitionBy("day").options(**CSV_DIALECT)
+
+
 def _layout_of(header: Sequence[str]) -> LagLayout:
     daily, intraday = (
         sum(name.startswith(_LAG_HEADERS[prefix]) for name in header)

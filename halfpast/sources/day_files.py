@@ -11,14 +11,16 @@ import csv
 import datetime as dt
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Container, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfpast.frames import leaves_cores_idle, union_all
-from halfpast.settings import DateRange
 from halfpast.storage import Entry, FileSystem
 
 # RFC 4180 quoting. Blanks are part of a value, since they tell stock ids apart.
@@ -54,15 +56,15 @@ class DayFile:
     entry: Entry
 
 
-def list_day_files(spark: SparkSession, folder: str, days: DateRange) -> list[DayFile]:
-    """The day files named within the range, by name, without opening any. Fails if none is."""
+def list_day_files(spark: SparkSession, folder: str, days: Container[dt.date]) -> list[DayFile]:
+    """The day files named for the given days, by name, without opening any. Fails if none is."""
     files = []
     for entry in FileSystem(spark, folder).entries(folder):
         if dated := _DATED_NAME.fullmatch(entry.name):
             files.append(DayFile(dt.date.fromisoformat(dated[1] or dated[2]), entry))
     chosen = [file for file in files if file.day in days]
     if not chosen:
-        raise FileNotFoundError(f"{folder} has no CSV file dated {days.start} to {days.end}")
+        raise FileNotFoundError(f"{folder} has no CSV file dated {days}")
     return sorted(chosen, key=lambda file: file.entry.name)
 
 
@@ -81,25 +83,35 @@ def group_by_header(
     return groups
 
 
-def positional_schema(header: Sequence[str], columns: Sequence[CsvColumn]) -> tuple[str, list[str]]:
-    """The schema of files with this header, and SQL that selects the wanted columns from it.
+def header_places(header: Sequence[str | None], columns: Sequence[CsvColumn]) -> list[int | None]:
+    """Where each wanted column stands in a header; None if an optional one is absent.
 
-    Spark binds a declared CSV schema by position, so each header needs a schema of its own.
     Columns that share a header, such as blank ones, are matched from left to right.
     """
-    unclaimed: list[str | None] = list(header)
-    fields = [f"unused_{place} string" for place in range(len(header))]
-    selection = []
+    unclaimed, places = list(header), []
     for column in columns:
         if column.header in unclaimed:
-            place = unclaimed.index(column.header)
-            unclaimed[place] = None
-            fields[place] = f"{column.name} {column.type}"
-            selection.append(column.name)
+            places.append(unclaimed.index(column.header))
+            unclaimed[places[-1]] = None
         elif column.required:
             raise ValueError(f"no column {column.header!r} in the header {list(header)}")
         else:
+            places.append(None)
+    return places
+
+
+def positional_schema(header: Sequence[str], columns: Sequence[CsvColumn]) -> tuple[str, list[str]]:
+    """The schema of files with this header, and SQL that selects the wanted columns from it.
+
+    Spark binds a declared CSV schema by position, so each header needs a schema of its own.
+    """
+    fields, selection = [f"unused_{place} string" for place in range(len(header))], []
+    for column, place in zip(columns, header_places(header, columns), strict=True):
+        if place is None:
             selection.append(f"CAST(NULL AS {column.type}) AS {column.name}")
+        else:
+            fields[place] = f"{column.name} {column.type}"
+            selection.append(column.name)
     return ", ".join(fields), selection
 
 
@@ -122,14 +134,57 @@ def read_by_header(
             dialect = {**CSV_DIALECT, "multiLine": in_parts, **(options or {})}
             reader = spark.read.schema(schema).options(**dialect)
             paths = [entry.path for entry in entries if entry.is_folder == in_parts]
-            tail = F.substring_index("_metadata.file_path", "/", -2 if in_parts else -1)
-            named = reader.csv(paths).withColumn("file_name", F.substring_index(tail, "/", 1))
+            name = _path_element(F.col("_metadata.file_path"), -2 if in_parts else -1)
+            named = reader.csv(paths).withColumn("file_name", name)
             scans.append(named.selectExpr(*selection, "file_name"))
     if not scans:
         raise ValueError("all day files in the range are empty")
     return union_all(scans)
 
 
+def stream_by_header(
+    spark: SparkSession,
+    folder: str,
+    columns: Sequence[CsvColumn],
+    options: Mapping[str, str] | None = None,
+    max_columns: int = 32,
+) -> DataFrame:
+    """The rows of :func:`read_by_header` as a stream over the day files that arrive in a folder.
+
+    A stream has one schema but its files may differ. So each file or part is read whole by one
+    task, as ``max_columns`` columns of text, and that task binds them by the file's first row.
+    """
+
+    def bind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        path, places = None, []
+        for batch in batches:
+            ends = pc.run_end_encode(batch["path"]).run_ends.to_pylist()
+            for rows in (batch[start:end] for start, end in pairwise([0, *ends])):
+                if rows["path"][0].as_py() != path:
+                    *header, path = (values[0].as_py() or "" for values in rows.columns)
+                    header[0] = header[0].removeprefix("\N{BYTE ORDER MARK}")
+                    places, rows = header_places(header, columns), rows[1:]
+                absent = pa.nulls(len(rows), rows["path"].type)
+                bound = [absent if place is None else rows.column(place) for place in places]
+                yield pa.record_batch([*bound, rows["path"]], names)
+
+    names = [*(column.name for column in columns), "path"]
+    dialect = {**CSV_DIALECT, **(options or {}), "header": False, "multiLine": True}
+    reader = spark.readStream.schema(", ".join(f"text_{n} string" for n in range(max_columns)))
+    texts = reader.options(**dialect).csv(folder, recursiveFileLookup=True)
+    own, parent = (_path_element(F.col("path"), place) for place in (-1, -2))
+    dated = f"^{_DATED_NAME.pattern}$"
+    file_name = F.when(parent.rlike(dated), parent).when(own.rlike(dated), own)
+    day_files = texts.withColumn("path", F.col("_metadata.file_path")).where(file_name.isNotNull())
+    bound = day_files.mapInArrow(bind, ", ".join(f"{name} string" for name in names))
+    typed = [F.col(column.name).try_cast(column.type).alias(column.name) for column in columns]
+    return bound.select(*typed, file_name.alias("file_name"))
+
+
+def _path_element(path: Column, from_end: int) -> Column:
+    return F.substring_index(F.substring_index(path, "/", from_end), "/", 1)
+
+
 def restore_day_files(folder: str, *layouts: tuple[DataFrame, Sequence[CsvColumn]]) -> None:
     """Write archived rows into a new folder, as one folder of parts per ``file_name``.
 

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfpast.frames import MAX_DAYS, collect_bounded, side_by_side
-from halfpast.functions.numeric import quoted
+from halfpast.functions.clock import parse_date
 from halfpast.settings import DateRange
 from halfpast.sources.day_files import (
-    CSV_DIALECT,
     CsvColumn,
     group_by_header,
     list_day_files,
     read_by_header,
     restore_day_files,
+    stream_by_header,
 )
 
 
@@ -36,7 +36,7 @@ class Feed:
 BAR_FEED = Feed(
     "intraday_data",
     (
-        CsvColumn("Date", "trade_date", "date"),
+        CsvColumn("Date", "trade_date", "string"),
         CsvColumn("Time", "bar_time", "string"),
         CsvColumn("Id", "stock_id", "string"),
         CsvColumn("CumReturnResid", "cum_ret", "double"),
@@ -47,7 +47,7 @@ BAR_FEED = Feed(
 DAILY_FEED = Feed(
     "daily_data",
     (
-        CsvColumn("Date", "trade_date", "date"),
+        CsvColumn("Date", "trade_date", "string"),
         CsvColumn("ID", "stock_id", "string"),
         CsvColumn("EST_VOL", "est_vol", "double"),
         CsvColumn("MDV_63", "mdv_63", "double"),
@@ -66,32 +66,32 @@ def read_feed(
 ) -> DataFrame:
     """All rows of the feed's files that are named within the range, whatever their own date.
 
-    ``options`` go to Spark's CSV reader, for instance ``dateFormat`` or ``multiLine``.
+    ``options`` go to Spark's CSV reader, and to :func:`with_parsed_date`.
     """
+    return with_parsed_date(read_feed_as_spelt(spark, root, feed, days, options), options)
+
+
+def read_feed_as_spelt(
+    spark: SparkSession, root: str, feed: Feed, days: DateRange, options: Mapping[str, str] | None
+) -> DataFrame:
+    """Like :func:`read_feed`, but with ``trade_date`` still as text."""
     files = list_day_files(spark, feed.path(root), days)
     return read_by_header(spark, group_by_header(spark, files), feed.columns, options)
 
 
 def stream_feed(
-    spark: SparkSession, root: str, feed: Feed, header: Sequence[str] | None = None
+    spark: SparkSession, root: str, feed: Feed, options: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """The rows of :func:`read_feed` as a stream over files that arrive whole in the folder.
+    """The rows of :func:`read_feed` as a stream over day files that arrive whole in the folder."""
+    return with_parsed_date(stream_by_header(spark, feed.path(root), feed.columns, options), options)
 
-    A stream has one schema, so every file must have the given ``header``, by default all of the
-    feed's columns. Any other header stops the query instead of being misread.
-    """
-    types = {column.header: column.type for column in feed.columns}
-    header = list(header or types)
-    fields = [f"{quoted(name)} {types.get(name, 'string')}" for name in header]
-    reader = spark.readStream.schema(", ".join(fields)).options(**CSV_DIALECT)
-    files = reader.csv(feed.path(root), enforceSchema=False, pathGlobFilter="*.csv")
-    selection = [
-        (F.col(column.header) if column.required or column.header in header else F.lit(None))
-        .cast(column.type)
-        .alias(column.name)
-        for column in feed.columns
-    ]
-    return files.select(*selection, "_metadata.file_name")
+
+def with_parsed_date(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Read each row's ``trade_date`` by the option ``dateFormat``, else in any usual spelling."""
+    day = parse_date(F.col("trade_date"))
+    if declared := (options or {}).get("dateFormat"):
+        day = F.coalesce(F.try_to_date("trade_date", declared), day)
+    return rows.withColumn("trade_date", day)
 
 
 def write_vendor_files(raw_bars: DataFrame, raw_daily: DataFrame, root: str) -> None:

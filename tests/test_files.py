@@ -6,12 +6,17 @@ import pytest
 
 from halfpast.frames import local_frame
 from halfpast.jobs.dataset import load_panel, run_dataset_job
+from halfpast.operators.scoring import format_predictions
 from halfpast.settings import DateRange, LagLayout
-from halfpast.sources.dataset_files import read_dataset, write_dataset
-from halfpast.sources.prediction_files import write_predictions
-from halfpast.sources.vendor_files import BAR_FEED, read_feed, write_feed
+from halfpast.sources.dataset_files import export_day_files, read_dataset, read_export, write_dataset
+from halfpast.sources.prediction_files import read_predictions, write_predictions
+from halfpast.sources.vendor_files import BAR_FEED, DAILY_FEED, read_feed, stream_feed, write_feed
+from halfpast.streaming.runner import resumable
 from tests.support import assert_same_rows, bar, column, dataset_of, day, raw_bars_of
 
+BAR_HEADER, DAILY_HEADER = "Date,Time,Id,CumReturnResid,CumVolume", "Date,ID,EST_VOL,MDV_63"
+ODD_IDS = [" A ", "0012", 'say "hi", twice', "#1", "back\\slash\\", "株Ø", "null", '""', " ", None]
+ODD_IDS += ["two\nlines", "ends\r", "both\r\n", "\ttab"]
 SHORT_HEADER = (
     ",,ResidReturnD-2,ResidReturnD-1,ResidReturnT-1,Volume-1,Market Regime,Sample Weights,Target"
 )
@@ -52,22 +57,72 @@ def test_files_are_read_by_header_and_chosen_by_name(spark, tmp_path):
         load_panel(spark, str(tmp_path), "2024-02-01", "2024-02-02")
 
 
-def test_dates_in_another_format_fail_the_build_until_it_is_declared(spark, data_dir, tmp_path):
-    bars = [f"20240102,{time},A,0.01,5" for time in ("15:30:00", "16:00:00")]
-    put(tmp_path / "intraday_data/20240102.csv", "Date,Time,Id,CumReturnResid,CumVolume", *bars)
-    put(tmp_path / "daily_data/day_20240102.csv", "Date,ID,EST_VOL,MDV_63", "20240102,A,0.1,9")
-    output = str(tmp_path / "dataset")
-    arguments = spark, str(tmp_path), output, "2024-01-02", "2024-01-02", data_dir
-    with pytest.raises(ValueError, match="date format"):
-        run_dataset_job(*arguments)
-    run_dataset_job(*arguments, csv_options={"dateFormat": "yyyyMMdd"})
-    assert read_dataset(spark, output).select("ret_t_1", "sample_weight").collect() == [(100, 1)]
+def put_days(root, spellings):
+    """Both files of consecutive days from 2 January, each day with its own spelling of the date."""
+    for number, date in enumerate(spellings, 2):
+        bars = [f"{date},{time},A,0.0{number},5" for time in ("15:30:00", "16:00:00")]
+        put(root / f"intraday_data/2024010{number}.csv", BAR_HEADER, *bars, ",10:00:00,A,1,1")
+        put(root / f"daily_data/day_2024010{number}.csv", DAILY_HEADER, f"{date},A,0.1,9")
+
+
+def test_mixed_and_declared_date_spellings_give_the_same_dataset(spark, data_dir, tmp_path):
+    def built(name, spellings, **options):
+        put_days(tmp_path / name, spellings)
+        folders = str(tmp_path / name), str(tmp_path / name / "dataset")
+        counts = run_dataset_job(spark, *folders, "2024-01-01", "2024-01-31", data_dir, **options)
+        assert counts == (12, 4)
+        return read_dataset(spark, folders[1])
+
+    plain = built("plain", [f"2024-01-0{number}" for number in (2, 3, 4, 5)])
+    spellings = ["20240102", "01/03/2024", "2024-01-04 00:00:00", "05.01.2024"]
+    assert_same_rows(built("mixed", spellings, csv_options={"dateFormat": "dd.MM.yyyy"}), plain)
+    assert column(plain, "sample_weight", "trade_date") == [1] * 4
+
+
+@pytest.mark.parametrize("spoilt", ["intraday_data/20240103.csv", "daily_data/day_20240103.csv"])
+def test_a_file_without_a_readable_date_fails_the_build(spark, data_dir, tmp_path, spoilt):
+    put_days(tmp_path, ["2024-01-02", "2024-01-03"])
+    path, output = tmp_path / spoilt, tmp_path / "dataset"
+    path.write_text(path.read_text().replace("2024-01-03", "2024"))
+    with pytest.raises(ValueError, match=f"read in {path.name};"):
+        run_dataset_job(spark, str(tmp_path), str(output), "2024-01-01", "2024-01-31", data_dir)
+    assert not output.exists()
+
+
+@pytest.mark.parametrize("feed", [BAR_FEED, DAILY_FEED], ids=["bars", "daily"])
+def test_the_stream_reads_what_the_batch_reader_does(spark, tmp_path, feed):
+    write_feed(raw_bars_of(spark, [bar(stock, 5, "n/a", 0.3) for stock in ODD_IDS]), str(tmp_path), BAR_FEED)
+    put_days(tmp_path, ["20240102", "01/03/2024"])
+    many = [f"{number},x,{number:04},2024-01-08,10:00:00,nope" for number in range(12_000)]
+    put(tmp_path / "intraday_data/20240108.csv", "CumVolume,Note,Id,Date,Time,CumReturnResid", *many)
+    with_venue = "\N{BYTE ORDER MARK}ID,venue,Date,MDV_63,EST_VOL", "007,X,2024-01-08,9,"
+    put(tmp_path / "daily_data/day_20240108.csv/part-0", *with_venue)
+    put(tmp_path / feed.folder / "20240109.csv")
+    put(tmp_path / feed.folder / "notes.txt", "not a day file")
+
+    batches = []
+    writer = resumable(stream_feed(spark, str(tmp_path), feed), str(tmp_path))
+    writer.foreachBatch(lambda rows, _: batches.append(rows.toArrow())).start().awaitTermination()
+    assert_same_rows(*batches, read_feed(spark, str(tmp_path), feed))
+
+
+def test_every_id_survives_predictions_and_exports(spark, tmp_path):
+    dataset = dataset_of(spark, [{"stock_id": stock, "target": 0.1 + 0.2} for stock in ODD_IDS if stock])
+    predictions = format_predictions(dataset.withColumnRenamed("target", "pred"))
+    write_predictions(predictions, str(tmp_path))
+    assert_same_rows(read_predictions(spark, str(tmp_path)), predictions, tolerance=0)
+
+    folder = tmp_path / "export"
+    export_day_files(dataset_of(spark, [{}, {"trade_date": day(3)}]), str(folder))
+    export_day_files(dataset, str(folder))
+    assert sorted(folder.rglob("*.csv")) == [folder / "2024-01-02.csv", folder / "2024-01-03.csv"]
+    replaced = read_export(spark, str(folder)).where("file_name = '2024-01-02.csv'")
+    assert column(replaced, "stock_id", "row_no") == sorted(filter(None, ODD_IDS))
+    assert_same_rows(replaced.select(dataset.columns), dataset, tolerance=0)
 
 
 def test_an_archived_feed_is_restored_exactly(spark, tmp_path):
-    ids = [" A ", "0012", 'say "hi", twice', "#1", "back\\slash\\", "株Ø", "null", '""', " ", None]
-    ids += ["two\nlines", "ends\r", "both\r\n", "\ttab"]
-    archived = [bar(stock, 2, "n/a", 0.1 + 0.2, -inf, 2 + n % 2) for n, stock in enumerate(ids)]
+    archived = [bar(stock, 2, "n/a", 0.1 + 0.2, -inf, 2 + n % 2) for n, stock in enumerate(ODD_IDS)]
     rows = raw_bars_of(spark, archived)
     root = str(tmp_path / "with blank")
     write_feed(rows, root, BAR_FEED)
