@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfpast.operators import evaluation, r2
+from halfpast.operators import backtest, evaluation, r2
 from halfpast.plans import inputs
 
 
@@ -26,3 +26,8 @@ def prediction_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 def r2_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% interval around each run's R², from resampling whole days."""
     return evaluation.bootstrap_r2(evaluation.daily_summaries(inputs.outcomes(spark, data_dir)))
+
+
+def prediction_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily profit, turnover and drawdown of trading each run as a long-short portfolio."""
+    return backtest.backtest(inputs.outcomes(spark, data_dir))

@@ -26,3 +26,25 @@ FROM (SELECT *, row_number() OVER (w ORDER BY pred, stock_id) - 1 AS place, coun
       FROM ({OUTCOMES}) WHERE {LABELLED} WINDOW w AS (PARTITION BY run_id, trade_date))
 GROUP BY ALL
 """
+
+PREDICTION_BACKTEST = f"""
+WITH bets AS (
+    SELECT *, dense_rank() OVER (PARTITION BY run_id ORDER BY trade_date) AS day_no,
+           if(min(pred) OVER d = max(pred) OVER d, 0, sample_weight * (
+               pred - sum(sample_weight * pred) OVER d / sum(sample_weight) OVER d)) AS bet
+    FROM ({OUTCOMES}) WHERE sample_weight > 0 WINDOW d AS (PARTITION BY run_id, trade_date)
+), held AS MATERIALIZED (
+    SELECT *, if(bet = 0, 0, bet / sum(abs(bet)) OVER (PARTITION BY run_id, day_no)) AS size FROM bets
+), changes AS (
+    SELECT run_id, day_no, sum(abs(coalesce(size, 0) - coalesce(earlier, 0))) AS turnover
+    FROM held FULL JOIN (SELECT run_id, day_no + 1 AS day_no, stock_id, size AS earlier FROM held)
+    USING (run_id, day_no, stock_id) GROUP BY ALL
+), days AS (
+    SELECT run_id, trade_date, count(*) AS n_stocks, sum(size * coalesce(target, 0) / 1e4) AS pnl,
+           turnover
+    FROM held JOIN changes USING (run_id, day_no) GROUP BY ALL
+)
+SELECT *, greatest(max(cum_pnl) OVER (PARTITION BY run_id ORDER BY trade_date), 0) - cum_pnl
+          AS drawdown
+FROM (SELECT *, sum(pnl) OVER (PARTITION BY run_id ORDER BY trade_date) AS cum_pnl FROM days)
+"""

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from halfpast.cli import BUILD, SCORE, run
 from halfpast.functions.numeric import from_bps
-from halfpast.jobs.dataset import run_dataset_job
+from halfpast.jobs.append import GrowingDataset
 from halfpast.jobs.scoring import run_scoring_job
 from halfpast.operators.lags import pack_lags
+from halfpast.operators.revisions import compare_datasets
 from halfpast.plans import inputs
 from halfpast.settings import STOCK_DAY, DateRange
+from halfpast.sources import dataset_files
 from halfpast.sources.dataset_files import read_dataset
 from halfpast.sources.prediction_files import read_predictions
 from halfpast.storage import new_folder, scratch_folder
@@ -23,6 +25,7 @@ from halfpast.storage import new_folder, scratch_folder
 BUILD_RANGE = ("2024-01-01", "2024-02-29")
 RERUN_RANGE = ("2024-02-01", "2024-02-14")
 SCORING_RANGE = ("2023-10-01", "2023-12-31")
+NOVEMBER = ("2023-11-01", "2023-11-30")
 
 
 def _stored_dataset(spark: SparkSession, data_dir: str, *ranges: tuple[str, str]) -> str:
@@ -55,8 +58,7 @@ def dataset_job_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_folder(spark, "dataset")
     with scratch_folder(spark) as scratch:
         files = inputs.vendor_files(spark, data_dir, scratch)
-        arguments = spark, files, output, *BUILD_RANGE, data_dir
-        job = partial(run_dataset_job, *arguments, days_per_commit=20)
+        job = partial(run, spark, BUILD, files, output, *BUILD_RANGE, data_dir)
         with suppress(InterruptedError):
             job(after_commit=stop)
         job()
@@ -69,9 +71,38 @@ def dataset_job_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dataset_append_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dataset built up to 27 February 2024, after the next two days were appended in turn."""
+    output = new_folder(spark, "dataset")
+    with scratch_folder(spark) as scratch:
+        dataset = GrowingDataset(spark, inputs.vendor_files(spark, data_dir, scratch), output, data_dir)
+        dataset.build(BUILD_RANGE[0], "2024-02-27")
+        for day in ("2024-02-28", "2024-02-29"):
+            dataset.append(day)
+    return pack_lags(read_dataset(spark, output))
+
+
+def dataset_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each row of the build as of 8 February 2024 differs in the build over all files."""
+    folders = {end: new_folder(spark, "dataset") for end in ("2024-02-08", BUILD_RANGE[1])}
+    with scratch_folder(spark) as scratch:
+        files = inputs.vendor_files(spark, data_dir, scratch)
+        for end, folder in folders.items():
+            run(spark, BUILD, files, folder, BUILD_RANGE[0], end, data_dir)
+    return compare_datasets(*(read_dataset(spark, folder) for folder in folders.values()))
+
+
+def export_day_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored dataset as read back, with each record's place, from one plain file per day."""
+    folder = new_folder(spark, "export")
+    dataset_files.export_day_files(inputs.dataset(spark, data_dir), folder)
+    records = pack_lags(dataset_files.read_export(spark, folder))
+    return records.select("file_name", "row_no", *records.drop("file_name", "row_no").columns)
+
+
 def read_stored_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """November 2023 of the stored dataset, read from its CSV day files and typed."""
-    november = DateRange.parse("2023-11-01", "2023-11-30")
+    november = DateRange.parse(*NOVEMBER)
     return pack_lags(read_dataset(spark, inputs.dataset_files(spark, data_dir), november))
 
 
@@ -84,6 +115,18 @@ def scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_predictions(spark, output)
 
 
+def scoring_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a folder holds after a full run, a run of the deep model on November, and a failed run."""
+    output = new_folder(spark, "predictions")
+    with scratch_folder(spark) as scratch:
+        score = partial(run_scoring_job, spark, inputs.dataset_files(spark, data_dir, scratch), output)
+        score(*SCORING_RANGE, data_dir)
+        score(*NOVEMBER, data_dir, "deep")
+        with suppress(ValueError):
+            score(*reversed(NOVEMBER), data_dir)
+    return read_predictions(spark, output)
+
+
 def raw_to_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both jobs in turn: the written predictions, beside the stored target in the same units."""
     dataset = _stored_dataset(spark, data_dir, BUILD_RANGE)

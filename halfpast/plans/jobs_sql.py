@@ -47,3 +47,63 @@ RAW_TO_PREDICTIONS = f"""
 SELECT trade_date, '15:30:00' AS pred_time, stock_id, pred, target / 1e4 AS target
 FROM ({scored(BUILT_DATASET)})
 """
+
+DEEP_NOVEMBER_PREDICTIONS = f"""
+SELECT trade_date, '15:30:00' AS pred_time, stock_id, pred
+FROM ({scored(DATASET, "model_name = 'deep'")})
+WHERE trade_date BETWEEN DATE '2023-11-01' AND DATE '2023-11-30'
+"""
+
+EXPORTED_RECORDS = f"""
+SELECT trade_date || '.csv' AS file_name,
+       row_number() OVER (PARTITION BY trade_date ORDER BY stock_id) AS row_no, {_PACKED}
+FROM ({DATASET})
+"""
+
+
+def _built_until(day: str) -> str:
+    known = on_feed_rows(DATASET_JOB, f"{FILE_DATE} <= DATE '{day}'")
+    return f"FROM ({known}) WHERE trade_date <= DATE '{day}'"
+
+
+def appended_dataset(first_end: str, *days: str) -> str:
+    """A first build to which each of the days was appended in turn."""
+    stored = _built_until(first_end)
+    for day in days:
+        stored = f"""
+        SELECT unnest(if(kept IS NULL, fresh, struct_update(
+                   kept, target := coalesce(kept.target, fresh.target))))
+        FROM (SELECT earlier AS kept FROM ({stored}) earlier)
+        FULL JOIN (SELECT latest AS fresh FROM ({_built_until(day)}) latest)
+        ON kept.stock_id = fresh.stock_id AND kept.trade_date = fresh.trade_date
+        WHERE kept IS NOT NULL OR fresh.trade_date = DATE '{day}'
+        """
+    return stored
+
+
+APPENDED_DATASET = appended_dataset("2024-02-27", "2024-02-28", "2024-02-29")
+
+
+def _differs(value: str, margin: str = "1e-6") -> str:
+    return f"coalesce(abs(a.{value} - b.{value}) > {margin}, a.{value} IS DISTINCT FROM b.{value})"
+
+
+_CHANGES = {
+    **{
+        f"n_{block}": f"len([i FOR i IN range(1, {len(names) + 1}) IF {_differs(block + '[i]')}])::INT"
+        for block, names in LAGS.blocks.items()
+    },
+    "regime_changed": _differs("market_regime"),
+    "weight_changed": _differs("sample_weight", "1e-9 * greatest(a.sample_weight, b.sample_weight)"),
+    "target_changed": _differs("target"),
+}
+
+REVISED_ROWS = f"""
+SELECT stock_id, trade_date,
+       coalesce(one_sided, if({" OR ".join(_CHANGES)}, 'changed', 'same')) AS outcome,
+       {", ".join(f"if(one_sided IS NULL, {name}, NULL) AS {name}" for name in _CHANGES)}
+FROM (SELECT stock_id, trade_date,
+             CASE WHEN a.ret_d IS NULL THEN 'added' WHEN b.ret_d IS NULL THEN 'removed' END AS one_sided,
+             {", ".join(f"{change} AS {name}" for name, change in _CHANGES.items())}
+      FROM ({_built_until("2024-02-08")}) a FULL JOIN ({DATASET_JOB}) b USING (stock_id, trade_date))
+"""

@@ -2,7 +2,9 @@
 
 from halfpast.plans.features_sql import INTRADAY_LAGS
 from halfpast.plans.feed_sql import CLEAN_BARS, DAILY_FIRST, QUARTER_END
-from halfpast.plans.inputs_sql import FILE_DATE, OUTCOMES, REPORTS, on_feed_rows, r2_by
+from halfpast.plans.inputs_sql import FILE_DATE, OUTCOMES, REPORTS, USABLE_BAR, on_feed_rows, r2_by
+from halfpast.plans.jobs_sql import BUILT_DATASET
+from halfpast.plans.scoring_sql import scored
 
 CURRENT_PANEL = f"FROM ({CLEAN_BARS}) LEFT JOIN ({DAILY_FIRST}) USING (stock_id, trade_date)"
 
@@ -27,3 +29,23 @@ FROM ({r2_by(OUTCOMES, "run_id, trade_date")}) alone
 JOIN ({r2_by(_UP_TO_EACH_DAY, "run_id, trade_date")}) so_far USING (run_id, trade_date)
 WHERE alone.n_used > 0
 """
+
+
+def live_predictions(day: str) -> str:
+    """One day's predictions from a whole build over what was known at its cutoff.
+
+    Each stock that has traded by then gets an empty bar after the cutoff in place of its real ones.
+    """
+    known = f"{FILE_DATE} <= DATE '{day}'"
+    is_early = "TRY_CAST(bar_time AS TIME) <= TIME '15:30:00'"
+    return f"""
+    WITH usable AS (FROM main.intraday_bars WHERE {known} AND {USABLE_BAR}),
+         intraday_bars AS (
+             FROM usable WHERE trade_date <> DATE '{day}' OR {is_early}
+             UNION ALL
+             SELECT * REPLACE ('16:00:00' AS bar_time, NULL AS cum_ret, NULL AS cum_volume)
+             FROM usable WHERE trade_date = DATE '{day}' AND {is_early}),
+         daily_attrs AS (FROM main.daily_attrs WHERE {known})
+    SELECT trade_date, '15:30:00' AS pred_time, stock_id, pred, market_regime
+    FROM ({scored(f"FROM ({BUILT_DATASET}) WHERE trade_date = DATE '{day}'")})
+    """

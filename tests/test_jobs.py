@@ -7,12 +7,15 @@ import pytest
 
 from halfpast import cli
 from halfpast.frames import local_frame
+from halfpast.jobs.append import GrowingDataset
 from halfpast.jobs.bar_store import BarStore
 from halfpast.jobs.dataset import run_dataset_job
 from halfpast.jobs.prediction_store import PredictionStore
+from halfpast.jobs.scoring import run_scoring_job
+from halfpast.operators.lags import pack_lags
 from halfpast.plans import inputs, jobs_sql
-from halfpast.sources.dataset_files import read_dataset
-from halfpast.sources.day_table import DayTable
+from halfpast.sources.dataset_files import read_dataset, write_dataset
+from halfpast.sources.partitioned import PartitionedTable
 from halfpast.sources.prediction_files import read_predictions
 from halfpast.storage import shared_folder
 from tests.support import assert_same_rows, bar, column, day, reports_of, run_sql
@@ -26,18 +29,21 @@ def vendor_files(spark, data_dir, tmp_path_factory):
 
 
 def parts_in(folder):
-    return sorted(path.name for path in folder.glob("part-*"))
+    return sorted(path.name for path in folder.rglob("part-*"))
+
+
+def intermediates(spark):
+    return set(Path(shared_folder(spark).removeprefix("file:")).glob("*"))
 
 
 def test_the_command_line_builds_and_then_scores(spark, data_dir, vendor_files, tmp_path, capsys):
     dataset, scores = str(tmp_path / "dataset"), str(tmp_path / "scores")
     shared = ["-s", "2024-01-08", "-e", "2024-01-12", "-p", data_dir]
-    intermediates = Path(shared_folder(spark).removeprefix("file:"))
-    there_before = set(intermediates.glob("*"))
+    there_before = intermediates(spark)
     cli.main(["-m", "1", "-i", vendor_files, "-o", dataset, "--intraday-lags", "30", *shared])
     cli.main(["-m", "2", "-i", dataset, "-o", scores, "--model-name", "small", *shared])
     assert "weighted R2" in capsys.readouterr().out
-    assert set(intermediates.glob("*")) == there_before
+    assert intermediates(spark) == there_before
     stored = read_dataset(spark, dataset)
     assert "ret_t_30" in stored.columns
     assert set(column(stored, "trade_date", "stock_id")) == {day(n) for n in range(8, 13)}
@@ -65,6 +71,7 @@ def test_a_restart_keeps_finished_days_and_redoes_a_half_written_one(
         raise InterruptedError
 
     arguments = spark, vendor_files, str(tmp_path), *WHOLE_RANGE, data_dir
+    there_before = intermediates(spark)
     with pytest.raises(InterruptedError):
         run_dataset_job(*arguments, days_per_commit=25, after_commit=stop)
     finished = {folder: parts_in(folder) for folder in tmp_path.glob("day=*")}
@@ -78,6 +85,56 @@ def test_a_restart_keeps_finished_days_and_redoes_a_half_written_one(
     assert [len(days) for days in commits] == [15]
     assert {folder: parts_in(folder) for folder in finished} == finished
     assert_same_rows(read_dataset(spark, str(tmp_path)), run_sql(jobs_sql.BUILT_DATASET, data_dir))
+    assert intermediates(spark) == there_before
+
+
+def test_a_default_build_of_few_days_resumes_too(spark, data_dir, vendor_files, tmp_path):
+    def stop(days):
+        commits.append(days)
+        raise InterruptedError
+
+    commits, arguments = [], (spark, vendor_files, str(tmp_path), "2024-01-08", "2024-01-12", data_dir)
+    with pytest.raises(InterruptedError):
+        run_dataset_job(*arguments, after_commit=stop)
+    run_dataset_job(*arguments, after_commit=commits.append)
+    assert commits == [[day(8), day(9), day(10)], [day(11), day(12)]]
+
+
+def test_predictions_are_replaced_unless_that_is_refused_beforehand(spark, data_dir, tmp_path):
+    dataset, output = str(tmp_path / "dataset"), tmp_path / "scores"
+    write_dataset(dataset_of(spark, [{}, {"trade_date": day(3)}]), dataset)
+    run_scoring_job(spark, dataset, str(output), *WHOLE_RANGE, data_dir)
+    (output / "notes.txt").touch()
+    with pytest.raises(FileExistsError):
+        run_scoring_job(spark, "never read", str(output), *WHOLE_RANGE, data_dir, overwrite=False)
+    run_scoring_job(spark, dataset, str(output), "2024-01-03", "2024-01-03", data_dir)
+    assert column(read_predictions(spark, str(output)), "trade_date", "stock_id") == [day(3)]
+    assert (output / "notes.txt").exists()
+
+
+def test_appends_need_only_their_own_files_and_survive_a_crash(spark, odd_dir, tmp_path, monkeypatch):
+    def crash_after_removing_a_day(rows, folder, lags):
+        shutil.rmtree(output / "day=2024-02-14")
+        raise InterruptedError
+
+    files, output = tmp_path / "vendor", tmp_path / "dataset"
+    dataset = GrowingDataset(spark, inputs.vendor_files(spark, odd_dir, str(files)), str(output), odd_dir)
+    dataset.build("2024-01-01", "2024-02-14")
+    for earlier in [*files.glob("*/*202401*"), *files.glob("*/*202402[01]*")]:
+        shutil.rmtree(earlier)
+    untouched = parts_in(output / "day=2024-01-02")
+    with pytest.raises(ValueError, match="append 2024-02-27 before"):
+        dataset.append("2024-02-29")
+    with pytest.raises(FileNotFoundError):
+        dataset.append("2024-02-15")
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr("halfpast.jobs.append.write_dataset", crash_after_removing_a_day)
+        dataset.append("2024-02-27")
+    for newest in ("2024-02-27", "2024-02-29", "2024-02-29"):
+        dataset.append(newest)
+    expected = run_sql(jobs_sql.appended_dataset("2024-02-14", "2024-02-27", "2024-02-29"), odd_dir)
+    assert_same_rows(pack_lags(read_dataset(spark, str(output))), expected)
+    assert parts_in(output / "day=2024-01-02") == untouched
 
 
 def test_merging_bars_touches_only_their_days_and_can_be_repeated(spark, tmp_path):
@@ -103,7 +160,7 @@ def test_a_crash_while_a_day_is_swapped_loses_nothing(spark, tmp_path, monkeypat
     late = reports_of(spark, [bar("B", 2, "10:00:00", file=3)])
     store.load(reports_of(spark, [bar("A", 2, "10:00:00")]))
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(DayTable, "write_days", crash_after_removing_the_day)
+        patched.setattr(PartitionedTable, "write", crash_after_removing_the_day)
         store.merge(late)
     store.merge(late)
     assert column(store.read(), "stock_id", "stock_id") == ["A", "B"]

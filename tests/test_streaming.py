@@ -1,18 +1,38 @@
 """Streaming jobs under shuffled deliveries, replayed batches and real CSV files."""
 
+from contextlib import contextmanager
+
 import pytest
 from pyspark.sql import functions as F
 
+from halfpast.frames import trading_days, union_all
+from halfpast.functions.clock import date_in_file_name
+from halfpast.operators.cleaning import bar_reports
 from halfpast.operators.lags import intraday_lags
-from halfpast.plans import features_sql, inputs, streams_sql, targets_sql
+from halfpast.plans import features_sql, inputs, streams, streams_sql, targets_sql
+from halfpast.sources.models import load_regime_models, load_tree_model
 from halfpast.sources.tables import read_table
 from halfpast.sources.vendor_files import BAR_FEED, stream_feed
 from halfpast.streaming.bars import BarIngest, IncrementStream, PanelStream
 from halfpast.streaming.features import CutoffFeatureStream, ForwardReturnStream
+from halfpast.streaming.live import LivePredictions
 from halfpast.streaming.monitor import FeedMonitor
 from halfpast.streaming.predictions import RunningR2Stream
 from halfpast.streaming.runner import replay
-from tests.support import assert_same_rows, bar, column, reports_of, run_sql
+from tests.support import assert_same_rows, bar, column, day, raw_bars_of, reports_of, run_sql
+
+
+@contextmanager
+def unreadable(paths):
+    """Garble files for the block, which must therefore neither open nor replace them."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path in contents:
+        path.write_bytes(b"garbled for the test")
+    yield
+    for path, content in contents.items():
+        assert path.exists()
+        path.write_bytes(content)
 
 
 @pytest.mark.parametrize(
@@ -53,10 +73,43 @@ def test_a_late_day_becomes_the_next_day_of_the_one_before_it(spark, tmp_path):
     job = ForwardReturnStream(str(tmp_path))
     on_time = whole_day(1, 0.0) + whole_day(2, 0.25) + whole_day(30, 1.0)
     job.apply_batch(reports_of(spark, on_time), 0)
-    settled = list((tmp_path / "returns" / "trade_date=2024-01-01").iterdir())
-    job.apply_batch(reports_of(spark, whole_day(20, 0.5)), 1)
+    with unreadable(tmp_path.glob("returns/trade_date=2024-01-01/*/part-*")):
+        job.apply_batch(reports_of(spark, whole_day(20, 0.5)), 1)
     assert column(job.read(spark), "fwd", "trade_date") == [0.25, 0.5, 1.0, None]
-    assert all(path.exists() for path in settled)
+
+
+@pytest.mark.parametrize("job_type", [BarIngest, IncrementStream, PanelStream])
+def test_a_late_bar_leaves_the_other_buckets_of_its_day_alone(spark, tmp_path, job_type):
+    def batch(*rows):
+        raw = raw_bars_of(spark, rows)
+        no_attributes = dict.fromkeys(["est_vol", "mdv_63"], F.lit(None).cast("double"))
+        return raw if job_type is BarIngest else bar_reports(raw).withColumns(no_attributes)
+
+    on_time = batch(*[bar(str(stock), 2, "10:00:00", 0.1) for stock in range(60)])
+    job_type(str(tmp_path), n_buckets=7).apply_batch(on_time, 0)
+    (own,) = spark.sql("SELECT pmod(xxhash64('5'), 7)").first()
+    job = job_type(str(tmp_path))
+    with unreadable(tmp_path.glob(f"*/trade_date=*/bucket=[!{own}]/part-*")):
+        job.apply_batch(batch(bar("5", 2, "11:00:00", 0.2, file=9)), 1)
+    assert job.read(spark).count() == 61
+
+
+def test_live_predictions_use_what_was_known_whichever_feed_leads(spark, odd_dir, tmp_path):
+    def deliver(batch_id, feed, first, last):
+        both = union_all(rows.withColumn("feed", F.lit(name)) for name, rows in feeds.items())
+        is_due = date_in_file_name(F.col("file_name")).between(day(first), day(last))
+        job.apply_batch(both.where(is_due & (F.col("feed") == feed)), batch_id)
+        return max(trading_days(job.read(spark)), default=None)
+
+    feeds = {"bars": inputs.raw_bars(spark, odd_dir), "daily": inputs.raw_daily(spark, odd_dir)}
+    job = LivePredictions(str(tmp_path), load_tree_model(spark, odd_dir), load_regime_models(spark, odd_dir))
+    assert deliver(0, "bars", 1, 33) is None
+    assert deliver(1, "daily", 1, 60) == deliver(1, "daily", 1, 60) == day(33)
+    assert deliver(2, "bars", 34, 60) == day(60)
+    for date in (day(2), day(9), day(33), day(36), day(60)):
+        expected = run_sql(streams_sql.live_predictions(date.isoformat()), odd_dir)
+        assert_same_rows(job.read(spark).where(F.col("trade_date") == date), expected)
+    assert_same_rows(streams.stream_live_predictions(spark, odd_dir), job.read(spark))
 
 
 def test_daily_rows_reach_bars_that_came_before_or_after_them(spark, data_dir, tmp_path):
@@ -94,7 +147,7 @@ def test_vendor_files_are_ingested_as_they_land(spark, tmp_path):
     job = BarIngest(str(tmp_path / "ingest"))
     for name, lines in deliveries.items():
         (tmp_path / BAR_FEED.folder / name).write_text("\n".join([",".join(header), *lines]))
-        job.start(stream_feed(spark, str(tmp_path), BAR_FEED, header)).awaitTermination()
+        job.start(stream_feed(spark, str(tmp_path), BAR_FEED)).awaitTermination()
     assert job.read(spark).drop("trade_date", "ts").collect() == [("007", 0.5, 10)]
     quarantine = spark.read.parquet(str(tmp_path / "ingest" / "quarantine"))
     assert quarantine.select("bar_time", "file_name").collect() == [("25:00:00", "20240105.csv")]
