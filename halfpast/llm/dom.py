@@ -152,5 +152,7 @@ def _hides(name: str, value: str | None) -> bool:
 
 
 def _tokens(attrs: list[tuple[str, str | None]]) -> tuple[str, ...]:
+    """Each name as a whole, marked by a dot, and the words that the names are made of."""
     names = " ".join(value for name, value in attrs if value and name in _NAMING_ATTRIBUTES)
-    return tuple(part.lower() for part in _NAME_PART.findall(names))
+    whole = (f".{name}" for name in names.split())
+    return tuple(token.lower() for token in (*whole, *_NAME_PART.findall(names)))

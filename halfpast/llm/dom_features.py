@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import chain
 
 import numpy as np
@@ -12,6 +12,8 @@ from halfpast.llm.dom import Node
 # What a tag or attribute word says about a node if nothing was learned about it.
 NEUTRAL = 0.5
 
+_PART_SIZES = range(4, 11)
+
 
 class Forest:
     """The trees of some pages, with one place in each array per node."""
@@ -100,7 +102,7 @@ def _markup(forest: Forest, tags: np.ndarray, hints: Mapping[str, float]) -> lis
     by_tag = np.array([hints.get(f"<{tag}>", NEUTRAL) for tag in tags])
     worst, best = np.full((2, len(tags)), NEUTRAL)
     for place, node in enumerate(forest.nodes):
-        if node.tokens and (known := [hints[token] for token in node.tokens if token in hints]):
+        if node.tokens and (known := list(_known_hints(node.tokens, hints))):
             worst[place], best[place] = min(known), max(known)
 
     is_headline, is_article = tags == "h1", tags == "article"
@@ -115,6 +117,7 @@ def _markup(forest: Forest, tags: np.ndarray, hints: Mapping[str, float]) -> lis
         forest.inherited(best, np.maximum),
         has_headline,
         has_headline[forest.roots],
+        forest.inherited(np.bincount(forest.parents, is_headline, len(tags)) > 0, np.logical_or),
         forest.inherited(1.0 - has_headline, np.add),
         headlines_before > headlines_before[forest.roots],
         has_article,
@@ -123,5 +126,15 @@ def _markup(forest: Forest, tags: np.ndarray, hints: Mapping[str, float]) -> lis
     ]
 
 
+def _known_hints(tokens: Sequence[str], hints: Mapping[str, float]) -> Iterator[float]:
+    """An unknown word such as "commentlist" counts as the known words that begin or end it."""
+    for token in tokens:
+        if token in hints:
+            yield hints[token]
+        elif token.isalpha():
+            ends = (end for size in _PART_SIZES for end in (token[:size], token[-size:]))
+            yield from (hints[end] for end in ends if end in hints)
+
+
 def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return part / np.maximum(whole, 1)

@@ -33,7 +33,7 @@ class MainTextExtractor:
     hints: dict[str, float]
 
     @classmethod
-    def for_common_layouts(cls, n_pages: int = 600) -> MainTextExtractor:
+    def for_common_layouts(cls, n_pages: int = 900) -> MainTextExtractor:
         """An extractor trained on invented pages, for those who have no labelled ones."""
         return cls.from_examples(example_pages(n_pages))
 

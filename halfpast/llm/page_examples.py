@@ -34,6 +34,12 @@ _MARKUP = {
 }
 _AROUND = ("menu", "sidebar", "notice", "advert", "form", "share")
 
+# Ways to mark up a paragraph, and elements that say nothing about what they hold.
+_PARAGRAPHS = (
+    "<p>{}</p>", "<div>{}</div>", "{}<br><br>", "<div><p>{}</p></div>", "<section><p>{}</p></section>",
+)
+_PLAIN_TAGS = ("div", "div", "div", "div", "section")
+
 
 def example_pages(count: int, seed: int = 0) -> Iterator[tuple[str, str]]:
     """The HTML and the main text of each page."""
@@ -50,7 +56,10 @@ class _Page:
         self._semantic = generator.choice((0.0, 0.5, 1.0))
         self._nameless = generator.choice((0.0, 0.0, 0.0, 0.2, 1.0))
         self._paragraph_words = generator.choice((3, 12, 30, 30, 70))
+        self._plainness = generator.choice((0.7, 0.8, 1.0))
+        self._has_site_headline = self._chance(0.3)
         self._stops = generator.choice((0.0, 0.1, 0.1, 0.2, 0.4))
+        (self._paragraph_markup,) = generator.choices(_PARAGRAPHS, (8, 1, 1, 1, 1))
         self.lines: list[str] = []
 
     def html(self) -> str:
@@ -62,26 +71,28 @@ class _Page:
         for _ in range(self._random.choice((0, 0, 1, 2, 3))):
             middle = self._marked("wrapper", middle) + self._some(0.25, "sidebar")
         if self._chance(0.08):
-            middle = f"<table><tr><td>{self._links()}</td><td>{middle}</td></tr></table>"
+            above, below = (f"<tr><td>{self._words(6)}" * self._chance(0.6) for _ in range(2))
+            middle = f"<table>{above}<tr><td>{self._links()}<td>{middle}{below}</table>"
         if self._chance(0.08) and "<h1>" in middle:
             middle = f'<div class="has-sidebar">{middle}{self._clutter("sidebar")}</div>'
         page = top + middle + self._some(0.8, "footer") + self._some(0.15, "notice")
         return self._marked("wrapper", page) if self._chance(0.25) else page
 
     def _article(self) -> str:
-        title = self._prose(self._random.choice(("h1", "h1", "h1", "h2")), 7) if self._chance(0.9) else ""
+        heading = "h2" if self._chance(0.7 if self._has_site_headline else 0.1) else "h1"
+        title = self._prose(heading, 7) if self._chance(0.9) else ""
         if "<h1>" in title and self._chance(0.2):
             title = self._marked("title", title)
         body = self._paragraph()
         for _ in range(self._random.choice((0, 1, 2, 4, 6, 9, 14, 30))):
-            body += self._paragraph() if self._chance(0.8) else self._insert()
+            body += self._paragraph() if self._chance(self._plainness) else self._insert()
         if self._chance(0.3):
             body = self._marked("body", body)
         article = title + body + self._some(0.1, "share", "comments", "footer")
         return self._marked("article", article) if self._chance(0.9) else article
 
     def _paragraph(self) -> str:
-        return self._prose("div" if self._chance(0.04) else "p", self._paragraph_words)
+        return self._paragraph_markup.format(self._prose("span", self._paragraph_words))
 
     def _insert(self) -> str:
         repeats = range(self._random.randint(2, 4))
@@ -93,7 +104,7 @@ class _Page:
             lambda: f"<table><tr>{''.join(self._prose('td', 3) for _ in repeats)}</tr></table>",
             lambda: f"<blockquote>{self._paragraph()}</blockquote>",
             lambda: self._prose(self._random.choice(("pre", "blockquote")), 20),
-            lambda: "".join(self._prose("span", self._paragraph_words) + "<br>" for _ in repeats),
+            lambda: f"<figure><img>{self._prose('figcaption', 8)}</figure>",
             lambda: self._clutter("advert", named=True),
             lambda: self._clutter(self._random.choice(_AROUND), named=True),
         )
@@ -113,14 +124,15 @@ class _Page:
         heading = self._random.choice(("h2", "h3", "h4"))
         inner = f"<{heading}>{self._words(2)}</{heading}>" * self._chance(0.25)
         if part == "comments":
-            inner += "".join(self._comment() for _ in range(self._random.randint(1, 6)))
+            comments = [self._comment() for _ in range(self._random.randint(1, 6))]
+            inner += f"<ol><li>{'<li>'.join(comments)}</ol>" if self._chance(0.2) else "".join(comments)
         elif part in ("menu", "share") or (part != "notice" and self._chance(0.3)):
             inner += self._links()
         elif self._chance(0.5):
             inner += self._words(12)
         else:
             inner += f"<p>{self._words(25)}</p>" + self._links() * self._chance(0.3)
-        if part == "header" and self._chance(0.25):
+        if part == "header" and self._has_site_headline:
             inner = f"<h1>{self._words(2)}</h1>{inner}"
         return self._marked(part, inner, named)
 
@@ -136,7 +148,8 @@ class _Page:
     def _marked(self, part: str, inner: str, named: bool = False) -> str:
         tags, names = (choices.split() for choices in _MARKUP[part])
         is_semantic = tags and self._chance(self._semantic)
-        tag = self._random.choice(tags if is_semantic else ("div", "div", "div", "section"))
+        plain = _PLAIN_TAGS + ("p", "p") * ("<" not in inner)
+        tag = self._random.choice(tags if is_semantic else plain)
         name = self._random.choice(names)
         if self._chance(0.7 if is_semantic else self._nameless * (not named)):
             name = ""
