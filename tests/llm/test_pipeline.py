@@ -4,11 +4,13 @@ import corpus_pipeline
 from halfpast.frames import local_frame
 from halfpast.llm.queries import read_corpus_table
 from tests.llm.support import by_id
+from tests.support import data_folder
 
 FIELDS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, tmp_path, monkeypatch):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatch):
+    data_dir = data_folder("sf0.01")
     docs, labels, benchmark = (
         read_corpus_table(spark, data_dir, name) for name in ("documents", "labels", "benchmark")
     )
