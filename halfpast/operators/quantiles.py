@@ -32,6 +32,7 @@ _SEARCH_SCHEMA = (
     "series int, total bigint, rank bigint, coarse_bin double, before bigint, size bigint, "
     "low double, high double"
 )
+_FINE_BIN_KEY = ["series", "total", "rank", "coarse_bin", "before", "fine_bin"]
 
 RankRule = Callable[[Column], list[Column]]
 
@@ -57,7 +58,7 @@ def values_at_ranks(values: DataFrame, ranks: RankRule) -> dict[int, RankedValue
     """
     values = _with_coarse_bin(values)
     histogram = _histogram(values, ["series", "coarse_bin"])
-    return _narrow(values, histogram, ranks, F.col("member") == F.col("series"))
+    return _narrow(values, histogram, ranks, _own_fine_bins)
 
 
 def quantiles_by_series(values: DataFrame, shares: Sequence[float]) -> dict[int, list[float]]:
@@ -93,8 +94,7 @@ def expanding_quantiles(
     histogram = so_far.where("valid_from <= valid_to").withColumn(
         "series", F.explode(F.sequence("valid_from", "valid_to"))
     )
-    is_earlier = F.col("member") < F.col("series")
-    found = _narrow(values, histogram, _neighbouring_ranks(shares), is_earlier)
+    found = _narrow(values, histogram, _neighbouring_ranks(shares), _earlier_fine_bins)
     return {days[day]: [ranked.quantile(q) for q in shares] for day, ranked in found.items()}
 
 
@@ -121,12 +121,12 @@ def _bins_holding_their_rank(bins: DataFrame) -> list[Row]:
 
 
 def _narrow(
-    values: DataFrame, histogram: DataFrame, ranks: RankRule, belongs: Column
+    values: DataFrame,
+    histogram: DataFrame,
+    ranks: RankRule,
+    fine_bins: Callable[[DataFrame, list[Row]], DataFrame],
 ) -> dict[int, RankedValues]:
-    """Refine until every rank is at an end of its bin.
-
-    ``belongs`` tells whether a value of series ``member`` counts for a search in ``series``.
-    """
+    """Split each search's bin into ``fine_bins`` until every rank is at an end of its bin."""
     series = Window.partitionBy("series")
     placed = histogram.withColumns(
         {
@@ -150,18 +150,46 @@ def _narrow(
                 unfinished.append(search)
         if not unfinished:
             return found
-        searches = _split_bins(values, unfinished, belongs)
+        in_order = Window.partitionBy("series", "rank").orderBy("fine_bin")
+        before = F.col("before") + F.sum("size").over(in_order) - F.col("size")
+        bins = fine_bins(values, unfinished).withColumn("before", before)
+        searches = _bins_holding_their_rank(bins)
 
 
-def _split_bins(values: DataFrame, searches: list[Row], belongs: Column) -> list[Row]:
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
+def _own_fine_bins(values: DataFrame, searches: list[Row]) -> DataFrame:
+    """Each search's histogram over the values of its own series."""
     open_bins = F.broadcast(local_frame(values.sparkSession, searches, _SEARCH_SCHEMA))
-    inside = values.withColumnRenamed("series", "member").join(open_bins, "coarse_bin")
-    fine_bin = F.floor((value - low) / (high - low) * _FINE_BINS).alias("fine_bin")
-    bins = _histogram(
-        inside.where(belongs & value.between(low, high)),
-        ["series", "total", "rank", "coarse_bin", "before", fine_bin],
+    inside = _with_fine_bin(values.join(open_bins, ["series", "coarse_bin"]))
+    return _histogram(inside, _FINE_BIN_KEY)
+
+
+def _earlier_fine_bins(values: DataFrame, searches: list[Row]) -> DataFrame:
+    """Each search's histogram over the values of all earlier series.
+
+    Searches whose ranges overlap share one grid. Each value is thus counted once, and only the
+    counts per series meet the searches.
+    """
+    spark, ranges = values.sparkSession, []
+    for search in sorted(searches, key=lambda search: search.low):
+        if ranges and search.low <= ranges[-1][2]:
+            ranges[-1][2] = max(ranges[-1][2], search.high)
+        else:
+            ranges.append([search.coarse_bin, search.low, search.high])
+    grids = F.broadcast(local_frame(spark, ranges, "coarse_bin double, low double, high double"))
+    inside = _with_fine_bin(values.join(grids, "coarse_bin"))
+    counts = inside.groupBy(F.col("series").alias("member"), "coarse_bin", "low", "fine_bin").agg(
+        F.count("*").alias("n"), F.min("value").alias("least"), F.max("value").alias("most")
+    )
+    open_bins = F.broadcast(local_frame(spark, searches, _SEARCH_SCHEMA))
+    met = counts.drop("low").join(open_bins, "coarse_bin")
+    return (
+        met.where("member < series AND least BETWEEN low AND high")
+        .groupBy(*_FINE_BIN_KEY)
+        .agg(F.sum("n").alias("size"), F.min("least").alias("low"), F.max("most").alias("high"))
     )
-    in_order = Window.partitionBy("series", "rank").orderBy("fine_bin")
-    before = F.col("before") + F.sum("size").over(in_order) - F.col("size")
-    return _bins_holding_their_rank(bins.withColumn("before", before))
+
+
+def _with_fine_bin(ranged: DataFrame) -> DataFrame:
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    fine_bin = F.floor((value - low) / (high - low) * _FINE_BINS)
+    return ranged.where(value.between(low, high)).withColumn("fine_bin", fine_bin)
