@@ -81,8 +81,12 @@ class BoostedTrees:
         for _ in range(n_trees):
             chosen = random.choice(len(cuts), n_chosen, replace=False)
             chance = sigmoid(log_odds)
-            grown = _grow(bins[:, chosen], cuts[chosen], labels - chance, chance * (1 - chance), depth)
-            trees.append(Tree(chosen[grown.features], grown.thresholds, grown.leaves * learning_rate))
+            grown = _grow(
+                bins[:, chosen], cuts[chosen], labels - chance, chance * (1 - chance), depth
+            )
+            trees.append(
+                Tree(chosen[grown.features], grown.thresholds, grown.leaves * learning_rate)
+            )
             log_odds += trees[-1].predict(rows)
         return cls(base, tuple(trees))
 
@@ -108,7 +112,9 @@ def _grow(
     for level in range(depth):
         shape = (1 << level, width, _BINS)
         index = (cells + node[:, None] * (width * _BINS)).ravel()
-        pull, mass = (np.bincount(index, x, np.prod(shape)).reshape(shape).cumsum(2) for x in amounts)
+        pull, mass = (
+            np.bincount(index, x, np.prod(shape)).reshape(shape).cumsum(2) for x in amounts
+        )
         all_pull, all_mass = pull[..., -1:], mass[..., -1:]
         gain = _fit(pull, mass) + _fit(all_pull - pull, all_mass - mass) - _fit(all_pull, all_mass)
         feature, cut = np.divmod(gain.reshape(shape[0], -1).argmax(1), _BINS)

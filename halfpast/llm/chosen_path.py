@@ -70,7 +70,9 @@ def _split_crowded(
         counted = entries.join(crowded, "subtree")
         entries = counted.drop("count")
     salt = F.pmod(F.xxhash64("node", "tree"), F.ceil(F.col("count") / task_rows))
-    salted = counted.withColumns({"level": F.lit(level + 1), "subtree": F.xxhash64("subtree", salt)})
+    salted = counted.withColumns(
+        {"level": F.lit(level + 1), "subtree": F.xxhash64("subtree", salt)}
+    )
     return union_all([*settled, salted.drop("count")])
 
 
@@ -83,7 +85,9 @@ def _search_subtrees(bucket: pa.Table, similarity: Similarity, leaf_size: int) -
     packed = bucket["sketch"].combine_chunks().take(order).buffers()[-1]
     sketches = np.frombuffer(packed, np.uint64, len(order) * SKETCH_WORDS).reshape(len(order), -1)
 
-    leaves, is_large = _descend(trees, paths, bucket["level"].to_numpy()[order], similarity, leaf_size)
+    leaves, is_large = _descend(
+        trees, paths, bucket["level"].to_numpy()[order], similarity, leaf_size
+    )
     rows, fellows, agreements = _close_pairs(leaves, sketches, similarity.min_agreement, leaf_size)
     best = np.full(len(nodes), -1)
     np.maximum.at(best, rows, agreements * len(nodes) + fellows)
@@ -110,7 +114,9 @@ def _descend(
     leaves, is_large = np.zeros(len(paths), np.intp), np.ones(len(paths), bool)
     for level in range(1, similarity.depth + 1):
         ways = paths >> similarity.step_bits * (similarity.depth - level)
-        starts = np.flatnonzero(np.append(True, (ways[1:] != ways[:-1]) | (trees[1:] != trees[:-1])))
+        starts = np.flatnonzero(
+            np.append(True, (ways[1:] != ways[:-1]) | (trees[1:] != trees[:-1]))
+        )
         sizes = np.diff(starts, append=len(paths))
         leaves = np.where(is_large, np.repeat(starts, sizes), leaves)
         is_large &= np.repeat(sizes > leaf_size, sizes) | (levels > level)

@@ -66,8 +66,9 @@ class BenchmarkMatcher:
     def scan(self, text: str, earlier: dict | None = None) -> tuple:
         """The findings in one text, merged with the ``earlier`` ones of other items."""
         words = _words(text)
-        ranges = [(hit["first_word"], hit["end_word"]) for hit in earlier["hits"]] if earlier else []
-        item_ids, seen = set(earlier["item_ids"] if earlier else ()), set()
+        earlier = earlier or {"hits": [], "item_ids": []}
+        ranges = [(hit["first_word"], hit["end_word"]) for hit in earlier["hits"]]
+        item_ids, seen = set(earlier["item_ids"]), set()
         if self._windows:
             spelt = "".join(map(self._symbols.get, words, repeat(_OTHER_WORD)))
             for last, number in self._automaton.iter(spelt):
@@ -105,7 +106,9 @@ def find_contamination(
     return with_fields(rows, found).drop(working)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, text: str = "text", **options
+) -> DataFrame:
     """The unchanged rows in which :func:`find_contamination`, given the options, hits no word."""
     wrapped = docs.select(F.struct("*").alias("row"), named(text).alias("text"))
     return find_contamination(wrapped, benchmark, **options).where("n_hit = 0").select("row.*")

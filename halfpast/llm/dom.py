@@ -40,7 +40,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Node(NamedTuple):
-    """A block element with the words of its attributes, or a run of ``text`` with its block's tag."""
+    """A block element with the words of its attributes, or a run of ``text`` in such a block."""
 
     parent: int
     tag: str

@@ -106,7 +106,9 @@ def _markup(forest: Forest, tags: np.ndarray, hints: Mapping[str, float]) -> lis
             worst[place], best[place] = min(known), max(known)
 
     is_headline, is_article = tags == "h1", tags == "article"
-    has_headline, has_article = (forest.subtree_sums(mark) > 0 for mark in (is_headline, is_article))
+    has_headline, has_article = (
+        forest.subtree_sums(mark) > 0 for mark in (is_headline, is_article)
+    )
     headlines_before, least = is_headline.cumsum(), np.minimum(by_tag, worst)
     return [
         by_tag,

@@ -92,7 +92,9 @@ class LanguageIdentifier:
         def describe(body: str) -> tuple[list[bytes]]:
             return ([ngram_features(part, hash_bits).tobytes() for part in _lessons(body)],)
 
-        labelled = docs.select(text_of(text).alias("text"), named(label).cast("string").alias("label"))
+        labelled = docs.select(
+            text_of(text).alias("text"), named(label).cast("string").alias("label")
+        )
         features = map_texts(describe, "features array<binary>", text_of("text"))
         described = with_fields(balanced_sample(labelled, max_rows), features).drop("text")
         table = collect_sample(described.where("size(features) > 0"), max_rows)
@@ -143,7 +145,9 @@ def _lessons(text: str) -> list[str]:
     """A text and a few phrases from it, as far as they hold letters."""
     words, generator = text.split(), random.Random(zlib.crc32(text.encode()))
     starts = [generator.randint(0, max(len(words) - size, 0)) for size in _PHRASE_WORDS]
-    phrases = [" ".join(words[at : at + size]) for at, size in zip(starts, _PHRASE_WORDS, strict=True)]
+    phrases = [
+        " ".join(words[at : at + size]) for at, size in zip(starts, _PHRASE_WORDS, strict=True)
+    ]
     return list(filter(_has_letter, [text, *phrases]))
 
 

@@ -27,7 +27,9 @@ _WORD_CLASSES = {
     INTENT: "will ll shall gonna going want",
     HARM: "kill murder stab shoot strangle hurt beat rape torture",
     TARGET: "you your yourself ur dich dir toi vous tú usted",
-    NEGATION: "not never nobody don't doesn't isn't aren't wasn't won't wouldn't nicht kein pas nunca",
+    NEGATION: (
+        "not never nobody don't doesn't isn't aren't wasn't won't wouldn't nicht kein pas nunca"
+    ),
     REPORT: "said says wrote called claimed shouted sagte nannte dijo",
     QUOTE: '" “ ” „ « »',
     END: ". ! ? ; \n",
@@ -97,8 +99,12 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
     """Terms that are far more frequent in toxic text than in clean text."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0))
     counts = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
-    marked = sample.select("text", F.col("label").alias("toxic"), (1 - F.col("label")).alias("clean"))
-    sizes = marked.agg(*[F.sum(F.octet_length("text") * F.col(side)) for side in ("toxic", "clean")])
+    marked = sample.select(
+        "text", F.col("label").alias("toxic"), (1 - F.col("label")).alias("clean")
+    )
+    sizes = marked.agg(
+        *[F.sum(F.octet_length("text") * F.col(side)) for side in ("toxic", "clean")]
+    )
     toxic_size, clean_size = sizes.first()
     if not (toxic_size and clean_size):
         return {}
@@ -108,7 +114,7 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
         F.when(F.length("word") >= size, F.concat(F.left("word", F.lit(size)), F.lit("*")))
         for size in range(_MIN_STEM, _MAX_STEM + 1)
     ]
-    spelt = by_word.withColumn("term", F.explode(F.array("word", *stems))).where(F.isnotnull("term"))
+    spelt = by_word.withColumn("term", F.explode(F.array("word", *stems))).dropna(subset="term")
     toxic, clean, share = F.col("toxic"), F.col("clean"), toxic_size / (toxic_size + clean_size)
     precision = toxic / (toxic + clean * (toxic_size / clean_size))
     surprise = (toxic - share * (toxic + clean)) / F.sqrt(toxic + clean)

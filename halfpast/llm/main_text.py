@@ -22,7 +22,7 @@ from halfpast.llm.dom_features import NEUTRAL, Forest, node_features
 from halfpast.llm.page_examples import example_pages
 from halfpast.llm.sampling import balanced_sample, collect_sample
 
-_MIN_SIGHTINGS = 2
+_MIN_SIGHTINGS, _SMOOTHING = 2, 0.1
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,9 @@ class MainTextExtractor:
         known = pages.where(named(main_text).isNotNull())
         pairs = known.select(text_of(html).alias("html"), text_of(main_text).alias("text"))
         small = pairs.where(F.greatest(F.length("html"), F.length("text")) <= max_page_chars)
-        table = collect_sample(balanced_sample(small.withColumn("label", F.lit(0)), max_rows), max_rows)
+        table = collect_sample(
+            balanced_sample(small.withColumn("label", F.lit(0)), max_rows), max_rows
+        )
         return cls.from_examples((row["html"], row["text"]) for row in table.to_pylist())
 
     @classmethod
@@ -100,4 +102,8 @@ def _hints(forest: Forest, labels: np.ndarray) -> dict[str, float]:
             marks = [f"<{node.tag}>", *node.tokens]
             seen.update(marks)
             main.update(marks * label)
-    return {mark: (main[mark] + NEUTRAL / 10) / (n + 0.1) for mark, n in seen.items() if n >= _MIN_SIGHTINGS}
+    return {
+        mark: (main[mark] + NEUTRAL * _SMOOTHING) / (count + _SMOOTHING)
+        for mark, count in seen.items()
+        if count >= _MIN_SIGHTINGS
+    }

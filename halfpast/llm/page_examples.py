@@ -12,7 +12,9 @@ from collections.abc import Iterator
 
 # For each part of a page: the elements made for it, and the class names that sites give it.
 _MARKUP = {
-    "menu": ("nav", "nav navbar navigation menu main-menu top-nav breadcrumb breadcrumbs pagination"),
+    "menu": (
+        "nav", "nav navbar navigation menu main-menu top-nav breadcrumb breadcrumbs pagination"
+    ),
     "header": ("header", "header site-header masthead banner topbar top branding logo"),
     "footer": ("footer", "footer site-footer page-footer foot bottom copyright legal contentinfo"),
     "sidebar": ("aside", "sidebar side aside widget rail complementary related-posts recommended "
@@ -36,7 +38,11 @@ _AROUND = ("menu", "sidebar", "notice", "advert", "form", "share")
 
 # Ways to mark up a paragraph, and elements that say nothing about what they hold.
 _PARAGRAPHS = (
-    "<p>{}</p>", "<div>{}</div>", "{}<br><br>", "<div><p>{}</p></div>", "<section><p>{}</p></section>",
+    "<p>{}</p>",
+    "<div>{}</div>",
+    "{}<br><br>",
+    "<div><p>{}</p></div>",
+    "<section><p>{}</p></section>",
 )
 _PLAIN_TAGS = ("div", "div", "div", "div", "section")
 
@@ -125,7 +131,8 @@ class _Page:
         inner = f"<{heading}>{self._words(2)}</{heading}>" * self._chance(0.25)
         if part == "comments":
             comments = [self._comment() for _ in range(self._random.randint(1, 6))]
-            inner += f"<ol><li>{'<li>'.join(comments)}</ol>" if self._chance(0.2) else "".join(comments)
+            as_list = f"<ol><li>{'<li>'.join(comments)}</ol>"
+            inner += as_list if self._chance(0.2) else "".join(comments)
         elif part in ("menu", "share") or (part != "notice" and self._chance(0.3)):
             inner += self._links()
         elif self._chance(0.5):
@@ -156,7 +163,9 @@ class _Page:
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def _words(self, mean: int) -> str:
-        words = self._random.choices(self._vocabulary, k=1 + int(self._random.expovariate(1 / mean)))
+        words = self._random.choices(
+            self._vocabulary, k=1 + int(self._random.expovariate(1 / mean))
+        )
         return " ".join(word + "." * self._chance(self._stops) for word in words)
 
     def _chance(self, chance: float) -> bool:

@@ -17,7 +17,7 @@ from halfpast.llm.tagger import Example, Span
 
 EXAMPLE_CHARS = 96
 
-# Spellings. # is a digit, B a number up to 255, X four hexadecimal digits, W a word and Z an ending.
+# Spellings: # is a digit, B a number up to 255, X four hex digits, W a word and Z an ending.
 _SPELLINGS = {
     EMAIL: (
         "W@W.Z", "W.W@W.Z", "W.##@W#.W.Z", "W_W#@W-W.Z", "W+W@W.W.Z", "W @ W.Z",
@@ -57,7 +57,9 @@ def excerpt(text: str, spans: Sequence[Span]) -> Example:
             end = min(end, span.start)
         else:
             inside.append(span)
-    return text[start:end], [Span(kind, first - start, last - start) for kind, first, last in inside]
+    return text[start:end], [
+        Span(kind, first - start, last - start) for kind, first, last in inside
+    ]
 
 
 def invented_examples(excerpts: Sequence[Example], count: int) -> Iterator[Example]:

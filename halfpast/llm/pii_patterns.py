@@ -1,4 +1,4 @@
-"""The kinds of personal data, their standard spellings, and the checks that any spelling must pass."""
+"""The kinds of personal data, their standard spellings, and the checks for any spelling."""
 
 from __future__ import annotations
 

@@ -6,7 +6,9 @@ _FOLDED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase
 _WORDS = rf"regexp_extract_all({_FOLDED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 BENCHMARK_OVERLAP = f"""
-WITH docs AS MATERIALIZED (SELECT row_number() OVER () AS row_no, doc_id, {_WORDS} AS w FROM documents),
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, {_WORDS} AS w FROM documents
+),
 windows AS (
     SELECT item_id, least(len(w), 10) AS size, array_to_string(w[place : place + 9], ' ') AS words
     FROM (SELECT *, unnest(range(1, greatest(len(w) - 8, 2))) AS place
@@ -14,7 +16,7 @@ windows AS (
 ),
 runs AS (
     SELECT row_no, size, unnest(range(1, len(w) + 1)) AS place,
-           unnest([array_to_string(w[i : i + size - 1], ' ') FOR i IN range(1, len(w) + 1)]) AS words
+           unnest([array_to_string(w[i : i + size - 1], ' ') FOR i IN range(1, len(w) + 1)]) words
     FROM (SELECT *, unnest((SELECT list(DISTINCT size) FROM windows)) AS size FROM docs)
 ),
 hits AS (
@@ -32,7 +34,7 @@ FROM docs LEFT JOIN hits USING (row_no)
 DUPLICATE_GROUPS = rf"""
 WITH RECURSIVE sets AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id,
-           if(len(w) < 2, w, list_distinct([w[i] || ' ' || w[i + 1] FOR i IN range(1, len(w))])) AS s
+           if(len(w) < 2, w, list_distinct([w[i] || ' ' || w[i + 1] FOR i IN range(1, len(w))])) s
     FROM (SELECT doc_id, regexp_extract_all({_FOLDED}, '[^\x20\x09-\x0D]+') AS w FROM documents)
 ),
 members AS (SELECT row_no, len(s) AS size, unnest(s) AS shingle FROM sets),

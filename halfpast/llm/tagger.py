@@ -67,7 +67,7 @@ class Tagger(NamedTuple):
 
     @classmethod
     def train(cls, examples: Sequence[Example], n_kinds: int, n_steps: int) -> Tagger:
-        """Maximise the likelihood of short labelled texts with Adam. Their spans must not overlap."""
+        """Maximise the likelihood of short labelled texts with Adam. No spans may overlap."""
         tagger = cls.untrained(n_kinds)
         if not any(spans for _, spans in examples):
             return tagger
@@ -112,7 +112,9 @@ class Tagger(NamedTuple):
         gains, first = span_gains(scores, self.transitions).T.ravel(), 0
         for text in texts:
             spans = []
-            for start, end in doubtful_stretches(gains[first : first + len(text)], self.transitions):
+            for start, end in doubtful_stretches(
+                gains[first : first + len(text)], self.transitions
+            ):
                 window, place = np.divmod(np.arange(first + start, first + end), STRIDE)
                 spans += _spans(viterbi(scores[place, :, window], self.transitions), start)
             yield spans
@@ -153,7 +155,9 @@ class Tagger(NamedTuple):
     def loss_and_gradients(self, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, Tagger]:
         """The mean negative log likelihood, and its gradients by backpropagation through time."""
         tape, units = [], self.emission.shape[2]
-        loss, d_scores, d_transitions = _crf_loss(self.scores(symbols, 0, tape), self.transitions, tags)
+        loss, d_scores, d_transitions = _crf_loss(
+            self.scores(symbols, 0, tape), self.transitions, tags
+        )
         inputs, gates, before = map(np.stack, zip(*tape, strict=True))
         admit, keep, show, news = np.split(gates, 4, axis=2)
         squashed = np.tanh(keep * before + admit * news)

@@ -65,7 +65,9 @@ class ToxicityScorer:
         rows = np.column_stack([table[name].to_numpy() for name in ("evidence", "length")])
         penalty = _CALIBRATION_PENALTY / max(len(rows), 1)
         intercept, weights = fit_lasso(rows, table["label"].to_numpy(), penalty, lowest=0.0)
-        return cls(scorer.insults, Calibration(intercept, *weights.tolist())) if weights[0] else scorer
+        if not weights[0]:
+            return scorer
+        return cls(scorer.insults, Calibration(intercept, *weights.tolist()))
 
     def score_text(self, text: str) -> tuple[float, int, int, str | None]:
         """The values that :meth:`score` adds, for one text."""

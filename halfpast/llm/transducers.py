@@ -23,7 +23,7 @@ Step = tuple[Hashable, int, float]
 
 @dataclass(frozen=True)
 class Transducer:
-    """``arcs[state][symbol]`` is the next state, the output and the weight. It starts in state 0."""
+    """``arcs[state][symbol]`` is the next state, the output and the weight. State 0 is first."""
 
     arcs: tuple[tuple[tuple[int, int, float], ...], ...]
 
@@ -36,7 +36,9 @@ class Transducer:
             for reached, _, _ in steps:
                 if numbers.setdefault(reached, len(states)) == len(states):
                     states.append(reached)
-            arcs.append(tuple((numbers[reached], output, weight) for reached, output, weight in steps))
+            arcs.append(
+                tuple((numbers[reached], output, weight) for reached, output, weight in steps)
+            )
         return cls(tuple(arcs))
 
     def compose(self, other: Transducer) -> Transducer:
@@ -58,7 +60,7 @@ class Transducer:
 
 
 def grammar_parts() -> list[Transducer]:
-    """The transducers for insults, targets, threats, negation and reported speech, in that order."""
+    """The transducers for insults, targets, threats, negation and reported speech, in turn."""
     rules = (None, _insult), (0, _target), ((OTHER, 0), _threat), (0, _negation), ("own", _speech)
     return [Transducer.from_rule(start, step) for start, step in rules]
 

@@ -11,7 +11,8 @@ from halfpast.llm.decontamination import BenchmarkMatcher, drop_contaminated, fi
 from tests.llm.support import ODD_ROWS, by_id, documents, odd_documents, prose, run_corpus_sql
 from tests.support import assert_same_rows
 
-TEXTS = st.lists(st.sampled_from(["a ", "A-", "b\n", "é ", "É_", "7", "\0"]), max_size=12).map("".join)
+FRAGMENTS = ["a ", "A-", "b\n", "é ", "É_", "7", "\0"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join)
 ITEMS = "item_id long, text string"
 
 

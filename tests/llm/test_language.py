@@ -10,7 +10,9 @@ from tests.llm.support import ODD_ROWS, by_id, documents, odd_documents, prose
 from tests.support import data_folder
 
 # Eight made-up languages, each with letters of its own.
-ALPHABETS = dict(zip("pqrstuvw", ["abc", "def", "ghi", "jkl", "mno", "pqr", "äöü", "жшю"], strict=True))
+ALPHABETS = dict(
+    zip("pqrstuvw", ["abc", "def", "ghi", "jkl", "mno", "pqr", "äöü", "жшю"], strict=True)
+)
 LABELLED = "text string, lang string"
 
 
@@ -35,7 +37,10 @@ def test_wrong_bits_are_corrected(identifier):
 
 
 def test_whole_texts_decide_and_mixtures_are_ambiguous(spark, identifier):
-    texts = [prose(300, 50, "abc") + prose(30_000, 51, "жшю"), prose(200, 52, "abc") + prose(200, 52, "def")]
+    texts = [
+        prose(300, 50, "abc") + prose(30_000, 51, "жшю"),
+        prose(200, 52, "abc") + prose(200, 52, "def"),
+    ]
     found = by_id(identifier.identify(documents(spark, texts), min_lead=0.9))
     assert (found[0].lang_pred, found[0].ambiguous) == ("w", False)
     assert ({found[1].lang_pred, found[1].runner_up}, found[1].ambiguous) == ({"p", "q"}, True)
@@ -60,6 +65,7 @@ def test_fewer_than_two_languages(spark, rows, language):
 def test_held_out_accuracy(spark):
     data_dir = data_folder("sf0.01")
     docs = queries.read_corpus_table(spark, data_dir, "documents", "doc_id", "lang")
-    found = queries.document_languages(spark, data_dir).join(docs, "doc_id").where("held_out").toPandas()
+    held_out = queries.document_languages(spark, data_dir).where("held_out")
+    found = held_out.join(docs, "doc_id").toPandas()
     assert len(found) > 150
     assert (found.lang == found.lang_pred).mean() > 0.98

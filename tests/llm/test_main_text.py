@@ -23,10 +23,12 @@ LAYOUTS = {
         <aside>{prose(12)}</aside></article><section id="comments"><h3>2 comments</h3>
         <article class="comment"><p>{REMARK}</p></article></section></main><footer>© Us</footer>""",
     "named": f"""<div id="cookieNotice"><p>{prose(25)}</p><button>OK</button></div>
-        <div class="topMenu">{MENU}</div><div class="post">{STORY}<div class="ad-box">{prose(9)}</div>
+        <div class="topMenu">{MENU}</div>
+        <div class="post">{STORY}<div class="ad-box">{prose(9)}</div>
         </div><div class="user-comments"><div><p>{REMARK}</p></div><div><p>{REMARK}</p></div></div>
         <form><p>Get our letter</p><input></form><div class="footer">{prose(9)}</div>""",
-    "nameless": f'<div class="x1">{MENU}</div><div class="x2">{STORY}</div><div class="x3">{MENU}</div>',
+    "nameless": f"""<div class="x1">{MENU}</div><div class="x2">{STORY}</div>
+        <div class="x3">{MENU}</div>""",
     "table": f"<table><tr><td>{MENU}<td>{STORY}</table>",
     "bare": STORY,
     "headed": f"""<nav>{MENU}</nav><article><header><h1>Big news</h1></header>
@@ -70,13 +72,16 @@ def test_the_article_is_found_in_other_layouts(extractor, layout):
 
 def test_held_out_pages(extractor):
     pages, texts = zip(*example_pages(200, seed=1), strict=True)
-    found, true = (set("\n".join(side).split("\n")) for side in (extractor.main_texts(pages), texts))
+    found, true = (
+        set("\n".join(side).split("\n")) for side in (extractor.main_texts(pages), texts)
+    )
     assert len(found & true) / len(found | true) > 0.95
 
 
 def test_labelled_pages_teach_a_site_of_its_own(spark):
     def page(n):
-        return f'<div class="husk">{prose(20, n)}</div><div class="kernel">{prose(20, n + 50)}</div>'
+        husk, kernel = prose(20, n), prose(20, n + 50)
+        return f'<div class="husk">{husk}</div><div class="kernel">{kernel}</div>'
 
     rows = [(page(n), prose(20, n + 50)) for n in range(20)] + [(None, ""), ("<p>x", None)]
     fitted = MainTextExtractor.fit(local_frame(spark, rows, "html string, text string"))

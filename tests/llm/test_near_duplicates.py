@@ -28,7 +28,7 @@ def all_pairs_components(texts):
 
 
 def awkward_corpus():
-    """A crowd of near copies with outliers, a chain, a shared passage, and pairs at the threshold."""
+    """Near copies with outliers, a chain, a shared passage, and pairs at the threshold."""
     generator, base, chain = random.Random(5), words(50, 1), words(200, 2)
     corpus = [generator.sample(base, 49 - n % 9) + words(1 + n % 9, 100 + n) for n in range(300)]
     corpus += [base] * 200 + [chain[at : at + 45] for at in range(0, 155, 5)]
@@ -57,7 +57,7 @@ def test_components_equal_those_of_all_pairs(spark, sizes):
     assert column(found, "component_id", "doc_id") == all_pairs_components(texts)
 
 
-def test_a_long_chain_takes_few_rounds(spark):
+def test_a_long_chain_takes_few_passes(spark):
     order, stored = random.Random(1).sample(range(300), 300), []
 
     def store(rows):

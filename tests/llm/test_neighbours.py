@@ -41,7 +41,8 @@ def test_clusters_and_a_mass_of_copies_over_several_pages(spark):
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [-inf, 1.0], [1.0, 1.0, 1.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (None, [1.0, 1.0])]
-    rows = local_frame(spark, [*rows, *enumerate(unusable, 10)], VECTORS).selectExpr("*", "0 AS node")
+    rows += enumerate(unusable, 10)
+    rows = local_frame(spark, rows, VECTORS).selectExpr("*", "0 AS node")
     found = NeighbourGraph.build(rows).search(rows.where("vec_id NOT IN (2, 3)"))
     assert sorted(found.collect()) == [(1, 1, 2, 2.0), (1, 2, 3, 2.0)]
 

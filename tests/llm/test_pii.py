@@ -23,7 +23,9 @@ PLAIN_PATTERNS = [
     r"[0-9]([\x20-]?[0-9])+",
     r"\+[0-9][\x20().0-9-]+[0-9]",
 ]
-FRAGMENTS = ["a@b.c", "_", "@", ".", "-", " ", "+1", "(", "é", "1.2.", "256", "0", "4111111111111111"]
+FRAGMENTS = [
+    "a@b.c", "_", "@", ".", "-", " ", "+1", "(", "é", "1.2.", "256", "0", "4111111111111111"
+]
 
 
 def plain_spans(text):
@@ -101,7 +103,9 @@ def test_spans_cross_the_borders_of_windows(detector):
 
 def test_redaction_adds_other_spellings_and_spares_look_alikes(spark, detector):
     cases = {
-        "😀 mail ann.lee@example.org, or ann [at] example [dot] org now": "😀 mail [EMAIL], or [EMAIL] now",
+        "😀 mail ann.lee@example.org, or ann [at] example [dot] org now": (
+            "😀 mail [EMAIL], or [EMAIL] now"
+        ),
         "from 192.0.2.134 4111111111111111 call 415-555-0134.": "from [IP] [CARD] call [PHONE].",
         "on 2024-01-02 at 10:30 v1.20.3 cost $1,299.00": None,
         "not 999.1.1.1 and not 4111111111111112 either": None,
@@ -133,7 +137,8 @@ def test_the_query_keeps_and_digests_every_pattern_match(spark, data_dir):
     found = queries.personal_data(spark, data_dir).collect()
     assert len(found) == len(docs) and any(row.spans for row in found)
     for row in found:
-        spans = [f"{KINDS[kind]}:{start}:{end}" for kind, start, end in plain_spans(docs[row.doc_id].text)]
+        matches = plain_spans(docs[row.doc_id].text)
+        spans = [f"{KINDS[kind]}:{start}:{end}" for kind, start, end in matches]
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert list(row[1:5]) == [sum(span.startswith(kind) for span in spans) for kind in KINDS]
         assert set(spans) <= set(row.spans.split(","))

@@ -14,7 +14,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
     docs, labels, benchmark = (
         read_corpus_table(spark, data_dir, name) for name in ("documents", "labels", "benchmark")
     )
-    good = docs.join(labels, "doc_id").where("quality = 1 AND n_chars > 1500 AND NOT text RLIKE '[0-9]'")
+    good = docs.join(labels, "doc_id").where(
+        "quality = 1 AND n_chars > 1500 AND NOT text RLIKE '[0-9]'"
+    )
     texts = sorted({row.text for row in good.collect()}, key=len)
     # With its words reversed a good text stays good, but is no longer a copy of anything.
     clean, leaky, private = (" ".join(text.split(" ")[::-1]) + "." for text in texts[::5][:3])

@@ -17,7 +17,9 @@ LABELS = "doc_id long, quality int"
 
 @pytest.fixture(scope="module")
 def rules(spark):
-    texts = [prose(30 + n, n) if n % 2 else prose(30 + n, n).replace(" ", "$$$ ") for n in range(60)]
+    texts = [
+        prose(30 + n, n) if n % 2 else prose(30 + n, n).replace(" ", "$$$ ") for n in range(60)
+    ]
     labels = [(n, n % 2) for n in range(60)] + [(1, 1), (None, 0), (3, None), (5, 7), (999, 0)]
     return RuleEnsemble.fit(documents(spark, texts), local_frame(spark, labels, LABELS))
 
@@ -84,7 +86,9 @@ def test_odd_rows_and_empty_tables(spark, rules):
 
 def test_samples_are_bounded_keep_rare_labels_and_ignore_partitioning(spark):
     rows = spark.range(20_000).selectExpr("id", "int(id < 30) AS label")
-    sample, again = (balanced_sample(frame, 400).toPandas() for frame in (rows, rows.repartition(3)))
+    sample, again = (
+        balanced_sample(frame, 400).toPandas() for frame in (rows, rows.repartition(3))
+    )
     assert sample.label.sum() == 30
     assert 150 < (sample.label == 0).sum() < 250
     assert set(sample.id) == set(again.id)
@@ -93,5 +97,6 @@ def test_samples_are_bounded_keep_rare_labels_and_ignore_partitioning(spark):
 def test_held_out_accuracy(spark):
     data_dir = data_folder("sf0.01")
     labels = queries.read_corpus_table(spark, data_dir, "labels")
-    found = queries.quality_scores(spark, data_dir).join(labels, "doc_id").where("held_out").toPandas()
+    held_out = queries.quality_scores(spark, data_dir).where("held_out")
+    found = held_out.join(labels, "doc_id").toPandas()
     assert (found.predicted == found.quality).groupby(found.quality).mean().min() > 0.9

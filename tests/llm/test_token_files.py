@@ -13,7 +13,12 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from halfpast.llm import queries
-from halfpast.llm.token_files import TokenLayout, read_token_files, read_token_range, write_token_files
+from halfpast.llm.token_files import (
+    TokenLayout,
+    read_token_files,
+    read_token_range,
+    write_token_files,
+)
 from halfpast.llm.tokens import DEFAULT_TOKENIZER, TextEncoder
 from tests.llm.support import ODD_ROWS, documents, odd_documents, prose
 
@@ -33,7 +38,8 @@ def ids_of():
 
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 def test_piecewise_encoding_equals_the_tokenizer(name):
-    encoder, tokenizer = TextEncoder(tokenizer_path(name)), Tokenizer.from_file(tokenizer_path(name))
+    path = tokenizer_path(name)
+    encoder, tokenizer = TextEncoder(path), Tokenizer.from_file(path)
 
     @settings(max_examples=400, deadline=None)
     @given(st.lists(TEXTS, max_size=5))

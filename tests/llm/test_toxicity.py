@@ -76,6 +76,7 @@ def test_odd_rows_and_empty_tables(spark):
 def test_held_out_accuracy(spark):
     data_dir = data_folder("sf0.1")
     labels = queries.read_corpus_table(spark, data_dir, "labels")
-    found = queries.toxicity_scores(spark, data_dir).where("held_out").join(labels, "doc_id").toPandas()
+    held_out = queries.toxicity_scores(spark, data_dir).where("held_out")
+    found = held_out.join(labels, "doc_id").toPandas()
     clean, toxic = (found.predicted == found.toxic).groupby(found.toxic).mean()
     assert clean > 0.99 and toxic > 0.93
