@@ -37,7 +37,9 @@ class ScalerStore:
         values = [F.col(name).cast("double") for name in self._columns]
         row_hash = F.xxhash64("stock_id", *values, *map(F.isnull, values)).cast("decimal(38, 0)")
         offered = _by_day(panel.groupBy("trade_date").agg(F.count("*"), F.sum(row_hash)))
-        if changed := sorted(str(day) for day, row in offered.items() if known.get(day, row) != row):
+        if changed := sorted(
+            str(day) for day, row in offered.items() if known.get(day, row) != row
+        ):
             raise ValueError(f"{', '.join(changed)} went into {self._path} with other rows")
         new_days = sorted(offered.keys() - known.keys())
         if current and not new_days:

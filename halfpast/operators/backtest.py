@@ -11,7 +11,7 @@ from halfpast.storage import materialize
 
 
 def backtest(outcomes: DataFrame) -> DataFrame:
-    """Each run's daily ``pnl`` and ``turnover``, its ``cum_pnl``, and its ``drawdown`` from the peak.
+    """Each run's daily ``pnl`` and ``turnover``, its ``cum_pnl`` and its ``drawdown``.
 
     Stocks with a positive weight trade. A position is the weight times the prediction's distance
     from the day's weighted mean, scaled so that the day's absolute positions sum to 1. If all
@@ -20,7 +20,9 @@ def backtest(outcomes: DataFrame) -> DataFrame:
     """
     weight, pred = F.col("sample_weight"), F.col("pred")
     by_day = Window.partitionBy("run_id").orderBy("trade_date")
-    traded = materialize(outcomes.where(weight > 0).select(*RUN_DAY, "stock_id", pred, "target", weight))
+    traded = materialize(
+        outcomes.where(weight > 0).select(*RUN_DAY, "stock_id", pred, "target", weight)
+    )
     centre = F.when(F.min(pred) < F.max(pred), F.sum(weight * pred) / F.sum(weight))
     centres = materialize(traded.groupBy(*RUN_DAY).agg(centre.alias("centre")))
 
@@ -31,7 +33,9 @@ def backtest(outcomes: DataFrame) -> DataFrame:
         F.sum(bet * from_bps(F.col("target"))).alias("gain"),
     )
     days = materialize(totals.withColumn("next_day", F.lead("trade_date").over(by_day)))
-    held = traded.join(days, RUN_DAY).withColumn("position", F.zeroifnull(F.try_divide(bet, "gross")))
+    held = traded.join(days, RUN_DAY).withColumn(
+        "position", F.zeroifnull(F.try_divide(bet, "gross"))
+    )
 
     pnl = F.zeroifnull(F.try_divide("gain", "gross")).alias("pnl")
     results = days.join(_turnover(held), RUN_DAY).select(*RUN_DAY, "n_stocks", pnl, "turnover")
@@ -43,7 +47,9 @@ def backtest(outcomes: DataFrame) -> DataFrame:
 def _turnover(held: DataFrame) -> DataFrame:
     """Each position is bought on its day and sold on the run's next; a stock's trades net out."""
     trades = held.selectExpr(
-        "run_id", "stock_id", "stack(2, trade_date, position, next_day, -position) AS (trade_date, trade)"
+        "run_id",
+        "stock_id",
+        "stack(2, trade_date, position, next_day, -position) AS (trade_date, trade)",
     )
     netted = trades.groupBy(*RUN_DAY, "stock_id").agg(F.sum("trade").alias("trade"))
     return netted.groupBy(*RUN_DAY).agg(F.sum(F.abs("trade")).alias("turnover"))

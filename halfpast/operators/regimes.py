@@ -40,7 +40,9 @@ def to_sequences(
     steps = F.sort_array(F.collect_list(F.struct("trade_date", value, *carried))).alias("steps")
     packed = rows.dropna(subset=value).groupBy(*keys).agg(steps).where(F.size("steps") > 0)
     names = {"days": "trade_date", "values": value, **{name: name for name in carried}}
-    return packed.select(*keys, *[F.col("steps")[field].alias(name) for name, field in names.items()])
+    return packed.select(
+        *keys, *[F.col("steps")[field].alias(name) for name, field in names.items()]
+    )
 
 
 def decode_states(

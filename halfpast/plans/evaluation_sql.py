@@ -34,7 +34,8 @@ WITH bets AS (
                pred - sum(sample_weight * pred) OVER d / sum(sample_weight) OVER d)) AS bet
     FROM ({OUTCOMES}) WHERE sample_weight > 0 WINDOW d AS (PARTITION BY run_id, trade_date)
 ), held AS MATERIALIZED (
-    SELECT *, if(bet = 0, 0, bet / sum(abs(bet)) OVER (PARTITION BY run_id, day_no)) AS size FROM bets
+    SELECT *, if(bet = 0, 0, bet / sum(abs(bet)) OVER (PARTITION BY run_id, day_no)) AS size
+    FROM bets
 ), changes AS (
     SELECT run_id, day_no, sum(abs(coalesce(size, 0) - coalesce(earlier, 0))) AS turnover
     FROM held FULL JOIN (SELECT run_id, day_no + 1 AS day_no, stock_id, size AS earlier FROM held)

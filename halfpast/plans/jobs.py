@@ -75,7 +75,9 @@ def dataset_append_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset built up to 27 February 2024, after the next two days were appended in turn."""
     output = new_folder(spark, "dataset")
     with scratch_folder(spark) as scratch:
-        dataset = GrowingDataset(spark, inputs.vendor_files(spark, data_dir, scratch), output, data_dir)
+        dataset = GrowingDataset(
+            spark, inputs.vendor_files(spark, data_dir, scratch), output, data_dir
+        )
         dataset.build(BUILD_RANGE[0], "2024-02-27")
         for day in ("2024-02-28", "2024-02-29"):
             dataset.append(day)
@@ -116,10 +118,12 @@ def scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scoring_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a folder holds after a full run, a run of the deep model on November, and a failed run."""
+    """What a folder holds after a full run, the deep model's November, and a failed run."""
     output = new_folder(spark, "predictions")
     with scratch_folder(spark) as scratch:
-        score = partial(run_scoring_job, spark, inputs.dataset_files(spark, data_dir, scratch), output)
+        score = partial(
+            run_scoring_job, spark, inputs.dataset_files(spark, data_dir, scratch), output
+        )
         score(*SCORING_RANGE, data_dir)
         score(*NOVEMBER, data_dir, "deep")
         with suppress(ValueError):

@@ -90,11 +90,14 @@ def _differs(value: str, margin: str = "1e-6") -> str:
 
 _CHANGES = {
     **{
-        f"n_{block}": f"len([i FOR i IN range(1, {len(names) + 1}) IF {_differs(block + '[i]')}])::INT"
+        f"n_{block}": f"""
+            len([i FOR i IN range(1, {len(names) + 1}) IF {_differs(block + "[i]")}])::INT"""
         for block, names in LAGS.blocks.items()
     },
     "regime_changed": _differs("market_regime"),
-    "weight_changed": _differs("sample_weight", "1e-9 * greatest(a.sample_weight, b.sample_weight)"),
+    "weight_changed": _differs(
+        "sample_weight", "1e-9 * greatest(a.sample_weight, b.sample_weight)"
+    ),
     "target_changed": _differs("target"),
 }
 
@@ -103,7 +106,9 @@ SELECT stock_id, trade_date,
        coalesce(one_sided, if({" OR ".join(_CHANGES)}, 'changed', 'same')) AS outcome,
        {", ".join(f"if(one_sided IS NULL, {name}, NULL) AS {name}" for name in _CHANGES)}
 FROM (SELECT stock_id, trade_date,
-             CASE WHEN a.ret_d IS NULL THEN 'added' WHEN b.ret_d IS NULL THEN 'removed' END AS one_sided,
+             CASE WHEN a.ret_d IS NULL THEN 'added'
+                  WHEN b.ret_d IS NULL THEN 'removed' END AS one_sided,
              {", ".join(f"{change} AS {name}" for name, change in _CHANGES.items())}
-      FROM ({_built_until("2024-02-08")}) a FULL JOIN ({DATASET_JOB}) b USING (stock_id, trade_date))
+      FROM ({_built_until("2024-02-08")}) a
+      FULL JOIN ({DATASET_JOB}) b USING (stock_id, trade_date))
 """

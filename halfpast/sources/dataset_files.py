@@ -64,10 +64,13 @@ def export_day_files(dataset: DataFrame, folder: str) -> None:
     large days than :func:`write_dataset`. A file appears only once it is whole, in the place of
     any earlier one of its day. Other files stay.
     """
-    columns, files = file_columns(LagLayout.of(dataset.columns)), FileSystem(dataset.sparkSession, folder)
+    columns, files = file_columns(LagLayout.of(dataset.columns)), FileSystem(
+        dataset.sparkSession, folder
+    )
     rows = dataset.selectExpr(*[column.name for column in columns], "trade_date AS day")
     with files.scratch(f"{folder}/_export", keep_on_failure=False) as scratch:
-        _writer_by_day(rows.repartition("day"), columns).option("maxRecordsPerFile", 0).csv(f"{scratch}/days")
+        writer = _writer_by_day(rows.repartition("day"), columns)
+        writer.option("maxRecordsPerFile", 0).csv(f"{scratch}/days")
         for day in files.entries(f"{scratch}/days"):
             (part,) = files.entries(day.path)
             files.replace(part.path, f"{folder}/{day.name.removeprefix('day=')}.csv")

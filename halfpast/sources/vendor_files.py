@@ -83,7 +83,9 @@ def stream_feed(
     spark: SparkSession, root: str, feed: Feed, options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """The rows of :func:`read_feed` as a stream over day files that arrive whole in the folder."""
-    return with_parsed_date(stream_by_header(spark, feed.path(root), feed.columns, options), options)
+    return with_parsed_date(
+        stream_by_header(spark, feed.path(root), feed.columns, options), options
+    )
 
 
 def with_parsed_date(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:

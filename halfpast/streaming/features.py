@@ -13,7 +13,7 @@ from halfpast.frames import union_all
 from halfpast.functions.clock import date_in_file_name
 from halfpast.operators.cleaning import bar_reports
 from halfpast.operators.lags import increments_within_reach, lags_at_cutoff, last_bars
-from halfpast.operators.returns import RETURN_COLUMNS, days_with_early_bars, with_forward_return
+from halfpast.operators.returns import RETURN_COLUMNS, with_forward_return
 from halfpast.operators.sessions import (
     SESSION_STATE_FIELDS,
     mark_columns,
@@ -93,7 +93,7 @@ class ForwardReturnStream:
         return writer.foreachBatch(self.apply_batch).start()
 
     def apply_batch(self, reports: DataFrame, batch_id: int) -> None:
-        """Merge one batch of reports, and revise the returns that start or end on its stock days."""
+        """Merge one batch, and revise the returns that start or end on its stock days."""
         table = self._table(reports.sparkSession)
         with scratch_tables(reports.sparkSession) as store:
             arrived = store(session_states(reports, self.cutoff))
@@ -110,7 +110,9 @@ class ForwardReturnStream:
     def _calendars(self, arrived: DataFrame, bucket: Column) -> DataFrame:
         """Enter the arrived days on which a return can end, and give their buckets' calendars."""
         schema = "stock_id string, days array<date>, bucket int"
-        table = PartitionedTable(arrived.sparkSession, f"{self.folder}/calendars", schema, ("bucket",))
+        table = PartitionedTable(
+            arrived.sparkSession, f"{self.folder}/calendars", schema, ("bucket",)
+        )
         marks = arrived.select(*STOCK_DAY, bucket.alias("bucket"), *mark_columns(self.cutoff))
         buckets = marks.agg(F.collect_set("bucket")).first()[0]
         table.recover()

@@ -42,17 +42,22 @@ def test_moving_the_bars_and_the_cutoff_together_changes_nothing(spark, data_dir
     ("tables", "last_day"), [("data_dir", day(12)), ("data_dir", day(39)), ("odd_dir", day(33))]
 )
 def test_point_in_time_features_ignore_later_files(spark, request, tables, last_day):
-    folder, delivered = request.getfixturevalue(tables), date_in_file_name(F.col("file_name")) <= last_day
+    folder = request.getfixturevalue(tables)
+    delivered = date_in_file_name(F.col("file_name")) <= last_day
     reports = inputs.reports(spark, folder).where(delivered)
     daily = settle_daily(daily_reports(inputs.raw_daily(spark, folder).where(delivered)))
     models, settings = load_regime_models(spark, folder), DatasetSettings(point_in_time=True)
     known_then = pack_lags(build_dataset(reports, daily, models, settings))
     builds = known_then, features.point_in_time_dataset(spark, folder)
-    assert_same_rows(*(rows.where(F.col("trade_date") <= last_day).drop("target") for rows in builds))
+    assert_same_rows(
+        *(rows.where(F.col("trade_date") <= last_day).drop("target") for rows in builds)
+    )
 
 
 def test_regimes_land_on_their_own_days_when_the_first_stock_starts_late(spark):
-    falling_or_rising = RegimeModel(1, np.full(2, 0.5), np.full((2, 2), 0.5), np.array([-1, 1]), np.ones(2))
+    falling_or_rising = RegimeModel(
+        1, np.full(2, 0.5), np.full((2, 2), 0.5), np.array([-1, 1]), np.ones(2)
+    )
     rows = [("A", 4, 1.0), ("B", 2, -1.0), ("B", 3, -1.0), ("B", 4, 1.0)]
     days = local_frame(
         spark,

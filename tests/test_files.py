@@ -8,7 +8,12 @@ from halfpast.frames import local_frame
 from halfpast.jobs.dataset import load_panel, run_dataset_job
 from halfpast.operators.scoring import format_predictions
 from halfpast.settings import DateRange, LagLayout
-from halfpast.sources.dataset_files import export_day_files, read_dataset, read_export, write_dataset
+from halfpast.sources.dataset_files import (
+    export_day_files,
+    read_dataset,
+    read_export,
+    write_dataset,
+)
 from halfpast.sources.prediction_files import read_predictions, write_predictions
 from halfpast.sources.vendor_files import BAR_FEED, DAILY_FEED, read_feed, stream_feed, write_feed
 from halfpast.streaming.runner import resumable
@@ -91,10 +96,13 @@ def test_a_file_without_a_readable_date_fails_the_build(spark, data_dir, tmp_pat
 
 @pytest.mark.parametrize("feed", [BAR_FEED, DAILY_FEED], ids=["bars", "daily"])
 def test_the_stream_reads_what_the_batch_reader_does(spark, tmp_path, feed):
-    write_feed(raw_bars_of(spark, [bar(stock, 5, "n/a", 0.3) for stock in ODD_IDS]), str(tmp_path), BAR_FEED)
+    in_parts = raw_bars_of(spark, [bar(stock, 5, "n/a", 0.3) for stock in ODD_IDS])
+    write_feed(in_parts, str(tmp_path), BAR_FEED)
     put_days(tmp_path, ["20240102", "01/03/2024"])
     many = [f"{number},x,{number:04},2024-01-08,10:00:00,nope" for number in range(12_000)]
-    put(tmp_path / "intraday_data/20240108.csv", "CumVolume,Note,Id,Date,Time,CumReturnResid", *many)
+    put(
+        tmp_path / "intraday_data/20240108.csv", "CumVolume,Note,Id,Date,Time,CumReturnResid", *many
+    )
     with_venue = "\N{BYTE ORDER MARK}ID,venue,Date,MDV_63,EST_VOL", "007,X,2024-01-08,9,"
     put(tmp_path / "daily_data/day_20240108.csv/part-0", *with_venue)
     put(tmp_path / feed.folder / "20240109.csv")
@@ -107,7 +115,9 @@ def test_the_stream_reads_what_the_batch_reader_does(spark, tmp_path, feed):
 
 
 def test_every_id_survives_predictions_and_exports(spark, tmp_path):
-    dataset = dataset_of(spark, [{"stock_id": stock, "target": 0.1 + 0.2} for stock in ODD_IDS if stock])
+    dataset = dataset_of(
+        spark, [{"stock_id": stock, "target": 0.1 + 0.2} for stock in ODD_IDS if stock]
+    )
     predictions = format_predictions(dataset.withColumnRenamed("target", "pred"))
     write_predictions(predictions, str(tmp_path))
     assert_same_rows(read_predictions(spark, str(tmp_path)), predictions, tolerance=0)

@@ -93,7 +93,9 @@ def test_a_default_build_of_few_days_resumes_too(spark, data_dir, vendor_files,
         commits.append(days)
         raise InterruptedError
 
-    commits, arguments = [], (spark, vendor_files, str(tmp_path), "2024-01-08", "2024-01-12", data_dir)
+    commits, arguments = [], (
+        spark, vendor_files, str(tmp_path), "2024-01-08", "2024-01-12", data_dir
+    )
     with pytest.raises(InterruptedError):
         run_dataset_job(*arguments, after_commit=stop)
     run_dataset_job(*arguments, after_commit=commits.append)
@@ -112,13 +114,17 @@ def test_predictions_are_replaced_unless_that_is_refused_beforehand(spark, data_
     assert (output / "notes.txt").exists()
 
 
-def test_appends_need_only_their_own_files_and_survive_a_crash(spark, odd_dir, tmp_path, monkeypatch):
+def test_appends_need_only_their_own_files_and_survive_a_crash(
+    spark, odd_dir, tmp_path, monkeypatch
+):
     def crash_after_removing_a_day(rows, folder, lags):
         shutil.rmtree(output / "day=2024-02-14")
         raise InterruptedError
 
     files, output = tmp_path / "vendor", tmp_path / "dataset"
-    dataset = GrowingDataset(spark, inputs.vendor_files(spark, odd_dir, str(files)), str(output), odd_dir)
+    dataset = GrowingDataset(
+        spark, inputs.vendor_files(spark, odd_dir, str(files)), str(output), odd_dir
+    )
     dataset.build("2024-01-01", "2024-02-14")
     for earlier in [*files.glob("*/*202401*"), *files.glob("*/*202402[01]*")]:
         shutil.rmtree(earlier)

@@ -150,7 +150,9 @@ def test_stored_trees_route_nulls_and_regimes_as_in_training(spark, tmp_path):
 
 @pytest.mark.parametrize(("target", "n_rows", "pred"), [(None, 1, 0), (5e3, 1, 0.5), (5e3, 3, 0.5)])
 def test_however_few_labelled_rows_are_fitted(spark, tmp_path, target, n_rows, pred):
-    rows = dataset_of(spark, [{"market_regime": number, "target": target} for number in range(n_rows)])
+    rows = dataset_of(
+        spark, [{"market_regime": number, "target": target} for number in range(n_rows)]
+    )
     train_tree_model(rows, str(tmp_path), Boosting(n_trees=2))
     scored = with_prediction(rows, load_tree_model(spark, str(tmp_path)))
     assert column(scored, "pred", "stock_id") == [pred] * n_rows

@@ -102,7 +102,9 @@ def test_live_predictions_use_what_was_known_whichever_feed_leads(spark, odd_dir
         return max(trading_days(job.read(spark)), default=None)
 
     feeds = {"bars": inputs.raw_bars(spark, odd_dir), "daily": inputs.raw_daily(spark, odd_dir)}
-    job = LivePredictions(str(tmp_path), load_tree_model(spark, odd_dir), load_regime_models(spark, odd_dir))
+    job = LivePredictions(
+        str(tmp_path), load_tree_model(spark, odd_dir), load_regime_models(spark, odd_dir)
+    )
     assert deliver(0, "bars", 1, 33) is None
     assert deliver(1, "daily", 1, 60) == deliver(1, "daily", 1, 60) == day(33)
     assert deliver(2, "bars", 34, 60) == day(60)
