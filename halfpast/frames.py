@@ -19,6 +19,9 @@ from halfpast.settings import STOCK_DAY
 # Several centuries of trading days: the bound on anything collected per day or per day file.
 MAX_DAYS = 100_000
 
+# Tables of a few numbers per row are broadcast up to this many rows.
+MAX_BROADCAST_ROWS = 2_000_000
+
 
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Collect all rows of a small result, or fail if it is not small after all."""
@@ -28,6 +31,11 @@ def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     return collected
 
 
+def broadcast_if_small(narrow: DataFrame) -> DataFrame:
+    """Mark a stored, narrow table for broadcast if its row count allows. Else joins shuffle it."""
+    return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few parameter rows into a DataFrame without starting Python workers."""
     struct = StructType.fromDDL(schema)

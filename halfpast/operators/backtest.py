@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfpast.frames import broadcast_if_small
 from halfpast.functions.numeric import from_bps
 from halfpast.operators.evaluation import RUN_DAY
 from halfpast.storage import materialize
@@ -24,7 +25,7 @@ def backtest(outcomes: DataFrame) -> DataFrame:
         outcomes.where(weight > 0).select(*RUN_DAY, "stock_id", pred, "target", weight)
     )
     centre = F.when(F.min(pred) < F.max(pred), F.sum(weight * pred) / F.sum(weight))
-    centres = materialize(traded.groupBy(*RUN_DAY).agg(centre.alias("centre")))
+    centres = broadcast_if_small(materialize(traded.groupBy(*RUN_DAY).agg(centre.alias("centre"))))
 
     bet = weight * (pred - F.col("centre"))
     totals = traded.join(centres, RUN_DAY).groupBy(*RUN_DAY, "centre").agg(
@@ -33,9 +34,8 @@ def backtest(outcomes: DataFrame) -> DataFrame:
         F.sum(bet * from_bps(F.col("target"))).alias("gain"),
     )
     days = materialize(totals.withColumn("next_day", F.lead("trade_date").over(by_day)))
-    held = traded.join(days, RUN_DAY).withColumn(
-        "position", F.zeroifnull(F.try_divide(bet, "gross"))
-    )
+    position = F.zeroifnull(F.try_divide(bet, "gross"))
+    held = traded.join(broadcast_if_small(days), RUN_DAY).withColumn("position", position)
 
     pnl = F.zeroifnull(F.try_divide("gain", "gross")).alias("pnl")
     results = days.join(_turnover(held), RUN_DAY).select(*RUN_DAY, "n_stocks", pnl, "turnover")

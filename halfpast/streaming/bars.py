@@ -104,7 +104,8 @@ class PanelStream:
 
         def rejoined(old: DataFrame) -> DataFrame:
             bars = settle_bars(stored_and_new(old, both.where(F.isnotnull("ts"))))
-            return join_bars_daily(bars, daily.rows_of(both).select(*STOCK_DAY, *DAILY_MEASURES))
+            attributes = daily.rows_of(both).select(*STOCK_DAY, *DAILY_MEASURES)
+            return join_bars_daily(bars, attributes.hint("rebalance"))
 
         self._table(spark).update(both, rejoined)
 
