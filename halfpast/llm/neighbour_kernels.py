@@ -1,53 +1,112 @@
-"""What a task does with one page of a neighbour graph: compare, merge and measure."""
+"""What a task does with the pages of a neighbour graph: address, compare, merge and measure.
+
+Whatever a task has to say to one page travels as one row of lists. A node's page is the remainder
+of its number.
+"""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 NEIGHBOUR_FIELDS = "node long, neighbours array<long>, distances array<float>"
-MEASURE_FIELDS = "query_id long, node long, distance double"
+OFFER_FIELDS = "page long, takers array<long>, neighbours array<long>, distances array<float>"
+MEASURE_FIELDS = "query_id long, distance array<double>, node array<long>"
 
 _PIVOTS_AT_ONCE = 32
+_MAX_UNRANKED_OFFERS = 1_500_000
 
 # A node whose list is not full has no radius, and is offered this many of each circle's closest.
 _OFFERS_WITHOUT_RADIUS = 3
 
 
-def local_join(members: pa.Table, degree: int) -> pa.Table:
-    """Introduce the neighbours of each pivot to each other, and return each one's best finds.
+def member_fields(vector_type: str) -> str:
+    """The schema of :func:`address_members`."""
+    lists = "nodes array<long>, radii array<float>, n_pivots array<long>, pivots array<long>"
+    return f"page long, {lists}, vectors {vector_type}"
+
 
-    A row holds a ``node``, its ``vector``, the squared distance to its farthest neighbour as
-    ``radius``, and the ``pivots`` of this page in whose circles it stands.
+def address_members(members: pa.RecordBatch, n_pages: int) -> pa.RecordBatch:
+    """Send each node once to every page that has a pivot in whose circle it stands.
+
+    A row of ``members`` holds a ``node``, its ``vector``, its ``pivots``, and the squared distance
+    to its farthest neighbour as ``radius``.
     """
-    nodes, vectors = members["node"].to_numpy(), _matrix(members["vector"])
+    pivots, rows = _flattened(members["pivots"])
+    keys = pivots % n_pages * len(members) + rows
+    copies, n_pivots = np.unique(keys, return_counts=True)
+    pages, rows = np.divmod(copies, len(members))
+    offsets, vectors = _run_offsets(pages), _matrix(members["vector"])
     radii = members["radius"].fill_null(np.inf).to_numpy()
-    circles = _circles(*_flattened(members["pivots"]))
+    lists = {
+        "nodes": (offsets, members["node"].to_numpy()[rows]),
+        "radii": (offsets, radii[rows]),
+        "n_pivots": (offsets, n_pivots),
+        "pivots": (np.append(0, n_pivots.cumsum())[offsets], pivots[np.argsort(keys)]),
+        "vectors": (offsets * vectors.shape[1], vectors[rows].ravel()),
+    }
+    return pa.record_batch({"page": pages[offsets[:-1]], **_as_lists(lists)})
+
+
+def local_join(members: pa.Table, degree: int, n_pages: int) -> pa.Table:
+    """Let the members of each circle of a page meet, and send each one its best finds."""
+    nodes, radii, n_pivots, pivots, vectors = (
+        _values(members[name]) for name in ("nodes", "radii", "n_pivots", "pivots", "vectors")
+    )
+    nodes, firsts, places = np.unique(nodes, return_index=True, return_inverse=True)
+    radii, vectors = radii[firsts], vectors.reshape(len(places), -1)[firsts]
+    circles = _circles(pivots, np.repeat(places, n_pivots))
     sizes = (circles >= 0).sum(axis=1)
     by_size = np.argsort(sizes, kind="stable")
     batches = np.split(by_size, range(_PIVOTS_AT_ONCE, len(by_size), _PIVOTS_AT_ONCE))
-    offers = [_offers(circles[batch, : sizes[batch[-1]]], vectors, radii) for batch in batches]
-    takers, offered, distances = map(np.concatenate, zip(*offers, strict=True))
-    return _nearest_lists(nodes, takers, offered, distances, degree)
+    offers, n_unranked = [], 0
+    for batch in batches:
+        offers.append(_offers(circles[batch, : sizes[batch[-1]]], vectors, radii))
+        n_unranked += len(offers[-1][0])
+        if n_unranked > _MAX_UNRANKED_OFFERS or batch is batches[-1]:
+            columns = map(np.concatenate, zip(*offers, strict=True))
+            offers, n_unranked = [_nearest(*columns, degree)], 0
+    ((takers, offered, distances),) = offers
+    order = np.argsort(nodes[takers] % n_pages, kind="stable")
+    takers, neighbours, distances = nodes[takers[order]], nodes[offered[order]], distances[order]
+    return _grouped(
+        "page", takers % n_pages, takers=takers, neighbours=neighbours, distances=distances
+    )
+
+
+def merge_offers(offers: pa.Table, degree: int) -> pa.Table:
+    """The nearest distinct neighbours of each node of a page, out of all that it was offered."""
+    ends = np.stack([_values(offers["takers"]), _values(offers["neighbours"])])
+    nodes, places = np.unique(ends, return_inverse=True)
+    takers, offered, distances = _nearest(*places, _values(offers["distances"]), degree)
+    return _grouped("node", nodes[takers], neighbours=nodes[offered], distances=distances)
 
 
-def merge_lists(lists: pa.Table, degree: int) -> pa.Table:
-    """The nearest distinct neighbours of each node, out of all its lists."""
-    neighbours, rows = _flattened(lists["neighbours"])
-    nodes, places = np.unique(np.append(lists["node"].to_numpy(), neighbours), return_inverse=True)
-    distances, _ = _flattened(lists["distances"])
-    return _nearest_lists(nodes, places[rows], places[len(lists) :], distances, degree)
+def split_by_page(wanted: pa.Array, n_pages: int) -> pa.Array:
+    """Each list of nodes as a list of ``page`` and the nodes ``wanted`` there."""
+    nodes, rows = _flattened(wanted)
+    keys = rows * n_pages + nodes % n_pages
+    order = np.argsort(keys, kind="stable")
+    offsets = _run_offsets(keys[order])
+    rows, pages = np.divmod(keys[order[offsets[:-1]]], n_pages)
+    parts = [pages, pa.ListArray.from_arrays(offsets, nodes[order])]
+    requests = pa.StructArray.from_arrays(parts, ["page", "wanted"])
+    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(wanted) + 1)), requests)
 
 
 def measure(requests: pa.Table, page: pa.Table, width: int) -> pa.Table:
-    """For each query, the ``width`` nearest of its ``wanted`` nodes that lie within its ``bound``."""
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    """For each query, the ``wanted`` nodes that could enter its beam, with their distances.
+
+    Those are the ``width`` nearest, as far as they lie within the beam's ``bound``.
+    """
+    query_ids, found_distances, found_nodes = [], [], []
     if len(requests) and len(page):
         page = page.sort_by("node")
         nodes, vectors = page["node"].to_numpy(), _matrix(page["vector"]).astype(np.float64)
-        bounds = requests["bound"].fill_null(np.inf).to_numpy()
-        asked = requests["query_id"].to_numpy(), _matrix(requests["query"]), requests["wanted"], bounds
-        for query_id, query, wanted, bound in zip(*asked, strict=True):
+        query_ids, bounds = requests["query_id"].to_numpy(), requests["bound"].fill_null(np.inf)
+        asked = _matrix(requests["query"]), requests["wanted"], bounds.to_numpy()
+        for query, wanted, bound in zip(*asked, strict=True):
             wanted = np.sort(wanted.values.to_numpy())
             places = np.minimum(np.searchsorted(nodes, wanted), len(nodes) - 1)
             places = places[nodes[places] == wanted]
@@ -55,19 +114,44 @@ def measure(requests: pa.Table, page: pa.Table, width: int) -> pa.Table:
             distances = np.sqrt(np.einsum("ij,ij->i", offsets, offsets))
             nearest = np.argsort(distances, kind="stable")[:width]
             nearest = nearest[distances[nearest] <= bound]
-            found.append((np.full(len(nearest), query_id), nodes[places[nearest]], distances[nearest]))
-    columns = map(np.concatenate, zip(*found, strict=True))
-    return pa.table(list(columns), names=["query_id", "node", "distance"])
+            found_distances.append(distances[nearest])
+            found_nodes.append(nodes[places[nearest]])
+    return pa.table(
+        {
+            "query_id": pa.array(query_ids, pa.int64()),
+            "distance": pa.array(found_distances, pa.list_(pa.float64())),
+            "node": pa.array(found_nodes, pa.list_(pa.int64())),
+        }
+    )
 
 
-def _flattened(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def _values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
+
+
+def _flattened(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The values of a list column, and the row of each."""
-    lists = lists.combine_chunks()
-    return lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lists.value_lengths())
+    return _values(lists), np.repeat(np.arange(len(lists)), lists.value_lengths())
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return _values(vectors).reshape(len(vectors), -1)
+
+
+def _run_offsets(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys starts, and where the last one ends. No key is negative."""
+    return np.flatnonzero(np.diff(keys, prepend=-1, append=-2))
 
 
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
+def _as_lists(columns: dict[str, tuple[np.ndarray, np.ndarray]]) -> dict[str, pa.Array]:
+    return {name: pa.ListArray.from_arrays(*parts) for name, parts in columns.items()}
+
+
+def _grouped(key: str, keys: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """One row per run of equal keys, with the run's values of each column as a list."""
+    offsets = _run_offsets(keys)
+    lists = _as_lists({name: (offsets, values) for name, values in columns.items()})
+    return pa.table({key: keys[offsets[:-1]], **lists})
 
 
 def _ranks(keys: np.ndarray) -> np.ndarray:
@@ -77,7 +161,7 @@ def _ranks(keys: np.ndarray) -> np.ndarray:
 
 def _circles(pivots: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The rows around each pivot, padded with -1."""
-    order = np.argsort(pivots, kind="stable")
+    order = np.argsort(pivots * (rows.max() + 1) + rows)
     ranks = _ranks(pivots[order])
     numbers = np.cumsum(ranks == 0) - 1
     circles = np.full((numbers[-1] + 1, ranks.max() + 1), -1, np.int32)
@@ -105,26 +189,17 @@ def _offers(circles: np.ndarray, vectors: np.ndarray, radii: np.ndarray) -> tupl
     return circles.ravel()[taker], circles[taker // width, fellow], distances.ravel()[close]
 
 
-def _nearest_lists(
-    nodes: np.ndarray, takers: np.ndarray, offered: np.ndarray, distances: np.ndarray, degree: int
-) -> pa.Table:
-    """Group offers by taker, nearest first. Takers and offers are places in ``nodes``."""
-    distances = np.maximum(distances, 0).astype(np.float32)
-    pairs = takers.astype(np.int64) * len(nodes) + offered
+def _nearest(
+    takers: np.ndarray, offered: np.ndarray, distances: np.ndarray, degree: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each taker's ``degree`` nearest distinct offers, by taker and then by distance."""
+    pairs = takers.astype(np.int64) << 32 | offered
     order = np.argsort(pairs)
-    firsts = np.flatnonzero(np.diff(pairs[order], prepend=-1))
-    takers, offered = np.divmod(pairs[order[firsts]], len(nodes))
-    distances = np.minimum.reduceat(distances[order], firsts)
+    firsts = _run_offsets(pairs[order])[:-1]
+    takers, offered = np.divmod(pairs[order[firsts]], 1 << 32)
+    distances = np.minimum.reduceat(np.abs(distances[order]).astype(np.float32), firsts)
 
     # Floats that are not negative sort like their bits.
-    order = np.argsort(takers << 32 | np.abs(distances).view(np.int32))
-    ranks = _ranks(takers[order])
-    order, starts = order[ranks < degree], np.flatnonzero(ranks[ranks < degree] == 0)
-    offsets = np.append(starts, len(order))
-    return pa.table(
-        {
-            "node": nodes[takers[order[starts]]],
-            "neighbours": pa.ListArray.from_arrays(offsets, nodes[offered[order]]),
-            "distances": pa.ListArray.from_arrays(offsets, distances[order]),
-        }
-    )
+    order = np.argsort(takers << 32 | distances.view(np.int32))
+    order = order[_ranks(takers[order]) < degree]
+    return takers[order], offered[order], distances[order]

@@ -1,7 +1,7 @@
 """Approximate nearest neighbours: a graph built by NN-descent, and a greedy search of it.
 
-NN-descent (Dong, Charikar and Li, 2011) starts from random neighbours and, round by round, lets
-the neighbours of each node meet. Every round and every step of a search is a few Spark joins.
+NN-descent (Dong, Charikar and Li, 2011) starts from random neighbours and, pass by pass, lets
+the neighbours of each node meet. Every pass and every step of a search is a few Spark joins.
 Nodes are dealt by hash into pages of bounded size, which are the units of NumPy work, and equal
 vectors share one node, so neither a dense cluster nor a mass of copies can crowd a task.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -18,23 +18,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
-from halfpast.frames import union_all
+from halfpast.frames import local_frame, union_all
+from halfpast.llm import neighbour_kernels as kernels
 from halfpast.llm.columns import named
-from halfpast.llm.neighbour_kernels import (
-    MEASURE_FIELDS,
-    NEIGHBOUR_FIELDS,
-    local_join,
-    measure,
-    merge_lists,
-)
 from halfpast.storage import materialize, scratch_tables
 
+_MEMBERS_AT_ONCE = 2048
+_MAX_PIVOTS = 1 << 20
+
 
 @dataclass(frozen=True)
 class GraphSettings:
     """A node keeps ``degree`` neighbours, and some ``far_links`` that join separate clusters.
 
-    The descent ends when a round shortens the neighbours' distances by less than ``min_gain``,
+    The descent ends when a pass shortens the neighbours' distances by less than ``min_gain``,
     as a share of their geometric mean.
     """
 
@@ -46,7 +43,7 @@ class GraphSettings:
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """Stored tables of each ``node``'s ``vector``, its ``links``, and the ``vec_id`` of its rows."""
+    """Stored tables of each ``node``'s ``vector``, its ``links`` and its rows' ``vec_id``."""
 
     nodes: DataFrame
     links: DataFrame
@@ -84,7 +81,9 @@ class NeighbourGraph:
             edges = _descend(nodes, n_pages, settings, store)
             far = _random_edges(nodes, settings.far_links, seed=1)
             linked = union_all([edges, _reversed(edges, settings.degree, seed=0), far])
-            links = materialize(linked.groupBy("node").agg(F.collect_set("neighbour").alias("links")))
+            links = materialize(
+                linked.groupBy("node").agg(F.collect_set("neighbour").alias("links"))
+            )
         return cls(nodes, links, members, dimension, n_pages)
 
     def search(
@@ -108,13 +107,16 @@ class NeighbourGraph:
         if k < 1:
             raise ValueError("k must be positive")
         asked = _usable(queries, id_column, vector).where(F.size("vector") == self.dimension)
-        unique = asked.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("query"))
+        unique = asked.groupBy(F.col("vec_id").alias("query_id")).agg(
+            F.min("vector").alias("query")
+        )
         with scratch_tables(queries.sparkSession) as store:
             beams = self._walk(store(unique), max(width, 4 * (k + 1)), store)
             # Of the rows that share a vector, no query can need more than its k and its own.
             by_id = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
-            firsts = self.members.distinct().withColumn("place", by_id).where(F.col("place") <= k + 1)
-            found = beams.select("query_id", "node", "distance").join(firsts, "node")
+            placed = self.members.distinct().withColumn("place", by_id)
+            firsts = placed.where(F.col("place") <= k + 1)
+            found = beams.select("query_id", F.inline("beam")).join(firsts, "node")
             if exclude_own:
                 found = found.where("vec_id <> query_id")
             rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
@@ -125,49 +127,60 @@ class NeighbourGraph:
         self, queries: DataFrame, width: int, store: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
         """The final beams. Nodes are numbered in hash order, so the first are a random start."""
-        page = _page("node", self.n_pages)
-        pages = self.nodes.withColumn("page", page).repartition("page").persist()
+        n_pages, beam = self.n_pages, F.col("beam")
+
+        @F.arrow_udf("array<struct<page: long, wanted: array<long>>>")
+        def by_page(wanted: pa.Array) -> pa.Array:
+            return kernels.split_by_page(wanted, n_pages)
+
+        def measure(requests: pa.Table, page: pa.Table) -> pa.Table:
+            return kernels.measure(requests, page, width)
+
+        def entries(distances: Column, nodes: Column, is_new: bool) -> Column:
+            marks = F.array_repeat(F.lit(is_new), F.size(nodes)).alias("is_new")
+            fields = distances.alias("distance"), nodes.alias("node"), marks
+            return F.arrays_zip(*fields).alias("beam")
+
+        pages = self.nodes.withColumn("page", _page("node", n_pages)).repartition("page").persist()
         start = F.sequence(F.lit(0).cast("long"), F.lit(width - 1))
-        steps = queries.withColumns({"links": start, "bound": F.lit(None).cast("double")})
-        by_distance = Window.partitionBy("query_id").orderBy("distance", "node")
-        whole_beam = by_distance.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        verdicts = {
-            "bound": F.max(F.when(F.col("rank") == width, F.col("distance"))).over(whole_beam),
-            "moving": F.max(F.col("is_new") & (F.col("rank") <= width // 4)).over(whole_beam),
-        }
-
-        def measure_page(requests: pa.Table, vectors: pa.Table) -> pa.Table:
-            return measure(requests, vectors, width)
-
-        seen: list[DataFrame] = []
+        steps, kept = queries.withColumns({"links": start, "bound": F.lit(math.inf)}), queries
+        nearest = F.slice(F.sort_array(F.flatten(F.collect_list(beam))), 1, width).alias("beam")
         try:
             while True:
-                asked = _requests(steps, queries, page).groupBy("page").cogroup(pages.groupBy("page"))
-                measured = asked.applyInArrow(measure_page, MEASURE_FIELDS)
+                requests = steps.select("query_id", "query", "bound", F.inline(by_page("links")))
+                asked = requests.groupBy("page").cogroup(pages.groupBy("page"))
+                measured = asked.applyInArrow(measure, kernels.MEASURE_FIELDS)
+                found = measured.select("query_id", entries(F.col("distance"), F.col("node"), True))
+                merged = union_all([kept, found]).groupBy("query_id")
                 beams = store(
-                    union_all([*seen, measured.withColumn("is_new", F.lit(True))])
-                    .repartition("query_id")
-                    .groupBy("query_id", "node")
-                    .agg(F.min("distance").alias("distance"), F.min("is_new").alias("is_new"))
-                    .withColumn("rank", F.row_number().over(by_distance))
-                    .where(F.col("rank") <= width)
-                    .withColumns(verdicts)
+                    merged.agg(F.first("query", ignorenulls=True).alias("query"), nearest)
                 )
-                frontier = beams.where("is_new AND moving")
-                if frontier.isEmpty():
+
+                moving = beams.where(F.array_contains(F.slice(beam["is_new"], 1, width // 4), True))
+                if moving.isEmpty():
                     return beams
-                steps = frontier.join(self.links, "node")
-                seen = [beams.select("query_id", "node", "distance", F.lit(False).alias("is_new"))]
+                steps = self._next_steps(moving, width)
+                kept = beams.withColumn("beam", entries(beam["distance"], beam["node"], False))
         finally:
             pages.unpersist()
 
+    def _next_steps(self, beams: DataFrame, width: int) -> DataFrame:
+        """The ``links`` out of each beam from its new nodes, and its ``bound`` if it is full."""
+        frontier = beams.select("query_id", F.inline("beam")).where("is_new")
+        links = F.flatten(F.collect_list("links")).alias("links")
+        reached = frontier.join(self.links, "node").groupBy("query_id").agg(links)
+        outside, bound = F.array_except("links", "beam.node"), F.get("beam.distance", width - 1)
+        return reached.join(beams, "query_id").withColumns({"links": outside, "bound": bound})
+
 
 def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
     is_single = rows.select(named(vector)).schema[0].dataType.elementType == FloatType()
     values = named(vector).cast("array<float>" if is_single else "array<double>")
     typed = rows.select(named(id_column).cast("long").alias("vec_id"), values.alias("vector"))
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
-    return typed.where(F.isnotnull("vec_id") & is_finite & F.exists("vector", lambda value: value != 0))
+    return typed.where(
+        F.isnotnull("vec_id") & is_finite & F.exists("vector", lambda value: value != 0)
+    )
 
 
 def _page(node: str, n_pages: int) -> Column:
@@ -176,7 +189,9 @@ def _page(node: str, n_pages: int) -> Column:
 
 def _random_edges(nodes: DataFrame, count: int, seed: int) -> DataFrame:
     """Nodes are numbered nearly without gaps. An edge into a gap meets nothing in later joins."""
-    draws = nodes.select("node", F.explode(F.lit(list(range(count))).cast("array<int>")).alias("draw"))
+    draws = nodes.select(
+        "node", F.explode(F.lit(list(range(count))).cast("array<int>")).alias("draw")
+    )
     target = F.pmod(F.xxhash64("node", "draw", F.lit(seed)), F.lit(max(nodes.count(), 1)))
     return draws.select("node", target.alias("neighbour"))
 
@@ -186,7 +201,9 @@ def _reversed(edges: DataFrame, degree: int, seed: int) -> DataFrame:
 
     Spark applies the limit before the shuffle too, so the edges into a hub are never gathered.
     """
-    lottery = Window.partitionBy("neighbour").orderBy(F.hash("node", "neighbour", F.lit(seed)), "node")
+    lottery = Window.partitionBy("neighbour").orderBy(
+        F.hash("node", "neighbour", F.lit(seed)), "node"
+    )
     drawn = edges.withColumn("place", F.row_number().over(lottery)).where(F.col("place") <= degree)
     return drawn.select(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
 
@@ -197,40 +214,43 @@ def _descend(
     """The edges from each ``node`` to every ``neighbour`` that the descent ends with."""
     degree = settings.degree
 
+    def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), _MEMBERS_AT_ONCE):
+                yield kernels.address_members(batch.slice(first, _MEMBERS_AT_ONCE), n_pages)
+
     def introduce(members: pa.Table) -> pa.Table:
-        return local_join(members.sort_by("node"), degree)
+        return kernels.local_join(members, degree, n_pages)
 
-    def merge(lists: pa.Table) -> pa.Table:
-        return merge_lists(lists, degree)
+    def merge(offers: pa.Table) -> pa.Table:
+        return kernels.merge_offers(offers, degree)
 
+    member_fields = kernels.member_fields(nodes.schema["vector"].dataType.simpleString())
     edges, spread = _random_edges(nodes, degree, seed=0), math.inf
-    graph = nodes.sparkSession.createDataFrame([], NEIGHBOUR_FIELDS).limit(0)
+    graph = local_frame(nodes.sparkSession, [], kernels.NEIGHBOUR_FIELDS)
     itself = nodes.select("node", F.col("node").alias("neighbour"))
-    for round_number in itertools.count(1):
-        circles = union_all([edges, _reversed(edges, degree, round_number), itself])
-        members = (
-            circles.select(F.col("node").alias("pivot"), F.col("neighbour").alias("node"))
-            .repartition("node")
-            .groupBy("node", _page("pivot", n_pages).alias("page"))
-            .agg(F.collect_set("pivot").alias("pivots"))
-            .join(nodes, "node")
-            .join(graph.select("node", F.get("distances", degree - 1).alias("radius")), "node", "left")
+    for iteration in itertools.count(1):
+        circles = union_all([edges, _reversed(edges, degree, iteration), itself])
+        radii = graph.select("node", F.get("distances", degree - 1).alias("radius"))
+        members = _pivots_by_member(circles).join(nodes, "node").join(radii, "node", "left")
+        addressed = members.mapInArrow(address, member_fields)
+        offers = addressed.groupBy("page").applyInArrow(introduce, kernels.OFFER_FIELDS)
+        takers = F.array_repeat("node", F.size("neighbours"))
+        held = graph.select(_page("node", n_pages), takers, "neighbours", "distances")
+        graph = store(
+            offers.union(held).groupBy("page").applyInArrow(merge, kernels.NEIGHBOUR_FIELDS)
         )
-        offers = members.groupBy("page").applyInArrow(introduce, NEIGHBOUR_FIELDS)
-        lists = offers.unionByName(graph).withColumn("page", _page("node", n_pages))
-        graph = store(lists.groupBy("page").applyInArrow(merge, NEIGHBOUR_FIELDS))
         edges = graph.select("node", F.explode("neighbours").alias("neighbour"))
 
-        squares = graph.select(F.explode("distances").alias("square")).where(F.col("square") < math.inf)
-        before, spread = spread, squares.agg(F.avg(F.log("square")) / 2).first()[0]
+        squares = graph.select(F.explode("distances").alias("square"))
+        finite = squares.where(F.col("square") < math.inf)
+        before, spread = spread, finite.agg(F.avg(F.log("square")) / 2).first()[0]
         if spread is None or before - spread <= settings.min_gain:
             return edges
 
 
-def _requests(steps: DataFrame, queries: DataFrame, page: Column) -> DataFrame:
-    """One row per query and page, with the query's vector and the distinct nodes it wants there."""
-    links = F.array_distinct(F.flatten(F.collect_list("links"))).alias("links")
-    bound = F.min("bound").alias("bound")
-    reached = steps.repartition("query_id").groupBy("query_id").agg(links, bound)
-    by_page = reached.withColumn("node", F.explode("links")).groupBy("query_id", page.alias("page"))
-    return by_page.agg(F.collect_list("node").alias("wanted"), bound).join(queries, "query_id")
+def _pivots_by_member(circles: DataFrame) -> DataFrame:
+    """The pivots in whose circles each node stands. A hub gets several rows of bounded length."""
+    members = circles.select(F.col("node").alias("pivot"), F.col("neighbour").alias("node"))
+    parts = members.repartition("node").groupBy("node", F.floor(F.col("pivot") / _MAX_PIVOTS))
+    return parts.agg(F.collect_set("pivot").alias("pivots")).select("node", "pivots")
