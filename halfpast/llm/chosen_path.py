@@ -15,8 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfpast.frames import union_all
-from halfpast.llm.columns import broadcast_if_small
+from halfpast.frames import broadcast_if_small, union_all
 from halfpast.llm.components import local_components
 from halfpast.llm.shingles import SKETCH_WORDS, Similarity, agreement, mix
 

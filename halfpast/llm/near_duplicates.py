@@ -15,15 +15,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfpast.frames import broadcast_if_small
 from halfpast.llm.chosen_path import find_suspects
-from halfpast.llm.columns import (
-    broadcast_if_small,
-    map_texts,
-    named,
-    text_of,
-    unused_name,
-    with_fields,
-)
+from halfpast.llm.columns import map_texts, named, text_of, unused_name, with_fields
 from halfpast.llm.set_links import confirmed_components
 from halfpast.llm.shingles import Similarity, sketch
 from halfpast.storage import materialize, scratch_tables
@@ -105,12 +99,16 @@ def _classify(
         full_sets = store(_full_sets(texts, sets.join(suspects, "node", "semi"), similarity, store))
         labels = confirmed_components(suspects, full_sets, similarity, store, sizes.block_shingles)
 
-        labelled = sets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        labelled = sets.join(labels, "node", "left").withColumn(
+            "label", F.coalesce("label", "node")
+        )
         leaders = labelled.groupBy("label").agg(F.min("first")["origin"].alias("leader"))
         led = labelled.select("digest", "label").join(leaders, "label")
         leader = F.coalesce("leader", "origin")
         verdict = leader["doc_id"].alias("component_id"), (leader == F.col("origin")).alias("stays")
-        return materialize(rows.join(led, "digest", "left").select("origin", "n_shingles", *verdict))
+        return materialize(
+            rows.join(led, "digest", "left").select("origin", "n_shingles", *verdict)
+        )
 
 
 def _fingerprints(texts: DataFrame, similarity: Similarity) -> DataFrame:
