@@ -33,6 +33,10 @@ class FileSystem:
     def _path(self, path: str):
         return self._path_type(str(path))
 
+    def uri(self, path: str) -> str:
+        """The path with its scheme, for readers that do not know Hadoop's default file system."""
+        return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from halfpast import cli
-from halfpast.frames import local_frame
+from halfpast.frames import local_frame, trading_days
 from halfpast.jobs.append import GrowingDataset
 from halfpast.jobs.bar_store import BarStore
 from halfpast.jobs.dataset import run_dataset_job
@@ -18,7 +18,7 @@ from halfpast.sources.dataset_files import read_dataset, write_dataset
 from halfpast.sources.partitioned import PartitionedTable
 from halfpast.sources.prediction_files import read_predictions
 from halfpast.storage import shared_folder
-from tests.support import assert_same_rows, bar, column, day, reports_of, run_sql
+from tests.support import assert_same_rows, bar, column, dataset_of, day, reports_of, run_sql
 
 WHOLE_RANGE = ("2024-01-01", "2024-02-29")
 
@@ -118,9 +118,13 @@ def test_appends_need_only_their_own_files_and_survive_a_crash(
     spark, odd_dir, tmp_path, monkeypatch
 ):
     def crash_after_removing_a_day(rows, folder, lags):
-        shutil.rmtree(output / "day=2024-02-14")
+        shutil.rmtree(output / f"day={trading_days(rows)[0]}")
         raise InterruptedError
 
+    def stored_days():
+        targets = read_dataset(spark, str(output)).groupBy("trade_date").agg({"target": "count"})
+        return {date: (n, parts_in(output / f"day={date}")) for date, n in targets.collect()}
+
     files, output = tmp_path / "vendor", tmp_path / "dataset"
     dataset = GrowingDataset(
         spark, inputs.vendor_files(spark, odd_dir, str(files)), str(output), odd_dir
@@ -128,7 +132,7 @@ def test_appends_need_only_their_own_files_and_survive_a_crash(
     dataset.build("2024-01-01", "2024-02-14")
     for earlier in [*files.glob("*/*202401*"), *files.glob("*/*202402[01]*")]:
         shutil.rmtree(earlier)
-    untouched = parts_in(output / "day=2024-01-02")
+    before = stored_days()
     with pytest.raises(ValueError, match="append 2024-02-27 before"):
         dataset.append("2024-02-29")
     with pytest.raises(FileNotFoundError):
@@ -140,7 +144,10 @@ def test_appends_need_only_their_own_files_and_survive_a_crash(
         dataset.append(newest)
     expected = run_sql(jobs_sql.appended_dataset("2024-02-14", "2024-02-27", "2024-02-29"), odd_dir)
     assert_same_rows(pack_lags(read_dataset(spark, str(output))), expected)
-    assert parts_in(output / "day=2024-01-02") == untouched
+    after = stored_days()
+    unfilled = [date for date in before if before[date][0] == after[date][0]]
+    assert 0 < len(unfilled) < len(before)
+    assert all(before[date] == after[date] for date in unfilled)
 
 
 def test_merging_bars_touches_only_their_days_and_can_be_repeated(spark, tmp_path):
