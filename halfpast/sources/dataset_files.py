@@ -64,9 +64,8 @@ def export_day_files(dataset: DataFrame, folder: str) -> None:
     large days than :func:`write_dataset`. A file appears only once it is whole, in the place of
     any earlier one of its day. Other files stay.
     """
-    columns, files = file_columns(LagLayout.of(dataset.columns)), FileSystem(
-        dataset.sparkSession, folder
-    )
+    columns = file_columns(LagLayout.of(dataset.columns))
+    files = FileSystem(dataset.sparkSession, folder)
     rows = dataset.selectExpr(*[column.name for column in columns], "trade_date AS day")
     with files.scratch(f"{folder}/_export", keep_on_failure=False) as scratch:
         writer = _writer_by_day(rows.repartition("day"), columns)

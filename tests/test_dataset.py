@@ -12,10 +12,11 @@ from halfpast.models.hmm import RegimeModel
 from halfpast.operators.cleaning import daily_reports, settle_daily
 from halfpast.operators.dataset import build_dataset, with_market_regime
 from halfpast.operators.lags import pack_lags
+from halfpast.operators.revisions import compare_datasets
 from halfpast.plans import features, inputs, jobs_sql, steps
 from halfpast.settings import DEFAULTS, DatasetSettings
 from halfpast.sources.models import load_regime_models
-from tests.support import assert_same_rows, column, day, run_sql
+from tests.support import assert_same_rows, column, dataset_of, day, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -71,3 +72,20 @@ def test_regimes_land_on_their_own_days_when_the_first_stock_starts_late(spark):
 def test_the_sorted_panel_arrives_in_order(spark, data_dir, many_partitions):
     keys = [(row.stock_id, row.ts) for row in steps.sort_panel(spark, data_dir).collect()]
     assert keys == sorted(keys)
+
+
+def test_builds_are_compared_with_tolerances_and_across_layouts(spark):
+    before = {"ret_t_1": 1.0, "ret_d_20": None, "sample_weight": 1e-9}
+    changes = {
+        "A": {"ret_t_1": 1 + 1e-7},
+        "B": {"ret_t_1": None, "ret_d_20": 2.0, "sample_weight": 2e-9, "market_regime": 0},
+        "D": {},
+    }
+    old = dataset_of(spark, [{"stock_id": stock, **before} for stock in "ABC"]).drop("ret_d_20")
+    new = dataset_of(spark, [{"stock_id": s, **before, **change} for s, change in changes.items()])
+    assert compare_datasets(old, new).drop("trade_date").orderBy("stock_id").collect() == [
+        ("A", "same", 0, 0, 0, False, False, False),
+        ("B", "changed", 1, 1, 0, True, True, False),
+        ("C", "removed", *[None] * 6),
+        ("D", "added", *[None] * 6),
+    ]
