@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import zlib
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from halfpast.llm.pii_patterns import KINDS
 from halfpast.llm.quality import RuleEnsemble
 from halfpast.llm.sampling import in_fold
 from halfpast.llm.shingles import Similarity
-from halfpast.llm.token_files import read_token_files, write_token_files
+from halfpast.llm.token_files import map_token_files, write_token_files
 from halfpast.llm.tokens import with_token_counts
 from halfpast.llm.toxicity import ToxicityScorer
 from halfpast.sources.tables import table_path
@@ -68,7 +70,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = read_corpus_table(spark, data_dir, "pages", "page_id", "url", "html")
     extracted = MainTextExtractor.for_common_layouts().extract(pages)
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
 
 
 def pack_texts(docs: DataFrame) -> DataFrame:
@@ -108,15 +112,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's position, length and checksum, read back from new token files."""
 
-    @F.arrow_udf("long")
-    def checksum(lists: pa.Array) -> pa.Array:
-        sums = [zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in lists]
-        return pa.array(sums, pa.int64())
+    def with_checksums(rows: pa.RecordBatch) -> pa.RecordBatch:
+        ids, offsets = np.asarray(rows["ids"].values, "<i4"), rows["ids"].offsets.to_pylist()
+        sums = [zlib.crc32(ids[start:end]) for start, end in pairwise(offsets)]
+        return rows.drop_columns("ids").append_column("ids_crc32", pa.array(sums, pa.int64()))
 
     folder = new_folder(spark, "tokens")
     write_token_files(read_corpus_table(spark, data_dir, "documents"), folder, END_ID)
-    stored = read_token_files(spark, folder)
-    return stored.select("doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32"))
+    fields = "doc_id long, start long, n_tokens long, ids_crc32 long"
+    return map_token_files(spark, folder, with_checksums, fields)
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,28 +3,39 @@
 A token folder has two tables. ``tokens`` holds one row per document, in shards of ascending ids,
 with the document's offsets inside its shard. ``shards`` holds the position of each shard in the
 whole stream of tokens. It is written last, so an unfinished folder cannot be read.
+
+Tasks write, and read in bulk, through Arrow: Spark's own Parquet code takes one token at a time
+and would cost more than the tokenizer. So the folder must be on a file system that PyArrow opens.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, chain
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfpast.frames import collect_bounded, local_frame
 from halfpast.llm.columns import broadcast_model, chunk_slices, named, text_of
-from halfpast.llm.tokens import ENCODE_BYTES, TextEncoder
+from halfpast.llm.tokens import TextEncoder
+from halfpast.storage import FileSystem
 
 MAX_SHARDS = 1_000_000
 
-_ROW_FIELDS = "doc_id long, start_in_shard long, end_in_shard long, n_tokens long, ids array<int>"
-_SHARD_FIELDS = "shard int, shard_start long, shard_end long"
+_METADATA = ["doc_id", "start_in_shard", "end_in_shard", "n_tokens", "shard"]
+_ROW_FIELDS = ", ".join(f"{name} long" for name in _METADATA) + ", ids array<int>"
+_SHARD_FIELDS = "shard long, shard_start long, shard_end long"
+_ROWS_PER_BATCH = 1024
 
 
 @dataclass(frozen=True)
@@ -32,32 +43,31 @@ class TokenLayout:
     """How the files are encoded and cut. Every page is listed in the page indexes.
 
     ``encoding`` applies to the token ids: a dictionary suits natural text, and deltas suit
-    vocabularies too large for one. Document ids and offsets ascend, and always take deltas.
+    vocabularies too large for one. Document ids and offsets ascend, and always take deltas. A row
+    group ends soon after ``row_group_tokens``, and at ``row_group_rows`` at the latest.
     """
 
     encoding: Literal["dictionary", "delta"] = "dictionary"
-    row_group_bytes: int = 32 << 20
+    row_group_tokens: int = 1 << 22
     row_group_rows: int = 16_384
     page_bytes: int = 256 << 10
     page_rows: int = 128
-    compression: str = "zstd"
+    compression: str = "snappy"
 
-    def writer_options(self) -> dict[str, str]:
+    def writer_options(self) -> dict:
         if self.encoding not in ("dictionary", "delta"):
             raise ValueError(f"unknown token encoding {self.encoding!r}")
-        options = {
+        ids = ["ids.list.element"]
+        by_dictionary, by_delta = (ids, []) if self.encoding == "dictionary" else ([], ids)
+        return {
+            "use_dictionary": by_dictionary,
+            "column_encoding": dict.fromkeys(_METADATA + by_delta, "DELTA_BINARY_PACKED"),
             "compression": self.compression,
-            "parquet.writer.version": "v2",
-            "parquet.enable.dictionary": False,
-            "parquet.enable.dictionary#ids.list.element": self.encoding == "dictionary",
-            "parquet.block.size": self.row_group_bytes,
-            "parquet.block.row.count.limit": self.row_group_rows,
-            "parquet.page.size": self.page_bytes,
-            "parquet.page.row.count.limit": self.page_rows,
-            "parquet.page.size.row.check.min": 1,
-            "parquet.page.size.row.check.max": self.page_rows,
+            "data_page_size": self.page_bytes,
+            "max_rows_per_page": self.page_rows,
+            "write_statistics": _METADATA,
+            "write_page_index": True,
         }
-        return {name: str(value).lower() for name, value in options.items()}
 
 
 def write_token_files(
@@ -76,35 +86,28 @@ def write_token_files(
     written, in the order of a hash of their texts. Other columns are not read, and no rows give
     an empty folder. There are at most as many shards as shuffle partitions.
     """
-    spark = docs.sparkSession
-    encoder = broadcast_model(spark, TextEncoder(tokenizer_path))
-
-    def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        written = 0
-        chunks = (rows[part] for rows in batches for part in chunk_slices(rows["text"], ENCODE_BYTES))
-        for rows in chunks:
-            ids, offsets = encoder.value.encode(rows["text"])
-            ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-            yield pa.record_batch(
-                {
-                    "doc_id": rows["doc_id"],
-                    "start_in_shard": written + offsets[:-1],
-                    "end_in_shard": written + offsets[1:],
-                    "n_tokens": np.diff(offsets),
-                    "ids": pa.ListArray.from_arrays(offsets, ids),
-                }
-            )
-            written += offsets[-1]
+    spark, options = docs.sparkSession, layout.writer_options()
+    encoder, files = broadcast_model(spark, TextEncoder(tokenizer_path)), FileSystem(spark, folder)
+    if any(files.entries(folder)):
+        raise FileExistsError(f"{folder} already holds files")
+    files.make_folder(f"{folder}/tokens")
+    uri = files.uri(f"{folder}/tokens")
+
+    def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = TaskContext.get().partitionId()
+        row_groups = _row_groups(_encoded(batches, encoder.value, end_id, shard), layout)
+        if size := _write_file(row_groups, uri, shard, layout.row_group_rows, options):
+            yield pa.record_batch({"shard": [shard], "size": [size]})
 
     # Texts are sorted before they are encoded: they are smaller, and the sort samples its input.
-    texts = docs.select(named(id_column).cast("long").alias("doc_id"), text_of(text).alias("text"))
+    texts = docs.select(named(id_column).cast("long").alias("doc_id"), named(text).alias("text"))
     keyed = texts.withColumn("tie", F.xxhash64("text"))
     ordered = keyed.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
-    encoded = ordered.mapInArrow(encode_shard, _ROW_FIELDS).withColumn("shard", F.spark_partition_id())
-    encoded.write.options(**layout.writer_options()).parquet(f"{folder}/tokens")
-
-    totals = _rows(spark, folder).groupBy("shard").agg(F.sum("n_tokens"))
-    sizes = dict(sorted(collect_bounded(totals, MAX_SHARDS, "token shards")))
+    valid = ordered.select("doc_id", text_of("text").alias("text"))
+    written = valid.mapInArrow(write_shard, "shard long, size long")
+    if int(spark.conf.get("spark.sql.shuffle.partitions")) > MAX_SHARDS:
+        raise ValueError(f"a token folder holds at most {MAX_SHARDS} shards")
+    sizes = dict(sorted(written.collect()))
     ends = dict(zip(sizes, accumulate(sizes.values()), strict=True))
     shards = [(shard, ends[shard] - size, ends[shard]) for shard, size in sizes.items()]
     local_frame(spark, shards, _SHARD_FIELDS).coalesce(1).write.parquet(f"{folder}/shards")
@@ -123,7 +126,9 @@ def read_token_range(spark: SparkSession, folder: str, start: int, end: int) ->
 
     Only the pages that hold those positions are read.
     """
-    shards = _shards(spark, folder).where((F.col("shard_end") > start) & (F.col("shard_start") < end))
+    shards = _shards(spark, folder).where(
+        (F.col("shard_end") > start) & (F.col("shard_start") < end)
+    )
     touched = sorted(collect_bounded(shards, MAX_SHARDS, "token shards"))
     wanted = F.lit(False)
     if touched and start < end:
@@ -137,11 +142,92 @@ def read_token_range(spark: SparkSession, folder: str, start: int, end: int) ->
     length = F.least(F.col("start") + F.col("n_tokens"), F.lit(end)) - begin
     ids = F.slice("ids", (begin - F.col("start") + 1).cast("int"), length.cast("int"))
     documents = _placed(_rows(spark, folder).where(wanted), shards)
-    return documents.select("doc_id", begin.alias("start"), length.alias("n_tokens"), ids.alias("ids"))
+    return documents.select(
+        "doc_id", begin.alias("start"), length.alias("n_tokens"), ids.alias("ids")
+    )
+
+
+def map_token_files(
+    spark: SparkSession,
+    folder: str,
+    kernel: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """What a kernel makes of batches of all rows of :func:`read_token_files`, a shard to a task."""
+    uri, shards = FileSystem(spark, folder).uri(f"{folder}/tokens"), _shards(spark, folder)
+
+    def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
+            files, directory = _open_folder(uri)
+            with pq.ParquetFile(_shard_path(directory, shard["shard"]), filesystem=files) as file:
+                for rows in file.iter_batches(_ROWS_PER_BATCH, use_threads=False):
+                    start = rows["start_in_shard"].to_numpy() + shard["shard_start"]
+                    kept = rows.select(["doc_id", "n_tokens", "ids"])
+                    yield kernel(kept.add_column(1, "start", pa.array(start)))
+
+    return shards.repartition(max(shards.count(), 1)).mapInArrow(read_shards, schema)
+
+
+def _encoded(
+    batches: Iterable[pa.RecordBatch], encoder: TextEncoder, end_id: int, shard: int
+) -> Iterator[pa.RecordBatch]:
+    written = 0
+    for rows in (batch[part] for batch in batches for part in chunk_slices(batch["text"])):
+        ids, offsets = encoder.encode(rows["text"])
+        ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+        yield pa.record_batch(
+            {
+                "doc_id": rows["doc_id"],
+                "start_in_shard": written + offsets[:-1],
+                "end_in_shard": written + offsets[1:],
+                "n_tokens": np.diff(offsets),
+                "shard": np.full(len(rows), shard),
+                "ids": pa.ListArray.from_arrays(offsets, ids),
+            }
+        )
+        written += offsets[-1]
+
+
+def _row_groups(batches: Iterable[pa.RecordBatch], layout: TokenLayout) -> Iterator[pa.Table]:
+    waiting, n_tokens = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        n_tokens += len(batch["ids"].values)
+        if n_tokens >= layout.row_group_tokens:
+            yield pa.Table.from_batches(waiting)
+            waiting, n_tokens = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _write_file(
+    row_groups: Iterator[pa.Table], uri: str, shard: int, max_rows: int, options: dict
+) -> int:
+    """Write a shard, unless it is empty, and return its number of tokens.
+
+    The file is hidden until it is whole. A task that runs again writes the same file again.
+    """
+    if (first := next(row_groups, None)) is None:
+        return 0
+    files, directory = _open_folder(uri)
+    unfinished = f"{directory}/_{uuid.uuid4().hex}"
+    with pq.ParquetWriter(unfinished, first.schema, files, **options) as writer:
+        for rows in chain([first], row_groups):
+            writer.write_table(rows, max_rows)
+    files.move(unfinished, _shard_path(directory, shard))
+    return rows["end_in_shard"][-1].as_py()
+
+
+def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
+def _shard_path(directory: str, shard: int) -> str:
+    return f"{directory}/part-{shard:06}.parquet"
 
 
 def _rows(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(f"{_ROW_FIELDS}, shard int").parquet(f"{folder}/tokens")
+    return spark.read.schema(_ROW_FIELDS).parquet(f"{folder}/tokens")
 
 
 def _shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,37 +1,38 @@
-"""Encode texts with a ready-made tokenizer, asking it only once about words that come again."""
+"""Encode texts with a ready-made tokenizer, and remember the words that come again."""
 
 from __future__ import annotations
 
 import os
 import re
-from array import array
-from itertools import pairwise
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from halfpast.llm.columns import broadcast_model, chunk_slices, text_of
+from halfpast.llm.piece_cache import PieceCache, Ragged, gather
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# The more text is encoded at once, the more of its words repeat.
-ENCODE_BYTES = 4 << 20
+_PIECES_PER_CALL, _WORDS_PER_RUN = 512, 64
 
-# Together these bound the memory of a worker's cache to about 100 MB.
-_MAX_CACHED_PIECES, _MAX_CACHED_BYTES = 600_000, 32
-_PIECES_PER_CALL = 256
+# Latin-1 letters, perhaps after a space. A byte-level tokenizer does not split them.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+
+# How a byte-level vocabulary spells the byte 0.
+_NUL_SYMBOL = "\u0100"
 
 
 class TextEncoder:
     """Gives exactly the ids of a ``tokenizers`` file, without padding or truncation.
 
     A plain byte-level tokenizer never merges across the end of a word. Its texts are cut there,
-    and each distinct piece is encoded once. A text that spells an added token is encoded whole, and
-    so is every text under any other tokenizer.
+    and the pieces are cached. A text that spells an added token is encoded whole, and so is every
+    text under any other tokenizer.
     """
 
     def __init__(self, path: str | None = None) -> None:
@@ -41,48 +42,42 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._by_word = _keeps_words_apart(self._tokenizer)
+        self._merger = _bare_merger(self._tokenizer) if self._by_word else None
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._added = "|".join(re.escape(token.content) for token in added)
-        self._known: dict[bytes, bytes] = {}
+        self._cache = PieceCache()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some non-null texts end to end, and the offsets that bound each text's."""
         _, offsets, data = pa.concat_arrays([texts.cast(pa.binary())]).buffers()
         bounds = np.frombuffer(offsets, np.int32, len(texts) + 1)
-        is_cut = np.zeros(bounds[-1] + 1, bool)
+        data = np.frombuffer(data or b"", np.uint8, bounds[-1])
+        is_cut = np.zeros(len(data) + 1, bool)
         if self._by_word and bounds[-1]:
-            is_cut[1:-1] = _word_ends(np.frombuffer(data, np.uint8, bounds[-1]))
+            is_cut[1:-1] = _word_ends(data)
         if self._added:
             for whole in np.flatnonzero(pc.match_substring_regex(texts, self._added)):
                 is_cut[bounds[whole] : bounds[whole + 1]] = False
         is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut).astype(np.int32)
-
-        pieces = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), data])
-        coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        _, offsets, data = pa.array(self._lookup(distinct), pa.binary()).take(coded.indices).buffers()
-        ends = np.frombuffer(offsets, np.int32, len(cuts))[np.searchsorted(cuts, bounds)] // 4
-        return np.frombuffer(data or b"", np.int32, ends[-1]), ends.astype(np.int64)
-
-    def _lookup(self, pieces: list[bytes]) -> list[bytes]:
-        """The ids of each piece, packed as 32-bit numbers."""
-        found = list(map(self._known.get, pieces))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(new), _PIECES_PER_CALL):
-            places = new[first : first + _PIECES_PER_CALL]
-            encoded = self._tokenize([pieces[place].decode() for place in places])
-            for place, ids in zip(places, encoded, strict=True):
-                found[place] = ids
-                if len(pieces[place]) <= _MAX_CACHED_BYTES and len(self._known) < _MAX_CACHED_PIECES:
-                    self._known[pieces[place]] = ids
-        return found
-
-    def _tokenize(self, pieces: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoded.word_ids, np.intp), minlength=len(pieces))
-        packed, ends = array("i", encoded.ids).tobytes(), (4 * counts.cumsum()).tolist()
-        return [packed[start:end] for start, end in pairwise([0, *ends])]
+        cuts = np.flatnonzero(is_cut)
+        ids, counts = self._cache.lookup(data, cuts, self._tokenize)
+        return ids, np.append(0, counts.cumsum())[np.searchsorted(cuts, bounds)]
+
+    def _tokenize(self, pieces: pa.Array) -> Ragged:
+        """Encode pieces apart from each other."""
+        is_plain = np.asarray(pc.match_substring_regex(pieces, _PLAIN_WORD)) & bool(self._merger)
+        plain, others = (
+            _groups(np.asarray(pieces.filter(chosen)).tolist(), _PIECES_PER_CALL)
+            for chosen in (is_plain, ~is_plain)
+        )
+        parts = [
+            Ragged(np.zeros(0, np.int32), np.zeros(0, np.int64)),
+            *(_encode_joined(self._merger, group) for group in plain),
+            *(_encode_apart(self._tokenizer, group) for group in others),
+        ]
+        ids, counts = map(np.concatenate, zip(*parts, strict=True))
+        places = np.where(is_plain, is_plain.cumsum(), is_plain.sum() + (~is_plain).cumsum()) - 1
+        return gather(ids, (counts.cumsum() - counts)[places], counts[places])
 
 
 def with_token_counts(
@@ -93,12 +88,30 @@ def with_token_counts(
 
     @F.arrow_udf("long")
     def count_tokens(texts: pa.Array) -> pa.Array:
-        chunks = (encoder.value.encode(texts[part]) for part in chunk_slices(texts, ENCODE_BYTES))
+        chunks = (encoder.value.encode(texts[part]) for part in chunk_slices(texts))
         return pa.array(np.concatenate([np.diff(offsets) + 1 for _, offsets in chunks]))
 
     return docs.withColumn("n_tokens", count_tokens(text_of(text)))
 
 
+def _encode_apart(tokenizer: Tokenizer, pieces: list[str]) -> Ragged:
+    encoded = tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+    counts = np.bincount(np.array(encoded.word_ids, np.intp), minlength=len(pieces))
+    return Ragged(np.int32(encoded.ids), counts)
+
+
+def _encode_joined(merger: Tokenizer, words: list[str]) -> Ragged:
+    """Encode words in runs joined by a byte that merges with nothing, at half the cost."""
+    runs = ["\0".join([*group, ""]) for group in _groups(words, _WORDS_PER_RUN)]
+    ids = np.int32(merger.encode(runs, is_pretokenized=True, add_special_tokens=False).ids)
+    is_joint = ids == merger.token_to_id(_NUL_SYMBOL)
+    return Ragged(ids[~is_joint], np.diff(np.flatnonzero(is_joint), prepend=-1) - 1)
+
+
+def _groups(pieces: list[str], size: int) -> Iterator[list[str]]:
+    return (pieces[first : first + size] for first in range(0, len(pieces), size))
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """For each two neighbouring bytes of UTF-8, whether no token can hold both.
 
@@ -120,3 +133,19 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
     )
+
+
+def _bare_merger(tokenizer: Tokenizer) -> Tokenizer | None:
+    """The tokenizer's merges without its splitting, if they surely treat joined words alike."""
+    model, added = tokenizer.model, tokenizer.get_added_tokens_decoder().values()
+    extras = "dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"
+    if (
+        not isinstance(model, models.BPE)
+        or any(getattr(model, name) for name in extras)
+        or any(re.match(_PLAIN_WORD, token.content) for token in added)
+        or [token for token in tokenizer.get_vocab() if _NUL_SYMBOL in token] != [_NUL_SYMBOL]
+    ):
+        return None
+    merger = Tokenizer(model)
+    merger.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    return merger

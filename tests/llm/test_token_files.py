@@ -51,6 +51,15 @@ def test_piecewise_encoding_equals_the_tokenizer(name):
     compare()
 
 
+def test_a_tiny_cache_gives_the_same_ids(ids_of, monkeypatch):
+    monkeypatch.setattr("halfpast.llm.piece_cache._SLOT_BITS", 3)
+    monkeypatch.setattr("halfpast.llm.piece_cache._MAX_IDS", 300)
+    encoder = TextEncoder(tokenizer_path())
+    for seed in range(12):
+        text = " ".join([prose(30, seed // 3), *("a" * size for size in range(12, 19))])
+        assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)[:-1]
+
+
 @pytest.mark.parametrize(
     ("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
 )
@@ -62,7 +71,7 @@ def test_layout_and_ranges(spark, tmp_path, ids_of, many_partitions, encoding, s
     files = [pq.read_metadata(path) for path in (tmp_path / "tokens").glob("*.parquet")]
     groups = [file.row_group(number) for file in files for number in range(file.num_row_groups)]
     assert len(files) > 1 and max(group.num_rows for group in groups) == 20
-    doc_ids, tokens = groups[0].column(0), groups[0].column(4)
+    doc_ids, tokens = groups[0].column(0), groups[0].column(5)
     assert "DELTA_BINARY_PACKED" in doc_ids.encodings and stored_as in tokens.encodings
     assert doc_ids.has_column_index and tokens.has_offset_index
 
