@@ -61,7 +61,7 @@ class MainTextExtractor:
 
     @classmethod
     def from_examples(
-        cls, examples: Iterable[tuple[str, str]], n_trees: int = 60, depth: int = 5
+        cls, examples: Iterable[tuple[str, str]], n_trees: int = 70, depth: int = 6
     ) -> MainTextExtractor:
         """Learn from pairs of HTML and main text. Without any, nothing is ever extracted."""
         pages, is_main = [], []

@@ -69,8 +69,8 @@ class _Page:
         self.lines: list[str] = []
 
     def html(self) -> str:
-        if self._chance(0.05):
-            return self._article()
+        if self._chance(0.15):
+            return self._some(0.3, "menu") + self._article(is_bare=self._chance(0.5))
         top = self._some(0.6, "header", "menu") + self._some(0.3, "notice", "advert")
         middle = self._some(0.12, *_AROUND) + (self._article() if self._chance(0.97) else "")
         middle += self._some(0.4, "comments") + self._some(0.15, *_AROUND)
@@ -84,18 +84,19 @@ class _Page:
         page = top + middle + self._some(0.8, "footer") + self._some(0.15, "notice")
         return self._marked("wrapper", page) if self._chance(0.25) else page
 
-    def _article(self) -> str:
+    def _article(self, is_bare: bool = False) -> str:
         heading = "h2" if self._chance(0.7 if self._has_site_headline else 0.1) else "h1"
         title = self._prose(heading, 7) if self._chance(0.9) else ""
         if "<h1>" in title and self._chance(0.2):
             title = self._marked("title", title)
         body = self._paragraph()
-        for _ in range(self._random.choice((0, 1, 2, 4, 6, 9, 14, 30))):
+        length = 200 if self._chance(0.03) else self._random.choice((0, 1, 2, 4, 6, 9, 14, 30))
+        for _ in range(length):
             body += self._paragraph() if self._chance(self._plainness) else self._insert()
         if self._chance(0.3):
             body = self._marked("body", body)
         article = title + body + self._some(0.1, "share", "comments", "footer")
-        return self._marked("article", article) if self._chance(0.9) else article
+        return article if is_bare or self._chance(0.05) else self._marked("article", article)
 
     def _paragraph(self) -> str:
         return self._paragraph_markup.format(self._prose("span", self._paragraph_words))
