@@ -13,15 +13,19 @@ def connected_components(links: DataFrame, store: Callable[[DataFrame], DataFram
     """The smallest node of each ``node``'s component as its ``label``, from pairs of nodes.
 
     The smallest nodes themselves have no row. Large-star and small-star steps alternate (Kiveris
-    et al., 2014), which takes few rounds even on long chains. Both are an aggregate and a join,
-    so no neighbourhood is gathered. ``store`` cuts the lineage of each round.
+    et al., 2014), which takes few passes even on long chains. Both are an aggregate and a join,
+    so no neighbourhood is gathered. ``store`` cuts the lineage of each pass.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("label"))
     edges = store(edges.where("node <> label"))
     while True:
-        lifted = edges.join(_lowest(edges).withColumnRenamed("node", "label"), "label", "left").select(
-            "node", F.coalesce("lowest", "label").alias("label"), F.isnotnull("lowest").alias("moved")
+        # Adaptive execution splits the edges of a hub only if the other side is shuffled anew.
+        parents = _lowest(edges).withColumnRenamed("node", "label").hint("rebalance")
+        lifted = edges.join(parents, "label", "left").select(
+            "node",
+            F.coalesce("lowest", "label").alias("label"),
+            F.isnotnull("lowest").alias("moved"),
         )
         is_lowest = F.col("label") == F.col("lowest")
         starred = lifted.join(_lowest(lifted), "node").select(

@@ -102,7 +102,7 @@ def _classify(
         labelled = sets.join(labels, "node", "left").withColumn(
             "label", F.coalesce("label", "node")
         )
-        leaders = labelled.groupBy("label").agg(F.min("first")["origin"].alias("leader"))
+        leaders = store(labelled.groupBy("label").agg(F.min("first")["origin"].alias("leader")))
         led = labelled.select("digest", "label").join(leaders, "label")
         leader = F.coalesce("leader", "origin")
         verdict = leader["doc_id"].alias("component_id"), (leader == F.col("origin")).alias("stays")

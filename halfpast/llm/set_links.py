@@ -30,11 +30,12 @@ def confirmed_components(
     Then every pair of a group that could still join two components is checked, block by block.
     """
     labels = connected_components(_partner_links(suspects, sets, similarity), store)
+    weights = sets.select("node", F.greatest("n_shingles", F.lit(_MIN_WEIGHT)).alias("weight"))
     members = store(
         suspects.select("group", "node")
         .repartition("node")
         .distinct()
-        .join(sets.select("node", F.greatest("n_shingles", F.lit(_MIN_WEIGHT)).alias("weight")), "node")
+        .join(weights, "node")
         .join(labels, "node", "left")
         .withColumn("label", F.coalesce("label", "node"))
     )
@@ -42,7 +43,8 @@ def confirmed_components(
     def compare(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         return _tile_links(tile, key[1].as_py(), key[2].as_py(), similarity)
 
-    tiles = _tiles(members, block_shingles).join(sets.select("node", "shingles"), "node")
+    tiles = _tiles(members, store(_block_plans(members, block_shingles)))
+    tiles = tiles.join(sets.select("node", "shingles"), "node")
     bridges = tiles.groupBy("group", "low", "high").applyInArrow(compare, "node long, label long")
     return connected_components(labels.unionByName(bridges), store)
 
@@ -59,11 +61,8 @@ def _partner_links(suspects: DataFrame, sets: DataFrame, similarity: Similarity)
     return measured.where(is_link).select("node", "partner")
 
 
-def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Send the members of groups with several components to pairs of blocks, ``low`` and ``high``.
-
-    A group's largest component fills the last blocks, which need not meet each other.
-    """
+def _block_plans(members: DataFrame, block_shingles: int) -> DataFrame:
+    """For each group with several components, how many blocks the largest and the others fill."""
     parts = members.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
     largest = F.max(F.struct("weight", "label"))
     plans = parts.groupBy("group").agg(
@@ -71,11 +70,20 @@ def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
         F.ceil(largest["weight"] / block_shingles).alias("n_main"),
         F.ceil((F.sum("weight") - largest["weight"]) / block_shingles).alias("n_other"),
     )
+    return plans.where("n_other > 0")
+
+
+def _tiles(members: DataFrame, plans: DataFrame) -> DataFrame:
+    """Send members to the pairs of blocks, ``low`` and ``high``, that their own block is part of.
+
+    A group's largest component fills the last blocks, which need not meet each other. The plans
+    are a stored table, so that adaptive execution can split a huge group when it joins them.
+    """
     n_main, n_other, spread = F.col("n_main"), F.col("n_other"), F.xxhash64("node")
     is_main = F.col("label") == F.col("main_label")
     block = F.when(is_main, n_other + F.pmod(spread, n_main)).otherwise(F.pmod(spread, n_other))
     n_met = F.when(is_main, n_other).otherwise(n_other + n_main)
-    placed = members.join(plans.where(n_other > 0), "group").withColumn("block", block)
+    placed = members.join(plans, "group").withColumn("block", block)
     meeting = placed.withColumn("met", F.explode(F.sequence(F.lit(0), n_met - 1)))
     tile = F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high")
     return meeting.select("group", *tile, "block", "node", "label")
