@@ -69,9 +69,9 @@ def drop_near_duplicates(
     Of rows that repeat both id and text only one stays, even if the text has no words.
     """
     rows = _classify(docs, similarity, sizes, id_column, text)
-    verdicts = rows.groupBy("origin", "stays").count().where("count > 1 OR NOT stays")
+    outcomes = rows.groupBy("origin", "stays").count().where("count > 1 OR NOT stays")
     key = unused_name(docs, "origin")
-    affected = materialize(verdicts.select(F.col("origin").alias(key), "stays"))
+    affected = materialize(outcomes.select(F.col("origin").alias(key), "stays"))
 
     keyed = docs.withColumn(key, _origin(id_column, text))
     kept = keyed.join(broadcast_if_small(affected.select(key)), key, "anti")
@@ -105,9 +105,9 @@ def _classify(
         leaders = store(labelled.groupBy("label").agg(F.min("first")["origin"].alias("leader")))
         led = labelled.select("digest", "label").join(leaders, "label")
         leader = F.coalesce("leader", "origin")
-        verdict = leader["doc_id"].alias("component_id"), (leader == F.col("origin")).alias("stays")
+        outcome = leader["doc_id"].alias("component_id"), (leader == F.col("origin")).alias("stays")
         return materialize(
-            rows.join(led, "digest", "left").select("origin", "n_shingles", *verdict)
+            rows.join(led, "digest", "left").select("origin", "n_shingles", *outcome)
         )
 
 
