@@ -125,6 +125,16 @@ def measure(requests: pa.Table, page: pa.Table, width: int) -> pa.Table:
     )
 
 
+def least_distances(nodes: pa.RecordBatch, queries: np.ndarray, count: int) -> pa.RecordBatch:
+    """Each query's ``count`` smallest distances to some nodes, by comparing it with them all."""
+    vectors = _matrix(nodes["vector"]).astype(np.float64)
+    remoteness = np.einsum("ij,ij->i", vectors, vectors) - 2 * queries @ vectors.T
+    nearest = np.argpartition(remoteness, min(count, len(vectors)) - 1)[:, :count]
+    distances = np.linalg.norm(vectors[nearest] - queries[:, None], axis=2)
+    probes = np.repeat(np.arange(len(queries)), nearest.shape[1])
+    return pa.record_batch({"probe": probes, "distance": distances.ravel()})
+
+
 def _values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
 

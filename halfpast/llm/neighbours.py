@@ -13,6 +13,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -92,6 +93,8 @@ class NeighbourGraph:
         k: int = 10,
         *,
         width: int = 192,
+        min_recall: float = 0.95,
+        n_probes: int = 200,
         exclude_own: bool = True,
         id_column: str = "vec_id",
         vector: str = "embedding",
@@ -99,19 +102,25 @@ class NeighbourGraph:
         """The ``k`` nearest rows found: ``query_id``, ``rank``, ``vec_id`` and ``distance``.
 
         Each query keeps a beam of the ``width`` nearest nodes seen and follows all their links,
-        until a step brings nothing new into the beam's best quarter. Distances are Euclidean, in
-        double precision, and ties go to the smaller id. With ``exclude_own``, rows that have the
-        query's id are left out. Queries that could not be indexed get no rows, and of several
-        vectors under one query id the least counts.
+        until a step brings nothing new into the beam's best quarter. The recall is then measured
+        against brute force on ``n_probes`` of the queries. Below ``min_recall``, the whole search
+        runs again with twice the width, so the recall holds as the table grows.
+
+        Distances are Euclidean, in double precision, and ties go to the smaller id. With
+        ``exclude_own``, rows that have the query's id are left out. Queries that could not be
+        indexed get no rows, nor do any on an empty graph. Of several vectors under one query id
+        the least counts. Other columns are not read.
         """
-        if k < 1:
-            raise ValueError("k must be positive")
+        if k < 1 or min_recall > 1:
+            raise ValueError("k must be positive, and no recall exceeds 1")
         asked = _usable(queries, id_column, vector).where(F.size("vector") == self.dimension)
-        unique = asked.groupBy(F.col("vec_id").alias("query_id")).agg(
-            F.min("vector").alias("query")
-        )
+        by_query = asked.groupBy(F.col("vec_id").alias("query_id"))
         with scratch_tables(queries.sparkSession) as store:
-            beams = self._walk(store(unique), max(width, 4 * (k + 1)), store)
+            unique = store(by_query.agg(F.min("vector").alias("query")))
+            for doublings in itertools.count():
+                beams = self._walk(unique, max(width, 4 * (k + 1)) << doublings, store)
+                if self._recall(beams, k + exclude_own, n_probes) >= min_recall:
+                    break
             # Of the rows that share a vector, no query can need more than its k and its own.
             by_id = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
             placed = self.members.distinct().withColumn("place", by_id)
@@ -164,6 +173,26 @@ class NeighbourGraph:
         finally:
             pages.unpersist()
 
+    def _recall(self, beams: DataFrame, count: int, n_probes: int) -> float:
+        """The share of their ``count`` truly nearest nodes that some random beams hold."""
+        chosen = beams.orderBy(F.xxhash64("query_id")).limit(n_probes)
+        probes = chosen.select("query", F.slice("beam.distance", 1, count).alias("found")).collect()
+        if not probes:
+            return 1.0
+        queries = np.array([probe.query for probe in probes])
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (kernels.least_distances(batch, queries, count) for batch in batches)
+
+        rank = F.row_number().over(Window.partitionBy("probe").orderBy("distance"))
+        exact = self.nodes.mapInArrow(compare, "probe long, distance double")
+        nearest = exact.withColumn("rank", rank).where(F.col("rank") <= count)
+        radii = nearest.groupBy("probe").agg(F.max("distance"), F.count("*")).collect()
+        hits = [
+            found <= radius * (1 + 1e-9) for at, radius, _ in radii for found in probes[at].found
+        ]
+        return sum(hits) / sum(n_true for _, _, n_true in radii)
+
     def _next_steps(self, beams: DataFrame, width: int) -> DataFrame:
         """The ``links`` out of each beam from its new nodes, and its ``bound`` if it is full."""
         frontier = beams.select("query_id", F.inline("beam")).where("is_new")
@@ -197,7 +226,7 @@ def _random_edges(nodes: DataFrame, count: int, seed: int) -> DataFrame:
 
 
 def _reversed(edges: DataFrame, degree: int, seed: int) -> DataFrame:
-    """Turn round a random ``degree`` of the edges into each node, as NN-descent prescribes.
+    """Reverse a random ``degree`` of the edges into each node, as NN-descent prescribes.
 
     Spark applies the limit before the shuffle too, so the edges into a hub are never gathered.
     """

@@ -38,6 +38,14 @@ def test_clusters_and_a_mass_of_copies_over_several_pages(spark):
     assert sorted(found[found.query_id == 0].vec_id) == list(range(3, 33, 3))
 
 
+def test_a_poor_graph_is_searched_more_widely_until_the_recall_holds(spark):
+    vectors = np.random.default_rng(5).normal(size=(500, 32))
+    rows = local_frame(spark, enumerate(vectors.tolist()), VECTORS)
+    graph, asked = NeighbourGraph.build(rows, GraphSettings(2, 2, min_gain=1)), rows.limit(20)
+    assert recall(graph.search(asked, width=1, min_recall=0).toPandas(), vectors, 20) < 0.9
+    assert recall(graph.search(asked, width=1).toPandas(), vectors, 20) > 0.94
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [-inf, 1.0], [1.0, 1.0, 1.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (None, [1.0, 1.0])]
