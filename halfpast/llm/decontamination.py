@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfpast.frames import union_all
 from halfpast.llm.columns import (
     broadcast_model,
     code_points,
@@ -25,19 +26,23 @@ from halfpast.llm.columns import (
     unused_name,
     with_fields,
 )
-from halfpast.storage import materialize
+from halfpast.storage import materialize, scratch_tables
 
 WINDOW_WORDS = 10
 
 # An automaton takes about a hundred times the memory of its benchmark text.
 MAX_BENCHMARK_BYTES = 4 << 20
 
+# Items are cut into overlapping passages of so many windows, which can go to different parts.
+_PASSAGE_WINDOWS = 256
+
 _FIELDS = (
     "n_words long, n_hit long, item_ids array<string>, "
     "hits array<struct<first_word: long, end_word: long, start: long, end: long>>"
 )
 _IN_WORD = np.array([code > 127 or chr(code).isalnum() for code in range(256)])
 _NORMALISE = bytes(code if _IN_WORD[code] else ord(" ") for code in range(256)).lower()
+_SEPARATORS = r"[\x00-\x7F&&[^0-9A-Za-z]]+"
 _OTHER_WORD = "\x01"
 
 
@@ -98,12 +103,22 @@ def find_contamination(
     sorted as strings; an item with a null id hits but is not listed. A null text has no words.
 
     The automaton is broadcast and the corpus is not shuffled. A benchmark of more than
-    ``max_benchmark_bytes`` is matched in parts of about that size, with the same result, at the
-    cost of writing the corpus once between two parts.
+    ``max_benchmark_bytes``, even in a single item, is matched in parts of about that size with the
+    same result. Each further part reads the corpus once more and stores only its hits, which are
+    joined to the corpus at the end.
     """
-    items = _items(benchmark, item_id, item_texts)
-    rows, found, working = _scan(docs, items, text, window, max_benchmark_bytes)
-    return with_fields(rows, found).drop(working)
+    if min(window, max_benchmark_bytes) < 1:
+        raise ValueError("window and max_benchmark_bytes must be positive")
+    passages = _passages(benchmark, item_id, item_texts, window)
+    *others, last = _parts(passages, max_benchmark_bytes)
+    if not others:
+        return with_fields(docs, _findings(last, window, text_of(text)))
+
+    key, earlier = (unused_name(docs, name) for name in ("text_digest", "earlier_findings"))
+    hits = _hits_by_digest(docs.select(text_of(text).alias("text")), others, window)
+    keyed = docs.withColumn(key, _digest(text_of(text))).join(hits.toDF(key, earlier), key, "left")
+    found = _findings(last, window, text_of(text), F.col(earlier))
+    return with_fields(keyed, found).drop(key, earlier)
 
 
 def drop_contaminated(
@@ -114,34 +129,56 @@ def drop_contaminated(
     return find_contamination(wrapped, benchmark, **options).where("n_hit = 0").select("row.*")
 
 
-def _items(benchmark: DataFrame, item_id: str, item_texts: Sequence[str]) -> DataFrame:
-    texts = F.explode(F.array(*map(text_of, item_texts))).alias("text")
-    return benchmark.select(named(item_id).cast("string").alias("item_id"), texts).distinct()
+def _passages(
+    benchmark: DataFrame, item_id: str, item_texts: Sequence[str], window: int
+) -> DataFrame:
+    """Each ``item_id`` with short texts that together have exactly the item's windows."""
+    split = [F.array_remove(F.split(text_of(name), _SEPARATORS), "") for name in item_texts]
+    items = benchmark.select(
+        named(item_id).cast("string").alias("item_id"), F.explode(F.array(*split)).alias("words")
+    )
+    last_start = F.greatest(F.size("words") - window + 1, F.lit(1))
+    texts = F.transform(
+        F.sequence(F.lit(1), last_start, F.lit(_PASSAGE_WINDOWS)),
+        lambda start: F.array_join(F.slice("words", start, _PASSAGE_WINDOWS + window - 1), " "),
+    )
+    return items.select("item_id", F.explode(texts).alias("text")).distinct()
+
+
+def _parts(passages: DataFrame, max_bytes: int) -> list[DataFrame]:
+    """The passages dealt by hash into as few parts as hold about ``max_bytes`` each."""
+    size = F.octet_length(F.concat_ws(" ", "item_id", "text"))
+    total, n_passages = passages.agg(F.sum(size), F.count("*")).first()
+    n_parts = min(math.ceil((total or 0) / max_bytes), n_passages)
+    if n_parts <= 1:
+        return [passages]
+    stored, part = materialize(passages), F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
+    return [stored.where(part == number) for number in range(n_parts)]
 
 
-def _scan(
-    docs: DataFrame, items: DataFrame, text: str, window: int, max_bytes: int
-) -> tuple[DataFrame, Column, str]:
-    """Rows, the column of their findings, and the name of a working column that they may have."""
-    if window < 1:
-        raise ValueError("a window holds at least one word")
-    size = F.octet_length(F.concat_ws(" ", "item_id", "text"))
-    total, largest = items.agg(F.sum(size), F.max(size)).first()
-    if (largest or 0) > max_bytes:
-        raise ValueError(f"one benchmark item has {largest} bytes; raise max_benchmark_bytes")
-    n_parts = math.ceil((total or 1) / max_bytes)
-    working = unused_name(docs, "earlier_findings")
-
-    def findings(part: int, *earlier: Column) -> Column:
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part)
-        matcher = broadcast_model(docs.sparkSession, BenchmarkMatcher(chosen.collect(), window))
-        return map_texts(lambda *row: matcher.value.scan(*row), _FIELDS, text_of(text), *earlier)
-
-    found = findings(0)
-    for part in range(1, n_parts):
-        docs = materialize(docs.withColumn(working, found))
-        found = findings(part, F.col(working))
-    return docs, found, working
+def _findings(part: DataFrame, window: int, text: Column, *earlier: Column) -> Column:
+    matcher = broadcast_model(part.sparkSession, BenchmarkMatcher(part.collect(), window))
+    return map_texts(lambda *row: matcher.value.scan(*row), _FIELDS, text, *earlier)
+
+
+def _hits_by_digest(texts: DataFrame, parts: list[DataFrame], window: int) -> DataFrame:
+    """The digest of each text that some part hits, and what the parts found in it.
+
+    Copies are reduced to one row before the shuffle, so a text gathers at most one row per part.
+    """
+
+    def hit_by(part: DataFrame) -> DataFrame:
+        found = with_fields(texts, _findings(part, window, F.col("text"))).where("n_hit > 0")
+        return found.select(_digest(F.col("text")).alias("digest"), "item_ids", "hits").distinct()
+
+    lists = [F.flatten(F.collect_list(name)).alias(name) for name in ("item_ids", "hits")]
+    with scratch_tables(texts.sparkSession) as store:
+        hits = union_all(store(hit_by(part)) for part in parts)
+        return materialize(hits.groupBy("digest").agg(F.struct(*lists).alias("findings")))
+
+
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
 
 
 def _words(text: str) -> list[bytes]:

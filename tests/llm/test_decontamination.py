@@ -52,6 +52,33 @@ def test_questions_and_answers_give_the_same_hits_in_one_part_or_many(spark):
     assert whole[0].hits == [(1, 16, 4, len(whole[0].text) - len(". more"))]
 
 
+def test_an_item_larger_than_a_part_keeps_every_window_and_gains_none(spark):
+    item = prose(1_033, 7).split()
+    texts = [" ".join(item[start : start + 10]) for start in range(len(item))]
+    benchmark = local_frame(spark, [(1, " ".join(item))], ITEMS)
+    found = find_contamination(documents(spark, texts), benchmark, max_benchmark_bytes=3_000)
+    assert [row.n_hit for row in found.orderBy("doc_id").collect()] == [10] * 1_024 + [0] * 9
+
+
+def test_items_are_cut_at_the_characters_that_part_the_words_of_documents(spark):
+    texts = [f"x{code}{chr(code)}Y" for code in (*range(130), 0xA0, 0x2028, 0x1F600)]
+    found = find_contamination(documents(spark, texts), local_frame(spark, enumerate(texts), ITEMS))
+    assert all(row.item_ids == [str(row.doc_id)] for row in found.collect())
+
+
+def test_odd_rows_get_the_same_hits_in_one_part_or_many(spark):
+    docs = odd_documents(spark, "hits", "text_digest", "earlier_findings")
+    ending = ODD_ROWS[3][1].split()[-40:]
+    items = [(start, " ".join(ending[start : start + 12])) for start in range(0, 28, 4)]
+    benchmark = local_frame(spark, [*items, (1, None), (None, "the same"), (2, "an id")], ITEMS)
+    whole, in_parts = (
+        sorted(find_contamination(docs, benchmark, **options).collect(), key=repr)
+        for options in ({}, {"max_benchmark_bytes": 250})
+    )
+    assert whole == in_parts
+    assert sorted(row.n_hit for row in whole) == [0, 0, 0, 2, 2, 2, 36]
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = odd_documents(spark, "n_hit", "row", "earlier_findings")
     ending = " ".join(ODD_ROWS[3][1].split()[-10:])
