@@ -2,6 +2,7 @@
 
 Patterns find the standard spellings. A character-level tagger reads every whole text as well and
 adds what they miss: national phone numbers, disguised addresses, and numbers that run together.
+From labelled spans it also learns kinds that have no pattern, such as names or account numbers.
 """
 
 from __future__ import annotations
@@ -18,12 +19,16 @@ from halfpast.llm.pii_patterns import KINDS, is_valid, pattern_spans
 from halfpast.llm.sampling import balanced_sample, collect_sample
 from halfpast.llm.tagger import Span, Tagger
 
+# A kind takes two tags, and a tag one byte.
+MAX_KINDS = 127
+
 
 @dataclass(frozen=True)
 class PiiDetector:
-    """The patterns together with a trained tagger."""
+    """The patterns together with a trained tagger. The ``kinds`` with patterns come first."""
 
     tagger: Tagger
+    kinds: tuple[str, ...] = KINDS
 
     @classmethod
     def fit(
@@ -34,27 +39,34 @@ class PiiDetector:
         max_rows: int = 2_000,
         n_invented: int = 6_000,
         n_steps: int = 400,
+        units: int = 12,
         text: str = "text",
     ) -> PiiDetector:
         """Train the tagger on one excerpt each of at most ``max_rows`` distinct documents.
 
         ``spans`` names a column of labelled spans, as arrays of ``kind``, ``start`` and ``end``.
-        Without it, or where it is null, the patterns label the text. ``n_invented`` examples with
-        made-up values are added, so even an empty table gives a working detector.
+        Every kind in the sample is learned. Without that column, or where it is null, the patterns
+        label the text. ``n_invented`` examples with made-up values are added, so even an empty
+        table gives a working detector. More LSTM ``units`` learn harder kinds but scan more slowly.
         """
 
         def cut(body: str, marks: list[dict] | None = None) -> tuple:
-            return excerpt(body, pattern_spans(body) if marks is None else _labelled(body, marks))
+            kinds, found = (KINDS, pattern_spans(body)) if marks is None else _labelled(body, marks)
+            piece, inside = excerpt(body, found)
+            return piece, [(kinds[kind], start, end) for kind, start, end in inside]
 
         marks = [named(spans).alias("marks")] if spans else []
         labelled = docs.select(text_of(text).alias("text"), *marks)
         sample = balanced_sample(labelled.withColumn("label", F.lit(0)), max_rows)
-        fields = "excerpt string, spans array<array<int>>"
+        fields = "excerpt string, spans array<struct<kind: string, start: int, end: int>>"
         cut_out = with_fields(sample, map_texts(cut, fields, *map(F.col, labelled.columns)))
         rows = collect_sample(cut_out.select("draw", "excerpt", "spans"), max_rows).to_pylist()
-        excerpts = [(row["excerpt"], [Span(*span) for span in row["spans"]]) for row in rows]
+        kinds = _kinds([mark for row in rows for mark in row["spans"]])
+        if len(kinds) > MAX_KINDS:
+            raise ValueError(f"expected at most {MAX_KINDS} kinds of spans, got {len(kinds)}")
+        excerpts = [(row["excerpt"], _numbered(row["spans"], kinds)) for row in rows]
         examples = [*excerpts, *invented_examples(excerpts, n_invented)]
-        return cls(Tagger.train(examples, len(KINDS), n_steps))
+        return cls(Tagger.train(examples, len(kinds), n_steps, units), kinds)
 
     def scan(self, texts: Sequence[str]) -> Iterator[list[tuple[Span, bool]]]:
         """The spans of each text by kind and start, each with whether a pattern found it."""
@@ -67,12 +79,13 @@ class PiiDetector:
         """Add ``spans``: each finding's ``kind``, ``start``, ``end`` and ``by_pattern``.
 
         Offsets count code points, ends exclusive. Every valid pattern match is there. The tagger's
-        spans are added if they pass their kind's check and are news. A null or empty text has none.
+        spans are added if they are news and pass their kind's check, where it has one. A null or
+        empty text has none.
         """
 
         def describe(texts: list[str]) -> Iterator[tuple]:
             for found in self.scan(texts):
-                yield ([(KINDS[kind], start, end, sure) for (kind, start, end), sure in found],)
+                yield ([(self.kinds[kind], *place, sure) for (kind, *place), sure in found],)
 
         fields = "spans array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
         return with_fields(docs, map_chunks(describe, fields, text_of(text)))
@@ -85,20 +98,28 @@ class PiiDetector:
 
         def rewrite(texts: list[str]) -> Iterator[tuple]:
             for body, found in zip(texts, self.scan(texts), strict=True):
-                yield (_masked(body, [span for span, _ in found]) if found else None,)
+                yield (_masked(body, [span for span, _ in found], self.kinds) if found else None,)
 
         redacted = map_chunks(rewrite, "text string", text_of(text))["text"]
         return docs.withColumn(text, F.coalesce(redacted, named(text)))
 
 
-def _labelled(text: str, marks: list[dict]) -> list[Span]:
-    """The given spans, without those that have nulls, an unknown kind or no place in the text."""
+def _labelled(text: str, marks: list[dict]) -> tuple[tuple[str, ...], list[Span]]:
+    """The kinds and spans of the marks that have no nulls and a place in the text."""
     whole = (mark for mark in marks if mark and None not in (mark["start"], mark["end"]))
-    return [
-        Span(KINDS.index(mark["kind"]), mark["start"], mark["end"])
-        for mark in whole
-        if mark["kind"] in KINDS and 0 <= mark["start"] < mark["end"] <= len(text)
+    placed = [
+        mark for mark in whole if mark["kind"] and 0 <= mark["start"] < mark["end"] <= len(text)
     ]
+    kinds = _kinds(placed)
+    return kinds, _numbered(placed, kinds)
+
+
+def _kinds(marks: list[dict]) -> tuple[str, ...]:
+    return *KINDS, *sorted({mark["kind"] for mark in marks} - set(KINDS))
+
+
+def _numbered(marks: list[dict], kinds: tuple[str, ...]) -> list[Span]:
+    return [Span(kinds.index(mark["kind"]), mark["start"], mark["end"]) for mark in marks]
 
 
 def _additions(text: str, tagged: list[Span], matched: list[Span]) -> list[Span]:
@@ -117,14 +138,14 @@ def _additions(text: str, tagged: list[Span], matched: list[Span]) -> list[Span]
         if not all(kinds_at[start:end])
         and not any(bits >> kind & 1 for bits in kinds_at[start:end])
         and not (splits_word(start) or splits_word(end))
-        and is_valid(kind, text[start:end])
+        and (kind >= len(KINDS) or is_valid(kind, text[start:end]))
     ]
 
 
-def _masked(text: str, spans: list[Span]) -> str:
+def _masked(text: str, spans: list[Span], kinds: tuple[str, ...]) -> str:
     pieces, done = [], 0
     for kind, start, end in sorted(spans, key=lambda span: (span.start, -span.end)):
         if start >= done:
-            pieces += text[done:start], f"[{KINDS[kind].upper()}]"
+            pieces += text[done:start], f"[{kinds[kind].upper()}]"
         done = max(done, end)
     return "".join([*pieces, text[done:]])

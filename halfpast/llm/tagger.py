@@ -51,7 +51,7 @@ class Tagger(NamedTuple):
     transitions: np.ndarray
 
     @classmethod
-    def untrained(cls, n_kinds: int, units: int = 12, width: int = 8) -> Tagger:
+    def untrained(cls, n_kinds: int, units: int, width: int = 8) -> Tagger:
         """Seeded random weights that find no span."""
         random, n_tags = np.random.default_rng(0), 2 * n_kinds + 1
         gates = random.normal(0, 0.15, (2, 4 * units, units + width + 1))
@@ -66,9 +66,9 @@ class Tagger(NamedTuple):
         return cls(*(array.astype(np.float32) for array in weights))
 
     @classmethod
-    def train(cls, examples: Sequence[Example], n_kinds: int, n_steps: int) -> Tagger:
+    def train(cls, examples: Sequence[Example], n_kinds: int, n_steps: int, units: int) -> Tagger:
         """Maximise the likelihood of short labelled texts with Adam. No spans may overlap."""
-        tagger = cls.untrained(n_kinds)
+        tagger = cls.untrained(n_kinds, units)
         if not any(spans for _, spans in examples):
             return tagger
         symbols, tags = _encode(examples)

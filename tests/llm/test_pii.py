@@ -125,6 +125,27 @@ def test_labelled_spans_teach_the_tagger(spark):
     assert (PHONE, 5, 9) in next(fitted.tagger.find(["ring 7777 now"]))
 
 
+def test_kinds_without_a_pattern_are_learned_and_redacted_in_held_out_texts(spark):
+    def letter(n):
+        kind, lead, value = [
+            ("name", "signed by Dr", prose(2, n)[:-1].title()),
+            ("address", "lives at", f"{n % 97 + 1} {prose(1, n)[:-1]} Street"),
+        ][n % 2]
+        before, after = f"{prose(6, n + 1_000)} {lead} ", f", {prose(6, n + 2_000)}"
+        mark = {"kind": kind, "start": len(before), "end": len(before + value)}
+        return before + value + after, [mark], f"{before}[{kind.upper()}]{after}"
+
+    schema = "text string, marks array<struct<kind: string, start: int, end: int>>, wanted string"
+    known, held_out = (
+        local_frame(spark, map(letter, numbers), schema) for numbers in (range(400), range(400, 500))
+    )
+    fitted = PiiDetector.fit(known, "marks", n_invented=200, units=16)
+    assert fitted.kinds == (*KINDS, "address", "name")
+    assert fitted.redact(held_out).where("text = wanted").count() >= 95
+    (row,) = fitted.find(documents(spark, [letter(500)[0] + " Mail ann@example.org"])).collect()
+    assert [(span.kind, span.by_pattern) for span in row.spans] == [("email", True), ("name", False)]
+
+
 def test_odd_rows_and_empty_tables(spark, detector):
     docs = odd_documents(spark, "spans")
     assert [row.spans for row in detector.find(docs).collect()] == [[]] * len(ODD_ROWS)
