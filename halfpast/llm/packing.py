@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from halfpast.llm.columns import named
 from halfpast.storage import materialize
 
+CAPACITY = 2048
+
 _PIECE_COLUMNS = ["doc_id", "source", "cluster", "copy", "piece_start", "n_tokens"]
 
 
@@ -65,7 +67,7 @@ def best_fit(
 
 def pack_documents(
     docs: DataFrame,
-    capacity: int = 2048,
+    capacity: int = CAPACITY,
     *,
     max_per_source: int = 1,
     group_pieces: int = 4096,
@@ -112,6 +114,41 @@ def pack_documents(
     return grouped.applyInArrow(pack_group, empty.schema).unionByName(empty)
 
 
+def fill_sequences(pieces: DataFrame, tokens: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """The sequences themselves, from what :func:`pack_documents` placed at this ``capacity``.
+
+    ``tokens`` holds each ``doc_id`` with its token ``ids``, as token files do. Returns one row per
+    ``bin_id``: its ``ids`` without padding, and the ``doc_ids`` and ``positions`` of its pieces,
+    from which attention masks can be built. Documents are cut before the shuffle, so no row there
+    is longer than a sequence.
+
+    An id, null included, stands for one text however often it is repeated. If it has several, the
+    least of their equally placed and equally long pieces counts. Pieces without tokens are passed
+    over. A piece whose tokens are missing fails the job instead of leaving a hole.
+    """
+    key = F.struct("doc_id", "piece_start", "n_tokens").alias("piece")
+    starts = F.sequence(F.lit(0), F.size("ids") - 1, F.lit(capacity))
+    slices = F.transform(starts, lambda start: F.slice("ids", start + 1, capacity))
+    filled = tokens.select("doc_id", "ids").where(F.size("ids") > 0)
+    cut = filled.select("doc_id", F.posexplode(slices).alias("number", "ids")).select(
+        F.col("doc_id").cast("long"),
+        (F.col("number").cast("long") * capacity).alias("piece_start"),
+        F.size("ids").cast("long").alias("n_tokens"),
+        "ids",
+    )
+    contents = cut.groupBy(key).agg(F.min("ids").alias("ids"))
+
+    # Adaptive execution splits the copies of a piece only if the other side is shuffled anew.
+    places = pieces.where("n_tokens > 0").select(key, "bin_id", "position")
+    placed = places.join(contents.hint("rebalance"), "piece", "left")
+    missing = F.raise_error(F.concat(F.lit("no tokens for the piece "), F.to_json("piece")))
+    content = F.struct("position", "piece.doc_id", F.coalesce("ids", missing).alias("ids"))
+    bins = placed.groupBy("bin_id").agg(F.sort_array(F.collect_list(content)).alias("held"))
+    return bins.selectExpr(
+        "bin_id", "flatten(held.ids) AS ids", "held.doc_id AS doc_ids", "held.position AS positions"
+    )
+
+
 def _pieces(lengths: DataFrame, capacity: int) -> DataFrame:
     """Number the repeats of each row, so that they spread over the groups, and cut long rows."""
     counted = lengths.groupBy(*lengths.columns).count()

@@ -1,11 +1,13 @@
 """Conflict-constrained best fit against a search of all bins, and the packing of tables."""
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from halfpast.frames import local_frame
 from halfpast.llm import queries
-from halfpast.llm.packing import best_fit, pack_documents
+from halfpast.llm.packing import best_fit, fill_sequences, pack_documents
 from tests.support import assert_same_rows
 
 BITS = st.sampled_from([0, 1, 2, 4, 8])
@@ -65,3 +67,27 @@ def test_texts_that_differ_in_case_and_spacing_never_share_a_sequence(spark):
     first, second, empty = pieces.orderBy("doc_id").collect()
     assert first.bin_id != second.bin_id
     assert empty.n_tokens == 1
+
+
+def test_sequences_hold_each_piece_where_it_was_placed(spark):
+    ids = {n: [n * 1_000 + k for k in range(n * n % 47)] for n in range(40)}
+    ids |= {None: [7, 8], 40: None, 41: list(range(5_000))}
+    rows = [*ids.items(), (3, ids[3]), (None, ids[None])]
+    tokens = local_frame(spark, rows, "doc_id long, ids array<int>").selectExpr(
+        "*", "size(ids) AS n_tokens", "doc_id % 5 AS source", "0 AS piece", "0 AS number"
+    )
+    pieces = pack_documents(tokens, 16, cluster="doc_id")
+    expected = {}
+    for piece in pieces.where("n_tokens > 0").orderBy("position").collect():
+        held, doc_ids, positions = expected.setdefault(piece.bin_id, ([], [], []))
+        positions.append(len(held))
+        doc_ids.append(piece.doc_id)
+        held += ids[piece.doc_id][piece.piece_start :][: piece.n_tokens]
+
+    sequences = fill_sequences(pieces, tokens, 16).collect()
+    assert {row.bin_id: row[1:] for row in sequences} == expected
+    every_token = sorted(token for _, held in rows for token in held or [])
+    assert sorted(token for row in sequences for token in row.ids) == every_token
+    assert fill_sequences(pieces.limit(0), tokens.limit(0), 16).isEmpty()
+    with pytest.raises(PySparkException, match="no tokens for the piece"):
+        fill_sequences(pieces, tokens.where("doc_id <> 5"), 16).collect()
