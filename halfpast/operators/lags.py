@@ -64,26 +64,35 @@ def lags_at_cutoff(
 ) -> DataFrame:
     """One row per bar stamped exactly at the cutoff, with it and the bars before it as lags.
 
-    Every offset of a window costs time on every bar, though few bars are at the cutoff. So short
-    runs of increments are packed first and then lagged whole, which takes about
-    ``2 * sqrt(count)`` offsets instead of ``count``.
+    Every offset of a window costs time on every row, though few bars are at the cutoff. So a
+    stock's bars are packed into short runs. Only the ends of runs and the cutoff bars go on, and
+    a cutoff bar takes its own unfinished run and the whole runs before it.
     """
-    run = math.isqrt(count)
+    run, width = round(math.cbrt(2 * count)), len(_LAGGED)
     history = "OVER (PARTITION BY stock_id ORDER BY trade_date, ts)"
-
-    def back(column: str, rows: int) -> str:
-        return f"lag({column}, {rows}) {history}" if rows else column
-
-    packed, shifted, unpacked = [], [], []
-    for prefix, source in _LAGGED.items():
-        packed.append(f"array({', '.join(back(source, k) for k in range(run))}) AS {prefix}")
-        shifted += [f"{back(prefix, k)} AS {prefix}_run_{k // run}" for k in range(0, count, run)]
-        unpacked += [
-            f"{prefix}_run_{k // run}[{k % run}] AS {prefix}_{k + 1}"
-            for k in reversed(range(count))
-        ]
-    runs = increments.selectExpr(*BAR_KEY, *packed).selectExpr(*BAR_KEY, *shifted)
-    return runs.where(is_at(cutoff)).selectExpr(*STOCK_DAY, *unpacked)
+    latest = [
+        f"lag({source}, {k}) {history}" if k else source
+        for k in range(run)
+        for source in _LAGGED.values()
+    ]
+    packed = increments.selectExpr(
+        *BAR_KEY,
+        f"array({', '.join(latest)}) AS latest",
+        f"(row_number() {history} - 1) % {run} + 1 AS place",
+    )
+    runs = [f"slice(latest, 1, place * {width})"] + [
+        f"coalesce(lag(IF(place = {run}, latest, NULL), {k + 1}) IGNORE NULLS {history}, array())"
+        for k in range(math.ceil((count - 1) / run))
+    ]
+    unpacked = [
+        f"get(lags, {k * width + offset}) AS {prefix}_{k + 1}"
+        for offset, prefix in enumerate(_LAGGED)
+        for k in reversed(range(count))
+    ]
+    at_cutoff = is_at(cutoff)
+    needed = packed.where((F.col("place") == run) | at_cutoff)
+    lagged = needed.selectExpr(*BAR_KEY, f"concat({', '.join(runs)}) AS lags")
+    return lagged.where(at_cutoff).selectExpr(*STOCK_DAY, *unpacked)
 
 
 def intraday_lags(

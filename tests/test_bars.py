@@ -92,6 +92,21 @@ def test_increments_and_lags_step_over_a_null_bar(spark):
     assert column(bar_increments(reports), "bar_volume", "ts") == [100, 150, None, 350, 7]
 
 
+@pytest.mark.parametrize("count", [1, 2, 9, 26, 70])
+def test_lags_are_the_latest_bars_wherever_the_cutoffs_fall(spark, count):
+    rows, volumes, expected = [], [], []
+    for number, n_early in enumerate([0, 0, 0, 0, 0, 1, 2, 3, 30, 0, 5, 0, 0, 45, 4], start=2):
+        times = [f"10:{minute:02}:00" for minute in range(n_early)] + ["15:30:00"]
+        opening = len(volumes)
+        for time in times + ["16:00:00"] * (number % 3 == 0):
+            volumes.append(len(volumes) + 1.0)
+            rows.append(bar("A", number, time, 0.0, sum(volumes[opening:])))
+            if time == "15:30:00":
+                expected.append(tuple([None] * count + volumes)[-count:])
+    found = intraday_lags(reports_of(spark, rows), count).orderBy("trade_date").collect()
+    assert [row[-count:] for row in found] == expected
+
+
 def test_a_total_loss_leaves_the_next_return_undefined(spark):
     rows = [bar("A", 2, "10:00:00", -1.0, -5.0), bar("A", 2, "10:15:00", 0.1, 3.0)]
     reports = reports_of(spark, rows)
