@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfpast.frames import join_per_day
+from halfpast.frames import join_per_day, side_by_side
 from halfpast.functions.numeric import finite_sql, regime_number, sqrt_liquidity
 from halfpast.models.hmm import RegimeModel
 from halfpast.operators.cleaning import without_late_deliveries
 from halfpast.operators.lags import intraday_lags, with_daily_lags
 from halfpast.operators.regimes import decode_states, to_sequences, vote
-from halfpast.operators.targets import stock_day_targets
+from halfpast.operators.targets import clip_as_set, scaled_stock_days
 from halfpast.settings import BPS, DEFAULTS, LAGS, STOCK_DAY, DatasetSettings, LagLayout
 
 
@@ -79,8 +80,12 @@ def build_dataset(
     """
     if settings.point_in_time:
         reports, daily = without_late_deliveries(reports, daily)
-    targets = stock_day_targets(reports, daily, settings, targets_path)
-    intraday = intraday_lags(reports, settings.lags.intraday, settings.cutoff, counted=targets)
+    scaled = scaled_stock_days(reports, daily, settings, targets_path)
+    steps = (
+        partial(clip_as_set, scaled, settings),
+        partial(intraday_lags, reports, settings.lags.intraday, settings.cutoff, counted=scaled),
+    )
+    targets, intraday = side_by_side(reports.sparkSession, steps)
     days = with_daily_lags(targets, settings.lags.daily)
     market = market_days(days, models, settings.point_in_time)
     return assemble_dataset(days, market, intraday, settings)

@@ -63,7 +63,11 @@ def stock_day_targets(
     path: str | None = None,
 ) -> DataFrame:
     """:func:`scaled_stock_days` with ``target``, which is null on incomplete days."""
-    days = scaled_stock_days(reports, daily, settings, path)
+    return clip_as_set(scaled_stock_days(reports, daily, settings, path), settings)
+
+
+def clip_as_set(days: DataFrame, settings: DatasetSettings) -> DataFrame:
+    """Add ``target``: ``scaled`` within the bounds that the settings ask for, if any."""
     if not settings.target.clip:
         return _clip_to(days, [None, None])
     if settings.point_in_time:
