@@ -1,13 +1,14 @@
 """Find passages of benchmark questions and answers in a corpus with an Aho-Corasick automaton.
 
 Texts are normalised to words: A to Z are lower-cased, and every ASCII character but letters and
-digits separates. The automaton reads one symbol per word, so a text is scanned once however many
+digits separates. The automaton reads a short code per word, so a text is scanned once however many
 windows there are, and hits are mapped back to offsets in the original text.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from itertools import repeat
 
@@ -30,8 +31,8 @@ from halfpast.storage import materialize, scratch_tables
 
 WINDOW_WORDS = 10
 
-# An automaton takes about a hundred times the memory of its benchmark text.
-MAX_BENCHMARK_BYTES = 4 << 20
+# An automaton takes about two hundred times the memory of its benchmark text.
+MAX_BENCHMARK_BYTES = 2 << 20
 
 # Items are cut into overlapping passages of so many windows, which can go to different parts.
 _PASSAGE_WINDOWS = 256
@@ -43,30 +44,31 @@ _FIELDS = (
 _IN_WORD = np.array([code > 127 or chr(code).isalnum() for code in range(256)])
 _NORMALISE = bytes(code if _IN_WORD[code] else ord(" ") for code in range(256)).lower()
 _SEPARATORS = r"[\x00-\x7F&&[^0-9A-Za-z]]+"
-_OTHER_WORD = "\x01"
+_CODE_LENGTH = 2
+_OTHER_WORD = "\x01" * _CODE_LENGTH
 
 
 class BenchmarkMatcher:
     """One automaton over every window of consecutive words of some benchmark items."""
 
     def __init__(self, items: Iterable[tuple[str | None, str]], window: int) -> None:
-        self._symbols: dict[bytes, str] = {}
+        split = [(item_id, _words(text)) for item_id, text in items]
+        self._codes = _word_codes(word for _, words in split for word in words)
         self._windows: list[tuple[int, list[str]]] = []
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for item_id, text in items:
-            spelt = "".join(
-                self._symbols.setdefault(word, chr(len(self._symbols) + 2)) for word in _words(text)
-            )
-            for start in range(max(len(spelt) - window + 1, bool(spelt))):
-                self._add(spelt[start : start + window], item_id)
+        for item_id, words in split:
+            codes = [self._codes[word] for word in words]
+            for start in range(max(len(codes) - window + 1, bool(codes))):
+                self._add(codes[start : start + window], item_id)
         self._automaton.make_automaton()
 
-    def _add(self, symbols: str, item_id: str | None) -> None:
-        if symbols not in self._automaton:
-            self._automaton.add_word(symbols, len(self._windows))
-            self._windows.append((len(symbols), []))
+    def _add(self, codes: list[str], item_id: str | None) -> None:
+        spelt = "".join(codes)
+        if spelt not in self._automaton:
+            self._automaton.add_word(spelt, len(self._windows))
+            self._windows.append((len(codes), []))
         if item_id is not None:
-            self._windows[self._automaton.get(symbols)][1].append(item_id)
+            self._windows[self._automaton.get(spelt)][1].append(item_id)
 
     def scan(self, text: str, earlier: dict | None = None) -> tuple:
         """The findings in one text, merged with the ``earlier`` ones of other items."""
@@ -75,9 +77,10 @@ class BenchmarkMatcher:
         ranges = [(hit["first_word"], hit["end_word"]) for hit in earlier["hits"]]
         item_ids, seen = set(earlier["item_ids"]), set()
         if self._windows:
-            spelt = "".join(map(self._symbols.get, words, repeat(_OTHER_WORD)))
+            spelt = "".join(map(self._codes.get, words, repeat(_OTHER_WORD)))
             for last, number in self._automaton.iter(spelt):
-                ranges.append((last + 1 - self._windows[number][0], last + 1))
+                end = (last + 1) // _CODE_LENGTH
+                ranges.append((end - self._windows[number][0], end))
                 seen.add(number)
         item_ids.update(*(self._windows[number][1] for number in seen))
         hits = _located(text, _merged(ranges)) if ranges else []
@@ -185,6 +188,17 @@ def _words(text: str) -> list[bytes]:
     return text.encode().translate(_NORMALISE).split()
 
 
+def _word_codes(words: Iterable[bytes]) -> dict[bytes, str]:
+    """Two symbols for each word, from alphabets of their own so that no match starts mid-word.
+
+    The automaton tries a state's branches one by one. With one symbol per word its root would
+    have as many branches as there are words, rather than the square root of that.
+    """
+    ranked = [word for word, _ in Counter(words).most_common()]
+    base = math.isqrt(len(ranked)) + 1
+    return {word: chr(2 + n % base) + chr(2 + base + n // base) for n, word in enumerate(ranked)}
+
+
 def _merged(ranges: list[tuple[int, int]]) -> list[list[int]]:
     runs: list[list[int]] = []
     for first, end in sorted(ranges):
