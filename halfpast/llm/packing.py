@@ -14,10 +14,11 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfpast.llm.columns import named
+from halfpast.llm.columns import map_texts, named, text_of
 from halfpast.storage import materialize
 
 CAPACITY = 2048
@@ -65,6 +66,15 @@ def best_fit(
         yield number, capacity - room
 
 
+def copy_cluster(text: str = "text") -> Column:
+    """A cluster for texts that are equal but for case and spacing. Null counts as the empty text."""
+
+    def digest(body: str) -> tuple[int]:
+        return (xxhash.xxh3_64_intdigest(b" ".join(body.lower().encode().split())) >> 1,)
+
+    return map_texts(digest, "cluster long", text_of(text))["cluster"]
+
+
 def pack_documents(
     docs: DataFrame,
     capacity: int = CAPACITY,

@@ -10,13 +10,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfpast.llm.columns import text_of
 from halfpast.llm.decontamination import find_contamination
 from halfpast.llm.language import LanguageIdentifier
 from halfpast.llm.main_text import MainTextExtractor
 from halfpast.llm.near_duplicates import find_near_duplicates
 from halfpast.llm.neighbours import NeighbourGraph
-from halfpast.llm.packing import pack_documents
+from halfpast.llm.packing import copy_cluster, pack_documents
 from halfpast.llm.pii import PiiDetector
 from halfpast.llm.pii_patterns import KINDS
 from halfpast.llm.quality import RuleEnsemble
@@ -77,8 +76,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_texts(docs: DataFrame) -> DataFrame:
     """Pack documents by their tokens. Texts equal but for case and spacing form a cluster."""
-    folded = F.trim(F.regexp_replace(F.lower(text_of("text")), r"[\t-\r]\s*| \s+", " "))
-    clustered = docs.select("doc_id", "source", "text", F.xxhash64(folded).alias("cluster"))
+    clustered = docs.select("doc_id", "source", "text", copy_cluster().alias("cluster"))
     return pack_documents(with_token_counts(clustered))
 
 
