@@ -67,7 +67,7 @@ def best_fit(
 
 
 def copy_cluster(text: str = "text") -> Column:
-    """A cluster for texts that are equal but for case and spacing. Null counts as the empty text."""
+    """A cluster for texts equal but for case and spacing. Null counts as the empty text."""
 
     def digest(body: str) -> tuple[int]:
         return (xxhash.xxh3_64_intdigest(b" ".join(body.lower().encode().split())) >> 1,)

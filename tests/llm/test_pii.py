@@ -137,13 +137,14 @@ def test_kinds_without_a_pattern_are_learned_and_redacted_in_held_out_texts(spar
 
     schema = "text string, marks array<struct<kind: string, start: int, end: int>>, wanted string"
     known, held_out = (
-        local_frame(spark, map(letter, numbers), schema) for numbers in (range(400), range(400, 500))
+        local_frame(spark, map(letter, ids), schema) for ids in (range(400), range(400, 500))
     )
     fitted = PiiDetector.fit(known, "marks", n_invented=200, units=16)
     assert fitted.kinds == (*KINDS, "address", "name")
     assert fitted.redact(held_out).where("text = wanted").count() >= 95
     (row,) = fitted.find(documents(spark, [letter(500)[0] + " Mail ann@example.org"])).collect()
-    assert [(span.kind, span.by_pattern) for span in row.spans] == [("email", True), ("name", False)]
+    found = [(span.kind, span.by_pattern) for span in row.spans]
+    assert found == [("email", True), ("name", False)]
 
 
 def test_odd_rows_and_empty_tables(spark, detector):
