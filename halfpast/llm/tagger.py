@@ -2,6 +2,8 @@
 
 Tag 0 lies outside every span. Tags ``2k + 1`` and ``2k + 2`` begin and continue a span of kind k.
 The batch is the last axis of every array, and both directions of the LSTM advance together.
+Its activation is an algebraic sigmoid. That learns as well as the hyperbolic tangent, which would
+cost half of a scan on processors without wide vector units.
 """
 
 from __future__ import annotations
@@ -130,7 +132,7 @@ class Tagger(NamedTuple):
         inputs = np.zeros((2, self.gates.shape[2], batch), number)
         inputs[:, -1] = 1
         state, cell = inputs[:, :units], np.zeros((2, units, batch), number)
-        gates = np.empty((2, 4 * units, batch), number)
+        gates, sums = np.empty((2, 2, 4 * units, batch), number)
         logistic, (admit, keep, show, news) = gates[:, : 3 * units], np.split(gates, 4, axis=1)
         scores = np.empty((length - 2 * margin, len(self.bias), batch), number)
         scores[:] = self.bias[:, None]
@@ -138,14 +140,14 @@ class Tagger(NamedTuple):
         for step in range(length - margin):
             inputs[0, units:-1] = by_symbol.take(symbols[step], axis=0).T
             inputs[1, units:-1] = by_symbol.take(symbols[~step], axis=0).T
-            np.tanh(np.matmul(self.gates, inputs, out=gates), out=gates)
+            _squash(np.matmul(self.gates, inputs, out=sums), out=gates)
             logistic += 1
             logistic *= 0.5
             if tape is not None:
                 tape.append((inputs.copy(), gates.copy(), cell.copy()))
             cell *= keep
             cell += admit * news
-            np.multiply(show, np.tanh(cell), out=state)
+            np.multiply(show, _squash(cell), out=state)
             if step >= margin:
                 forward, backward = self.emission @ state
                 scores[step - margin] += forward
@@ -160,12 +162,12 @@ class Tagger(NamedTuple):
         )
         inputs, gates, before = map(np.stack, zip(*tape, strict=True))
         admit, keep, show, news = np.split(gates, 4, axis=2)
-        squashed = np.tanh(keep * before + admit * news)
+        squashed = _squash(keep * before + admit * news)
 
         d_outputs = np.stack([d_scores, d_scores[::-1]], axis=1)
-        d_states, to_cell = self.emission.mT @ d_outputs, show * (1 - squashed * squashed)
-        d_gates = np.concatenate([news, before, squashed, admit * (1 - news * news)], axis=2)
-        d_gates[:, :, : 3 * units] *= 2 * gates[:, :, : 3 * units] * (1 - gates[:, :, : 3 * units])
+        d_states, to_cell = self.emission.mT @ d_outputs, show * _squash_slope(squashed)
+        d_gates = np.concatenate([news, before, squashed, admit * _squash_slope(news)], axis=2)
+        d_gates[:, :, : 3 * units] *= 0.5 * _squash_slope(2 * gates[:, :, : 3 * units] - 1)
         d_inputs, backward = np.empty_like(inputs), np.ascontiguousarray(self.gates.mT)
         d_state = d_cell = 0
         for step in reversed(range(len(symbols))):
@@ -220,6 +222,19 @@ def viterbi(scores: np.ndarray, transitions: np.ndarray) -> list[int]:
     return path[::-1]
 
 
+def _squash(values: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """``x / sqrt(1 + x²)``. ``out`` must not be ``values`` itself."""
+    out = np.multiply(values, values, out=out)
+    out += 1
+    return np.divide(values, np.sqrt(out, out=out), out=out)
+
+
+def _squash_slope(squashed: np.ndarray) -> np.ndarray:
+    """The slope of :func:`_squash` where it has these values."""
+    rest = np.maximum(1 - squashed * squashed, 0)
+    return rest * np.sqrt(rest)
+
+
 def _crf_loss(scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray) -> tuple:
     """The mean loss of the true tags, and its gradients for the scores and the transitions."""
     length, n_tags, batch = scores.shape
