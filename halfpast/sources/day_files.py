@@ -10,17 +10,15 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import re
-from collections import defaultdict
-from collections.abc import Container, Iterator, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Container, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from urllib.parse import unquote
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfpast.frames import leaves_cores_idle, union_all
+from halfpast.frames import collect_bounded, leaves_cores_idle, union_all
 from halfpast.storage import Entry, FileSystem
 
 # RFC 4180 quoting. Blanks are part of a value, since they tell stock ids apart.
@@ -50,39 +48,65 @@ class CsvColumn:
 
 @dataclass(frozen=True)
 class DayFile:
-    """A listed file or folder and the date in its name."""
+    """A listed file or folder and the date in its name. ``parts`` may narrow a folder down."""
 
     day: dt.date
     entry: Entry
+    parts: tuple[str, ...] = ()
+
+    @property
+    def paths(self) -> tuple[str, ...]:
+        return self.parts or (self.entry.path,)
+
+
+HeaderGroups = Mapping[tuple[str, ...], Sequence[DayFile]]
+
+
+def date_in_name(name: str) -> dt.date | None:
+    """The date of a day file; None for any other name."""
+    dated = _DATED_NAME.fullmatch(name)
+    return dated and dt.date.fromisoformat(dated[1] or dated[2])
 
 
 def list_day_files(spark: SparkSession, folder: str, days: Container[dt.date]) -> list[DayFile]:
     """The day files named for the given days, by name, without opening any. Fails if none is."""
-    files = []
-    for entry in FileSystem(spark, folder).entries(folder):
-        if dated := _DATED_NAME.fullmatch(entry.name):
-            files.append(DayFile(dt.date.fromisoformat(dated[1] or dated[2]), entry))
-    chosen = [file for file in files if file.day in days]
+    chosen = [
+        DayFile(day, entry)
+        for entry in FileSystem(spark, folder).entries(folder)
+        if (day := date_in_name(entry.name)) and day in days
+    ]
     if not chosen:
         raise FileNotFoundError(f"{folder} has no CSV file dated {days}")
     return sorted(chosen, key=lambda file: file.entry.name)
 
 
-def group_by_header(
-    spark: SparkSession, files: Sequence[DayFile]
-) -> dict[tuple[str, ...], list[Entry]]:
-    """Read one line per day file and group the files by it. Empty files are left out."""
-    file_system = FileSystem(spark, files[0].entry.path)
+def group_by_header(spark: SparkSession, files: Sequence[DayFile]) -> HeaderGroups:
+    """Read one record per day file and group the files by it. Empty files are left out."""
     groups = defaultdict(list)
-    for entry in (file.entry for file in files):
-        parts = file_system.entries(entry.path) if entry.is_folder else [entry]
-        line = next(filter(None, (file_system.first_line(part.path) for part in parts)), None)
-        if line is not None:
-            (header,) = csv.reader([line.removeprefix("\N{BYTE ORDER MARK}")])
-            groups[tuple(header)].append(entry)
+    file_system = files and FileSystem(spark, files[0].entry.path)
+    for file in files:
+        paths = file.paths
+        if file.entry.is_folder and not file.parts:
+            paths = (part.path for part in file_system.entries(file.entry.path))
+        if header := next(filter(None, (_header(file_system, path) for path in paths)), None):
+            groups[header].append(file)
     return groups
 
 
+def _header(file_system: FileSystem, path: str) -> tuple[str, ...]:
+    with file_system.lines(path) as lines:
+        records = csv.reader(line.removeprefix("\N{BYTE ORDER MARK}") for line in lines)
+        return tuple(next(filter(None, records), ()))
+
+
+def further_headers(headers: Iterable[Sequence[str]], columns: Sequence[CsvColumn]) -> list[str]:
+    """What any header names beyond the columns, as often as any one header repeats it."""
+    found = Counter()
+    for header in headers:
+        found |= Counter(header)
+    return list((found - Counter(column.header for column in columns)).elements())
+
+
 def header_places(header: Sequence[str | None], columns: Sequence[CsvColumn]) -> list[int | None]:
     """Where each wanted column stands in a header; None if an optional one is absent.
 
@@ -117,68 +141,55 @@ def positional_schema(header: Sequence[str], columns: Sequence[CsvColumn]) -> tu
 
 def read_by_header(
     spark: SparkSession,
-    groups: Mapping[tuple[str, ...], Sequence[Entry]],
+    groups: HeaderGroups,
     columns: Sequence[CsvColumn],
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """The wanted columns of grouped day files, and ``file_name``, the day file of each row.
 
     A value that does not fit its declared type is null. ``options`` go to Spark's CSV reader.
-    Parts are read whole, so their quoted values may hold line breaks; a single file is instead
-    split among tasks, unless the option ``multiLine`` is set.
+    Quoted values may hold line breaks. A part is read whole. A single file is split among tasks
+    unless :func:`files_with_line_breaks` finds it; the option ``multiLine`` spares that pass.
     """
+    if not groups:
+        raise ValueError("all day files in the range are empty")
+    dialect = {**CSV_DIALECT, **(options or {})}
+    single = [file.entry for files in groups.values() for file in files if not file.entry.is_folder]
+    unsplittable = () if "multiLine" in dialect else files_with_line_breaks(spark, single, dialect)
+
+    paths = defaultdict(list)
+    for header, files in groups.items():
+        for file in files:
+            in_parts = file.entry.is_folder
+            paths[header, in_parts, in_parts or file.entry.name in unsplittable] += file.paths
     scans = []
-    for header, entries in groups.items():
+    for (header, in_parts, read_whole), chosen in paths.items():
         schema, selection = positional_schema(header, columns)
-        for in_parts in {entry.is_folder for entry in entries}:
-            dialect = {**CSV_DIALECT, "multiLine": in_parts, **(options or {})}
-            reader = spark.read.schema(schema).options(**dialect)
-            paths = [entry.path for entry in entries if entry.is_folder == in_parts]
-            name = _path_element(F.col("_metadata.file_path"), -2 if in_parts else -1)
-            named = reader.csv(paths).withColumn("file_name", name)
-            scans.append(named.selectExpr(*selection, "file_name"))
-    if not scans:
-        raise ValueError("all day files in the range are empty")
+        reader = spark.read.schema(schema).option("multiLine", read_whole).options(**dialect)
+        name = _path_element(F.col("_metadata.file_path"), -2 if in_parts else -1)
+        named = reader.csv(chosen).withColumn("file_name", name)
+        scans.append(named.selectExpr(*selection, "file_name"))
     return union_all(scans)
 
 
-def stream_by_header(
-    spark: SparkSession,
-    folder: str,
-    columns: Sequence[CsvColumn],
-    options: Mapping[str, str] | None = None,
-    max_columns: int = 32,
-) -> DataFrame:
-    """The rows of :func:`read_by_header` as a stream over the day files that arrive in a folder.
+def files_with_line_breaks(
+    spark: SparkSession, files: Sequence[Entry], dialect: Mapping[str, str] = CSV_DIALECT
+) -> set[str]:
+    """The names of those files in which a record spans lines, so that no task can start midway.
 
-    A stream has one schema but its files may differ. So each file or part is read whole by one
-    task, as ``max_columns`` columns of text, and that task binds them by the file's first row.
+    Such a record's first line opens a quote and does not close it, and so has an odd number of
+    them. Each line tells that by itself, which lets many tasks search one file.
     """
-
-    def bind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        path, places = None, []
-        for batch in batches:
-            ends = pc.run_end_encode(batch["path"]).run_ends.to_pylist()
-            for rows in (batch[start:end] for start, end in pairwise([0, *ends])):
-                if rows["path"][0].as_py() != path:
-                    *header, path = (values[0].as_py() or "" for values in rows.columns)
-                    header[0] = header[0].removeprefix("\N{BYTE ORDER MARK}")
-                    places, rows = header_places(header, columns), rows[1:]
-                absent = pa.nulls(len(rows), rows["path"].type)
-                bound = [absent if place is None else rows.column(place) for place in places]
-                yield pa.record_batch([*bound, rows["path"]], names)
-
-    names = [*(column.name for column in columns), "path"]
-    dialect = {**CSV_DIALECT, **(options or {}), "header": False, "multiLine": True}
-    reader = spark.readStream.schema(", ".join(f"text_{n} string" for n in range(max_columns)))
-    texts = reader.options(**dialect).csv(folder, recursiveFileLookup=True)
-    own, parent = (_path_element(F.col("path"), place) for place in (-1, -2))
-    dated = f"^{_DATED_NAME.pattern}$"
-    file_name = F.when(parent.rlike(dated), parent).when(own.rlike(dated), own)
-    day_files = texts.withColumn("path", F.col("_metadata.file_path")).where(file_name.isNotNull())
-    bound = day_files.mapInArrow(bind, ", ".join(f"{name} string" for name in names))
-    typed = [F.col(column.name).try_cast(column.type).alias(column.name) for column in columns]
-    return bound.select(*typed, file_name.alias("file_name"))
+    if not files:
+        return set()
+    quote, escape, line = dialect.get("quote", '"'), dialect["escape"], F.col("value")
+    if escape != quote:
+        line = F.replace(F.replace(line, F.lit(escape * 2)), F.lit(escape + quote))
+    n_quotes = F.length(line) - F.length(F.replace(line, F.lit(quote)))
+    lines = spark.read.text([file.path for file in files])
+    unclosed = lines.where(line.contains(quote) & (n_quotes % 2 == 1))
+    names = collect_bounded(unclosed.select("_metadata.file_name").distinct(), len(files), "files")
+    return {unquote(name) for (name,) in names}
 
 
 def _path_element(path: Column, from_end: int) -> Column:

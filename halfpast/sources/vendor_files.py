@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +13,13 @@ from halfpast.functions.clock import parse_date
 from halfpast.settings import DateRange
 from halfpast.sources.day_files import (
     CsvColumn,
+    further_headers,
     group_by_header,
     list_day_files,
     read_by_header,
     restore_day_files,
-    stream_by_header,
 )
+from halfpast.sources.file_stream import FileStream, stream_by_header
 
 
 @dataclass(frozen=True)
@@ -68,24 +69,42 @@ def read_feed(
 
     ``options`` go to Spark's CSV reader, and to :func:`with_parsed_date`.
     """
-    return with_parsed_date(read_feed_as_spelt(spark, root, feed, days, options), options)
+    groups = group_by_header(spark, list_day_files(spark, feed.path(root), days))
+    return with_parsed_date(read_by_header(spark, groups, feed.columns, options), options)
 
 
 def read_feed_as_spelt(
     spark: SparkSession, root: str, feed: Feed, days: DateRange, options: Mapping[str, str] | None
 ) -> DataFrame:
-    """Like :func:`read_feed`, but with ``trade_date`` still as text."""
-    files = list_day_files(spark, feed.path(root), days)
-    return read_by_header(spark, group_by_header(spark, files), feed.columns, options)
+    """Like :func:`read_feed`, but with every field still as text."""
+    groups = group_by_header(spark, list_day_files(spark, feed.path(root), days))
+    as_text = [replace(column, type="string") for column in feed.columns]
+    return read_by_header(spark, groups, as_text, options)
+
+
+def read_feed_with_extras(
+    spark: SparkSession, root: str, feed: Feed, days: DateRange, options: Mapping[str, str] | None
+) -> tuple[DataFrame, list[CsvColumn]]:
+    """The feed's required columns beside all others that any file has, and a list of the others.
+
+    Those are text, null where a file lacks them, and go by plain stand-in names.
+    """
+    groups = group_by_header(spark, list_day_files(spark, feed.path(root), days))
+    required = [column for column in feed.columns if column.required]
+    extras = [
+        CsvColumn(header, f"{feed.folder}_{number}", "string", required=False)
+        for number, header in enumerate(further_headers(groups, required))
+    ]
+    rows = read_by_header(spark, groups, required + extras, options)
+    return with_parsed_date(rows, options), extras
 
 
 def stream_feed(
     spark: SparkSession, root: str, feed: Feed, options: Mapping[str, str] | None = None
-) -> DataFrame:
+) -> FileStream:
     """The rows of :func:`read_feed` as a stream over day files that arrive whole in the folder."""
-    return with_parsed_date(
-        stream_by_header(spark, feed.path(root), feed.columns, options), options
-    )
+    spelt = stream_by_header(spark, feed.path(root), feed.columns, options)
+    return spelt.transform(lambda rows: with_parsed_date(rows, options))
 
 
 def with_parsed_date(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The bound on a manifest or a model file, which are read whole.
+MAX_SMALL_FILE_BYTES = 256 << 20
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -55,13 +59,27 @@ class FileSystem:
         size = self._fs.getContentSummary(location).getLength()
         return size, self._fs.getFileStatus(location).getModificationTime()
 
-    def first_line(self, path: str) -> str | None:
-        """The first line of a text file, or None if the file is empty."""
-        stream = self._fs.open(self._path(path))
-        try:
-            return self._io.BufferedReader(self._io.InputStreamReader(stream, "UTF-8")).readLine()
-        finally:
-            stream.close()
+    @contextmanager
+    def lines(self, path: str) -> Iterator[Iterator[str]]:
+        """The lines of a text file, read as they are asked for. Each ends in a line feed."""
+        with closing(self._fs.open(self._path(path))) as stream:
+            reader = self._io.BufferedReader(self._io.InputStreamReader(stream, "UTF-8"))
+            yield (f"{line}\n" for line in iter(reader.readLine, None))
+
+    def read_bytes(self, path: str, max_bytes: int = MAX_SMALL_FILE_BYTES) -> bytes:
+        """The content of a small file. Fails if it is not small after all."""
+        with closing(self._fs.open(self._path(path))) as stream:
+            content = bytes(stream.readNBytes(max_bytes + 1))
+        if len(content) > max_bytes:
+            raise ValueError(f"{path} is larger than {max_bytes} bytes")
+        return content
+
+    def read_json(self, path: str):
+        return json.loads(self.read_bytes(path))
+
+    def write_json(self, path: str, value: object) -> None:
+        with closing(self._fs.create(self._path(path), False)) as stream:
+            stream.write(json.dumps(value).encode())
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
@@ -97,6 +115,14 @@ class FileSystem:
             if succeeded or not keep_on_failure:
                 self._fs.delete(self._path(folder), True)
 
+    @contextmanager
+    def staged(self, target: str) -> Iterator[str]:
+        """An unused path to write to, which becomes the new ``target`` if the block succeeds."""
+        parent, _, name = target.rpartition("/")
+        with self.scratch(f"{parent}/_staged", keep_on_failure=False) as folder:
+            yield f"{folder}/{name}"
+            self.rename(f"{folder}/{name}", target)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only local mode can do without one."""
@@ -127,15 +153,15 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         yield folder
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, path: str | None = None, **options: str) -> DataFrame:
     """Cut lineage by writing a shared Parquet table and reading it back.
 
     The table survives the loss of executors, lets later passes read single columns and gives
-    the planner its true size.
+    the planner its true size. ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
     path = path or new_folder(spark, "table")
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -27,7 +27,7 @@ from halfpast.operators.increments import bar_increments
 from halfpast.operators.panel import join_bars_daily
 from halfpast.settings import BAR_KEY, BAR_MEASURES, DAILY_MEASURES, STOCK_DAY
 from halfpast.sources.partitioned import DEFAULT_BUCKETS, BucketedTable
-from halfpast.streaming.runner import Trigger, for_each_batch
+from halfpast.streaming.runner import Stream, Trigger, for_each_batch
 
 _DAILY_FIELDS = (
     "stock_id string, trade_date date, est_vol double, est_vol_file string, mdv_63 double, "
@@ -42,7 +42,7 @@ class BarIngest:
     folder: str
     n_buckets: int = DEFAULT_BUCKETS
 
-    def start(self, raw_bars: DataFrame, trigger: Trigger = None) -> StreamingQuery:
+    def start(self, raw_bars: Stream, trigger: Trigger = None) -> StreamingQuery:
         """Start or resume the job on a stream of vendor bar rows."""
         return for_each_batch(raw_bars, self.folder, trigger, self.apply_batch)
 
@@ -63,9 +63,10 @@ class IncrementStream:
     folder: str
     n_buckets: int = DEFAULT_BUCKETS
 
-    def start(self, raw_bars: DataFrame, trigger: Trigger = None) -> StreamingQuery:
+    def start(self, raw_bars: Stream, trigger: Trigger = None) -> StreamingQuery:
         """Start or resume the job on a stream of vendor bar rows."""
-        return for_each_batch(bar_reports(raw_bars), self.folder, trigger, self.apply_batch)
+        reports = raw_bars.transform(bar_reports)
+        return for_each_batch(reports, self.folder, trigger, self.apply_batch)
 
     def apply_batch(self, reports: DataFrame, batch_id: int) -> None:
         """Recompute the stock days that one batch of reports touches."""
@@ -89,10 +90,11 @@ class PanelStream:
     n_buckets: int = DEFAULT_BUCKETS
 
     def start(
-        self, raw_bars: DataFrame, raw_daily: DataFrame, trigger: Trigger = None
+        self, raw_bars: Stream, raw_daily: Stream, trigger: Trigger = None
     ) -> StreamingQuery:
         """Start or resume the job. Both feeds share one query, so the panel has one writer."""
-        both = union_all([bar_reports(raw_bars), daily_reports(raw_daily).drop("venue")])
+        daily = raw_daily.transform(lambda rows: daily_reports(rows).drop("venue"))
+        both = union_all([raw_bars.transform(bar_reports), daily])
         return for_each_batch(both, self.folder, trigger, self.apply_batch)
 
     def apply_batch(self, both: DataFrame, batch_id: int) -> None:

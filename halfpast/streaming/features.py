@@ -29,7 +29,7 @@ from halfpast.sources.partitioned import (
     read_partitions,
 )
 from halfpast.storage import scratch_tables
-from halfpast.streaming.runner import Trigger, for_each_batch, resumable
+from halfpast.streaming.runner import Stream, Trigger, for_each_batch
 
 _TAIL_FIELDS = "stock_id string, ts timestamp_ntz, bar_ret double, bar_volume double, side int"
 
@@ -47,10 +47,11 @@ class CutoffFeatureStream:
     count: int = LAGS.intraday
     cutoff: dt.time = CUTOFF
 
-    def start(self, raw_bars: DataFrame, trigger: Trigger = None) -> StreamingQuery:
+    def start(self, raw_bars: Stream, trigger: Trigger = None) -> StreamingQuery:
         """Start or resume the job on a stream of vendor bar rows."""
-        on_time = raw_bars.where(date_in_file_name(F.col("file_name")) == F.col("trade_date"))
-        return for_each_batch(bar_reports(on_time), self.folder, trigger, self.apply_batch)
+        is_on_time = date_in_file_name(F.col("file_name")) == F.col("trade_date")
+        reports = raw_bars.transform(lambda rows: bar_reports(rows.where(is_on_time)))
+        return for_each_batch(reports, self.folder, trigger, self.apply_batch)
 
     def apply_batch(self, reports: DataFrame, batch_id: int) -> None:
         """Add the features of one batch of on-time reports."""
@@ -87,10 +88,10 @@ class ForwardReturnStream:
     cutoff: dt.time = CUTOFF
     n_buckets: int = DEFAULT_BUCKETS
 
-    def start(self, raw_bars: DataFrame, trigger: Trigger = None) -> StreamingQuery:
+    def start(self, raw_bars: Stream, trigger: Trigger = None) -> StreamingQuery:
         """Start or resume the job on a stream of vendor bar rows."""
-        writer = resumable(bar_reports(raw_bars), self.folder, trigger)
-        return writer.foreachBatch(self.apply_batch).start()
+        reports = raw_bars.transform(bar_reports)
+        return for_each_batch(reports, self.folder, trigger, self.apply_batch, cache=False)
 
     def apply_batch(self, reports: DataFrame, batch_id: int) -> None:
         """Merge one batch, and revise the returns that start or end on its stock days."""

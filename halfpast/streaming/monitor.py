@@ -12,7 +12,7 @@ from halfpast.frames import trading_days
 from halfpast.functions.clock import date_in_file_name, slot_end, slot_number
 from halfpast.operators.cleaning import bar_reports
 from halfpast.sources.partitioned import PartitionedTable, overwrite_partitions, read_partitions
-from halfpast.streaming.runner import Trigger, for_each_batch
+from halfpast.streaming.runner import Stream, Trigger, for_each_batch
 
 _SIGHTING = ["trade_date", "window_end", "stock_id"]
 _COUNTS = ["n_rows", "n_stocks", "n_late", "n_incomplete"]
@@ -30,9 +30,10 @@ class FeedMonitor:
 
     folder: str
 
-    def start(self, raw_bars: DataFrame, trigger: Trigger = None) -> StreamingQuery:
+    def start(self, raw_bars: Stream, trigger: Trigger = None) -> StreamingQuery:
         """Start or resume the job on a stream of vendor bar rows."""
-        return for_each_batch(bar_reports(raw_bars), self.folder, trigger, self.apply_batch)
+        reports = raw_bars.transform(bar_reports)
+        return for_each_batch(reports, self.folder, trigger, self.apply_batch)
 
     def apply_batch(self, reports: DataFrame, batch_id: int) -> None:
         """Count one batch of reports."""

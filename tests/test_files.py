@@ -1,8 +1,11 @@
 """Reading and writing CSV day files. All file contents are made up for the tests."""
 
+import re
 from math import inf
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from halfpast.frames import local_frame
 from halfpast.jobs.dataset import load_panel, run_dataset_job
@@ -14,9 +17,11 @@ from halfpast.sources.dataset_files import (
     read_export,
     write_dataset,
 )
+from halfpast.sources.day_files import files_with_line_breaks
 from halfpast.sources.prediction_files import read_predictions, write_predictions
 from halfpast.sources.vendor_files import BAR_FEED, DAILY_FEED, read_feed, stream_feed, write_feed
-from halfpast.streaming.runner import resumable
+from halfpast.storage import FileSystem
+from halfpast.streaming.runner import for_each_batch
 from tests.support import assert_same_rows, bar, column, dataset_of, day, raw_bars_of
 
 BAR_HEADER, DAILY_HEADER = "Date,Time,Id,CumReturnResid,CumVolume", "Date,ID,EST_VOL,MDV_63"
@@ -32,6 +37,21 @@ def put(path, *lines):
     path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
 
 
+def streamed(spark, root, feed, describe=lambda rows: rows.toArrow()):
+    """What each batch holds of the files that have arrived since the last call."""
+    batches, stream = [], stream_feed(spark, str(root), feed)
+    query = for_each_batch(stream, str(root), None, lambda rows, _: batches.append(describe(rows)))
+    query.awaitTermination()
+    return batches
+
+
+@pytest.fixture
+def small_splits(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_files_are_read_by_header_and_chosen_by_name(spark, tmp_path):
     bars, daily = tmp_path / "intraday_data", tmp_path / "daily_data"
     put(bars / "20240101.csv", "this file is out of range and would not parse")
@@ -108,10 +128,58 @@ def test_the_stream_reads_what_the_batch_reader_does(spark, tmp_path, feed):
     put(tmp_path / feed.folder / "20240109.csv")
     put(tmp_path / feed.folder / "notes.txt", "not a day file")
 
-    batches = []
-    writer = resumable(stream_feed(spark, str(tmp_path), feed), str(tmp_path))
-    writer.foreachBatch(lambda rows, _: batches.append(rows.toArrow())).start().awaitTermination()
-    assert_same_rows(*batches, read_feed(spark, str(tmp_path), feed))
+    assert_same_rows(*streamed(spark, tmp_path, feed), read_feed(spark, str(tmp_path), feed))
+
+
+def test_a_wide_file_is_streamed_by_several_tasks_inside_the_jvm(spark, tmp_path, small_splits):
+    def described(rows):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        return rows.toArrow(), rows.select(F.spark_partition_id()).distinct().count(), plan
+
+    header = ",".join(f"tag_{number}" for number in range(40)) + f",{DAILY_HEADER},venue"
+    lines = [f"{',' * 40}2024-01-02,{number},0.5,9,XNYS" for number in range(5_000)]
+    put(tmp_path / "daily_data/day_20240102.csv", header, *lines)
+    ((rows, n_tasks, plan),) = streamed(spark, tmp_path, DAILY_FEED, described)
+    assert_same_rows(rows, read_feed(spark, str(tmp_path), DAILY_FEED))
+    assert rows["venue"].to_pylist() == ["XNYS"] * 5_000
+    assert n_tasks > 3
+    assert not re.search("Python|Arrow", plan)
+
+
+def test_a_resumed_stream_reads_only_new_files_and_parts(spark, tmp_path):
+    def delivered(name, *lines):
+        put(tmp_path / "with blank/daily_data" / name, *lines)
+        (rows,) = streamed(spark, tmp_path / "with blank", DAILY_FEED)
+        return rows.select(["file_name", "stock_id"]).to_pylist()
+
+    for part, stock in enumerate("AB"):
+        rows = delivered(f"day_20240102.csv/part-{part}", DAILY_HEADER, f"2024-01-02,{stock},1,1")
+        assert rows == [{"file_name": "day_20240102.csv", "stock_id": stock}]
+    assert delivered("old/day_20240103.csv", DAILY_HEADER, "2024-01-03,C,1,1") == []
+    rows = delivered("day_20240104.csv", DAILY_HEADER, '2024-01-04,"D\nE",1,1')
+    assert rows == [{"file_name": "day_20240104.csv", "stock_id": "D\nE"}]
+
+
+def test_only_files_with_line_breaks_in_a_record_are_read_whole(spark, tmp_path, small_splits):
+    def records(number, last):
+        stocks = [f'"say ""{stock}"", twice"' for stock in range(5_000)] + [last]
+        return [f"{stock},2024-01-0{number},1,2,3,4,1,0.5,1" for stock in stocks]
+
+    put(tmp_path / "2024-01-02.csv", SHORT_HEADER, *records(2, "AB"))
+    put(tmp_path / "day 2024-01-03.csv", SHORT_HEADER, *records(3, '"A\nB"'))
+    stored = read_dataset(spark, str(tmp_path)).withColumn("task", F.spark_partition_id())
+    counts = F.count("*"), F.min("stock_id"), F.count_distinct("task") > 1
+    assert sorted(stored.groupBy("trade_date").agg(*counts).collect()) == [
+        (day(2), 5_001, "AB", True),
+        (day(3), 5_001, "A\nB", False),
+    ]
+
+
+def test_escaped_quotes_are_not_taken_for_open_ones(spark, tmp_path):
+    put(tmp_path / "closed.csv", r'"a\"b","ends\\"')
+    put(tmp_path / "open.csv", r'"a\"', r'b\""')
+    entries = list(FileSystem(spark, str(tmp_path)).entries(str(tmp_path)))
+    assert files_with_line_breaks(spark, entries, {"escape": "\\"}) == {"open.csv"}
 
 
 def test_every_id_survives_predictions_and_exports(spark, tmp_path):
@@ -129,6 +197,38 @@ def test_every_id_survives_predictions_and_exports(spark, tmp_path):
     replaced = read_export(spark, str(folder)).where("file_name = '2024-01-02.csv'")
     assert column(replaced, "stock_id", "row_no") == sorted(filter(None, ODD_IDS))
     assert_same_rows(replaced.select(dataset.columns), dataset, tolerance=0)
+    assert_same_rows(read_dataset(spark, str(folder), {day(2)}), dataset, tolerance=0)
+
+
+def test_a_failed_rewrite_leaves_the_earlier_predictions_readable(spark, tmp_path, monkeypatch):
+    def write(pred):
+        scored = dataset_of(spark, [{}, {}]).repartition(2).withColumn("pred", pred)
+        write_predictions(format_predictions(scored), str(tmp_path), overwrite=True)
+
+    def stored():
+        return column(read_predictions(spark, str(tmp_path)), "pred", "stock_id")
+
+    def stop_before_swapping_in(files, source, target):
+        if target.endswith("predictions.csv"):
+            raise InterruptedError
+        rename(files, source, target)
+
+    write(F.lit(1.0))
+    with pytest.raises(SparkRuntimeException):
+        write(F.when(F.col("stock_id") == "S0000", 2.0).otherwise(F.raise_error("lost")))
+    assert stored() == [1, 1]
+
+    rename = FileSystem.rename
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(FileSystem, "rename", stop_before_swapping_in)
+        write(F.lit(3.0))
+    assert stored() == [1, 1]
+
+    for pred in (4.0, 5.0):
+        write(F.lit(pred))
+    assert stored() == [5, 5]
+    assert [path.name for path in tmp_path.glob("[!_]*")] == ["predictions.csv"]
+    assert not any((tmp_path / "_staged").iterdir())
 
 
 def test_an_archived_feed_is_restored_exactly(spark, tmp_path):
