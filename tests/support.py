@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from halfpast.frames import local_frame
@@ -85,7 +86,11 @@ def _ordered(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()
     flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
     exact_first = sorted(flat, key=lambda field: pa.types.is_floating(field.type))
-    return table.sort_by([(field.name, "ascending") for field in exact_first])
+    keys = {field.name: table[field.name] for field in exact_first}
+    for field in table.schema:
+        if field.type == pa.list_(pa.string()):
+            keys[field.name] = pc.binary_join(table[field.name], ",")
+    return table.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))
 
 
 def _assert_same_values(name: str, ours: pa.Array, theirs: pa.Array, tolerance: float) -> None:
