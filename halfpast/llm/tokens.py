@@ -35,8 +35,11 @@ class TextEncoder:
     text under any other tokenizer.
     """
 
-    def __init__(self, path: str | None = None) -> None:
-        """Read the file once; by default it is ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``."""
+    def __init__(self, path: str | None = None, special_as_text: bool = False) -> None:
+        """Read the file once; by default it is ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``.
+
+        With ``special_as_text``, the spelling of a special token is encoded like any other text.
+        """
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_padding()
@@ -44,8 +47,14 @@ class TextEncoder:
         self._by_word = _keeps_words_apart(self._tokenizer)
         self._merger = _bare_merger(self._tokenizer) if self._by_word else None
         added = self._tokenizer.get_added_tokens_decoder().values()
-        self._added = "|".join(re.escape(token.content) for token in added)
-        self._cache = PieceCache()
+        matched = [token for token in added if not (special_as_text and token.special)]
+        self._added = "|".join(re.escape(token.content) for token in matched)
+        self._special_as_text, self._cache = special_as_text, PieceCache()
+
+    def entries(self) -> list[str]:
+        """The vocabulary's entries by id, as its file spells them."""
+        by_id = {number: entry for entry, number in self._tokenizer.get_vocab().items()}
+        return [by_id.get(number, "") for number in range(max(by_id) + 1)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some non-null texts end to end, and the offsets that bound each text's."""
@@ -65,6 +74,8 @@ class TextEncoder:
 
     def _tokenize(self, pieces: pa.Array) -> Ragged:
         """Encode pieces apart from each other."""
+        # A tokenizer forgets this setting on its way to a task.
+        self._tokenizer.encode_special_tokens = self._special_as_text
         is_plain = np.asarray(pc.match_substring_regex(pieces, _PLAIN_WORD)) & bool(self._merger)
         plain, others = (
             _groups(np.asarray(pieces.filter(chosen)).tolist(), _PIECES_PER_CALL)
