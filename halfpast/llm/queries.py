@@ -10,9 +10,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfpast.llm.alignment import CorpusAlignment
+from halfpast.llm.byte_bpe import decode_ids, encode_texts
 from halfpast.llm.decontamination import find_contamination
+from halfpast.llm.divergence import audit_sources
 from halfpast.llm.language import LanguageIdentifier
 from halfpast.llm.main_text import MainTextExtractor
+from halfpast.llm.merge_replay import Vocabulary
 from halfpast.llm.near_duplicates import find_near_duplicates
 from halfpast.llm.neighbours import NeighbourGraph
 from halfpast.llm.packing import copy_cluster, pack_documents
@@ -22,6 +26,7 @@ from halfpast.llm.quality import RuleEnsemble
 from halfpast.llm.sampling import in_fold
 from halfpast.llm.shingles import Similarity
 from halfpast.llm.token_files import map_token_files, write_token_files
+from halfpast.llm.tokenizer_pair import TokenizerPair
 from halfpast.llm.tokens import with_token_counts
 from halfpast.llm.toxicity import ToxicityScorer
 from halfpast.sources.tables import table_path
@@ -147,5 +152,32 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(docs, Similarity(shingle_words=2, threshold=0.8))
 
 
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document's tokens under two tokenizers line up, and how usual its links are."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups != "", F.sha2(groups, 256)).otherwise("").alias("groups_sha256")
+
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return CorpusAlignment.of(docs, TokenizerPair()).by_document("text", digest)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every language and source, how far off each other source is, and its telling terms."""
+    return audit_sources(read_corpus_table(spark, data_dir, "documents"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of tokens, and digests of its ids and of what they decode to."""
+    vocabulary = Vocabulary.load()
+    encoded = encode_texts(read_corpus_table(spark, data_dir, "documents"), vocabulary)
+    return decode_ids(encoded, vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def _held_out_of_quality() -> Column:
     return in_fold("doc_id", 3, 1)

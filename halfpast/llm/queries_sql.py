@@ -50,3 +50,40 @@ reached AS (
 SELECT doc_id, len(s) AS n_shingles, component_id, doc_id IS NOT DISTINCT FROM component_id AS kept
 FROM sets JOIN (SELECT row_no, min(origin) AS component_id FROM reached GROUP BY 1) USING (row_no)
 """
+
+SOURCE_DIVERGENCE = rf"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, coalesce(lang, '') AS lang, coalesce(source, '') source,
+           regexp_extract_all({_FOLDED}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents
+),
+uses AS MATERIALIZED (SELECT row_no, lang, source, unnest(terms) AS term FROM docs),
+kept AS (SELECT lang, term FROM uses GROUP BY ALL HAVING count(DISTINCT row_no) >= 30),
+counts AS (
+    SELECT lang, source, term, count(row_no)::HUGEINT AS n
+    FROM (SELECT DISTINCT lang, source FROM docs) JOIN kept USING (lang)
+    LEFT JOIN uses USING (lang, source, term) GROUP BY ALL
+),
+shares AS MATERIALIZED (
+    SELECT *, 1 + 1000000000 * (n + 5) // sum(n + 5) OVER (PARTITION BY lang, source) AS p
+    FROM counts
+),
+overall AS (
+    SELECT lang, term, 1 + 1000000000 * (n + 5) // sum(n + 5) OVER (PARTITION BY lang) AS q
+    FROM (SELECT lang, term, sum(n) AS n FROM shares GROUP BY ALL)
+),
+items AS (
+    SELECT lang, a.source, 'pair' AS part, b.source AS item, sum(abs(a.p - b.p))::BIGINT AS value
+    FROM shares a JOIN shares b USING (lang, term) WHERE a.source <> b.source GROUP BY ALL
+    UNION ALL
+    SELECT lang, a.source, 'pair', b.source, 0
+    FROM (SELECT DISTINCT lang, source FROM docs) a
+    JOIN (SELECT DISTINCT lang, source FROM docs) b USING (lang) ANTI JOIN kept USING (lang)
+    WHERE a.source <> b.source
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q)::BIGINT
+    FROM shares JOIN overall USING (lang, term) WHERE n > 0 AND p > q
+)
+SELECT *, (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT rank
+FROM items QUALIFY part = 'pair' OR rank <= 50
+"""
