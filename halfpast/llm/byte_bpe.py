@@ -44,6 +44,7 @@ from halfpast.sources.bucketed import MAX_BUCKETS, Bucketing
 from halfpast.storage import new_folder
 
 _BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
+_TEXTS_AT_ONCE = 256
 _WORD_FIELDS = "word_lengths binary, word_bytes binary"
 
 
@@ -56,9 +57,9 @@ class EncodingSizes:
     how many copies of a word meet, and into how many shares a block's words are cut.
     """
 
-    block_bytes: int = 32 << 20
+    block_bytes: int = 16 << 20
     replay_bytes: int = 8 << 20
-    pooled_blocks: int = 1024
+    pooled_blocks: int = 2048
 
 
 def encode_texts(
@@ -115,7 +116,8 @@ def decode_ids(
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        parts = (lists[first : first + 256] for first in range(0, len(lists) or 1, 256))
+        firsts = range(0, len(lists) or 1, _TEXTS_AT_ONCE)
+        parts = (lists.slice(first, _TEXTS_AT_ONCE) for first in firsts)
         return pa.concat_arrays([_decode(part, shipped.value) for part in parts])
 
     return rows.withColumn(output, decode(named(ids)))
@@ -150,14 +152,14 @@ def _stored_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
 def _block(chunks: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
     """Some texts as one row. ``layout`` lists their words by number among the distinct ones."""
     words, counts = zip(*(split_words(chunk["text"]) for chunk in chunks), strict=True)
-    coded = pa.concat_arrays(words).dictionary_encode()
+    coded = pa.chunked_array(words).dictionary_encode().chunks
     doc_ids = pa.concat_arrays([chunk["doc_id"] for chunk in chunks])
-    lengths, data = _packed_words(coded.dictionary)
+    lengths, data = _packed_words(coded[-1].dictionary if coded else words[0])
     return pa.record_batch(
         {
             "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
             "n_words": [pack_numbers(np.concatenate(counts))],
-            "layout": [pack_numbers(coded.indices.to_numpy())],
+            "layout": [pack_numbers(np.concatenate([np.int32([]), *(c.indices for c in coded)]))],
             "n_word_bytes": [len(data)],
             "word_lengths": [lengths],
             "word_bytes": [data],
@@ -218,7 +220,13 @@ def _assemble(block: pa.Table, answers: pa.Table, n_shares: int) -> pa.Table:
     bounds = bounds_of(numbers(answers, "counts")).astype(np.int32)
     dealt = pa.ListArray.from_arrays(bounds, numbers(answers, "ids"))
     order, _ = _by_share(next(_words_in(block)), n_shares)
-    in_texts = dealt.take(np.argsort(order)).take(numbers(block, "layout"))
-    offsets = in_texts.offsets.take(bounds_of(numbers(block, "n_words")))
-    ids = pa.ListArray.from_arrays(offsets, in_texts.values)
-    return pa.table({"doc_id": block["doc_ids"][0].values, "ids": ids})
+    by_word, layout = dealt.take(np.argsort(order)), numbers(block, "layout")
+    doc_ids, text_bounds = block["doc_ids"][0].values, bounds_of(numbers(block, "n_words"))
+
+    def encoded(first: int) -> pa.RecordBatch:
+        own = text_bounds[first : first + _TEXTS_AT_ONCE + 1]
+        words = by_word.take(layout[own[0] : own[-1]])
+        ids = pa.ListArray.from_arrays(words.offsets.take(own - own[0]), words.values)
+        return pa.record_batch({"doc_id": doc_ids.slice(first, _TEXTS_AT_ONCE), "ids": ids})
+
+    return pa.Table.from_batches(map(encoded, range(0, len(doc_ids), _TEXTS_AT_ONCE)))
