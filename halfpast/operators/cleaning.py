@@ -7,6 +7,8 @@ of each measure instead of ``file_name``, so it serves as a report too and can m
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ from halfpast.functions.clock import compose_timestamp, date_in_file_name, is_ti
 from halfpast.functions.numeric import finite
 from halfpast.settings import BAR_KEY, BAR_MEASURES, DAILY_MEASURES, STOCK_DAY
 
+REPORT_FIELDS = (
+    "stock_id string, trade_date date, ts timestamp_ntz, cum_ret double, cum_volume double, "
+    "file_name string"
+)
+
 
 def has_usable_key() -> Column:
     """Whether a vendor row names a stock and a day."""
@@ -91,16 +98,16 @@ def _value_and_file(winner: Column, measure: str) -> list[Column]:
     return [winner["value"].alias(measure), winner["file"].alias(f"{measure}_file")]
 
 
-def settle_bars(reports: DataFrame, *also: Column) -> DataFrame:
+def settle_bars(reports: DataFrame, *also: Column, by: Sequence[str] = ()) -> DataFrame:
     """One row per stock and time, each measure being its last delivered non-null value.
 
     The greatest file name wins, then the greatest value, so neither row order nor repeats
-    matter. ``also`` adds aggregates over the bar's reports.
+    matter. ``also`` adds aggregates over the bar's reports, and ``by`` keeps reports apart.
     """
     settled = []
     for measure in BAR_MEASURES:
         settled += _value_and_file(F.max(_delivery(reports, measure)), measure)
-    return reports.groupBy(*BAR_KEY).agg(*settled, *also)
+    return reports.groupBy(*BAR_KEY, *by).agg(*settled, *also)
 
 
 def settle_daily(reports: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,16 +29,18 @@ def last_bars(bars: DataFrame, group: list, count: int) -> DataFrame:
     return bars.withColumn("from_end", from_end).where(F.col("from_end") <= count).drop("from_end")
 
 
-def _bars_within_reach(reports: DataFrame, count: int, cutoff: dt.time) -> DataFrame:
+def bars_within_reach(
+    reports: DataFrame, count: int, cutoff: dt.time, by: Sequence[str] = ()
+) -> DataFrame:
     """The settled bars that some lag can depend on: at most ``8 * (count + 1)`` per day.
 
     Lags reach only the last ``count`` bars on each side of a cutoff. Their increments also need
     the last non-null value before them, which is among the last ``count + 1`` bars that have the
     same measures filled in. Spark applies the rank filter on both sides of the shuffle, so no
-    task receives a whole day.
+    task receives a whole day. The columns ``by`` cut the days further.
     """
-    kind = [*STOCK_DAY, is_after(cutoff), *[F.isnull(name) for name in BAR_MEASURES]]
-    return last_bars(settle_bars(reports), kind, count + 1)
+    kind = [*STOCK_DAY, *by, is_after(cutoff), *[F.isnull(name) for name in BAR_MEASURES]]
+    return last_bars(settle_bars(reports, by=by), kind, count + 1)
 
 
 def increments_within_reach(
@@ -53,9 +56,14 @@ def increments_within_reach(
     """
     kept, dense = split_by_density(reports, max_day_reports, counted)
     if dense is not None:
-        reachable = _bars_within_reach(dense, count, cutoff).withColumn("file_name", F.lit(""))
+        reachable = bars_within_reach(dense, count, cutoff).withColumn("file_name", F.lit(""))
         kept = kept.unionByName(reachable.select(*kept.columns))
-    bars = with_earlier_in_day(settle_bars(kept.repartition("stock_id")))
+    return increments_in_place(kept.repartition("stock_id"))
+
+
+def increments_in_place(reports: DataFrame) -> DataFrame:
+    """The increments of reports that are partitioned by stock already, which takes no shuffle."""
+    bars = with_earlier_in_day(settle_bars(reports))
     return to_increments(bars).select(*BAR_KEY, *_LAGGED.values())
 
 

@@ -50,10 +50,13 @@ def scaled_stock_days(
     Clip bounds, weights and daily lags all start here, and none of them reads the bars again.
     The table goes to ``path``, by default a new one in the shared folder.
     """
-    days = scaled_returns(reports, daily, settings)
+    return materialize(for_later_steps(scaled_returns(reports, daily, settings)), path)
+
+
+def for_later_steps(days: DataFrame) -> DataFrame:
+    """What is kept of :func:`scaled_returns`, with the day that each return ``ends_on``."""
     ends_on = F.lead("trade_date").over(days_with_early_bars()).alias("ends_on")
-    needed = days.select(*STOCK_DAY, "n_reports", "is_complete", "scaled", ends_on, "mdv_63")
-    return materialize(needed, path)
+    return days.select(*STOCK_DAY, "n_reports", "is_complete", "scaled", ends_on, "mdv_63")
 
 
 def stock_day_targets(

@@ -53,6 +53,27 @@ class Bucketing:
         return self.read(rows.sparkSession, path, rows.schema)
 
 
+@contextmanager
+def relying_on_buckets(spark: SparkSession) -> Iterator[None]:
+    """Let the plans made in the block use a table's buckets and order as far as they can.
+
+    By default Spark sorts sorted files again, and shuffles a join that has further keys beside
+    that of the buckets. Neither setting changes a result.
+    """
+    settings = {
+        "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+        "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 @contextmanager
 def _passing_name(spark: SparkSession) -> Iterator[str]:
     name = f"halfpast_{uuid.uuid4().hex}"

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,12 +75,16 @@ class FileSystem:
             raise ValueError(f"{path} is larger than {max_bytes} bytes")
         return content
 
-    def read_json(self, path: str):
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Write a new small file."""
+        with closing(self._fs.create(self._path(path), False)) as stream:
+            stream.write(content)
+
+    def read_json(self, path: str) -> Any:
         return json.loads(self.read_bytes(path))
 
     def write_json(self, path: str, value: object) -> None:
-        with closing(self._fs.create(self._path(path), False)) as stream:
-            stream.write(json.dumps(value).encode())
+        self.write_bytes(path, json.dumps(value).encode())
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
@@ -118,7 +123,8 @@ class FileSystem:
     @contextmanager
     def staged(self, target: str) -> Iterator[str]:
         """An unused path to write to, which becomes the new ``target`` if the block succeeds."""
-        parent, _, name = target.rpartition("/")
+        location = self._fs.makeQualified(self._path(target))
+        parent, name = location.getParent().toString(), location.getName()
         with self.scratch(f"{parent}/_staged", keep_on_failure=False) as folder:
             yield f"{folder}/{name}"
             self.rename(f"{folder}/{name}", target)

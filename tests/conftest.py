@@ -47,3 +47,18 @@ def many_partitions(spark):
     spark.conf.set(setting, "false")
     yield
     spark.conf.unset(setting)
+
+
+@pytest.fixture
+def tiny_limits(spark):
+    """Make kilobytes count as large, and forbid automatic broadcasts."""
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    }
+    for name, value in limits.items():
+        spark.conf.set(name, value)
+    yield
+    for name in limits:
+        spark.conf.unset(name)
