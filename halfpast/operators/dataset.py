@@ -33,20 +33,27 @@ def dataset_columns(lags: LagLayout = LAGS) -> list[str]:
 
 
 def market_days(
-    stock_days: DataFrame,
-    models: Sequence[RegimeModel],
-    point_in_time: bool = False,
-    by: Sequence[str] = (),
+    stock_days: DataFrame, models: Sequence[RegimeModel], point_in_time: bool = False
 ) -> DataFrame:
     """Each day's total liquidity, ``day_size``, and its ``market_regime``, from one pass.
 
-    ``stock_days`` need ``mdv_63`` and ``ret_d_1``. The columns ``by`` tell several markets apart.
+    ``stock_days`` need ``mdv_63`` and ``ret_d_1``.
     """
     size = sqrt_liquidity(F.col("mdv_63"))
     market_ret = F.zeroifnull(F.try_divide(F.sum(size * F.col("ret_d_1")), F.sum(size)))
-    totals = stock_days.groupBy(*by, "trade_date").agg(
+    totals = stock_days.groupBy("trade_date").agg(
         market_ret.alias("market_ret"), F.sum(size).alias("day_size")
     )
+    return voted_days(totals, models, point_in_time)
+
+
+def voted_days(
+    totals: DataFrame,
+    models: Sequence[RegimeModel],
+    point_in_time: bool = False,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """:func:`market_days` from the days' totals. The columns ``by`` tell several markets apart."""
     sequences = to_sequences(totals, "market_ret", by, carried=["day_size"])
     decoded = decode_states(sequences, models, point_in_time, carried=["day_size"])
     return vote(decoded).select(*by, "trade_date", "day_size", "market_regime")

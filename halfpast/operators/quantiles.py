@@ -24,6 +24,7 @@ _MAX_RANKS = 1_000_000
 
 # Exceeds the negated binary exponent of the smallest double, so every magnitude is positive.
 _EXPONENT_OFFSET = 1_100
+MAX_COARSE_BINS = 4 * _EXPONENT_OFFSET * _BINS_PER_DOUBLING
 
 # A search for the value at ``rank``: it is one of ``size`` values from ``low`` to ``high``, which
 # follow ``before`` smaller ones among the series' ``total``.
@@ -54,7 +55,8 @@ class RankedValues:
 def values_at_ranks(values: DataFrame, ranks: RankRule) -> dict[int, RankedValues]:
     """Pick order statistics from ``(series int, value double)`` rows, skipping nulls.
 
-    ``ranks`` maps a series' number of values to the wanted ranks.
+    ``ranks`` maps a series' number of values to the wanted ranks. If there is a column
+    ``multiplicity``, each row stands for that many values.
     """
     values = _with_coarse_bin(values)
     histogram = _histogram(values, ["series", "coarse_bin"])
@@ -102,16 +104,22 @@ def _neighbouring_ranks(shares: Sequence[float]) -> RankRule:
     return lambda count: [step(q * (count - 1)) for q in shares for step in (F.floor, F.ceil)]
 
 
+def coarse_bin(value: Column) -> Column:
+    """A value's logarithmic bin, of which there are under :data:`MAX_COARSE_BINS`; null for NaN."""
+    magnitude = F.rint((F.log2(F.abs(value)) + _EXPONENT_OFFSET) * _BINS_PER_DOUBLING)
+    return F.when(value == 0, 0.0).when(~F.isnan(value), F.signum(value) * magnitude)
+
+
 def _with_coarse_bin(values: DataFrame) -> DataFrame:
     value = F.col("value")
-    magnitude = F.rint((F.log2(F.abs(value)) + _EXPONENT_OFFSET) * _BINS_PER_DOUBLING)
-    coarse_bin = F.when(value == 0, 0.0).otherwise(F.signum(value) * magnitude)
-    return values.where(value.isNotNull() & ~F.isnan(value)).withColumn("coarse_bin", coarse_bin)
+    known = values.where(value.isNotNull() & ~F.isnan(value))
+    return known.withColumn("coarse_bin", coarse_bin(value))
 
 
 def _histogram(values: DataFrame, bins: list) -> DataFrame:
+    size = F.sum("multiplicity") if "multiplicity" in values.columns else F.count("*")
     return values.groupBy(*bins).agg(
-        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
+        size.alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
     )
 
 

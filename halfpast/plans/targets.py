@@ -5,11 +5,17 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from halfpast.functions.clock import date_in_file_name, is_within
+from halfpast.jobs.ledger import TargetLedger
 from halfpast.operators import activity, returns, sessions, targets
 from halfpast.operators.increments import bar_increments
 from halfpast.plans import inputs
-from halfpast.settings import STOCK_DAY
+from halfpast.settings import STOCK_DAY, DateRange
+from halfpast.storage import new_folder
+
+UPDATE_RANGES = ((None, "2024-01-21"), ("2024-01-22", "2024-02-11"), ("2024-02-12", None))
 
 _BOUNDED_COLUMNS = [*STOCK_DAY, "scaled", "lower_bound", "upper_bound", "target"]
 
@@ -46,6 +52,16 @@ def approx_forward_target(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.where("is_complete").select(*_BOUNDED_COLUMNS)
 
 
+def clip_bounds_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact clip bounds as of each file date, from three updates and a repeat of the last."""
+    ledger = TargetLedger(spark, new_folder(spark, "ledger"))
+    feeds = inputs.raw_bars(spark, data_dir), inputs.raw_daily(spark, data_dir)
+    for ends in (*UPDATE_RANGES, UPDATE_RANGES[-1]):
+        is_due = is_within(date_in_file_name(F.col("file_name")), DateRange.parse(*ends))
+        ledger.update(*(rows.where(is_due) for rows in feeds))
+    return ledger.bounds()
+
+
 def compound_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's day returns compounded by calendar month."""
     return returns.monthly_returns(sessions.day_totals(inputs.reports(spark, data_dir)))

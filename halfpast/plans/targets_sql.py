@@ -1,6 +1,7 @@
 """DuckDB statements of the queries in :mod:`halfpast.plans.targets`."""
 
 from halfpast.plans.feed_sql import BARS_WITH_EARLIER, CLEAN_BARS, DAILY_FIRST, DAY_TOTALS
+from halfpast.plans.inputs_sql import FILE_DATE
 
 BAR_RETURN = """if(earlier_ret IS NULL, cum_ret,
     (1 + coalesce(cum_ret, earlier_ret)) / nullif(1 + earlier_ret, 0) - 1)"""
@@ -60,6 +61,35 @@ SELECT *, {_CLIPPED} AS target
 FROM ({_bounded("ORDER BY trade_date GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")})
 """
 
+_AS_OF_EACH_DATE = f"""
+SELECT * REPLACE (as_of_date || nullif(stock_id, '') AS stock_id)
+FROM main.{{table}} JOIN dates ON {FILE_DATE} <= as_of_date
+"""
+
+CLIP_BOUNDS_BY_DATE = f"""
+WITH dates AS MATERIALIZED (
+    SELECT as_of_date, lead(as_of_date) OVER (ORDER BY as_of_date) AS next_date
+    FROM (SELECT {FILE_DATE} AS as_of_date FROM main.intraday_bars
+          UNION SELECT {FILE_DATE} FROM main.daily_attrs)
+), intraday_bars AS ({_AS_OF_EACH_DATE.format(table="intraday_bars")}
+), daily_attrs AS ({_AS_OF_EACH_DATE.format(table="daily_attrs")}
+), known AS MATERIALIZED (
+    SELECT stock_id[:10]::DATE AS as_of_date, stock_id[11:] AS stock, trade_date, scaled
+    FROM ({SCALED_RETURN}) WHERE scaled IS NOT NULL
+), earlier AS (
+    SELECT next_date AS as_of_date, stock, trade_date, scaled AS was
+    FROM known JOIN dates USING (as_of_date)
+)
+SELECT as_of_date, count(scaled) AS n_values, count(scaled) FILTER (was IS NULL) AS n_added,
+       count(*) FILTER (abs(scaled - was) > 1e-9) AS n_revised,
+       count(was) FILTER (scaled IS NULL) AS n_withdrawn,
+       quantile_cont(scaled, 0.01::DOUBLE) AS lower_bound,
+       quantile_cont(scaled, 0.99::DOUBLE) AS upper_bound
+FROM dates
+LEFT JOIN (FROM known FULL JOIN earlier USING (as_of_date, stock, trade_date)) USING (as_of_date)
+GROUP BY ALL
+"""
+
 COMPOUND_RETURNS = f"""
 SELECT stock_id, date_trunc('month', trade_date)::DATE AS month_start, count(day_ret) AS n_days,
        product(1 + day_ret) - 1 AS month_ret
