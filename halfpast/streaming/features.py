@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from halfpast.frames import union_all
-from halfpast.functions.clock import date_in_file_name
+from halfpast.functions.clock import date_in_file_name, is_after, is_at
 from halfpast.operators.cleaning import bar_reports
-from halfpast.operators.lags import increments_within_reach, lags_at_cutoff, last_bars
+from halfpast.operators.lags import increments_within_reach
 from halfpast.operators.returns import RETURN_COLUMNS, with_forward_return
 from halfpast.operators.sessions import (
     SESSION_STATE_FIELDS,
@@ -25,55 +29,102 @@ from halfpast.sources.partitioned import (
     DEFAULT_BUCKETS,
     BucketedTable,
     PartitionedTable,
-    overwrite_partitions,
     read_partitions,
 )
-from halfpast.storage import scratch_tables
-from halfpast.streaming.runner import Stream, Trigger, for_each_batch
+from halfpast.storage import FileSystem, scratch_tables
+from halfpast.streaming.runner import QueryChain, Stream, Trigger, for_each_batch, resumable
 
-_TAIL_FIELDS = "stock_id string, ts timestamp_ntz, bar_ret double, bar_volume double, side int"
+_DAY_END_FIELDS = (
+    "stock_id string, trade_date date, early array<double>, late array<double>, "
+    "has_cutoff_bar boolean"
+)
 
 
 @dataclass(frozen=True)
 class CutoffFeatureStream:
     """Intraday lags from the bars that were delivered on their own day, each emitted once.
 
-    Files must arrive whole and in name order. The only state is each stock's last few increments.
-    It alternates between two partitions, so a replayed batch finds the state it first started
-    from.
+    Files must arrive whole and in name order. A first query reduces each stock's day to its last
+    few increments on either side of the cutoff, so that no flood of ticks reaches a key. A second
+    keeps each stock's latest increments in Spark's state store. A batch thus reads and writes the
+    state of its own stocks alone, and a stock may pause for any time.
     """
 
     folder: str
     count: int = LAGS.intraday
     cutoff: dt.time = CUTOFF
 
-    def start(self, raw_bars: Stream, trigger: Trigger = None) -> StreamingQuery:
-        """Start or resume the job on a stream of vendor bar rows."""
+    def start(self, raw_bars: Stream, trigger: Trigger = None) -> QueryChain:
+        """Start or resume both queries on a stream of vendor bar rows."""
         is_on_time = date_in_file_name(F.col("file_name")) == F.col("trade_date")
         reports = raw_bars.transform(lambda rows: bar_reports(rows.where(is_on_time)))
-        return for_each_batch(reports, self.folder, trigger, self.apply_batch)
+        first = for_each_batch(reports, self.folder, trigger, self.apply_batch)
+        start_second = partial(self.start_lags, raw_bars.sparkSession, trigger)
+        return QueryChain.start(first, start_second, trigger)
 
     def apply_batch(self, reports: DataFrame, batch_id: int) -> None:
-        """Add the features of one batch of on-time reports."""
-        spark, tails_path = reports.sparkSession, f"{self.folder}/tails"
-        tails = read_partitions(spark, tails_path, _TAIL_FIELDS)
-        before = tails.where(F.col("side") != batch_id % 2).drop("side")
-        with scratch_tables(spark) as store:
-            fresh = store(increments_within_reach(reports, self.count, self.cutoff))
-            # Remembered bars have no day, so they sort first and are never at a cutoff again.
-            history = union_all([fresh, before])
-            self._table(spark).write(lags_at_cutoff(history, self.count, self.cutoff))
-            after = last_bars(history, ["stock_id"], self.count - 1).drop("trade_date")
-            overwrite_partitions(after.withColumn("side", F.lit(batch_id % 2)), tails_path, "side")
+        """Hand on the ends of one batch's stock days. A replayed batch finds that done."""
+        target = f"{self.folder}/day_ends/{batch_id}"
+        files = FileSystem(reports.sparkSession, target)
+        if files.exists(target):
+            return
+
+        def latest_first(side: Column) -> Column:
+            bar = F.when(side, F.struct("ts", F.array("bar_ret", "bar_volume").alias("own")))
+            bars = F.sort_array(F.collect_list(bar), asc=False)
+            return F.flatten(F.slice(bars["own"], 1, self.count))
+
+        days = increments_within_reach(reports, self.count, self.cutoff).groupBy(*STOCK_DAY).agg(
+            latest_first(~is_after(self.cutoff)).alias("early"),
+            latest_first(is_after(self.cutoff)).alias("late"),
+            F.bool_or(is_at(self.cutoff)).alias("has_cutoff_bar"),
+        )
+        with files.staged(target) as staged:
+            days.write.parquet(staged)
+
+    def start_lags(self, spark: SparkSession, trigger: Trigger = None) -> StreamingQuery:
+        """Start or resume the second query alone."""
+        inbox = f"{self.folder}/day_ends"
+        FileSystem(spark, inbox).make_folder(inbox)
+        days = spark.readStream.schema(_DAY_END_FIELDS).parquet(inbox, recursiveFileLookup=True)
+        packed = days.groupBy("stock_id").applyInPandasWithState(
+            _follow_stock(2 * self.count),
+            outputStructType="stock_id string, trade_date date, lags array<double>",
+            stateStructType="latest array<double>",
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
+        lags = [
+            f"nanvl(get(lags, {2 * (lag - 1) + offset}), NULL) AS {prefix}_{lag}"
+            for offset, prefix in enumerate(("ret_t", "volume_t"))
+            for lag in range(self.count, 0, -1)
+        ]
+        writer = resumable(packed.selectExpr(*STOCK_DAY, *lags), f"{self.folder}/lags", trigger)
+        return writer.partitionBy("trade_date").start(f"{self.folder}/features", "parquet")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All features emitted so far."""
-        return self._table(spark).read()
-
-    def _table(self, spark: SparkSession) -> PartitionedTable:
         lags = lag_names("ret_t", self.count) + lag_names("volume_t", self.count)
         schema = "stock_id string, trade_date date, " + ", ".join(f"{n} double" for n in lags)
-        return PartitionedTable(spark, f"{self.folder}/features", schema)
+        return read_partitions(spark, f"{self.folder}/features", schema)
+
+
+def _follow_stock(width: int) -> Callable:
+    """What takes a stock through its new days. Its state is its ``width`` latest values."""
+
+    def follow(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        (latest,), emitted = state.getOption or ([],), []
+        days = [day for part in parts for day in part.itertuples()]
+        for day in sorted(days, key=lambda day: day.trade_date):
+            lags = (day.early.tolist() + latest)[:width]
+            latest = (day.late.tolist() + lags)[:width]
+            if day.has_cutoff_bar:
+                emitted.append((*key, day.trade_date, lags))
+        state.update((latest,))
+        if emitted:
+            yield pd.DataFrame(emitted, columns=[*STOCK_DAY, "lags"])
+
+    return follow
 
 
 @dataclass(frozen=True)

@@ -132,8 +132,15 @@ def test_lags_reach_back_over_pauses_empty_batches_and_replays(spark, tmp_path):
 
     batches = [whole_day("A", 2) + whole_day("B", 2), whole_day("B", 3), [], whole_day("A", 9)]
     job = CutoffFeatureStream(str(tmp_path), count=4)
-    for batch_id in (0, 1, 1, 2, 3):
-        job.apply_batch(reports_of(spark, batches[batch_id]), batch_id)
+    touched = []
+    for batch_ids in ([0], [1, 1, 2], [1, 3]):
+        for batch_id in batch_ids:
+            job.apply_batch(reports_of(spark, batches[batch_id]), batch_id)
+        query = job.start_lags(spark)
+        query.awaitTermination()
+        (state,) = query.recentProgress[0].stateOperators
+        touched.append((state.numRowsUpdated, state.numRowsTotal))
+    assert touched == [(2, 2), (1, 2), (1, 2)]
     everything = reports_of(spark, [row for rows in batches for row in rows])
     assert_same_rows(job.read(spark), intraday_lags(everything, 4))
 
