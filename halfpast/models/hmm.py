@@ -1,4 +1,4 @@
-"""Hidden Markov models with normal emissions (Rabiner 1989), on batches of sequences.
+"""Hidden Markov models (Rabiner 1989) that emit normal values or mixtures of them, in batches.
 
 Each routine takes ``values`` and ``present`` of shape (sequences, steps) and advances all
 sequences together. Work is done on logarithms that are renormalized at every step, so long
@@ -7,7 +7,9 @@ sequences and far-out values neither underflow nor drown later evidence.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -20,21 +22,52 @@ _TIE = 1e-12
 _MAX_OBSERVATION = 1e100
 
 
+class Component(NamedTuple):
+    """One normal distribution of a mixture."""
+
+    weight: float
+    mean: float
+    variance: float
+
+
 @dataclass(frozen=True, eq=False)
 class RegimeModel:
-    """Start chances, transition chances (from, to) and the normal distribution of each state."""
+    """Start chances, transition chances (from, to), and the mean and variance of each state.
+
+    A state's distribution is normal, unless ``components`` gives each state a mixture.
+    """
 
     model_id: int
     start: np.ndarray
     trans: np.ndarray
     means: np.ndarray
     variances: np.ndarray
+    components: list[list[Component]] | None = None
 
     @property
     def n_states(self) -> int:
         return len(self.start)
 
 
+def mixture_model(
+    model_id: int,
+    start: Sequence[float],
+    trans: Sequence[Sequence[float]],
+    components: Sequence[Sequence[Sequence[float]]],
+) -> RegimeModel:
+    """A model from each state's components, of which there may be any number in any order."""
+    states = [sorted(Component(*map(float, own)) for own in state) for state in components]
+    moments = []
+    for state in states:
+        weights, means, variances = parameters = np.reshape(state, (-1, 3)).T
+        is_sound = np.isfinite(parameters).all() and (weights >= 0).all() and (variances > 0).all()
+        if not is_sound or not np.isclose(weights.sum(), 1):
+            raise ValueError(f"a state of regime model {model_id} is no mixture of distributions")
+        mean = weights @ means
+        moments.append((mean, weights @ (variances + (means - mean) ** 2)))
+    return RegimeModel(model_id, np.array(start), np.array(trans), *np.array(moments).T, states)
+
+
 def _log(chances: np.ndarray) -> np.ndarray:
     return np.log(chances, out=np.full(chances.shape, -np.inf), where=chances > 0)
 
@@ -48,10 +81,23 @@ def _lowest_best(scores: np.ndarray) -> np.ndarray:
     return (scores >= scores.max(axis=1, keepdims=True) - _TIE).argmax(axis=1)
 
 
+def _log_normal(values: np.ndarray, means: np.ndarray, variances: np.ndarray) -> np.ndarray:
+    gaps = values.clip(-_MAX_OBSERVATION, _MAX_OBSERVATION)[..., None] - means
+    return -0.5 * (gaps**2 / variances + np.log(2 * np.pi * variances))
+
+
+def state_log_densities(model: RegimeModel, values: np.ndarray) -> np.ndarray:
+    """Each state's log density at each value, along a new last axis. It is always finite."""
+    if model.components is None:
+        return _log_normal(values, model.means, model.variances)
+    mixtures = (np.transpose(state) for state in model.components)
+    logs = [_log_sum(_log(weights) + _log_normal(values, *own), -1) for weights, *own in mixtures]
+    return np.stack(logs, axis=-1)
+
+
 def _log_densities(model: RegimeModel, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each state's log density relative to the best state's, and the best state's own."""
-    gaps = values.clip(-_MAX_OBSERVATION, _MAX_OBSERVATION)[..., None] - model.means
-    logs = -0.5 * (gaps**2 / model.variances + np.log(2 * np.pi * model.variances))
+    logs = state_log_densities(model, values)
     best = logs.max(axis=-1)
     return logs - best[..., None], best
 

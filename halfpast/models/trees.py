@@ -6,14 +6,17 @@ Each split is tested on all rows at once, which is faster in NumPy than followin
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
 
 
 class Split(NamedTuple):
-    """An inner node. ``node``, ``left`` and ``right`` index the nodes of its tree."""
+    """An inner node. ``node``, ``left`` and ``right`` index the nodes of its tree.
+
+    With ``zero_missing``, exactly 0 goes the way of a missing value.
+    """
 
     node: int
     feature: int
@@ -22,16 +25,29 @@ class Split(NamedTuple):
     null_left: bool
     left: int
     right: int
+    zero_missing: bool = False
+
+
+class Line(NamedTuple):
+    """The linear model in a leaf. A row that lacks one of its features gets the leaf's value."""
+
+    intercept: float
+    features: list[int]
+    coefficients: list[float]
 
 
 @dataclass(frozen=True, eq=False)
 class Tree:
-    """Node 0 is the root and parents come before children. Splits have a value of 0."""
+    """Node 0 is the root and parents come before children. Splits have a value of 0.
+
+    ``lines`` holds the linear models of those leaves that have one.
+    """
 
     tree_id: int
     node_ids: list[int]
     values: np.ndarray
     splits: list[Split]
+    lines: dict[int, Line] = field(default_factory=dict)
 
     @property
     def leaves(self) -> list[int]:
@@ -41,7 +57,7 @@ class Tree:
 
 @dataclass(frozen=True, eq=False)
 class TreeModel:
-    """Trees in the order they were added, and the columns that their splits index."""
+    """Trees in the order they were added, and the columns that their splits and lines index."""
 
     name: str
     features: list[str]
@@ -51,10 +67,17 @@ class TreeModel:
     def n_splits(self) -> int:
         return sum(len(tree.splits) for tree in self.trees)
 
+    @property
+    def n_terms(self) -> int:
+        """The intercepts and coefficients of all linear leaves."""
+        return sum(1 + len(line.features) for tree in self.trees for line in tree.lines.values())
+
 
 def goes_left(split: Split, columns: np.ndarray) -> np.ndarray:
     """Which rows would take the split's left branch."""
     values = columns[split.feature]
+    if split.zero_missing:
+        values = np.where(values == 0, np.nan, values)
     if split.categories:
         left = np.isnan(values) & split.null_left
         for category in split.categories:
@@ -83,23 +106,45 @@ def reached_leaves(tree: Tree, columns: np.ndarray) -> np.ndarray:
     return np.broadcast_to(ends[0], columns.shape[1])
 
 
+def tree_outputs(tree: Tree, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the tree gives each row, and whether a linear leaf had to fall back on its value."""
+    leaves = reached_leaves(tree, columns)
+    outputs, fell_back = tree.values.take(leaves), np.zeros(len(leaves), bool)
+    for leaf, line in tree.lines.items():
+        rows = np.flatnonzero(leaves == leaf)
+        terms = columns[np.ix_(line.features, rows)].T * line.coefficients
+        fitted = line.intercept + terms.sum(axis=1)
+        fell_back[rows] = np.isnan(fitted)
+        outputs[rows] = np.where(np.isnan(fitted), tree.values[leaf], fitted)
+    return outputs, fell_back
+
+
 def tree_scores(model: TreeModel, columns: np.ndarray) -> np.ndarray:
     """Each tree's share of each row's score, with shape (trees, rows)."""
-    return np.stack([tree.values.take(reached_leaves(tree, columns)) for tree in model.trees])
+    return np.stack([tree_outputs(tree, columns)[0] for tree in model.trees])
 
 
 def total_scores(model: TreeModel, columns: np.ndarray) -> np.ndarray:
     """Each row's score, added up in the order of the trees."""
-    return sum(tree.values.take(reached_leaves(tree, columns)) for tree in model.trees)
+    return sum(tree_outputs(tree, columns)[0] for tree in model.trees)
+
+
+def scores_and_fallbacks(model: TreeModel, columns: np.ndarray) -> np.ndarray:
+    """Each row's score, and in how many trees its linear leaf fell back: (2, rows)."""
+    return sum(np.stack(tree_outputs(tree, columns)) for tree in model.trees)
 
 
 def scores_without_each_feature(model: TreeModel, columns: np.ndarray) -> np.ndarray:
     """Scores with each feature in turn missing, then the plain score: (features + 1, rows).
 
     Blanking a feature only matters in subtrees that split on it, so each subtree keeps one
-    result per feature it uses beside its plain one, and every split is tested once.
+    result per feature it uses beside its plain one, and every split is tested once. A blank also
+    matters to linear leaves, so a model that has any is scored once per feature.
     """
     plain = len(model.features)
+    if model.n_terms:
+        blanks = np.eye(plain + 1, plain, dtype=bool)[..., None]
+        return np.stack([total_scores(model, np.where(own, np.nan, columns)) for own in blanks])
     changes = np.zeros((plain + 1, columns.shape[1]))
     score = np.zeros(columns.shape[1])
     for tree in model.trees:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from halfpast.frames import calendar_order
 from halfpast.functions.moments import merged_sample_moments, sample_deviation, sample_moments
-from halfpast.models.batches import from_matrix, from_padded, to_padded
+from halfpast.models.batches import from_matrix, from_padded, to_matrix, to_padded
 from halfpast.models.hmm import (
     RegimeModel,
     expected_counts,
@@ -25,6 +25,7 @@ from halfpast.models.hmm import (
     most_probable_paths,
     most_probable_so_far,
     reestimate,
+    state_log_densities,
 )
 
 EM_ITERATIONS = 10
@@ -99,6 +100,32 @@ def market_regimes(
     return vote(decode_states(to_sequences(market, "market_ret"), models, point_in_time))
 
 
+def voted_paths(sequences: DataFrame, models: Sequence[RegimeModel]) -> DataFrame:
+    """Per model and day: its ``state_no``, how well that explains the day, and the models' vote.
+
+    ``log_density`` is the state's at the day's value. Days on which it is low under every model
+    are those that the ensemble has no regime for.
+    """
+
+    @F.arrow_udf("array<double>")
+    def log_densities(values: pa.Array, states: pa.Array) -> pa.Array:
+        paths, days = to_matrix(states, len(models)).T, np.arange(len(values))
+        logs = (state_log_densities(model, values.to_numpy()) for model in models)
+        on_paths = [own[days, path] for own, path in zip(logs, paths, strict=True)]
+        return from_matrix(np.column_stack(on_paths))
+
+    with_values = sequences.withColumn("value", F.col("values"))
+    decoded = decode_states(with_values, models, carried=["value"])
+    per_model = {
+        "model_id": F.lit([model.model_id for model in models]).cast("array<bigint>"),
+        "state_no": F.col("states"),
+        "log_density": log_densities("value", "states"),
+    }
+    voted, keys = vote(decoded.withColumns(per_model)), _keys(sequences)
+    rows = voted.select(*keys, "trade_date", F.inline(F.arrays_zip(*per_model)), "market_regime")
+    return rows.select(*keys, "model_id", "trade_date", "state_no", "log_density", "market_regime")
+
+
 def filter_regimes(sequences: DataFrame, models: Sequence[RegimeModel]) -> DataFrame:
     """Each state's ``probability`` and the ``log_likelihood``, from the series up to each day."""
     step_type = "array<struct<chances: array<double>, log_likelihood: double>>"
@@ -130,6 +157,7 @@ def refit_each(
 
     Returns the models with the log likelihood they reach; without a series they are unchanged.
     """
+    _require_normal_states(*models)
     parameters = ("start", "trans", "means", "variances")
 
     @F.arrow_udf("struct<log_likelihood: double, parameters: array<array<double>>>")
@@ -165,6 +193,7 @@ def fit_pooled(
 
     Each iteration is one scan of ``sequences``, so pass a materialized table.
     """
+    _require_normal_states(model)
     counts = _pooled_counts(sequences, model)
     if counts.size == 0:
         return model, 0.0
@@ -174,6 +203,11 @@ def fit_pooled(
     return model, log_likelihood(counts)
 
 
+def _require_normal_states(*models: RegimeModel) -> None:
+    if mixed := [model.model_id for model in models if model.components]:
+        raise ValueError(f"the regime models {mixed} emit mixtures, which cannot be refitted")
+
+
 def _pooled_counts(sequences: DataFrame, model: RegimeModel) -> np.ndarray:
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

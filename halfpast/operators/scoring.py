@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from halfpast.functions.numeric import double_array, from_bps, quoted
 from halfpast.models.batches import from_matrix, to_columns
-from halfpast.models.trees import Tree, TreeModel, total_scores
+from halfpast.models.trees import Tree, TreeModel, scores_and_fallbacks, total_scores
 from halfpast.settings import CUTOFF
 
 # Up to this many splits a model runs fastest as generated JVM code. Beyond it, planning and
@@ -55,7 +55,7 @@ def on_features(model: TreeModel, kernel: Callable[[np.ndarray], np.ndarray], ki
 
 def score(model: TreeModel, max_splits_as_expression: int = MAX_SPLITS_AS_EXPRESSION) -> Column:
     """The sum of the leaves that a row reaches, in the units of the stored target."""
-    if max(model.n_splits, len(model.trees)) > max_splits_as_expression:
+    if max(model.n_splits + model.n_terms, len(model.trees)) > max_splits_as_expression:
         return on_features(model, partial(total_scores, model), "double")
     trees = [_tree_sql(tree, model.features) for tree in model.trees]
     return _computed_in_place(F.expr(" + ".join(trees)))
@@ -72,8 +72,14 @@ def _computed_in_place(result: Column) -> Column:
 
 def _tree_sql(tree: Tree, features: list[str]) -> str:
     branches = [f"{value!r}D" for value in tree.values.tolist()]
+    for leaf, line in tree.lines.items():
+        factors = zip(line.coefficients, line.features, strict=True)
+        terms = "".join(f" + {factor!r}D * {quoted(features[own])}" for factor, own in factors)
+        branches[leaf] = f"coalesce({line.intercept!r}D{terms}, {branches[leaf]})"
     for split in reversed(tree.splits):
         feature = quoted(features[split.feature])
+        if split.zero_missing:
+            feature = f"IF({feature} = 0, NULL, {feature})"
         if split.categories:
             test = f"{feature} IN ({', '.join(map(str, split.categories))})"
         else:
@@ -88,6 +94,16 @@ def with_prediction(dataset: DataFrame, model: TreeModel) -> DataFrame:
     return dataset.withColumn("pred", from_bps(score(model)))
 
 
+def with_prediction_and_fallbacks(dataset: DataFrame, model: TreeModel) -> DataFrame:
+    """Add ``pred`` and ``n_fallbacks``, the trees whose linear leaf met a missing value.
+
+    Many fallbacks mean that a prediction rests on coarser constants than the model was fitted for.
+    """
+    both = on_features(model, partial(scores_and_fallbacks, model), "array<double>")
+    parts = {"pred": from_bps(F.col("pred")[0]), "n_fallbacks": F.col("pred")[1].cast("int")}
+    return dataset.withColumn("pred", both).withColumns(parts)
+
+
 def format_predictions(scored: DataFrame, cutoff: dt.time = CUTOFF, *also: str) -> DataFrame:
     """Day, decision time, stock and prediction: the rows that are handed on."""
     pred_time = F.lit(cutoff.isoformat()).alias("pred_time")

@@ -15,15 +15,19 @@ FROM ({MARKET_TERMS}) GROUP BY ALL
 """
 
 
-def _most_probable_paths(observations: str) -> str:
+def log_normal(mean: str = "state_mean", variance: str = "state_variance") -> str:
+    """The log density of a normal distribution at ``x``."""
+    return f"-((x - {mean}) ** 2 / ({variance}) + ln(2 * pi() * {variance})) / 2"
+
+
+def most_probable_paths(observations: str, log_density: str = log_normal()) -> str:
     """Decode ``(series, trade_date, x)`` rows by carrying the best whole path into each state."""
     return f"""
     WITH RECURSIVE steps AS MATERIALIZED (
         SELECT *, row_number() OVER (PARTITION BY series ORDER BY trade_date) AS step
         FROM ({observations})
     ), densities AS MATERIALIZED (
-        SELECT series, step, model_id, state_no, start_prob,
-               -((x - state_mean) ** 2 / state_variance + ln(2 * pi() * state_variance)) / 2 AS fit
+        SELECT series, step, model_id, state_no, start_prob, {log_density} AS fit
         FROM steps, regime_models
     ), best AS (
         SELECT series, model_id, step, state_no, fit + ln(nullif(start_prob, 0)) AS score,
@@ -48,7 +52,7 @@ def _most_probable_paths(observations: str) -> str:
     """
 
 
-def _vote(paths: str) -> str:
+def vote(paths: str) -> str:
     return f"""
     SELECT series, trade_date, state_no, count(*)::INT AS n_votes,
            (sum(count(*)) OVER (PARTITION BY series, trade_date))::INT AS n_models
@@ -57,22 +61,22 @@ def _vote(paths: str) -> str:
     """
 
 
-_MARKET_PATHS = _most_probable_paths(
-    f"SELECT 0 AS series, trade_date, market_ret AS x FROM ({MARKET_RETURN})"
-)
-_STOCK_PATHS = _most_probable_paths(
+MARKET_SERIES = f"SELECT 0 AS series, trade_date, market_ret AS x FROM ({MARKET_RETURN})"
+
+_MARKET_PATHS = most_probable_paths(MARKET_SERIES)
+_STOCK_PATHS = most_probable_paths(
     f"SELECT stock_id AS series, trade_date, target / 1e4 AS x FROM ({DATASET}) WHERE x IS NOT NULL"
 )
 
 DECODE_REGIMES = f"SELECT model_id, trade_date, state_no FROM ({_MARKET_PATHS})"
 
 REGIME_VOTE = f"""
-SELECT trade_date, state_no AS market_regime, n_votes, n_models FROM ({_vote(_MARKET_PATHS)})
+SELECT trade_date, state_no AS market_regime, n_votes, n_models FROM ({vote(_MARKET_PATHS)})
 """
 
 STOCK_REGIME_PATHS = f"""
 SELECT series AS stock_id, trade_date, state_no AS stock_regime, n_votes
-FROM ({_vote(_STOCK_PATHS)})
+FROM ({vote(_STOCK_PATHS)})
 """
 
 REGIME_SPELLS = f"""

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from halfpast.frames import collect_bounded, local_frame, union_all
-from halfpast.models.hmm import RegimeModel
-from halfpast.models.trees import Split, Tree, TreeModel
-from halfpast.sources.tables import SCHEMAS, read_table, table_path
+from halfpast.models.hmm import RegimeModel, mixture_model
+from halfpast.models.trees import Line, Split, Tree, TreeModel
+from halfpast.sources.tables import OPTIONAL_MODEL_FIELDS, SCHEMAS, table_path
 from halfpast.storage import FileSystem
 
 MAIN_MODEL = "main"
@@ -26,14 +26,18 @@ MAX_TREE_NODES = 2_000_000
 _TREE_TABLES = ("tree_splits", "tree_leaves")
 
 
+def _schema(name: str) -> str:
+    return f"{SCHEMAS[name]}, {OPTIONAL_MODEL_FIELDS[name]}"
+
+
 def _model_table(spark: SparkSession, folder: str | None, name: str) -> DataFrame:
     if not folder or not FileSystem(spark, folder).exists(table_path(folder, name)):
         raise FileNotFoundError(f"the model folder {folder!r} has no {name} table")
-    return read_table(spark, folder, name)
+    return spark.read.schema(_schema(name)).parquet(table_path(folder, name))
 
 
 def _write_model_table(spark: SparkSession, rows: list[tuple], folder: str, name: str) -> None:
-    local_frame(spark, rows, SCHEMAS[name]).coalesce(1).write.parquet(table_path(folder, name))
+    local_frame(spark, rows, _schema(name)).coalesce(1).write.parquet(table_path(folder, name))
 
 
 def load_regime_models(spark: SparkSession, folder: str) -> list[RegimeModel]:
@@ -48,9 +52,13 @@ def load_regime_models(spark: SparkSession, folder: str) -> list[RegimeModel]:
 
 
 def _regime_model(model_id: int, states: list[Row]) -> RegimeModel:
-    _, numbers, start, means, variances, trans = zip(*states, strict=True)
+    _, numbers, start, means, variances, trans, mixed = zip(*states, strict=True)
     if numbers != tuple(range(len(states))) or any(len(row) != len(states) for row in trans):
         raise ValueError(f"regime model {model_id} needs states 0, 1, ... and a move to each")
+    if any(mixed):
+        plain = ([(1.0, mean, variance)] for mean, variance in zip(means, variances, strict=True))
+        components = [own or single for own, single in zip(mixed, plain, strict=True)]
+        return mixture_model(model_id, start, trans, components)
     if min(variances) <= 0:
         raise ValueError(f"regime model {model_id} has a variance that is not positive")
     return RegimeModel(model_id, *map(np.array, (start, trans, means, variances)))
@@ -59,7 +67,8 @@ def _regime_model(model_id: int, states: list[Row]) -> RegimeModel:
 def regime_model_rows(model: RegimeModel) -> list[tuple]:
     """A model as rows of the ``regime_models`` table."""
     parameters = (model.start, model.means, model.variances, model.trans)
-    states = zip(*(values.tolist() for values in parameters), strict=True)
+    mixed = model.components or [None] * model.n_states
+    states = zip(*(values.tolist() for values in parameters), mixed, strict=True)
     return [(model.model_id, number, *state) for number, state in enumerate(states)]
 
 
@@ -90,12 +99,21 @@ def load_tree_model(spark: SparkSession, folder: str, name: str = MAIN_MODEL) ->
 
 def write_tree_model(spark: SparkSession, model: TreeModel, folder: str) -> None:
     """Store a model where :func:`load_tree_model` finds it."""
+    write_tree_models(spark, [model], folder)
+
+
+def write_tree_models(spark: SparkSession, models: Iterable[TreeModel], folder: str) -> None:
+    """Store models of different names together."""
     splits, leaves = [], []
-    for tree in model.trees:
-        key, ids = (model.name, tree.tree_id), tree.node_ids
-        leaves += [(*key, ids[leaf], float(tree.values[leaf])) for leaf in tree.leaves]
-        for node, feature, *test, left, right in tree.splits:
-            splits.append((*key, ids[node], model.features[feature], *test, ids[left], ids[right]))
+    for model, tree in ((model, tree) for model in models for tree in model.trees):
+        key, ids, names = (model.name, tree.tree_id), tree.node_ids, model.features
+        for node, feature, *test, left, right, zero_missing in tree.splits:
+            sides = ids[left], ids[right]
+            splits.append((*key, ids[node], names[feature], *test, *sides, zero_missing))
+        for leaf in tree.leaves:
+            intercept, own, factors = tree.lines.get(leaf, (None, [], []))
+            terms = [(names[feature], factor) for feature, factor in zip(own, factors, strict=True)]
+            leaves.append((*key, ids[leaf], float(tree.values[leaf]), intercept, terms))
     for table, rows in zip(_TREE_TABLES, (splits, leaves), strict=True):
         _write_model_table(spark, rows, folder, table)
 
@@ -106,6 +124,7 @@ def tree_model(name: str, nodes: Iterable[dict]) -> TreeModel:
     for node in nodes:
         trees[node["tree_id"]][node["node_id"]] = node
     used = {node.get("feature") for tree in trees.values() for node in tree.values()}
+    used |= {term[0] for tree in trees.values() for n in tree.values() for term in _terms(n)}
     features = {feature: index for index, feature in enumerate(sorted(used - {None}))}
     built = [_tree(tree_id, trees[tree_id], features) for tree_id in sorted(trees)]
     return TreeModel(name, list(features), built)
@@ -124,7 +143,25 @@ def _tree(tree_id: int, nodes: dict[int, dict], features: dict[str, int]) -> Tre
         if node := inner.get(node_id):
             test = node["threshold"], tuple(node["categories"]), node["null_left"]
             left = len(order)
-            splits.append(Split(index, features[node["feature"]], *test, left, left + 1))
+            sides, zero_missing = (left, left + 1), bool(node.get("zero_missing"))
+            splits.append(Split(index, features[node["feature"]], *test, *sides, zero_missing))
             order += [node["left_id"], node["right_id"]]
     values = [0.0 if node_id in inner else nodes[node_id]["leaf_value"] for node_id in order]
-    return Tree(tree_id, order, np.array(values, dtype=float), splits)
+    lines = {
+        index: _line(nodes[node_id], features)
+        for index, node_id in enumerate(order)
+        if nodes[node_id].get("intercept") is not None or _terms(nodes[node_id])
+    }
+    return Tree(tree_id, order, np.array(values, dtype=float), splits, lines)
+
+
+def _terms(node: dict) -> list[tuple[str, float]]:
+    return node.get("terms") or []
+
+
+def _line(leaf: dict, features: dict[str, int]) -> Line:
+    terms = _terms(leaf)
+    if leaf.get("intercept") is None or any(part is None for term in terms for part in term):
+        raise ValueError(f"a linear leaf of tree {leaf['tree_id']} lacks its intercept or a term")
+    own = [features[name] for name, _ in terms]
+    return Line(float(leaf["intercept"]), own, [float(factor) for _, factor in terms])

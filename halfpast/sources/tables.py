@@ -35,6 +35,14 @@ SCHEMAS = {
     "tree_leaves": "model_name string, tree_id bigint, node_id bigint, leaf_value double",
 }
 
+# Columns that a model table may have besides. Null, or their absence, means the plain form: one
+# normal distribution, a split that takes 0 as a number, and a constant leaf.
+OPTIONAL_MODEL_FIELDS = {
+    "regime_models": "components array<struct<weight: double, mean: double, variance: double>>",
+    "tree_splits": "zero_missing boolean",
+    "tree_leaves": "intercept double, terms array<struct<feature: string, coefficient: double>>",
+}
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder keeps the named table, as one file or a folder of parts."""

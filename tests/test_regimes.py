@@ -130,7 +130,7 @@ def test_each_model_is_refitted_on_its_own(sequences):
 def test_a_state_that_is_never_visited_keeps_its_parameters(sequences):
     remote = model_of([0.5, 0.5], [[0.6, 0.4], [0.3, 0.7]], [0, 50], [1, 1e-4])
     ((fitted, _),) = regimes.refit_each(sequences.where("stock_id = 'A'"), [remote])
-    assert regime_model_rows(fitted)[1] == (1, 1, 0, 50, 1e-4, [0.3, 0.7])
+    assert regime_model_rows(fitted)[1] == (1, 1, 0, 50, 1e-4, [0.3, 0.7], None)
 
 
 def test_models_are_stored_and_loaded_exactly(spark, tmp_path):
@@ -154,3 +154,42 @@ def test_the_pooled_model_keeps_a_calm_and_a_turbulent_state(spark, data_dir):
     calm, turbulent = column(states, "state_variance", "state_no")
     assert calm < turbulent
     assert sum(column(states, "start_prob", "state_no")) == pytest.approx(1)
+
+
+MIXTURES = [[(0.7, -1, 0.1), (0.3, 2, 0.2)], [(1, 0, 1)], [(0.5, 1, 0.1), (0, 0, 1), (0.5, -2, 3)]]
+
+
+def test_stored_mixtures_decode_like_an_exhaustive_search(spark, tmp_path):
+    start, trans = THREE_STATES.start, THREE_STATES.trans
+    reordered = [components[::-1] for components in MIXTURES]
+    made = [hmm.mixture_model(n, start, trans, own) for n, own in ((2, MIXTURES), (3, reordered))]
+    write_regime_models(spark, [THREE_STATES, *made], str(tmp_path))
+    models = load_regime_models(spark, str(tmp_path))
+
+    def density(state, x):
+        weights, means, spreads = np.transpose(MIXTURES[state])
+        return weights @ (np.exp(-((x - means) ** 2) / 2 / spreads) / np.sqrt(2 * np.pi * spreads))
+
+    values = [-1.2, 2.1, 2.0, 0.2, -4.0, 1.1, -0.9]
+    fits = np.array([[density(state, value) for state in range(3)] for value in values])
+    paths, steps = np.array(list(product(range(3), repeat=len(values)))), np.arange(len(values))
+    moves = trans[paths[:, :-1], paths[:, 1:]].prod(axis=1)
+    best = paths[(start[paths[:, 0]] * moves * fits[steps, paths].prod(axis=1)).argmax()]
+
+    days = [(day(number), value) for number, value in enumerate(values, 1)]
+    series = regimes.to_sequences(local_frame(spark, days, "trade_date date, x double"), "x")
+    found = regimes.voted_paths(series, models).orderBy("trade_date").toPandas()
+    assert found[found.model_id == 1].state_no.tolist() != best.tolist()
+    for _, own in found[found.model_id > 1].groupby("model_id"):
+        assert own.state_no.tolist() == own.market_regime.tolist() == best.tolist()
+        np.testing.assert_allclose(own.log_density, np.log(fits[steps, best]))
+    with pytest.raises(ValueError, match="cannot be refitted"):
+        regimes.refit_each(series, models)
+
+
+def test_mixtures_stay_finite_far_out_and_must_be_distributions():
+    model = hmm.mixture_model(1, THREE_STATES.start, THREE_STATES.trans, MIXTURES)
+    assert np.isfinite(hmm.state_log_densities(model, np.array([1e300, -1e6]))).all()
+    for components in ([], [(0.5, 0, 1)], [(1, 0, 0)], [(2, 0, 1), (-1, 0, 1)]):
+        with pytest.raises(ValueError, match="no mixture"):
+            hmm.mixture_model(1, [1.0], [[1.0]], [components])

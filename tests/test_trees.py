@@ -7,8 +7,14 @@ from math import comb
 import numpy as np
 import pytest
 
+from halfpast.models.trees import scores_without_each_feature
 from halfpast.operators import diagnostics
-from halfpast.operators.scoring import MAX_SPLITS_AS_EXPRESSION, score, with_prediction
+from halfpast.operators.scoring import (
+    MAX_SPLITS_AS_EXPRESSION,
+    score,
+    with_prediction,
+    with_prediction_and_fallbacks,
+)
 from halfpast.plans import inputs, scoring, scoring_sql
 from halfpast.settings import LAGS
 from halfpast.sources.models import load_tree_model, tree_model, write_tree_model
@@ -142,3 +148,54 @@ def test_a_model_is_stored_and_loaded_exactly(spark, tmp_path):
 def test_a_broken_tree_is_refused():
     with pytest.raises(ValueError, match="one root"):
         tree_model("broken", [split(0, 0, "ret_d_1", 0.0, True, 1, 2), leaf(0, 1, 1.0)])
+
+
+def with_rules_for_zero_and_lines(node):
+    if "leaf_value" not in node:
+        return {**node, "zero_missing": not node["categories"] and _chance.random() < 0.5}
+    if _chance.random() < 0.2:
+        return node
+    names = _chance.sample([*FEATURES[:3], "ret_d_2"], _chance.randrange(3))
+    return {**node, "intercept": 7.0, "terms": [(name, _chance.uniform(-99, 99)) for name in names]}
+
+
+LINEAR_NODES = {node_id: with_rules_for_zero_and_lines(node) for node_id, node in NODES.items()}
+
+
+def walked(row):
+    """A row's score and number of fallbacks, by following it down each tree."""
+    total, n_fallbacks = 0.0, 0
+    for root in ROOTS:
+        node = LINEAR_NODES[root]
+        while "leaf_value" not in node:
+            is_blank = node["zero_missing"] and row[node["feature"]] == 0
+            is_left = node["null_left"] if is_blank else goes_left(node, row)
+            node = LINEAR_NODES[node["left_id" if is_left else "right_id"]]
+        terms = node.get("terms", [])
+        if any(row[name] is None for name, _ in terms):
+            total, n_fallbacks = total + node["leaf_value"], n_fallbacks + 1
+        else:
+            total += node.get("intercept", node["leaf_value"]) + sum(row[n] * c for n, c in terms)
+    return total, n_fallbacks
+
+
+def test_stored_linear_leaves_and_missing_zeros_score_like_a_plain_walk(spark, tmp_path):
+    write_tree_model(spark, tree_model("main", LINEAR_NODES.values()), str(tmp_path))
+    model = load_tree_model(spark, str(tmp_path))
+    names = [*FEATURES, "ret_d_2"]
+    rows = [{name: _chance.choice([None, 0, 0, 1, 2]) for name in names} for _ in range(200)]
+    scores, fallbacks = zip(*map(walked, rows), strict=True)
+
+    dataset = dataset_of(spark, rows)
+    ways = {"as_expression": score(model, 10**6), "in_batches": score(model, 0)}
+    scored = with_prediction_and_fallbacks(dataset, model).withColumns(ways)
+    found = scored.orderBy("stock_id").toPandas()
+    for own in (found.as_expression, found.in_batches, found.pred * 1e4):
+        assert own.tolist() == pytest.approx(scores)
+    assert tuple(found.n_fallbacks) == fallbacks and len(set(fallbacks)) > 1
+
+    columns = np.array([[row[name] for row in rows] for name in model.features], float)
+    blanked = [[walked({**row, name: None})[0] for row in rows] for name in [*model.features, ""]]
+    np.testing.assert_allclose(scores_without_each_feature(model, columns), blanked)
+    with pytest.raises(ValueError, match="linear leaves"):
+        diagnostics.attributions(dataset, model)
