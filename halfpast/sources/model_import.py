@@ -1,40 +1,62 @@
 """Bring in models that were trained elsewhere, without depending on the libraries that did so.
 
-Convert a model once, where its library is installed, and store it with the writers of
-:mod:`halfpast.sources.models`.
+These functions convert single models. :mod:`halfpast.jobs.model_folder` applies them to a folder
+of model files and stores the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from typing import Any
 
 import numpy as np
 
-from halfpast.models.hmm import RegimeModel
+from halfpast.models.hmm import RegimeModel, mixture_model
 from halfpast.models.trees import TreeModel
 from halfpast.settings import LAGS, LagLayout
 from halfpast.sources.dataset_files import file_columns
 from halfpast.sources.models import MAIN_MODEL, tree_model
 
+# LightGBM's objectives whose prediction is the plain sum of the trees.
+_PLAIN_OBJECTIVES = {"regression", "regression_l1", "huber", "fair", "quantile", "mape", "custom"}
+
 
 def from_gaussian_hmm(fitted: Any, model_id: int) -> RegimeModel:
-    """The parameters of an hmmlearn ``GaussianHMM`` that was fitted on one series of returns."""
-    means, variances = np.ravel(fitted.means_), np.ravel(fitted.covars_)
-    if not len(means) == len(variances) == len(fitted.startprob_):
-        raise ValueError("a regime model has one mean and one variance per state")
-    start, trans = np.array(fitted.startprob_), np.array(fitted.transmat_)
-    return RegimeModel(model_id, start, trans, means, variances)
+    """An hmmlearn ``GaussianHMM`` or ``GMMHMM`` that was fitted on one series of returns."""
+    return from_hmm_attributes(vars(fitted), model_id)
+
+
+def from_hmm_attributes(attributes: Mapping[str, Any], model_id: int) -> RegimeModel:
+    """The same from ``startprob_``, ``transmat_``, ``means_``, ``covars_`` and maybe ``weights_``.
+
+    Over one series, every type of covariance comes down to variances, which may be shared.
+    """
+    start, trans = (np.array(attributes[name], float) for name in ("startprob_", "transmat_"))
+    is_mixture = "weights_" in attributes
+    weights = np.array(attributes["weights_"], float) if is_mixture else np.ones((len(start), 1))
+    means = np.array(attributes["means_"], float)
+    variances = np.array(attributes["covars_" if "covars_" in attributes else "_covars_"], float)
+    if means.size != weights.size or variances.size not in (1, len(start), weights.size):
+        raise ValueError("a regime model has one mean and one variance per state or component")
+    means, variances = means.reshape(weights.shape), variances.reshape(len(variances), -1)
+    variances = np.broadcast_to(variances, weights.shape)
+    if is_mixture:
+        return mixture_model(model_id, start, trans, np.stack([weights, means, variances], axis=-1))
+    return RegimeModel(model_id, start, trans, means.flatten(), variances.flatten())
 
 
 def from_lightgbm_dump(dump: dict, name: str = MAIN_MODEL, lags: LagLayout = LAGS) -> TreeModel:
     """The regression trees in the result of LightGBM's ``Booster.dump_model()``.
 
     Features may be named like the dataset's columns or like the headers of its day files. The
-    regime is the only feature that may be categorical.
+    regime is the only feature that may be categorical. Leaves may be linear, and splits may take
+    zero as missing. A model that transforms the sum of its trees is refused.
     """
     if dump.get("num_tree_per_iteration", 1) != 1 or dump.get("average_output"):
         raise ValueError("only a model that adds up one tree per iteration can be imported")
+    objective, *flags = (dump.get("objective") or "custom").split()
+    if objective not in _PLAIN_OBJECTIVES or "sqrt" in flags:
+        raise ValueError(f"the objective {dump['objective']!r} transforms the sum of the trees")
     by_header = {column.header.replace(" ", "_"): column.name for column in file_columns(lags)}
     features = [by_header.get(feature, feature) for feature in dump["feature_names"]]
     if unknown := set(features) - set(lags.features):
@@ -50,10 +72,11 @@ def _nodes(tree: dict, features: list[str], labels: list | None) -> Iterator[dic
     queue = [tree["tree_structure"]]
     for node_id, node in enumerate(queue):
         key = {"tree_id": tree["tree_index"], "node_id": node_id}
-        if node.get("missing_type") == "Zero" or node.get("leaf_coeff"):
-            raise ValueError("zeros as missing values and linear leaves cannot be imported")
         if "leaf_value" in node:
-            yield {**key, "leaf_value": node["leaf_value"]}
+            names = [features[number] for number in node.get("leaf_features", ())]
+            terms = list(zip(names, node.get("leaf_coeff", ()), strict=True))
+            line = {"intercept": node.get("leaf_const"), "terms": terms}
+            yield {**key, "leaf_value": node["leaf_value"], **line}
         else:
             sides = {"left_id": len(queue), "right_id": len(queue) + 1}
             queue += [node["left_child"], node["right_child"]]
@@ -67,5 +90,7 @@ def _test(node: dict, labels: list | None) -> dict:
         regimes = [int(float(labels[code])) for code in codes] if labels else codes
         return {"threshold": 0.0, "categories": regimes, "null_left": False}
     # A feature that was never missing in training treats a missing value as zero.
-    null_left = node["default_left"] if node["missing_type"] == "NaN" else node["threshold"] >= 0
-    return {"threshold": float(node["threshold"]), "categories": [], "null_left": null_left}
+    missing, threshold = node["missing_type"], float(node["threshold"])
+    null_left = threshold >= 0 if missing == "None" else node["default_left"]
+    nulls = {"null_left": null_left, "zero_missing": missing == "Zero"}
+    return {"threshold": threshold, "categories": [], **nulls}

@@ -1,12 +1,18 @@
 """Importing models from other libraries. The models are made up for the tests."""
 
+import json
+import pickle
+from collections import defaultdict, deque
+from pathlib import Path
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 
+from halfpast.jobs.model_folder import import_model_folder
 from halfpast.operators.scoring import score
 from halfpast.sources.model_import import from_gaussian_hmm, from_lightgbm_dump
-from halfpast.sources.models import regime_model_rows
+from halfpast.sources.models import load_regime_models, load_tree_models, regime_model_rows
 from tests.support import column, dataset_of
 
 
@@ -38,8 +44,9 @@ def test_dumped_trees_keep_their_names_categories_and_null_routes(spark):
 
 
 def test_trees_that_the_tables_cannot_express_are_refused():
-    with pytest.raises(ValueError, match="zeros as missing"):
-        from_lightgbm_dump(dump_of(node(0, "<=", 0.0, "Zero", 1, 2)))
+    for objective in ("poisson", "regression sqrt"):
+        with pytest.raises(ValueError, match="transforms the sum"):
+            from_lightgbm_dump({**dump_of(), "objective": objective})
     with pytest.raises(ValueError, match="Spread"):
         from_lightgbm_dump({**dump_of(), "feature_names": ["Spread"]})
 
@@ -52,6 +59,96 @@ def test_a_fitted_hidden_markov_model_becomes_table_rows():
         covars_=[[[0.25]], [[0.5]]],
     )
     assert regime_model_rows(from_gaussian_hmm(fitted, 7)) == [
-        (7, 0, 0.6, -1.0, 0.25, [0.9, 0.1]),
-        (7, 1, 0.4, 1.0, 0.5, [0.2, 0.8]),
+        (7, 0, 0.6, -1.0, 0.25, [0.9, 0.1], None),
+        (7, 1, 0.4, 1.0, 0.5, [0.2, 0.8], None),
     ]
+
+
+# A tree that takes zero as missing and has linear leaves, one on categories, and a single leaf.
+MODEL_TEXT = """tree
+version=v3
+objective=regression
+feature_names=ResidReturnD-1 Volume-1 Market_Regime
+
+Tree=0
+num_leaves=3
+split_feature=0 1
+threshold=5 500
+decision_type=4 10
+left_child=-1 -2
+right_child=1 -3
+leaf_value=1 2 3
+is_linear=1
+leaf_const=10 20 30
+num_features=0 2 1
+leaf_features= 0 1  1
+leaf_coeff= 0.5 0.25  2
+
+Tree=1
+num_leaves=2
+split_feature=2
+threshold=0
+decision_type=9
+left_child=-1
+right_child=-2
+leaf_value=10000 20000
+cat_boundaries=0 1
+cat_threshold=2
+
+Tree=2
+num_leaves=1
+leaf_value=0.5
+
+end of trees
+
+pandas_categorical:[["1.0", "2.0"]]
+"""
+
+
+class Trap:
+    """Unpickling it in the usual way creates a file."""
+
+    def __init__(self, path):
+        self.path = path
+
+    def __reduce__(self):
+        return Path.touch, (self.path,)
+
+
+def test_a_folder_of_model_files_becomes_tables_without_running_any(spark, tmp_path):
+    chain = {"startprob_": np.array([0.6, 0.4]), "transmat_": np.array([[0.9, 0.2], [0.1, 0.8]]).T}
+    tied = {"means_": np.array([[-1.0], [1.0]]), "_covars_": np.float32([[0.25]])}
+    mixed = {"weights_": [[0.5, 0.5], [1, 0]], "means_": [[[-1], [3]], [[0], [0]]]}
+    clutter = {"history": deque([1.0]), "params": defaultdict(list, a=[]), "seed": np.int64(3)}
+    booster = SimpleNamespace(handle=MODEL_TEXT, trap=Trap(tmp_path / "sprung"), **clutter)
+    contents = {
+        "a_model.pkl": pickle.dumps(SimpleNamespace(_Booster=booster)),
+        "saved.txt": MODEL_TEXT.replace("\n", "\r\n").encode(),
+        "dumped.json": json.dumps(dump_of(node(0, "<=", 5.0, "Zero", 1, 2))).encode(),
+        "0_notes.txt": b"no model",
+        "HMM/a.pkl": pickle.dumps(SimpleNamespace(**chain, **tied, **clutter), protocol=4),
+        "HMM/b.pkl": pickle.dumps(SimpleNamespace(**chain, **mixed, covars_=np.ones((2, 1, 1))), 5),
+    }
+    source, folder = tmp_path / "files", str(tmp_path / "models")
+    (source / "HMM").mkdir(parents=True)
+    for name, content in contents.items():
+        (source / name).write_bytes(content)
+    import_model_folder(spark, str(source), folder)
+    assert not (tmp_path / "sprung").exists()
+
+    names = ["ret_d_1", "volume_t_1", "market_regime"]
+    rows = [(1, 900, 2), (0, 100, 1), (8, None, None), (None, 600, 0)]
+    dataset = dataset_of(spark, [dict(zip(names, row, strict=True)) for row in rows])
+    scores = {model.name: score(model) for model in load_tree_models(spark, folder)}
+    found = dataset.withColumns(scores).orderBy("stock_id").select(*scores).toPandas()
+    expected = [10010.5, 20045.5, 20002.5, 21230.5]
+    assert found.to_dict("list") == {"dumped": [1, 2, 2, 2], "main": expected, "saved": expected}
+    assert [regime_model_rows(model)[0] for model in load_regime_models(spark, folder)] == [
+        (1, 0, 0.6, -1.0, 0.25, [0.9, 0.1], None),
+        (2, 0, 0.6, 1.0, 5.0, [0.9, 0.1], [(0.5, -1, 1), (0.5, 3, 1)]),
+    ]
+
+    (source / "saved.txt").write_text(MODEL_TEXT[:300])
+    with pytest.raises(ValueError, match="saved.txt.*cut off"):
+        import_model_folder(spark, str(source), str(tmp_path / "again"))
+    assert not (tmp_path / "again").exists()
