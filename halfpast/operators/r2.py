@@ -29,16 +29,21 @@ def summarize() -> list[Column]:
     """Aggregates that reduce labelled rows to a summary and pass over the other rows."""
     weight = F.when(is_labelled(), F.col("sample_weight"))
     actual = F.when(is_labelled(), from_bps(F.col("target")))
-    miss = actual - F.col("pred")
     return [
         F.count(weight).alias("n_used"),
         F.sum(weight).alias("weight"),
         weighted_mean(actual, weight).alias("mean"),
         weighted_comoment(actual, actual, weight).alias("spread"),
-        F.sum(weight * miss * miss).alias("error"),
+        squared_error("pred").alias("error"),
     ]
 
 
+def squared_error(pred: str) -> Column:
+    """The aggregate ``error`` of a summary, for the predictions in the named column."""
+    miss = from_bps(F.col("target")) - F.col(pred)
+    return F.sum(F.when(is_labelled(), F.col("sample_weight")) * miss * miss)
+
+
 def merge_summaries(over: WindowSpec | None = None) -> list[Column]:
     """Aggregates, or window functions, that give the summary of several summaries' rows."""
     return [
@@ -50,10 +55,10 @@ def merge_summaries(over: WindowSpec | None = None) -> list[Column]:
     ]
 
 
-def r2_of_summary() -> Column:
+def r2_of_summary(error: str = "error") -> Column:
     """R²: null under two rows; for equal targets, 1 if they are met exactly and else 0."""
-    explained = 1 - F.try_divide("error", "spread")
-    is_exact = (F.col("error") == 0).cast("double")
+    explained = 1 - F.try_divide(error, "spread")
+    is_exact = (F.col(error) == 0).cast("double")
     return F.when(F.col("n_used") >= 2, F.coalesce(explained, is_exact))
 
 
