@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from halfpast.cli import BUILD, SCORE, run
 from halfpast.functions.numeric import from_bps
 from halfpast.jobs.append import GrowingDataset
+from halfpast.jobs.panel_store import PanelStore, StoreLayout
 from halfpast.jobs.scoring import run_scoring_job
+from halfpast.operators.audit import audit_dataset
 from halfpast.operators.lags import pack_lags
 from halfpast.operators.revisions import compare_datasets
 from halfpast.plans import inputs
@@ -43,6 +45,17 @@ def dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_lags(read_dataset(spark, _stored_dataset(spark, data_dir, BUILD_RANGE)))
 
 
+def dataset_from_panel_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same dataset from a store bucketed by stock, which the build does not shuffle."""
+    output = new_folder(spark, "dataset")
+    layout = StoreLayout(n_buckets=spark.sparkContext.defaultParallelism)
+    with scratch_folder(spark) as scratch:
+        store = PanelStore(spark, f"{scratch}/store", layout)
+        store.add_files(inputs.vendor_files(spark, data_dir, f"{scratch}/vendor"))
+        store.build(output, *BUILD_RANGE, data_dir)
+    return pack_lags(read_dataset(spark, output))
+
+
 def dataset_range_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dataset after its first two weeks of February were rebuilt on their own."""
     folder = _stored_dataset(spark, data_dir, BUILD_RANGE, RERUN_RANGE)
@@ -108,6 +121,11 @@ def read_stored_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_lags(read_dataset(spark, inputs.dataset_files(spark, data_dir), november))
 
 
+def stored_dataset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each stored row's daily lags, regime and weight agree with the other rows."""
+    return audit_dataset(inputs.dataset(spark, data_dir))
+
+
 def scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main model's predictions for the stored day files, as written to CSV."""
     output = new_folder(spark, "predictions")

@@ -112,3 +112,26 @@ FROM (SELECT stock_id, trade_date,
       FROM ({_built_until("2024-02-08")}) a
       FULL JOIN ({DATASET_JOB}) b USING (stock_id, trade_date))
 """
+
+DATASET_AUDIT = f"""
+WITH typed AS MATERIALIZED ({DATASET}),
+regimes AS (
+    SELECT trade_date, first(market_regime ORDER BY n DESC, market_regime) AS day_regime
+    FROM (SELECT trade_date, market_regime, count(*) AS n FROM typed
+          WHERE market_regime IS NOT NULL GROUP BY ALL)
+    GROUP BY ALL
+), lagged AS (
+    SELECT *, [{", ".join(reversed(LAGS.blocks["ret_d"]))}] AS stored,
+           if(lag(target) OVER earlier IS NULL, [],
+              list_reverse(list(target) FILTER (target IS NOT NULL) OVER earlier)[:20]) AS expected,
+           sum(sample_weight) OVER (PARTITION BY trade_date) AS day_weight
+    FROM typed WINDOW earlier AS (PARTITION BY stock_id ORDER BY trade_date
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT stock_id, trade_date, len(expected)::INT AS n_expected,
+       len([k FOR k IN range(1, len(expected) + 1) IF stored[k] IS NULL])::INT AS n_lost,
+       len([k FOR k IN range(1, 21) IF abs(stored[k] - expected[k]) > 1e-6])::INT AS n_different,
+       day_regime, coalesce(market_regime = day_regime, false) AS regime_ok,
+       NOT coalesce(sample_weight < 0 OR day_weight > 1.000001, false) AS weight_ok
+FROM lagged LEFT JOIN regimes USING (trade_date)
+"""
