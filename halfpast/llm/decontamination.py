@@ -1,38 +1,43 @@
 """Find passages of benchmark questions and answers in a corpus with an Aho-Corasick automaton.
 
 Texts are normalised to words: A to Z are lower-cased, and every ASCII character but letters and
-digits separates. The automaton reads a short code per word, so a text is scanned once however many
+digits separates. The automaton reads one number per word, so a text is scanned once however many
 windows there are, and hits are mapped back to offsets in the original text.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterable, Sequence
-from itertools import repeat
+from collections.abc import Sequence
+from itertools import chain, count, repeat
 
-import ahocorasick
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from halfpast.frames import union_all
+from halfpast.llm.buffers import bounds_of, bytes_of, cut_at
 from halfpast.llm.columns import (
     broadcast_model,
+    chunk_slices,
     code_points,
-    map_texts,
     named,
     text_of,
     unused_name,
     with_fields,
 )
+from halfpast.llm.window_automaton import GAP, WindowAutomaton
 from halfpast.storage import materialize, scratch_tables
 
 WINDOW_WORDS = 10
 
-# An automaton takes about two hundred times the memory of its benchmark text.
-MAX_BENCHMARK_BYTES = 2 << 20
+# An automaton takes about four times the memory of its benchmark text.
+MAX_BENCHMARK_BYTES = 64 << 20
 
 # Items are cut into overlapping passages of so many windows, which can go to different parts.
 _PASSAGE_WINDOWS = 256
@@ -42,49 +47,65 @@ _FIELDS = (
     "hits array<struct<first_word: long, end_word: long, start: long, end: long>>"
 )
 _IN_WORD = np.array([code > 127 or chr(code).isalnum() for code in range(256)])
-_NORMALISE = bytes(code if _IN_WORD[code] else ord(" ") for code in range(256)).lower()
 _SEPARATORS = r"[\x00-\x7F&&[^0-9A-Za-z]]+"
-_CODE_LENGTH = 2
-_OTHER_WORD = "\x01" * _CODE_LENGTH
+_WORDS_AT_ONCE = 1 << 16
 
 
 class BenchmarkMatcher:
     """One automaton over every window of consecutive words of some benchmark items."""
 
-    def __init__(self, items: Iterable[tuple[str | None, str]], window: int) -> None:
-        split = [(item_id, _words(text)) for item_id, text in items]
-        self._codes = _word_codes(word for _, words in split for word in words)
-        self._windows: list[tuple[int, list[str]]] = []
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for item_id, words in split:
-            codes = [self._codes[word] for word in words]
-            for start in range(max(len(codes) - window + 1, bool(codes))):
-                self._add(codes[start : start + window], item_id)
-        self._automaton.make_automaton()
-
-    def _add(self, codes: list[str], item_id: str | None) -> None:
-        spelt = "".join(codes)
-        if spelt not in self._automaton:
-            self._automaton.add_word(spelt, len(self._windows))
-            self._windows.append((len(codes), []))
-        if item_id is not None:
-            self._windows[self._automaton.get(spelt)][1].append(item_id)
-
-    def scan(self, text: str, earlier: dict | None = None) -> tuple:
-        """The findings in one text, merged with the ``earlier`` ones of other items."""
-        words = _words(text)
-        earlier = earlier or {"hits": [], "item_ids": []}
-        ranges = [(hit["first_word"], hit["end_word"]) for hit in earlier["hits"]]
-        item_ids, seen = set(earlier["item_ids"]), set()
-        if self._windows:
-            spelt = "".join(map(self._codes.get, words, repeat(_OTHER_WORD)))
-            for last, number in self._automaton.iter(spelt):
-                end = (last + 1) // _CODE_LENGTH
-                ranges.append((end - self._windows[number][0], end))
-                seen.add(number)
-        item_ids.update(*(self._windows[number][1] for number in seen))
-        hits = _located(text, _merged(ranges)) if ranges else []
-        return len(words), sum(end - first for first, end, *_ in hits), sorted(item_ids), hits
+    def __init__(self, item_ids: pa.Array, texts: pa.Array, window: int) -> None:
+        words, counts = zip(*(_words(texts[rows]) for rows in chunk_slices(texts)), strict=True)
+        coded = pa.concat_arrays(words).dictionary_encode()
+        self._item_ids, self._vocabulary = item_ids, _Vocabulary(coded.dictionary)
+        spelt = np.insert(coded.indices.to_numpy(), bounds_of(np.concatenate(counts)), GAP)
+        self._automaton = WindowAutomaton(spelt, window)
+
+    def scan(self, texts: pa.Array, earlier: pa.Array | None = None) -> list[tuple]:
+        """The findings in each text, merged with the ``earlier`` ones of other items."""
+        words, counts = _words(texts)
+        found = self._automaton.find(np.insert(self._vocabulary.of(words), bounds_of(counts), GAP))
+        order, starts = np.argsort(found.ends), bounds_of(counts + 1) + 1
+        bounds = found.ends[order].searchsorted(starts)
+        before = [None] * len(texts) if earlier is None else earlier.to_pylist()
+
+        findings = [(n_words, 0, [], []) for n_words in counts.tolist()]
+        for row in np.flatnonzero(np.diff(bounds) + np.array([*map(bool, before)], int)):
+            own, known = order[bounds[row] : bounds[row + 1]], before[row] or {}
+            ends = found.ends[own] - starts[row]
+            ranges = [(hit["first_word"], hit["end_word"]) for hit in known.get("hits", ())]
+            ranges += zip((ends - found.lengths[own]).tolist(), ends.tolist(), strict=True)
+            hits = _located(texts[row].as_py(), _merged(ranges))
+            items = self._item_ids.take(self._automaton.items_of(found.states[own])).drop_null()
+            item_ids = sorted({*items.to_pylist(), *known.get("item_ids", ())})
+            n_hit = sum(end - first for first, end, *_ in hits)
+            findings[row] = int(counts[row]), n_hit, item_ids, hits
+        return findings
+
+
+class _Vocabulary:
+    """Numbers the benchmark's words. They are found by their hash and then compared in full."""
+
+    def __init__(self, words: pa.Array) -> None:
+        self._words = pa.concat_arrays([words, pa.array([b""], words.type)])
+        for seed in count():
+            self._seed = seed
+            self._hashes, numbers = np.unique(self._hashed(words), return_index=True)
+            if len(numbers) == len(words):
+                break
+        self._numbers = np.append(numbers, len(words)).astype(np.int32)
+
+    def of(self, words: pa.Array) -> np.ndarray:
+        """Each word's number, or :data:`GAP`."""
+        coded = words.dictionary_encode()
+        numbers = self._numbers[self._hashes.searchsorted(self._hashed(coded.dictionary))]
+        is_known = np.asarray(pc.equal(self._words.take(numbers), coded.dictionary))
+        return np.where(is_known, numbers, GAP)[coded.indices.to_numpy()]
+
+    def _hashed(self, words: pa.Array) -> np.ndarray:
+        parts = (words.slice(at, _WORDS_AT_ONCE) for at in range(0, len(words), _WORDS_AT_ONCE))
+        spelt = chain.from_iterable(part.to_numpy(zero_copy_only=False) for part in parts)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, spelt, repeat(self._seed)), np.uint64)
 
 
 def find_contamination(
@@ -160,8 +181,16 @@ def _parts(passages: DataFrame, max_bytes: int) -> list[DataFrame]:
 
 
 def _findings(part: DataFrame, window: int, text: Column, *earlier: Column) -> Column:
-    matcher = broadcast_model(part.sparkSession, BenchmarkMatcher(part.collect(), window))
-    return map_texts(lambda *row: matcher.value.scan(*row), _FIELDS, text, *earlier)
+    items = (column.combine_chunks() for column in part.toArrow().columns)
+    matcher = broadcast_model(part.sparkSession, BenchmarkMatcher(*items, window))
+    struct = StructType.fromDDL(_FIELDS)
+    arrow_type = to_arrow_type(struct)
+
+    def scan(*columns: pa.Array) -> pa.Array:
+        chunks = ([column[rows] for column in columns] for rows in chunk_slices(columns[0]))
+        return pa.concat_arrays([pa.array(matcher.value.scan(*own), arrow_type) for own in chunks])
+
+    return F.arrow_udf(scan, struct)(text, *earlier)
 
 
 def _hits_by_digest(texts: DataFrame, parts: list[DataFrame], window: int) -> DataFrame:
@@ -184,19 +213,15 @@ def _digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def _words(text: str) -> list[bytes]:
-    return text.encode().translate(_NORMALISE).split()
-
-
-def _word_codes(words: Iterable[bytes]) -> dict[bytes, str]:
-    """Two symbols for each word, from alphabets of their own so that no match starts mid-word.
-
-    The automaton tries a state's branches one by one. With one symbol per word its root would
-    have as many branches as there are words, rather than the square root of that.
-    """
-    ranked = [word for word, _ in Counter(words).most_common()]
-    base = math.isqrt(len(ranked)) + 1
-    return {word: chr(2 + n % base) + chr(2 + base + n // base) for n, word in enumerate(ranked)}
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The normalised words of some texts in order, and how many each text has."""
+    data, bounds = bytes_of(pc.ascii_lower(texts))
+    in_word = (data >= 0x80) | (data - ord("a") < 26) | (data - ord("0") < 10)
+    follows_gap = np.append(True, ~in_word)
+    follows_gap[bounds] = True
+    opens_word = in_word & follows_gap[:-1]
+    cuts = np.flatnonzero(np.append(opens_word[in_word], True))
+    return cut_at(data[in_word], cuts), np.diff(np.flatnonzero(opens_word).searchsorted(bounds))
 
 
 def _merged(ranges: list[tuple[int, int]]) -> list[list[int]]:

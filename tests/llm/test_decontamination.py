@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -13,12 +14,13 @@ from tests.support import assert_same_rows
 
 FRAGMENTS = ["a ", "A-", "b\n", "é ", "É_", "7", "\0"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join)
+TEXTS |= st.lists(st.sampled_from("ab"), max_size=20).map(" ".join)
 ITEMS = "item_id long, text string"
 
 
-@settings(deadline=None)
-@given(TEXTS, st.lists(TEXTS, max_size=4))
-def test_the_automaton_finds_what_a_search_at_every_word_does(text, items):
+@settings(deadline=None, max_examples=400)
+@given(TEXTS, st.lists(TEXTS, max_size=5), st.integers(1, 6))
+def test_the_automaton_finds_what_a_search_at_every_word_does(text, items, size):
     def words_of(source):
         folded = source.encode().lower().decode()
         return list(re.finditer(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", folded))
@@ -26,14 +28,18 @@ def test_the_automaton_finds_what_a_search_at_every_word_does(text, items):
     places, hit, item_ids = words_of(text), set(), set()
     words = [match[0] for match in places]
     for number, item in enumerate([match[0] for match in words_of(item)] for item in items):
-        for window in filter(None, (item[at : at + 3] for at in range(max(len(item) - 2, 1)))):
+        starts = range(max(len(item) - size + 1, 1))
+        for window in filter(None, (item[at : at + size] for at in starts)):
             for at in range(len(words)):
                 if words[at : at + len(window)] == window:
                     hit.update(range(at, at + len(window)))
                     item_ids.add(str(number))
 
-    matcher = BenchmarkMatcher([(str(number), item) for number, item in enumerate(items)], 3)
-    *counts, runs = matcher.scan(text)
+    names = [str(number) for number in range(len(items))]
+    matcher = BenchmarkMatcher(*(pa.array(values, pa.string()) for values in (names, items)), size)
+    # The copies put the text at many places in the stretches that are read side by side.
+    ((*counts, runs), *copies) = matcher.scan(pa.array([text] * 25))
+    assert copies == [(*counts, runs)] * 24
     assert counts == [len(words), len(hit), sorted(item_ids)]
     for first, end, start, stop in runs:
         assert (start, stop) == (places[first].start(), places[end - 1].end())
@@ -60,6 +66,16 @@ def test_an_item_larger_than_a_part_keeps_every_window_and_gains_none(spark):
     assert [row.n_hit for row in found.orderBy("doc_id").collect()] == [10] * 1_024 + [0] * 9
 
 
+def test_a_large_benchmark_takes_one_scan_and_no_shuffle(spark):
+    words = "transform(sequence(1, 80), n -> hex(pmod(xxhash64(id, n), 50000) + 70000))"
+    benchmark = spark.range(15_000).selectExpr("id AS item_id", f"array_join({words}, ' ') AS text")
+    leaked = benchmark.where("item_id = 14321").first().text.split()[30:45]
+    found = find_contamination(documents(spark, [" ".join(["A", *leaked, "leak"])]), benchmark)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Scan"), plan.count("ArrowEvalPython"), plan.count("Exchange")) == (1, 1, 0)
+    assert found.select("n_hit", "item_ids").collect() == [(15, ["14321"])]
+
+
 def test_items_are_cut_at_the_characters_that_part_the_words_of_documents(spark):
     texts = [f"x{code}{chr(code)}Y" for code in (*range(130), 0xA0, 0x2028, 0x1F600)]
     found = find_contamination(documents(spark, texts), local_frame(spark, enumerate(texts), ITEMS))
