@@ -6,6 +6,7 @@ A term is a lower-case word, or a stem that ends in ``*`` and stands for every w
 from __future__ import annotations
 
 import heapq
+import logging
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
@@ -15,30 +16,33 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfpast.llm import transducers as classes
 from halfpast.llm.columns import map_texts, with_fields
 from halfpast.llm.sampling import collect_sample
-from halfpast.llm.transducers import END, HARM, INSULT, INTENT, NEGATION, QUOTE, REPORT, TARGET
 
-TOKEN = re.compile(r"[^\W\d_]+(?:['’]t\b)?|[.!?;\n\"“”„«»]")
+log = logging.getLogger(__name__)
+
+TOKEN = re.compile(r"[^\W\d_]+(?:['’]t\b)?|[,.!?;\n\"“”„«»]")
 
 # The words that the grammar knows without training: English, with some German, French and Spanish.
 _WORD_CLASSES = {
-    INSULT: "asshole bastard bitch dumbass idiot imbecile jerk arschloch connard gilipollas",
-    INTENT: "will ll shall gonna going want",
-    HARM: "kill murder stab shoot strangle hurt beat rape torture",
-    TARGET: "you your yourself ur dich dir toi vous tú usted",
-    NEGATION: (
+    classes.INSULT: (
+        "asshole bastard bitch cretin dumbass halfwit idiot imbecile jerk moron scumbag arschloch "
+        "vollidiot connard salaud gilipollas idiota"
+    ),
+    classes.SPEAKER: "i we ich wir je nous yo nosotros",
+    classes.INTENT: "will ll shall gonna going want wanna werde vais voy",
+    classes.HARM: "kill murder stab shoot strangle hurt beat rape torture hang drown",
+    classes.TARGET: "you your ur dich dir toi vous tú usted",
+    classes.SELF: "yourself yourselves urself",
+    classes.NEGATION: (
         "not never nobody don't doesn't isn't aren't wasn't won't wouldn't nicht kein pas nunca"
     ),
-    REPORT: "said says wrote called claimed shouted sagte nannte dijo",
-    QUOTE: '" “ ” „ « »',
-    END: ". ! ? ; \n",
-}
-GRAMMAR_WORDS = {
-    spelling: symbol
-    for symbol, words in _WORD_CLASSES.items()
-    for word in words.split(" ")
-    for spelling in (word, word.replace("'", "’"))
+    classes.REPORT: "said says wrote called claimed shouted sagte nannte dijo",
+    classes.QUOTE: '" “ ” „ « »',
+    classes.PAUSE: ",",
+    classes.END: ". ! ? ;",
+    classes.BREAK: "\n",
 }
 
 _MIN_STEM, _MAX_STEM = 3, 9
@@ -53,6 +57,18 @@ _MIN_GAIN, _MIN_GAIN_PER_DOCUMENT = 2.0, 0.003
 _SMOOTHING = 2.0
 
 
+def grammar_words(further: Mapping[int, Iterable[str]] | None = None) -> dict[str, int]:
+    """The class of each known word and of the ``further`` terms. An insult brings its plural."""
+    listed = [(symbol, words.split(" ")) for symbol, words in _WORD_CLASSES.items()]
+    known = {}
+    for symbol, words in (*listed, *(further or {}).items()):
+        for word in map(str.lower, words):
+            known[word] = known[word.replace("'", "’")] = symbol
+            if symbol == classes.INSULT:
+                known[word + ("es" if word.endswith(("s", "ch")) else "s")] = symbol
+    return known
+
+
 class TermIndex:
     """Finds the terms that stand for a word."""
 
@@ -119,8 +135,10 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
     precision = toxic / (toxic + clean * (toxic_size / clean_size))
     surprise = (toxic - share * (toxic + clean)) / F.sqrt(toxic + clean)
     telling = spelt.groupBy("term").agg(*counts).where((toxic >= 2) & (precision >= _MIN_PRECISION))
-    best = telling.orderBy(surprise.desc(), "term").limit(max_terms)
-    return [row.term for row in best.collect()]
+    best = telling.orderBy(surprise.desc(), "term").limit(max_terms + 1).collect()
+    if len(best) > max_terms:
+        log.warning("more than max_terms=%d terms are telling; the least are left out", max_terms)
+    return [row.term for row in best[:max_terms]]
 
 
 def _weighted_terms(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import repeat
 from typing import NamedTuple
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfpast.llm.columns import map_texts, text_of, with_fields
-from halfpast.llm.lexicon import GRAMMAR_WORDS, TOKEN, TermIndex, learn_insults
+from halfpast.llm.lexicon import TOKEN, TermIndex, grammar_words, learn_insults
 from halfpast.llm.logistic import fit_lasso, sigmoid
 from halfpast.llm.sampling import collect_sample, labelled_sample
 from halfpast.llm.transducers import ATTACK, END, HARM, INSULT, OTHER, attack_grammar
@@ -30,13 +30,19 @@ class Calibration(NamedTuple):
 
 
 class ToxicityScorer:
-    """The attack grammar over its own words and weighted ``insults``, and a calibration."""
+    """The attack grammar over its own words and weighted ``insults``, and a calibration.
+
+    ``words`` adds terms to any class of :mod:`halfpast.llm.transducers`: ``{HARM: ["maim"]}``.
+    """
 
     def __init__(
-        self, insults: Mapping[str, float] | None = None, calibration: Calibration = Calibration()
+        self,
+        insults: Mapping[str, float] | None = None,
+        calibration: Calibration = Calibration(),
+        words: Mapping[int, Sequence[str]] | None = None,
     ) -> None:
         self.insults, self.calibration = dict(insults or {}), calibration
-        self._classes = dict.fromkeys(self.insults, INSULT) | GRAMMAR_WORDS
+        self._classes = dict.fromkeys(self.insults, INSULT) | grammar_words(words)
         self._index = TermIndex(self._classes)
         self._grammar = attack_grammar()
 
@@ -49,6 +55,7 @@ class ToxicityScorer:
         *,
         max_rows: int = 12_000,
         max_terms: int = 4_000,
+        words: Mapping[int, Sequence[str]] | None = None,
         id_column: str = "doc_id",
         text: str = "text",
     ) -> ToxicityScorer:
@@ -58,7 +65,7 @@ class ToxicityScorer:
         """
         with scratch_tables(docs.sparkSession) as store:
             sample = store(labelled_sample(docs, labels, label, max_rows, id_column, text))
-            scorer = cls(learn_insults(sample, max_rows, max_terms))
+            scorer = cls(learn_insults(sample, max_rows, max_terms), words=words)
             fields = "evidence double, length double"
             measures = map_texts(lambda body: scorer._measure(body)[:2], fields, F.col("text"))
             table = collect_sample(with_fields(sample, measures).drop("text"), max_rows)
@@ -67,7 +74,7 @@ class ToxicityScorer:
         intercept, weights = fit_lasso(rows, table["label"].to_numpy(), penalty, lowest=0.0)
         if not weights[0]:
             return scorer
-        return cls(scorer.insults, Calibration(intercept, *weights.tolist()))
+        return cls(scorer.insults, Calibration(intercept, *weights.tolist()), words)
 
     def score_text(self, text: str) -> tuple[float, int, int, str | None]:
         """The values that :meth:`score` adds, for one text."""
@@ -81,6 +88,8 @@ class ToxicityScorer:
 
         ``predicted`` is 1 from a score of 0.5. The worst clause is given as its lower-case words,
         and is the first of equals. A null or empty text matches nothing and gets the base score.
+        Texts count whole, repeated rows all stay, no rows give no rows, and input columns with the
+        names of the results are replaced.
         """
         fields = "score double, predicted int, n_clauses int, worst_clause string"
         return with_fields(docs, map_texts(self.score_text, fields, text_of(text)))

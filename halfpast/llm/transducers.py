@@ -11,13 +11,19 @@ from collections.abc import Callable, Hashable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
-# Word classes. ATTACK is only ever written, and END closes a clause.
-OTHER, INSULT, INTENT, HARM, TARGET, NEGATION, REPORT, QUOTE, END, ATTACK = SYMBOLS = range(10)
+# Classes of words, and of marks: a PAUSE is a comma, END closes a clause and BREAK a line too.
+# ATTACK is only ever written.
+SYMBOLS = range(14)
+OTHER, INSULT, SPEAKER, INTENT, HARM, TARGET, SELF, NEGATION, REPORT = SYMBOLS[:9]
+QUOTE, PAUSE, END, BREAK, ATTACK = SYMBOLS[9:]
 
 # How many words a negation, a target or an intent reaches.
 _REACH = 3
 _NEGATED, _REPORTED, _AIMED, _THREATENED = 0.03, 0.05, 3.0, 5.0
 
+# At the start of a clause, a verb among the first two words may be a command.
+_OPENING = END, 2
+
 Step = tuple[Hashable, int, float]
 
 
@@ -61,7 +67,7 @@ class Transducer:
 
 def grammar_parts() -> list[Transducer]:
     """The transducers for insults, targets, threats, negation and reported speech, in turn."""
-    rules = (None, _insult), (0, _target), ((OTHER, 0), _threat), (0, _negation), ("own", _speech)
+    rules = (None, _insult), (0, _target), (_OPENING, _threat), (0, _negation), ("own", _speech)
     return [Transducer.from_rule(start, step) for start, step in rules]
 
 
@@ -77,39 +83,56 @@ def _target(reach: int, symbol: int) -> Step:
     """An insult soon after a word for the addressee weighs more, as does the next in a row."""
     if symbol == ATTACK and reach:
         return _REACH, symbol, _AIMED
-    return _REACH if symbol == TARGET else _faded(reach, symbol), symbol, 1.0
+    return _REACH if symbol in (TARGET, SELF) else _faded(reach, symbol), symbol, 1.0
 
 
 def _threat(state: tuple[int, int], symbol: int) -> Step:
-    """An intent, a verb of harm and a target, each soon after the other, are an attack."""
+    """The speaker, an intent, a verb of harm and a target, each soon after the last, are an attack.
+
+    So is a command to harm oneself.
+    """
     awaited, reach = state
-    if symbol == INTENT:
+    if symbol in (QUOTE, PAUSE, END, BREAK):
+        return _OPENING, symbol, 1.0
+    if symbol == SPEAKER:
+        return (INTENT, _REACH), symbol, 1.0
+    if symbol == INTENT and awaited in (INTENT, HARM):
         return (HARM, _REACH), symbol, 1.0
-    if symbol == awaited == HARM:
-        return (TARGET, _REACH), symbol, 1.0
-    if symbol == awaited == TARGET:
+    if symbol == HARM and awaited in (HARM, END):
+        return (TARGET, _REACH) if awaited == HARM else (SELF, 1), symbol, 1.0
+    if (awaited, symbol) in ((TARGET, TARGET), (TARGET, SELF), (SELF, SELF)):
         return (OTHER, 0), ATTACK, _THREATENED
-    reach = _faded(reach, symbol)
+    reach = 0 if (awaited, symbol) == (END, TARGET) else _faded(reach, symbol)
     return (awaited if reach else OTHER, reach), symbol, 1.0
 
 
 def _negation(reach: int, symbol: int) -> Step:
-    """An attack soon after a negation hardly counts. A negated verb passes it on to its object."""
+    """An attack soon after a negation, and before any comma, hardly counts.
+
+    A negated verb passes the negation on to its object.
+    """
     if symbol == NEGATION or (symbol == HARM and reach):
         return _REACH, symbol, 1.0
-    return _faded(reach, symbol), symbol, _NEGATED if symbol == ATTACK and reach else 1.0
+    left = 0 if symbol == PAUSE else _faded(reach, symbol)
+    return left, symbol, _NEGATED if symbol == ATTACK and reach else 1.0
 
 
 def _speech(voice: str, symbol: int) -> Step:
-    """What follows a verb of saying, or stands in quotes, hardly counts until the clause ends."""
-    if symbol == END:
-        return "own", symbol, 1.0
+    """What others are said to say hardly counts, though what the speaker says of themselves does.
+
+    A report ends with its clause. A quotation ends with its closing mark, or else with its line.
+    """
+    if symbol == BREAK:
+        return "own", END, 1.0
     if symbol == QUOTE:
-        return "own" if voice == "quoted" else "quoted", symbol, 1.0
-    if symbol == REPORT and voice == "own":
-        return "reported", symbol, 1.0
-    return voice, symbol, _REPORTED if symbol == ATTACK and voice != "own" else 1.0
+        opened = "own quote" if voice == "own report" else "quote"
+        return "own" if voice in ("quote", "own quote") else opened, symbol, 1.0
+    if voice in ("own", "speaker") and symbol == REPORT:
+        return "report" if voice == "own" else "own report", symbol, 1.0
+    if voice in ("own", "speaker") or (symbol == END and voice in ("report", "own report")):
+        return "speaker" if symbol == SPEAKER else "own", symbol, 1.0
+    return voice, symbol, _REPORTED if symbol == ATTACK and voice in ("report", "quote") else 1.0
 
 
 def _faded(reach: int, symbol: int) -> int:
-    return 0 if symbol == END else max(reach - 1, 0)
+    return 0 if symbol in (END, BREAK) else max(reach - 1, 0)

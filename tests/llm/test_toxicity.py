@@ -9,7 +9,20 @@ from hypothesis import strategies as st
 from halfpast.frames import local_frame
 from halfpast.llm import queries
 from halfpast.llm.toxicity import ToxicityScorer
-from halfpast.llm.transducers import ATTACK, HARM, INSULT, SYMBOLS, attack_grammar, grammar_parts
+from halfpast.llm.transducers import (
+    ATTACK,
+    HARM,
+    INSULT,
+    INTENT,
+    NEGATION,
+    REPORT,
+    SELF,
+    SPEAKER,
+    SYMBOLS,
+    TARGET,
+    attack_grammar,
+    grammar_parts,
+)
 from tests.llm.support import ODD_ROWS, by_id, documents, odd_documents, prose
 from tests.support import data_folder
 
@@ -40,12 +53,32 @@ def test_the_composition_equals_its_parts_in_turn(symbols):
         ("He called me an idiot.", 0),
         ('The note read "I will kill you".', 0),
         ("This will kill the process.", 0),
+        ("I said I will kill you.", 1),
+        ('I wrote "you idiot" and meant it.', 1),
+        ("Do not reply, you idiot.", 1),
+        ("Kill yourself.", 1),
+        ("Go hang yourself", 1),
+        ("You idiots.", 1),
+        ('A 5" disk\nYou idiot.', 1),
+        ('He wrote: "Stop. You are an idiot."', 0),
+        ("This will hurt your score.", 0),
+        ("Don't hurt yourself.", 0),
+        ("You hurt yourself.", 0),
     ],
 )
 def test_clauses_count_by_their_grammar(text, predicted):
     assert ToxicityScorer().score_text(text)[1] == predicted
 
 
+def test_every_word_class_can_be_extended():
+    words = {SPEAKER: ["Ik"], INTENT: ["ga"], HARM: ["vermoord*"], TARGET: ["jou"]}
+    words |= {SELF: ["jezelf"], INSULT: ["sukkel"], NEGATION: ["geen"], REPORT: ["zei"]}
+    texts = ["Ik ga vermoorden jou", "Vermoord jezelf", "Sukkels", "Geen sukkel", "Hij zei sukkel"]
+    scorer = ToxicityScorer(words=words)
+    assert [scorer.score_text(text)[1] for text in texts] == [1, 1, 1, 0, 0]
+    assert scorer.score_text("A sukkel. The sukkel.")[3] == "a sukkel"
+
+
 def test_a_target_weighs_more_and_the_end_of_a_long_text_counts():
     scorer = ToxicityScorer()
     assert scorer.score_text("You idiot")[0] > scorer.score_text("An idiot")[0]
