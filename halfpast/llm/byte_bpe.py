@@ -66,6 +66,7 @@ def encode_texts(
     docs: DataFrame,
     vocabulary: Vocabulary,
     *,
+    round_trip: bool = False,
     sizes: EncodingSizes = EncodingSizes(),
     id_column: str = "doc_id",
     text: str = "text",
@@ -76,6 +77,8 @@ def encode_texts(
     Where equal pairs overlap, the leftmost merges. Document ids may be of any type, null or
     repeated, and are only carried along. Other columns are not read, and no rows give no rows.
     A text may be of any length, but the replay of one word takes about 50 times its bytes.
+
+    ``round_trip`` adds the column of :func:`decode_ids`, without a second Python worker per task.
     """
     spark = docs.sparkSession
     texts = docs.select(named(id_column).alias("doc_id"), text_of(text).alias("text"))
@@ -89,7 +92,11 @@ def encode_texts(
         return _replay_share(requests, shipped.value)
 
     def assemble(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _assemble(block, answers, n_shares)
+        encoded = _assemble(block, answers, n_shares)
+        if not round_trip:
+            return encoded
+        decoded = [_decode(ids, shipped.value.tokens) for ids in encoded["ids"].chunks]
+        return encoded.append_column("decoded", pa.chunked_array(decoded))
 
     requests = blocks.select("block", "word_lengths", "word_bytes").mapInArrow(
         partial(_deal_words, n_shares=n_shares), f"block long, share long, {_WORD_FIELDS}"
@@ -100,7 +107,8 @@ def encode_texts(
         .groupBy("pool", "share")
         .applyInArrow(replay, "block long, share long, counts binary, ids binary")
     )
-    schema = texts.select("doc_id", F.lit(None).cast("array<int>").alias("ids")).schema
+    added = ["CAST(NULL AS array<int>) AS ids", "CAST(NULL AS binary) AS decoded"]
+    schema = texts.selectExpr("doc_id", *added[: 1 + round_trip]).schema
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assemble, schema)
 
 

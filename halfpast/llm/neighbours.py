@@ -19,11 +19,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
-from halfpast.frames import local_frame, union_all
+from halfpast.frames import collect_bounded, local_frame, union_all
 from halfpast.llm import neighbour_kernels as kernels
 from halfpast.llm.columns import named
 from halfpast.storage import materialize, scratch_tables
 
+MAX_LENGTHS = 64
+
 _MEMBERS_AT_ONCE = 2048
 _MAX_PIVOTS = 1 << 20
 
@@ -65,6 +67,7 @@ class NeighbourGraph:
 
         A row takes no part if its id is null, or if its vector is null, zero, holds a null or
         non-finite number, or has not the most common length. Repeated rows count once.
+        :func:`find_neighbours` serves a table with several lengths.
         """
         usable = _usable(rows, id_column, vector)
         counts = F.count("*").alias("n"), F.approx_count_distinct(F.xxhash64("vector"))
@@ -202,6 +205,29 @@ class NeighbourGraph:
         return reached.join(beams, "query_id").withColumns({"links": outside, "bound": bound})
 
 
+def find_neighbours(
+    rows: DataFrame,
+    queries: DataFrame,
+    k: int = 10,
+    settings: GraphSettings = GraphSettings(),
+    *,
+    id_column: str = "vec_id",
+    vector: str = "embedding",
+) -> DataFrame:
+    """:meth:`NeighbourGraph.search` for vectors of any lengths, with one graph per length.
+
+    Only vectors of equal length have a distance, so a query's candidates are those of its own
+    length. Ids must be whole numbers. More than :data:`MAX_LENGTHS` lengths are an error.
+    """
+    names, length = {"id_column": id_column, "vector": vector}, F.size(named(vector))
+    asked = _usable(queries, **names).select(F.size("vector")).distinct()
+    graphs = (
+        NeighbourGraph.build(rows.where(length == own), settings, **names)
+        for (own,) in collect_bounded(asked, MAX_LENGTHS, "lengths of vectors") or [(0,)]
+    )
+    return union_all(graph.search(queries, k, **names) for graph in graphs)
+
+
 def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
     is_single = rows.select(named(vector)).schema[0].dataType.elementType == FloatType()
     values = named(vector).cast("array<float>" if is_single else "array<double>")

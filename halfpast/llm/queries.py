@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfpast.llm.alignment import CorpusAlignment
-from halfpast.llm.byte_bpe import decode_ids, encode_texts
+from halfpast.llm.byte_bpe import encode_texts
 from halfpast.llm.decontamination import find_contamination
 from halfpast.llm.divergence import audit_sources
 from halfpast.llm.language import LanguageIdentifier
 from halfpast.llm.main_text import MainTextExtractor
 from halfpast.llm.merge_replay import Vocabulary
 from halfpast.llm.near_duplicates import find_near_duplicates
-from halfpast.llm.neighbours import NeighbourGraph
+from halfpast.llm.neighbours import find_neighbours
 from halfpast.llm.packing import copy_cluster, pack_documents
 from halfpast.llm.pii import PiiDetector
 from halfpast.llm.pii_patterns import KINDS
@@ -129,7 +129,7 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest of all other vectors, for each vector whose id is divisible by 100."""
     rows = read_corpus_table(spark, data_dir, "embeddings")
-    found = NeighbourGraph.build(rows).search(rows.where(F.col("vec_id") % 100 == 0), k=10)
+    found = find_neighbours(rows, rows.where(F.col("vec_id") % 100 == 0), k=10)
     return found.withColumnRenamed("distance", "score")
 
 
@@ -169,9 +169,8 @@ def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of what they decode to."""
-    vocabulary = Vocabulary.load()
-    encoded = encode_texts(read_corpus_table(spark, data_dir, "documents"), vocabulary)
-    return decode_ids(encoded, vocabulary).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return encode_texts(docs, Vocabulary.load(), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -7,7 +7,7 @@ import pytest
 
 from halfpast.frames import local_frame
 from halfpast.llm import queries
-from halfpast.llm.neighbours import GraphSettings, NeighbourGraph
+from halfpast.llm.neighbours import GraphSettings, NeighbourGraph, find_neighbours
 from tests.support import data_folder
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -55,10 +55,17 @@ def test_odd_rows(spark):
     assert sorted(found.collect()) == [(1, 1, 2, 2.0), (1, 2, 3, 2.0)]
 
 
+def test_queries_of_a_rare_length_meet_the_vectors_of_that_length(spark):
+    rows = [(1, [1.0]), (2, [3.0]), (3, [4.0]), (4, [1.0, 1.0]), (5, [1.0, 2.0])]
+    vectors = local_frame(spark, rows, VECTORS)
+    found = find_neighbours(vectors, vectors.where("vec_id IN (1, 4)"))
+    assert sorted(found.collect()) == [(1, 1, 2, 2.0), (1, 2, 3, 3.0), (4, 1, 5, 1.0)]
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]], ids=["empty", "alone"])
 def test_nothing_to_find(spark, rows):
     vectors = local_frame(spark, rows, VECTORS)
-    assert NeighbourGraph.build(vectors).search(vectors).isEmpty()
+    assert find_neighbours(vectors, vectors).isEmpty()
 
 
 def test_recall_of_the_query(spark):
