@@ -1,4 +1,4 @@
-"""Find and redact e-mail addresses, IP addresses, card numbers and phone numbers.
+"""Find and redact e-mail addresses, IP addresses, card numbers, phone numbers and credentials.
 
 Patterns find the standard spellings. A character-level tagger reads every whole text as well and
 adds what they miss: national phone numbers, disguised addresses, and numbers that run together.
@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfpast.llm.columns import map_chunks, map_texts, named, text_of, with_fields
-from halfpast.llm.pii_examples import excerpt, invented_examples
+from halfpast.llm.credentials import credential_spans
+from halfpast.llm.pii_examples import excerpts, invented_examples
 from halfpast.llm.pii_patterns import KINDS, is_valid, pattern_spans
 from halfpast.llm.sampling import balanced_sample, collect_sample
 from halfpast.llm.tagger import Span, Tagger
@@ -22,6 +23,8 @@ from halfpast.llm.tagger import Span, Tagger
 # A kind takes two tags, and a tag one byte.
 MAX_KINDS = 127
 
+SECRET = "secret"
+
 
 @dataclass(frozen=True)
 class PiiDetector:
@@ -42,7 +45,7 @@ class PiiDetector:
         units: int = 12,
         text: str = "text",
     ) -> PiiDetector:
-        """Train the tagger on one excerpt each of at most ``max_rows`` distinct documents.
+        """Train the tagger on at most ``max_rows`` distinct documents, around all their spans.
 
         ``spans`` names a column of labelled spans, as arrays of ``kind``, ``start`` and ``end``.
         Every kind in the sample is learned. Without that column, or where it is null, the patterns
@@ -52,40 +55,52 @@ class PiiDetector:
 
         def cut(body: str, marks: list[dict] | None = None) -> tuple:
             kinds, found = (KINDS, pattern_spans(body)) if marks is None else _labelled(body, marks)
-            piece, inside = excerpt(body, found)
-            return piece, [(kinds[kind], start, end) for kind, start, end in inside]
+            pieces = [
+                (piece, [(kinds[kind], start, end) for kind, start, end in inside])
+                for piece, inside in excerpts(body, found)
+            ]
+            return (pieces,)
 
         marks = [named(spans).alias("marks")] if spans else []
         labelled = docs.select(text_of(text).alias("text"), *marks)
         sample = balanced_sample(labelled.withColumn("label", F.lit(0)), max_rows)
-        fields = "excerpt string, spans array<struct<kind: string, start: int, end: int>>"
+        marked = "spans: array<struct<kind: string, start: int, end: int>>"
+        fields = f"pieces array<struct<excerpt: string, {marked}>>"
         cut_out = with_fields(sample, map_texts(cut, fields, *map(F.col, labelled.columns)))
-        rows = collect_sample(cut_out.select("draw", "excerpt", "spans"), max_rows).to_pylist()
+        by_document = collect_sample(cut_out.select("draw", "pieces"), max_rows)["pieces"]
+        rows = [row for pieces in by_document.to_pylist() for row in pieces]
         kinds = _kinds([mark for row in rows for mark in row["spans"]])
         if len(kinds) > MAX_KINDS:
             raise ValueError(f"expected at most {MAX_KINDS} kinds of spans, got {len(kinds)}")
-        excerpts = [(row["excerpt"], _numbered(row["spans"], kinds)) for row in rows]
-        examples = [*excerpts, *invented_examples(excerpts, n_invented)]
+        real = [(row["excerpt"], _numbered(row["spans"], kinds)) for row in rows]
+        examples = [*real, *invented_examples(real, n_invented)]
         return cls(Tagger.train(examples, len(kinds), n_steps, units), kinds)
 
+    @property
+    def names(self) -> tuple[str, ...]:
+        """The kinds that :meth:`scan` numbers: the tagger's, and then that of credentials."""
+        return *self.kinds, SECRET
+
     def scan(self, texts: Sequence[str]) -> Iterator[list[tuple[Span, bool]]]:
         """The spans of each text by kind and start, each with whether a pattern found it."""
         for text, tagged in zip(texts, self.tagger.find(texts), strict=True):
             matched = pattern_spans(text)
             added = _additions(text, tagged, matched) if tagged else []
+            matched += {Span(len(self.kinds), *place) for place in credential_spans(text)}
             yield sorted([(span, True) for span in matched] + [(span, False) for span in added])
 
     def find(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``spans``: each finding's ``kind``, ``start``, ``end`` and ``by_pattern``.
 
         Offsets count code points, ends exclusive. Every valid pattern match is there. The tagger's
-        spans are added if they are news and pass their kind's check, where it has one. A null or
-        empty text has none.
+        spans are added if they are news and pass their kind's check, where it has one. Credentials
+        have the kind ``secret``. A null or empty text has no spans. Texts count whole, repeated
+        rows all stay, no rows give no rows, and an input column ``spans`` is replaced.
         """
 
         def describe(texts: list[str]) -> Iterator[tuple]:
             for found in self.scan(texts):
-                yield ([(self.kinds[kind], *place, sure) for (kind, *place), sure in found],)
+                yield ([(self.names[kind], *place, sure) for (kind, *place), sure in found],)
 
         fields = "spans array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
         return with_fields(docs, map_chunks(describe, fields, text_of(text)))
@@ -98,7 +113,7 @@ class PiiDetector:
 
         def rewrite(texts: list[str]) -> Iterator[tuple]:
             for body, found in zip(texts, self.scan(texts), strict=True):
-                yield (_masked(body, [span for span, _ in found], self.kinds) if found else None,)
+                yield (_masked(body, [span for span, _ in found], self.names) if found else None,)
 
         redacted = map_chunks(rewrite, "text string", text_of(text))["text"]
         return docs.withColumn(text, F.coalesce(redacted, named(text)))

@@ -10,6 +10,7 @@ import random
 import re
 import string
 import zlib
+from collections import deque
 from collections.abc import Iterator, Sequence
 
 from halfpast.llm.pii_patterns import CARD, EMAIL, IP, PHONE
@@ -42,30 +43,38 @@ _LOOK_ALIKES = (
 _ENDINGS = ("com", "org", "net", "edu", "io", "de", "fr", "es", "co.uk")
 
 
-def excerpt(text: str, spans: Sequence[Span]) -> Example:
-    """A piece of a text, around one of its spans if it has any, that cuts no span."""
-    generator = random.Random(zlib.crc32(text.encode()))
-    centre = generator.choice(spans).start if spans else generator.randint(0, len(text))
-    start = max(centre - generator.randint(0, EXAMPLE_CHARS // 2), 0)
-    end, inside = start + EXAMPLE_CHARS, []
+def excerpts(text: str, spans: Sequence[Span]) -> Iterator[Example]:
+    """Short pieces of a text that together hold all its spans; any one piece if it has none.
+
+    Of overlapping spans the first counts. Only a span that is longer than a piece is ever cut.
+    """
+    generator, waiting = random.Random(zlib.crc32(text.encode())), deque()
     for span in sorted(spans, key=lambda span: (span.start, -span.end)):
-        if span.start < start:
-            start = max(start, span.end)
-        elif inside and span.start < inside[-1].end:
-            continue
-        elif span.end > end:
-            end = min(end, span.start)
-        else:
-            inside.append(span)
-    return text[start:end], [
-        Span(kind, first - start, last - start) for kind, first, last in inside
-    ]
+        if not waiting or span.start >= waiting[-1].end:
+            waiting.append(span)
+    if not waiting:
+        start = max(generator.randint(0, len(text)) - generator.randint(0, EXAMPLE_CHARS // 2), 0)
+        yield text[start : start + EXAMPLE_CHARS], []
+    covered = 0
+    while waiting:
+        first, inside = waiting[0], []
+        lead = generator.randint(0, EXAMPLE_CHARS // 2)
+        if (room := EXAMPLE_CHARS - (first.end - first.start)) >= 0:
+            lead = min(lead, room)
+        start = max(first.start - lead, covered)
+        end = start + EXAMPLE_CHARS
+        while waiting and waiting[0].end <= end:
+            inside.append(waiting.popleft())
+        if not inside:
+            inside, waiting[0] = [first._replace(end=end)], first._replace(start=end)
+        covered, end = inside[-1].end, min(end, waiting[0].start) if waiting else end
+        yield text[start:end], [Span(kind, at - start, to - start) for kind, at, to in inside]
 
 
-def invented_examples(excerpts: Sequence[Example], count: int) -> Iterator[Example]:
-    """Words of the excerpts that hold no personal data, around invented values and look-alikes."""
+def invented_examples(real: Sequence[Example], count: int) -> Iterator[Example]:
+    """Words of real excerpts that hold no personal data, around invented values and look-alikes."""
     generator = random.Random(0)
-    settings = [text.split(" ") for text, spans in excerpts if not spans]
+    settings = [text.split(" ") for text, spans in real if not spans]
     for _ in range(count):
         if settings and generator.random() < min(0.8, len(settings) / 200):
             words = generator.choice(settings)

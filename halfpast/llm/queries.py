@@ -60,7 +60,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(matched, lambda span: span.kind == kind)).cast("long")
 
     docs = read_corpus_table(spark, data_dir, "documents", "doc_id", "text")
-    matched = F.filter("spans", lambda span: span.by_pattern)
+    matched = F.filter("spans", lambda span: span.by_pattern & span.kind.isin(*KINDS))
     found = PiiDetector.fit(docs).find(docs)
     return found.select(
         "doc_id",

@@ -12,9 +12,9 @@ from hypothesis import strategies as st
 from halfpast.frames import local_frame
 from halfpast.llm import queries
 from halfpast.llm.pii import PiiDetector
-from halfpast.llm.pii_examples import invented_examples
+from halfpast.llm.pii_examples import EXAMPLE_CHARS, excerpts, invented_examples
 from halfpast.llm.pii_patterns import CARD, IP, KINDS, PHONE, pattern_spans
-from halfpast.llm.tagger import STRIDE, Tagger, doubtful_stretches, span_gains, viterbi
+from halfpast.llm.tagger import STRIDE, Span, Tagger, doubtful_stretches, span_gains, viterbi
 from tests.llm.support import ODD_ROWS, by_id, documents, odd_documents, prose
 
 PLAIN_PATTERNS = [
@@ -109,11 +109,29 @@ def test_redaction_adds_other_spellings_and_spares_look_alikes(spark, detector):
         "from 192.0.2.134 4111111111111111 call 415-555-0134.": "from [IP] [CARD] call [PHONE].",
         "on 2024-01-02 at 10:30 v1.20.3 cost $1,299.00": None,
         "not 999.1.1.1 and not 4111111111111112 either": None,
+        # These credentials are made up for the test.
+        f'TOKEN = "{"9A" * 20}", api_key: {"k3" * 9}': 'TOKEN = "[SECRET]", api_key: [SECRET]',
+        f"use AKIA{'Q' * 16} or Bearer {'z' * 30}": "use [SECRET] or Bearer [SECRET]",
+        f'commit = "{"9a" * 20}" and the token: extraordinarily-long-word': None,
     }
     redacted = detector.redact(documents(spark, cases)).orderBy("doc_id").collect()
     assert [row.text for row in redacted] == [after or before for before, after in cases.items()]
 
 
+@given(st.lists(st.tuples(st.integers(0, 150), st.integers(1, 250)), min_size=1, max_size=20))
+def test_every_labelled_span_reaches_training(gaps_and_sizes):
+    text, spans = "", []
+    for gap, size in gaps_and_sizes:
+        text += "." * gap + "x" * size
+        spans.append(Span(0, len(text) - size, len(text)))
+    pieces = list(excerpts(text, spans))
+    marked = [piece[start:end] for piece, inside in pieces for _, start, end in inside]
+    shown = "".join(piece for piece, _ in pieces)
+    assert "".join(marked) == text.replace(".", "") == shown.replace(".", "")
+    assert max(len(piece) for piece, _ in pieces) <= EXAMPLE_CHARS
+    assert {size for _, size in gaps_and_sizes if size <= EXAMPLE_CHARS} <= set(map(len, marked))
+
+
 def test_labelled_spans_teach_the_tagger(spark):
     rows = [
         (f"ring {n:04} now", [{"kind": "phone", "start": 5, "end": 9}, None, {"kind": "other"}])

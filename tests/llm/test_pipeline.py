@@ -1,5 +1,7 @@
 """The five stages on the shared documents plus planted cases, which are made up for the test."""
 
+import re
+
 import corpus_pipeline
 from halfpast.frames import local_frame
 from halfpast.llm.queries import read_corpus_table
@@ -25,7 +27,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
         1001: leaky.upper().replace(" ", "!! "),
         1002: clean + " The end.",
         1003: f"{leaky}\n{benchmark.first().text}",
-        1004: f"{private} Write to ann@example.org today.",
+        1004: f'{private} Write to ann@example.org with token = "{"5e" * 20}" today.',
     }
     rows = [(doc_id, text, None, None, None) for doc_id, text in planted.items()]
     rows += [rows[0], (None, None, None, None, None), (1005, "", "en", "web", 0)]
@@ -51,7 +53,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
     assert gone == [[], [1001], [1001, 1002], [1001, 1002, 1003], [1001, 1002, 1003]]
     final = inputs[-1]
     assert final[1000].text == clean
-    assert final[1004].text == f"{private} Write to [EMAIL] today."
+    assert final[1004].text == f'{private} Write to [EMAIL] with token = "[SECRET]" today.'
+    assert not any(re.search('(?i)token = "[0-9a-f]', row.text or "") for row in final.values())
     assert final[1004].n_chars == len(final[1004].text)
     assert len(final) > 0.65 * docs.count()
     assert set(pieces.doc_id.dropna()) == set(final) - {None}
