@@ -92,7 +92,7 @@ class RuleEnsemble:
         """Learn from at most ``max_rows`` labelled documents, up to half of them per label.
 
         ``penalty`` is the log loss, summed over the sample, that a unit of weight has to save.
-        Unless both labels occur there are no rules, and without any label every score is 0.5.
+        It fails unless both labels occur. Only an empty corpus needs none, and scores 0.5.
         """
         sample = labelled_sample(docs, labels, label, max_rows, id_column, text)
         described = with_statistics(sample, "statistics").select("draw", "label", "statistics.*")
@@ -100,6 +100,8 @@ class RuleEnsemble:
         names = tuple(table.column_names[2:])
         rows = np.column_stack([table[name].to_numpy() for name in names])
         good = table["label"].to_numpy()
+        if len(set(good)) < 2 and not docs.isEmpty():
+            raise ValueError(f"the documents need examples of both values of {label!r}")
 
         forest = BoostedTrees.fit(rows, good, n_trees, max_conditions)
         rules, holds = _distinct_rules(forest, rows)

@@ -82,6 +82,8 @@ def test_odd_rows_and_empty_tables(spark, rules):
     untrained = RuleEnsemble.fit(docs.limit(0), local_frame(spark, [], LABELS))
     assert untrained.score(docs.limit(1)).first().score == 0.5
     assert untrained.score(docs.limit(0)).isEmpty()
+    with pytest.raises(ValueError, match="both values"):
+        RuleEnsemble.fit(docs, local_frame(spark, [(5, 0)], LABELS))
 
 
 def test_samples_are_bounded_keep_rare_labels_and_ignore_partitioning(spark):
