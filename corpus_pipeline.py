@@ -3,6 +3,9 @@
 Each stage takes the session, the documents that the stage before kept, and the folder of the other
 tables. Its result is written as Parquet to the shared folder and read again, so a lost executor
 never costs more than the tasks it was running.
+
+Every stage reads whole texts of any length, and gives no rows for none. All but the last hand on
+further columns unchanged, whatever their names.
 """
 
 from __future__ import annotations
@@ -19,28 +22,45 @@ from halfpast.storage import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that rules learned from the quality labels reject."""
+    """Drop the documents that rules learned from the quality labels reject.
+
+    A null text is judged as an empty one, and repeated rows are judged alike. A score of exactly
+    0.5 passes. Documents among which only one label occurs, or none, are an error.
+    """
     return fit_quality_rules(docs, sf_dir).keep_good(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share four fifths of their five-word shingles, keep the smallest id."""
+    """Of documents that share four fifths of their five-word shingles, keep the smallest id.
+
+    Null and empty texts match nothing. Of repeated rows one stays, and a null id counts as largest.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item."""
+    """Drop the documents that hold ten consecutive words of a benchmark item.
+
+    A shorter item counts whole. Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as ``[EMAIL]``, and count the characters anew."""
+    """Replace personal data and credentials by marks such as ``[EMAIL]``, and recount ``n_chars``.
+
+    Every row stays. A null text stays null, and overlapping findings become one mark.
+    """
     redacted = PiiDetector.fit(docs).redact(docs)
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences that repeat no source and no text."""
+    """Place every document's tokens in sequences that repeat no source and no text.
+
+    A null or empty text is its end mark alone, and a long one is cut into pieces. Each repeat of a
+    row is placed, and further columns are dropped.
+    """
     return pack_texts(docs)
 
 
