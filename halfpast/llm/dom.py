@@ -7,14 +7,16 @@ from collections import defaultdict
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# Groups of HTML elements, by how a browser shows or closes them.
-_INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr picture "
-    "q rp rt ruby s samp small span strike strong sub sup time tt u var".split()
+# Groups of HTML elements, by how a browser shows or closes them. Any other is inline.
+_TEXT_BLOCKS = frozenset("caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary th".split())
+_BLOCKS = _TEXT_BLOCKS | frozenset(
+    "address article aside blockquote br center details dialog dir div dl fieldset figure footer "
+    "form header hgroup hr legend main menu nav ol search section table tbody td tfoot thead tr "
+    "ul".split()
 )
 _NOT_PROSE = frozenset(
-    "audio button canvas iframe noembed noframes noscript object script select style svg template "
-    "textarea title video".split()
+    "annotation annotation-xml audio button canvas datalist iframe noembed noframes noscript "
+    "object script select style svg template textarea title video".split()
 )
 _WITHOUT_EFFECT = frozenset(
     "area base body col embed head html img input link meta param source track wbr".split()
@@ -35,7 +37,11 @@ _NAMING_ATTRIBUTES = frozenset({"class", "id", "role", "itemprop", "aria-label"}
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
+# Class names that tell an element's topic or state, such as "tag-cookies", and not what it is.
+_MODIFIER = re.compile(r"(category|tag|topic|has|no|with|without)[-_]|.*-(open|closed)$", re.I)
+
 # Python refuses to convert a character reference with thousands of digits.
+_PADDED_REFERENCE = re.compile(r"&#0+(?=[0-9])")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -56,7 +62,7 @@ def parse_page(html: str) -> list[Node]:
     ends a run of text. Missing end tags are implied, stray ones ignored, and any depth is allowed.
     """
     builder = _TreeBuilder()
-    builder.feed(_OVERLONG_REFERENCE.sub("�", html))
+    builder.feed(_OVERLONG_REFERENCE.sub("�", _PADDED_REFERENCE.sub("&#", html)))
     builder.close()
     return builder.nodes
 
@@ -82,7 +88,7 @@ class _TreeBuilder(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _WITHOUT_EFFECT:
             return
-        is_block = tag not in _INLINE and tag not in _NOT_PROSE
+        is_block = tag in _BLOCKS or ("-" in tag and self._is_between_blocks(tag))
         if is_block and not self._stack[-1].hidden:
             self._end_text()
         if tag in _LINE_BREAKS:
@@ -92,6 +98,8 @@ class _TreeBuilder(HTMLParser):
         _, block, hidden, linked = self._stack[-1]
         hidden = hidden or tag in _NOT_PROSE or any(_hides(*attribute) for attribute in attrs)
         if is_block and not hidden:
+            if tag not in _BLOCKS:
+                attrs = [*attrs, ("class", tag)]
             self.nodes.append(Node(block, tag, _tokens(attrs) if attrs else ()))
             block = len(self.nodes) - 1
         self._places[tag].append(len(self._stack))
@@ -100,7 +108,9 @@ class _TreeBuilder(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         place = self._innermost(_HEADINGS if tag in _HEADINGS else (tag,))
         # A misnested inline element must not end the block that it reaches into.
-        if place and not (tag in _INLINE and self._stack[place].block != self._stack[-1].block):
+        own, outer = self._stack[place].block, self._stack[place - 1].block
+        is_inline = own == outer and not self._stack[place].hidden
+        if place and not (is_inline and own != self._stack[-1].block):
             self._close(place)
 
     def handle_data(self, data: str) -> None:
@@ -116,6 +126,11 @@ class _TreeBuilder(HTMLParser):
         super().close()
         self._end_text()
 
+    def _is_between_blocks(self, tag: str) -> bool:
+        """A custom element is a part of the layout, unless it stands in running text."""
+        in_text = self.nodes[self._stack[-1].block].tag in _TEXT_BLOCKS
+        return not (in_text or tag in _NOT_PROSE or any(map(str.strip, self._pieces)))
+
     def _imply_ends(self, tag: str) -> None:
         paragraph = self._innermost(("p",))
         if paragraph and self._stack[paragraph].hidden == self._stack[-1].hidden:
@@ -153,6 +168,8 @@ def _hides(name: str, value: str | None) -> bool:
 
 def _tokens(attrs: list[tuple[str, str | None]]) -> tuple[str, ...]:
     """Each name as a whole, marked by a dot, and the words that the names are made of."""
-    names = " ".join(value for name, value in attrs if value and name in _NAMING_ATTRIBUTES)
-    whole = (f".{name}" for name in names.split())
-    return tuple(token.lower() for token in (*whole, *_NAME_PART.findall(names)))
+    values = " ".join(value for name, value in attrs if value and name in _NAMING_ATTRIBUTES)
+    # In "story__share", the first part names what the element lies in.
+    names = [name.rpartition("__")[2] for name in values.split() if not _MODIFIER.match(name)]
+    whole = (f".{name}" for name in names)
+    return tuple(token.lower() for token in (*whole, *_NAME_PART.findall(" ".join(names))))

@@ -12,7 +12,11 @@ from halfpast.llm.dom import Node
 # What a tag or attribute word says about a node if nothing was learned about it.
 NEUTRAL = 0.5
 
-_PART_SIZES = range(4, 11)
+# Words that sites add to any name, and that say nothing by themselves.
+_FILLERS = frozenset("area bar block body box item left list panel right section".split())
+
+_PART_SIZES = range(2, 14)
+_SUBHEADINGS = ("h2", "h3", "h4")
 
 
 class Forest:
@@ -45,6 +49,15 @@ class Forest:
             values[level] = combine(values[level], values[self.parents[level]])
         return values
 
+    def pooled(self, log_odds: np.ndarray) -> np.ndarray:
+        """Give a block's odds to its text if it has nothing else, since both are one choice."""
+        n_children = np.bincount(self.parents, minlength=len(self.nodes))
+        is_text = np.array([bool(node.text) for node in self.nodes], bool)
+        alone, log_odds = np.flatnonzero(is_text & (n_children[self.parents] == 1)), log_odds.copy()
+        log_odds[alone] += log_odds[self.parents[alone]]
+        log_odds[self.parents[alone]] = 0
+        return log_odds
+
     def decode(self, log_odds: np.ndarray) -> np.ndarray:
         """The nodes to keep: the greatest sum of log odds in which no kept node lacks its parent.
 
@@ -109,6 +122,7 @@ def _markup(forest: Forest, tags: np.ndarray, hints: Mapping[str, float]) -> lis
     has_headline, has_article = (
         forest.subtree_sums(mark) > 0 for mark in (is_headline, is_article)
     )
+    is_chapter = _is_chapter(forest, tags)
     headlines_before, least = is_headline.cumsum(), np.minimum(by_tag, worst)
     return [
         by_tag,
@@ -116,6 +130,8 @@ def _markup(forest: Forest, tags: np.ndarray, hints: Mapping[str, float]) -> lis
         best,
         forest.inherited(least, np.minimum),
         forest.inherited(np.where(has_headline, NEUTRAL, least), np.minimum),
+        forest.inherited(np.where(has_headline | is_chapter, NEUTRAL, least), np.minimum),
+        forest.inherited(is_chapter, np.logical_or),
         forest.inherited(best, np.maximum),
         has_headline,
         has_headline[forest.roots],
@@ -128,14 +144,25 @@ def _markup(forest: Forest, tags: np.ndarray, hints: Mapping[str, float]) -> lis
     ]
 
 
+def _is_chapter(forest: Forest, tags: np.ndarray) -> np.ndarray:
+    """Sections with a heading and paragraphs of their own, whose names often just repeat it."""
+    is_element = np.array([not node.text for node in forest.nodes], bool)
+    has_heading, has_paragraph = (
+        np.bincount(forest.parents, is_element & np.isin(tags, kinds), len(tags)) > 0
+        for kinds in (_SUBHEADINGS, ("p",))
+    )
+    return (tags == "section") & has_heading & has_paragraph
+
+
 def _known_hints(tokens: Sequence[str], hints: Mapping[str, float]) -> Iterator[float]:
-    """An unknown word such as "commentlist" counts as the known words that begin or end it."""
+    """An unknown word counts only if it is two known ones: "commentlist", but not "research"."""
     for token in tokens:
-        if token in hints:
-            yield hints[token]
-        elif token.isalpha():
-            ends = (end for size in _PART_SIZES for end in (token[:size], token[-size:]))
-            yield from (hints[end] for end in ends if end in hints)
+        readings = [(token,)]
+        if token not in hints and token.isalpha():
+            readings = ((token[:size], token[size:]) for size in _PART_SIZES)
+        for words in readings:
+            if all(word in hints or word in _FILLERS for word in words):
+                yield from (hints[word] for word in words if word not in _FILLERS)
 
 
 def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:

@@ -77,7 +77,8 @@ class MainTextExtractor:
     def main_texts(self, htmls: Sequence[str]) -> Iterator[str]:
         """The kept blocks of each page, one per line."""
         forest = Forest(list(map(parse_page, htmls)))
-        kept = forest.decode(self.trees.log_odds(node_features(forest, self.hints))).tolist()
+        log_odds = self.trees.log_odds(node_features(forest, self.hints))
+        kept = forest.decode(forest.pooled(log_odds)).tolist()
         for start, end in pairwise([*forest.starts, len(kept)]):
             chosen = compress(forest.nodes[start:end], kept[start:end])
             yield "\n".join(node.text for node in chosen if node.text)

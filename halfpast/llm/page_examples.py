@@ -36,6 +36,12 @@ _MARKUP = {
 }
 _AROUND = ("menu", "sidebar", "notice", "advert", "form", "share")
 
+# Subjects that sections of articles are named after. Most of them sound like clutter.
+_SUBJECTS = (
+    "discussion related-work feedback search cookies advertising navigation social-life legal "
+    "side-effects popular-culture response introduction results history"
+).split()
+
 # Ways to mark up a paragraph, and elements that say nothing about what they hold.
 _PARAGRAPHS = (
     "<p>{}</p>",
@@ -64,6 +70,7 @@ class _Page:
         self._paragraph_words = generator.choice((3, 12, 30, 30, 70))
         self._plainness = generator.choice((0.7, 0.8, 1.0))
         self._has_site_headline = self._chance(0.3)
+        self._has_plain_comments = self._chance(0.2)
         self._stops = generator.choice((0.0, 0.1, 0.1, 0.2, 0.4))
         (self._paragraph_markup,) = generator.choices(_PARAGRAPHS, (8, 1, 1, 1, 1))
         self.lines: list[str] = []
@@ -82,22 +89,37 @@ class _Page:
         if self._chance(0.08) and "<h1>" in middle:
             middle = f'<div class="has-sidebar">{middle}{self._clutter("sidebar")}</div>'
         page = top + middle + self._some(0.8, "footer") + self._some(0.15, "notice")
+        if self._chance(0.07):
+            page = f'<form id="{self._random.choice(("form1", "mainForm", ""))}">{page}</form>'
         return self._marked("wrapper", page) if self._chance(0.25) else page
 
     def _article(self, is_bare: bool = False) -> str:
         heading = "h2" if self._chance(0.7 if self._has_site_headline else 0.1) else "h1"
         title = self._prose(heading, 7) if self._chance(0.9) else ""
-        if "<h1>" in title and self._chance(0.2):
+        is_title_apart = "<h1>" in title and self._chance(0.12)
+        if is_title_apart:
+            title = f"<div>{title}</div>"
+        elif "<h1>" in title and self._chance(0.2):
             title = self._marked("title", title)
         body = self._paragraph()
         length = 200 if self._chance(0.03) else self._random.choice((0, 1, 2, 4, 6, 9, 14, 30))
         for _ in range(length):
             body += self._paragraph() if self._chance(self._plainness) else self._insert()
-        if self._chance(0.3):
+        for _ in range(self._random.choice((0, 0, 0, 0, 1, 3))):
+            body += self._chapter()
+        if is_title_apart:
+            body, is_bare = self._marked("wrapper", body), self._chance(0.5)
+        elif self._chance(0.3):
             body = self._marked("body", body)
         article = title + body + self._some(0.1, "share", "comments", "footer")
         return article if is_bare or self._chance(0.05) else self._marked("article", article)
 
+    def _chapter(self) -> str:
+        inner = self._prose("h2", 3)
+        for _ in range(self._random.randint(1, 4)):
+            inner += self._prose("p", self._paragraph_words)
+        return f'<section id="{self._random.choice(_SUBJECTS)}">{inner}</section>'
+
     def _paragraph(self) -> str:
         return self._paragraph_markup.format(self._prose("span", self._paragraph_words))
 
@@ -106,6 +128,7 @@ class _Page:
         inserts = (
             lambda: self._prose(self._random.choice(("h2", "h3", "h4")), 4),
             lambda: f"<section>{self._prose('h2', 4)}{self._paragraph()}</section>",
+            self._chapter,
             lambda: f"<ul>{''.join(self._prose('li', 10) for _ in repeats)}</ul>",
             lambda: f"<ol>{''.join(self._prose('li', 10) for _ in repeats)}</ol>",
             lambda: f"<table><tr>{''.join(self._prose('td', 3) for _ in repeats)}</tr></table>",
@@ -134,6 +157,7 @@ class _Page:
             comments = [self._comment() for _ in range(self._random.randint(1, 6))]
             as_list = f"<ol><li>{'<li>'.join(comments)}</ol>"
             inner += as_list if self._chance(0.2) else "".join(comments)
+            named = named or self._has_plain_comments
         elif part in ("menu", "share") or (part != "notice" and self._chance(0.3)):
             inner += self._links()
         elif self._chance(0.5):
@@ -146,7 +170,8 @@ class _Page:
 
     def _comment(self) -> str:
         author = f"<div><b>{self._words(2)}</b></div>" * self._chance(0.5)
-        return self._marked("comment", f"{author}<p>{self._words(30)}</p>")
+        remark = f"{author}<p>{self._words(30)}</p>"
+        return remark if self._has_plain_comments else self._marked("comment", remark)
 
     def _links(self) -> str:
         words, count = self._random.choice((1, 1, 6)), self._random.randint(2, 6)
@@ -161,6 +186,9 @@ class _Page:
         name = self._random.choice(names)
         if self._chance(0.7 if is_semantic else self._nameless * (not named)):
             name = ""
+        if part == "article" and "<h1>" in inner and self._chance(0.08):
+            _, misleading = _MARKUP[self._random.choice(("comments", *_AROUND))]
+            name += f" {self._random.choice(misleading.split())}-on"
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def _words(self, mean: int) -> str:

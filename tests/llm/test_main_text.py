@@ -13,6 +13,7 @@ from halfpast.llm.dom import parse_page
 from halfpast.llm.dom_features import Forest
 from halfpast.llm.main_text import MainTextExtractor
 from halfpast.llm.page_examples import example_pages
+from tests.llm.site_layouts import MAIN_TEXT, SITE_LAYOUTS
 from tests.llm.support import prose
 
 FIRST, SECOND, REMARK = prose(45, 1), prose(30, 2), prose(60, 3)
@@ -33,6 +34,20 @@ LAYOUTS = {
     "bare": STORY,
     "headed": f"""<nav>{MENU}</nav><article><header><h1>Big news</h1></header>
         <div class="entry-content"><p>{FIRST}<p>Yes.<p>{SECOND}</div></article>""",
+    **{
+        name: f"""<nav>{MENU}</nav><article><h1>Big news</h1>
+            <div class="{name}"><p>{FIRST}<p>Yes.<p>{SECOND}</div></article><footer>© Us</footer>"""
+        for name in ("research", "football", "platform", "commentary")
+    },
+    **{
+        name: f"""<nav>{MENU}</nav><article><h1>Big news</h1><p>{FIRST}</p>
+            <section id="{name}"><h2>Yes.</h2><p>{SECOND}</section></article><footer>©</footer>"""
+        for name in ("discussion", "related-work")
+    },
+    "topics": f"""<nav>{MENU}</nav>
+        <article class="post category-social tag-cookies">{STORY}</article><footer>© Us</footer>""",
+    "one form": f"""<form id="aspnetForm"><nav>{MENU}</nav><article>{STORY}</article>
+        <footer>© Us</footer></form>""",
 }
 
 
@@ -49,8 +64,11 @@ def extractor():
         ('<div hidden><p>a</p></div><p style="display: none">b<p>c', ["c"]),
         ("<b><p>a</b>b</p><h2>c</h3>d<![x]>", ["ab", "c", "d"]),
         ("<div>" * 5_000 + "deep &#" + "9" * 5_000, ["deep �"]),
+        ("<p>a <math><mi>x</mi><annotation>x</annotation></math> <x-y>b</x-y> c", ["a x b c"]),
+        ("<site-menu>a</site-menu><div>b <x-y>c</x-y> d</div>", ["a", "b c d"]),
+        ("&#" + "0" * 5_000 + "65;", ["A"]),
     ],
-    ids=["inline", "script", "hidden", "misnested", "deep"],
+    ids=["inline", "script", "hidden", "misnested", "deep", "unknown", "custom", "padded"],
 )
 def test_blocks_of_broken_markup(page, blocks):
     assert [node.text for node in parse_page(page) if node.text] == blocks
@@ -70,6 +88,12 @@ def test_the_article_is_found_in_other_layouts(extractor, layout):
     assert list(extractor.main_texts([LAYOUTS[layout]])) == [f"Big news\n{FIRST}\nYes.\n{SECOND}"]
 
 
+def test_nine_in_ten_site_layouts_are_extracted_exactly(extractor):
+    found = zip(SITE_LAYOUTS, extractor.main_texts(list(SITE_LAYOUTS.values())), strict=True)
+    missed = [name for name, text in found if text != MAIN_TEXT]
+    assert len(missed) <= len(SITE_LAYOUTS) / 10, missed
+
+
 def test_held_out_pages(extractor):
     pages, texts = zip(*example_pages(200, seed=1), strict=True)
     found, true = (
