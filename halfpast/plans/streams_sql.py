@@ -49,3 +49,27 @@ def live_predictions(day: str) -> str:
     SELECT trade_date, '15:30:00' AS pred_time, stock_id, pred, market_regime
     FROM ({scored(f"FROM ({BUILT_DATASET}) WHERE trade_date = DATE '{day}'")})
     """
+
+
+def prediction_drift(day: str) -> str:
+    """One day's live predictions against those of the build over all files."""
+    final = scored(f"FROM ({BUILT_DATASET}) WHERE trade_date = DATE '{day}'")
+    as_made_live = "SELECT * REPLACE (live AS pred) FROM pairs"
+    return f"""
+    WITH sides AS MATERIALIZED (
+        SELECT *, pred - live AS gap
+        FROM (SELECT stock_id, trade_date, pred AS live, market_regime AS live_regime
+              FROM ({live_predictions(day)}))
+        FULL JOIN ({final}) USING (stock_id, trade_date)
+    ), pairs AS (FROM sides WHERE gap IS NOT NULL), gaps AS (
+        SELECT trade_date, count(gap) AS n_pairs, count(live) - count(gap) AS n_live_only,
+               count(pred) - count(gap) AS n_final_only, max(live_regime) AS live_regime,
+               max(market_regime) AS final_regime, count(*) FILTER (abs(gap) > 1e-9) AS n_changed,
+               avg(gap) AS mean_gap, avg(abs(gap)) AS mean_abs_gap, max(abs(gap)) AS max_abs_gap
+        FROM sides GROUP BY trade_date
+    )
+    SELECT gaps.*, coalesce(early.n_used, 0) AS n_used, early.r2 AS live_r2, late.r2 AS final_r2,
+           late.r2 - early.r2 AS r2_gain
+    FROM gaps LEFT JOIN ({r2_by(as_made_live, "trade_date")}) early USING (trade_date)
+    LEFT JOIN ({r2_by("FROM pairs", "trade_date")}) late USING (trade_date)
+    """

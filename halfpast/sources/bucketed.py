@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from halfpast.storage import FileSystem
+
 # Spark's own limit, unless a session raises it.
 MAX_BUCKETS = 100_000
 
@@ -38,7 +40,7 @@ class Bucketing:
         """All that was written with this bucketing to the folder or to folders below it."""
         fields = schema if isinstance(schema, str) else schema.toNullable().toDDL()
         order = f"SORTED BY ({', '.join(self.order)})" if self.order else ""
-        location = path.replace("\\", "\\\\").replace("'", "\\'")
+        location = FileSystem(spark, path).qualified(path).replace("\\", "\\\\").replace("'", "\\'")
         with _passing_name(spark) as name:
             spark.sql(
                 f"CREATE TABLE {name} ({fields}) USING parquet OPTIONS (recursiveFileLookup true) "

@@ -42,6 +42,10 @@ class FileSystem:
         """The path with its scheme, for readers that do not know Hadoop's default file system."""
         return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
 
+    def qualified(self, path: str) -> str:
+        """The absolute path with its scheme, as Hadoop spells it."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
@@ -106,12 +110,12 @@ class FileSystem:
         jvm.org.apache.hadoop.fs.FileUtil.rename(self._fs, *paths, overwrite)
 
     @contextmanager
-    def scratch(self, parent: str, keep_on_failure: bool = True) -> Iterator[str]:
+    def scratch(self, parent: str, keep_on_failure: bool = True, prefix: str = "") -> Iterator[str]:
         """Make a uniquely named folder, and remove it after the block.
 
         By default it stays after a failure, for recovery.
         """
-        folder, succeeded = f"{parent}/{uuid.uuid4().hex}", False
+        folder, succeeded = f"{parent}/{prefix}{uuid.uuid4().hex}", False
         self.make_folder(folder)
         try:
             yield folder
@@ -123,9 +127,8 @@ class FileSystem:
     @contextmanager
     def staged(self, target: str) -> Iterator[str]:
         """An unused path to write to, which becomes the new ``target`` if the block succeeds."""
-        location = self._fs.makeQualified(self._path(target))
-        parent, name = location.getParent().toString(), location.getName()
-        with self.scratch(f"{parent}/_staged", keep_on_failure=False) as folder:
+        parent, _, name = self.qualified(target).rpartition("/")
+        with self.scratch(parent, keep_on_failure=False, prefix="_staged-") as folder:
             yield f"{folder}/{name}"
             self.rename(f"{folder}/{name}", target)
 

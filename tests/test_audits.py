@@ -1,10 +1,12 @@
-"""A dataset against itself, and live predictions against final ones, worked by hand."""
+"""A dataset against itself, and live predictions against final ones."""
 
+import pyarrow.compute as pc
 import pytest
 
 from halfpast.operators.audit import audit_dataset
 from halfpast.operators.revisions import prediction_drift
-from tests.support import dataset_of, day
+from halfpast.plans import streams, streams_sql
+from tests.support import assert_same_rows, dataset_of, day, run_sql
 
 
 def rows_of(spark, names, *rows):
@@ -48,3 +50,10 @@ def test_drift_compares_both_sides_on_their_common_rows(spark):
     paired, lonely = sorted(drift.collect())
     assert paired[1:] == pytest.approx((3, 1, 1, 1, 0, 2, 1.0, 5 / 3, 4.0, 2, 0.5, 1.0, 0.5))
     assert lonely == (day(3), 0, 1, 0, 2, None, 0, None, None, None, 0, None, None, None)
+
+
+def test_the_drift_of_the_live_stream_matches_its_statement(spark, odd_dir):
+    drift = streams.live_prediction_drift(spark, odd_dir).toArrow()
+    for date in (day(9), day(36), day(60)):
+        expected = run_sql(streams_sql.prediction_drift(date.isoformat()), odd_dir)
+        assert_same_rows(drift.filter(pc.field("trade_date") == date), expected)

@@ -228,7 +228,7 @@ def test_a_failed_rewrite_leaves_the_earlier_predictions_readable(spark, tmp_pat
         write(F.lit(pred))
     assert stored() == [5, 5]
     assert [path.name for path in tmp_path.glob("[!_]*")] == ["predictions.csv"]
-    assert not any((tmp_path / "_staged").iterdir())
+    assert not any(tmp_path.glob("_staged*"))
 
 
 def test_an_archived_feed_is_restored_exactly(spark, tmp_path):
