@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from halfpast.frames import local_frame
-from halfpast.llm import queries, queries_sql
+from halfpast.llm import queries, queries_sql, set_links
 from halfpast.llm.components import connected_components
 from halfpast.llm.near_duplicates import TaskSizes, drop_near_duplicates, find_near_duplicates
 from halfpast.llm.shingles import Similarity, agreement, sketch
@@ -96,3 +96,30 @@ def test_the_query_matches_its_statement(spark, data_dir):
     expected = run_corpus_sql(queries_sql.DUPLICATE_GROUPS, data_dir)
     assert not all(expected["kept"].to_pylist())
     assert_same_rows(queries.duplicate_groups(spark, data_dir), expected)
+
+
+# Any two pages share 85 of 109 shingles, and each shares 85 of 97 with the bare template.
+TEMPLATE = " ".join(words(86, seed=10_000))
+PAGES = [" ".join([TEMPLATE, *words(12, seed)]) for seed in range(400)]
+
+
+def components_in_small_blocks(spark, texts):
+    sizes = TaskSizes(block_shingles=10_000)
+    found = find_near_duplicates(documents(spark, texts), Similarity(shingle_words=2), sizes=sizes)
+    return column(found, "component_id", "doc_id")
+
+
+def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    def counted(members, plans):
+        met = tiles(members, plans)
+        copies_sent.append(met.count() / members.count())
+        return met
+
+    copies_sent, tiles = [], set_links._tiles
+    monkeypatch.setattr(set_links, "_tiles", counted)
+    assert components_in_small_blocks(spark, [*PAGES, PAGES[0] + " again"]) == [*range(400), 0]
+    assert copies_sent[0] < 0.5
+
+
+def test_the_bare_template_still_links_all_its_pages(spark):
+    assert components_in_small_blocks(spark, [*PAGES, TEMPLATE]) == [0] * 401
