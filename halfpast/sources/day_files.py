@@ -30,9 +30,13 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# A part is read by one task, so this many rows bound that task's work.
+# Parts of this many rows are small enough to be read by one task each.
 MAX_PART_ROWS = 1_000_000
 
+# Up to this many splits, a part is read whole sooner than searched first and then split.
+_SPLITS_READ_WHOLE = 4
+_MAX_UNSPLITTABLE_PARTS = 100_000
+
 _DATED_NAME = re.compile(r"(?:.*?(\d{8}|\d{4}-\d\d-\d\d)\.csv|day=(\d{4}-\d\d-\d\d))")
 
 
@@ -148,48 +152,79 @@ def read_by_header(
     """The wanted columns of grouped day files, and ``file_name``, the day file of each row.
 
     A value that does not fit its declared type is null. ``options`` go to Spark's CSV reader.
-    Quoted values may hold line breaks. A part is read whole. A single file is split among tasks
-    unless :func:`files_with_line_breaks` finds it; the option ``multiLine`` spares that pass.
+    Quoted values may hold line breaks. A single file or a large part is split among tasks unless
+    a first pass finds such a value in it; the option ``multiLine`` spares that pass.
     """
     if not groups:
         raise ValueError("all day files in the range are empty")
     dialect = {**CSV_DIALECT, **(options or {})}
-    single = [file.entry for files in groups.values() for file in files if not file.entry.is_folder]
-    unsplittable = () if "multiLine" in dialect else files_with_line_breaks(spark, single, dialect)
+    listed = [file for files in groups.values() for file in files]
+    unsplittable, large, is_split = set(), set(), None
+    if "multiLine" not in dialect:
+        single = [file.entry for file in listed if not file.entry.is_folder]
+        unsplittable = files_with_line_breaks(spark, single, dialect)
+        large, is_split = _splittable_parts(spark, listed, dialect)
 
     paths = defaultdict(list)
     for header, files in groups.items():
         for file in files:
-            in_parts = file.entry.is_folder
-            paths[header, in_parts, in_parts or file.entry.name in unsplittable] += file.paths
+            in_parts, is_mixed = file.entry.is_folder, file in large
+            ways = [True, False] if is_mixed else [in_parts or file.entry.name in unsplittable]
+            for read_whole in ways:
+                paths[header, in_parts, is_mixed, read_whole] += file.paths
     scans = []
-    for (header, in_parts, read_whole), chosen in paths.items():
+    for (header, in_parts, is_mixed, read_whole), chosen in paths.items():
         schema, selection = positional_schema(header, columns)
         reader = spark.read.schema(schema).option("multiLine", read_whole).options(**dialect)
+        rows = reader.csv(chosen)
+        if is_mixed:
+            rows = rows.where(~is_split if read_whole else is_split)
         name = _path_element(F.col("_metadata.file_path"), -2 if in_parts else -1)
-        named = reader.csv(chosen).withColumn("file_name", name)
-        scans.append(named.selectExpr(*selection, "file_name"))
+        scans.append(rows.withColumn("file_name", name).selectExpr(*selection, "file_name"))
     return union_all(scans)
 
 
 def files_with_line_breaks(
     spark: SparkSession, files: Sequence[Entry], dialect: Mapping[str, str] = CSV_DIALECT
 ) -> set[str]:
-    """The names of those files in which a record spans lines, so that no task can start midway.
-
-    Such a record's first line opens a quote and does not close it, and so has an odd number of
-    them. Each line tells that by itself, which lets many tasks search one file.
-    """
+    """The names of those files in which a record spans lines, so that no task can start midway."""
     if not files:
         return set()
+    unclosed = spark.read.text([file.path for file in files]).where(_leaves_quote_open(dialect))
+    names = collect_bounded(unclosed.select("_metadata.file_name").distinct(), len(files), "files")
+    return {unquote(name) for (name,) in names}
+
+
+def _splittable_parts(
+    spark: SparkSession, files: Sequence[DayFile], dialect: Mapping[str, str]
+) -> tuple[set[DayFile], Column]:
+    """The folders that may hold a large part, and a test for the parts that are to be split.
+
+    The test reads only a file's metadata, so a scan applies it to its listing and opens no other.
+    """
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    limit, file_system = _SPLITS_READ_WHOLE * split_bytes, FileSystem(spark, files[0].entry.path)
+    folders = (file for file in files if file.entry.is_folder)
+    large = {file for file in folders if file_system.size(file.entry.path) > limit}
+    is_large, path = F.col("_metadata.file_size") > limit, F.col("_metadata.file_path")
+    if not large:
+        return large, is_large
+    lines = spark.read.text([own for file in large for own in file.paths]).where(is_large)
+    unclosed = lines.where(_leaves_quote_open(dialect)).select(path).distinct()
+    found = collect_bounded(unclosed, _MAX_UNSPLITTABLE_PARTS, "large parts with line breaks")
+    return large, is_large & ~path.isin([own for (own,) in found])
+
+
+def _leaves_quote_open(dialect: Mapping[str, str]) -> Column:
+    """Whether a line has an odd number of quotes, as the first of a record that spans lines has.
+
+    Each line tells that by itself, which lets many tasks search one file.
+    """
     quote, escape, line = dialect.get("quote", '"'), dialect["escape"], F.col("value")
     if escape != quote:
         line = F.replace(F.replace(line, F.lit(escape * 2)), F.lit(escape + quote))
     n_quotes = F.length(line) - F.length(F.replace(line, F.lit(quote)))
-    lines = spark.read.text([file.path for file in files])
-    unclosed = lines.where(line.contains(quote) & (n_quotes % 2 == 1))
-    names = collect_bounded(unclosed.select("_metadata.file_name").distinct(), len(files), "files")
-    return {unquote(name) for (name,) in names}
+    return line.contains(quote) & (n_quotes % 2 == 1)
 
 
 def _path_element(path: Column, from_end: int) -> Column:

@@ -58,11 +58,13 @@ class FileSystem:
             if not name.startswith(("_", ".")):
                 yield Entry(name, f"{folder}/{name}", status.isDirectory())
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def version(self, path: str) -> tuple[int, int]:
         """Size and modification time, which change when a file or folder is delivered anew."""
-        location = self._path(path)
-        size = self._fs.getContentSummary(location).getLength()
-        return size, self._fs.getFileStatus(location).getModificationTime()
+        return self.size(path), self._fs.getFileStatus(self._path(path)).getModificationTime()
 
     @contextmanager
     def lines(self, path: str) -> Iterator[Iterator[str]]:

@@ -175,6 +175,33 @@ def test_only_files_with_line_breaks_in_a_record_are_read_whole(spark, tmp_path,
     ]
 
 
+@pytest.mark.parametrize("as_stream", [False, True], ids=["batch", "stream"])
+def test_large_parts_are_split_unless_a_record_spans_lines(spark, tmp_path, small_splits, as_stream):
+    root = tmp_path / "a vendor"
+    parts = {
+        ("20240102.csv", "part-0"): ["large"] * 5_000,
+        ("20240102.csv", "part-1"): ['"small\npart"'] * 2,
+        ("20240103.csv", "part-0"): ['"large\npart"'] * 5_000,
+    }
+    for (name, part), ids in parts.items():
+        lines = [f"2024-01-02,15:30:00,{stock},0.5,7" for stock in ids]
+        put(root / "intraday_data" / name / part, BAR_HEADER, *lines)
+
+    def by_stock(rows):
+        placed = rows.withColumn("task", F.spark_partition_id()).groupBy("stock_id", "file_name")
+        return sorted(placed.agg(F.sum("cum_volume"), F.count_distinct("task") > 1).collect())
+
+    if as_stream:
+        (found,) = streamed(spark, root, BAR_FEED, by_stock)
+    else:
+        found = by_stock(read_feed(spark, str(root), BAR_FEED, DateRange()))
+    assert found == [
+        ("large", "20240102.csv", 35_000, True),
+        ("large\npart", "20240103.csv", 35_000, False),
+        ("small\npart", "20240102.csv", 14, False),
+    ]
+
+
 def test_escaped_quotes_are_not_taken_for_open_ones(spark, tmp_path):
     put(tmp_path / "closed.csv", r'"a\"b","ends\\"')
     put(tmp_path / "open.csv", r'"a\"', r'b\""')
