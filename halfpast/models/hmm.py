@@ -21,6 +21,9 @@ _TIE = 1e-12
 # Keeps squared distances finite for any finite observation.
 _MAX_OBSERVATION = 1e100
 
+# Each further component of a heavy-tailed state starts this many times as rare and as variable.
+_TAIL_RATIO = 4.0
+
 
 class Component(NamedTuple):
     """One normal distribution of a mixture."""
@@ -68,6 +71,24 @@ def mixture_model(
     return RegimeModel(model_id, np.array(start), np.array(trans), *np.array(moments).T, states)
 
 
+def with_heavy_tails(model: RegimeModel, n_components: int = 2) -> RegimeModel:
+    """A start for fitting mixtures: each normal state as components of growing variance.
+
+    Every state keeps its mean and variance. A model that has mixtures already stays as it is.
+    """
+    if n_components < 1:
+        raise ValueError("a state needs at least one component")
+    if model.components or n_components == 1:
+        return model
+    widths = _TAIL_RATIO ** np.arange(n_components)
+    weights = 1 / widths / (1 / widths).sum()
+    components = [
+        np.column_stack(np.broadcast_arrays(weights, mean, variance * widths / (weights @ widths)))
+        for mean, variance in zip(model.means, model.variances, strict=True)
+    ]
+    return mixture_model(model.model_id, model.start, model.trans, components)
+
+
 def _log(chances: np.ndarray) -> np.ndarray:
     return np.log(chances, out=np.full(chances.shape, -np.inf), where=chances > 0)
 
@@ -147,7 +168,8 @@ def expected_counts(model: RegimeModel, values: np.ndarray, present: np.ndarray)
     """The expectation step, as one vector that adds up over batches.
 
     It holds the log likelihood, then per state the expected starts, visits, and sums of the
-    distances and squared distances from the state's mean, then the expected moves.
+    distances and squared distances from the state's mean, then the expected moves. For mixtures,
+    each component's visits and sums of distances follow.
     """
     filtered, evidence = filter_states(model, values)
     log_moves = _log(model.trans)
@@ -161,9 +183,21 @@ def expected_counts(model: RegimeModel, values: np.ndarray, present: np.ndarray)
         visits[running, step] = pairs.sum(axis=2)
         moves += pairs.sum(axis=0)
 
-    gaps = values.clip(-_MAX_OBSERVATION, _MAX_OBSERVATION)[..., None] - model.means
-    sums = [(visits * gaps**power).sum(axis=(0, 1)) for power in (0, 1, 2)]
-    return np.hstack([evidence[present].sum(), visits[:, 0].sum(axis=0), *sums, moves.ravel()])
+    sums = _distance_sums(values, visits, model.means)
+    counts = [evidence[present].sum(), visits[:, 0].sum(axis=0), *sums, moves.ravel()]
+    for state, components in enumerate(model.components or []):
+        weights, means, variances = np.transpose(components)
+        logs = _log(weights) + _log_normal(values, means, variances)
+        odds = np.exp(logs - logs.max(axis=-1, keepdims=True))
+        own_visits = visits[..., state, None] * odds / odds.sum(axis=-1, keepdims=True)
+        counts.append(_distance_sums(values, own_visits, means).T.ravel())
+    return np.hstack(counts)
+
+
+def _distance_sums(values: np.ndarray, visits: np.ndarray, means: np.ndarray) -> np.ndarray:
+    """Per mean: its visits, and their sums of distances and squared distances from it."""
+    gaps = values.clip(-_MAX_OBSERVATION, _MAX_OBSERVATION)[..., None] - means
+    return np.stack([(visits * gaps**power).sum(axis=(0, 1)) for power in (0, 1, 2)])
 
 
 def log_likelihood(counts: np.ndarray) -> float:
@@ -177,7 +211,8 @@ def reestimate(model: RegimeModel, counts: np.ndarray, min_departures: float = 0
     A parameter without any evidence keeps its value, as does all but the start chance of a state
     that is expected to be left fewer than ``min_departures`` times.
     """
-    table = counts[1:].reshape(-1, model.n_states)
+    of_states, of_components = np.split(counts[1:], [(4 + model.n_states) * model.n_states])
+    table = of_states.reshape(-1, model.n_states)
     (starts, visits, gaps, squared_gaps), moves = table[:4], table[4:]
     departures = moves.sum(axis=1)
     active = departures >= min_departures
@@ -185,7 +220,26 @@ def reestimate(model: RegimeModel, counts: np.ndarray, min_departures: float = 0
 
     trans, means, variances = model.trans.copy(), model.means.copy(), model.variances.copy()
     trans[left] = moves[left] / departures[left, None]
+    if model.components:
+        ends = np.cumsum([len(components) for components in model.components])
+        by_state = np.split(of_components.reshape(-1, 3), ends[:-1])
+        states = zip(model.components, by_state, seen, strict=True)
+        mixed = [_refitted(own, sums) if is_seen else own for own, sums, is_seen in states]
+        return mixture_model(model.model_id, starts / starts.sum(), trans, mixed)
     shift = gaps[seen] / visits[seen]
     means[seen] += shift
     variances[seen] = np.maximum(squared_gaps[seen] / visits[seen] - shift**2, VARIANCE_FLOOR)
     return RegimeModel(model.model_id, starts / starts.sum(), trans, means, variances)
+
+
+def _refitted(components: list[Component], sums: np.ndarray) -> list[Component]:
+    """One state's mixture from its components' sums. One that explains nothing loses its weight."""
+    fitted, total = [], sums[:, 0].sum()
+    for own, (visits, gaps, squared_gaps) in zip(components, sums, strict=True):
+        if visits > 0:
+            shift = gaps / visits
+            variance = max(squared_gaps / visits - shift**2, VARIANCE_FLOOR)
+            fitted.append(Component(visits / total, own.mean + shift, variance))
+        else:
+            fitted.append(own._replace(weight=0.0))
+    return fitted

@@ -8,6 +8,8 @@ of a panel are many.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,7 @@ from halfpast.models.hmm import (
     expected_counts,
     filter_states,
     log_likelihood,
+    mixture_model,
     most_probable_paths,
     most_probable_so_far,
     reestimate,
@@ -34,6 +37,14 @@ EM_ITERATIONS = 10
 _MIN_DEPARTURES = 1e-6
 
 
+class Trial(NamedTuple):
+    """A fitted model, with the log likelihood of the days it saw and of the days after them."""
+
+    model: RegimeModel
+    log_likelihood: float
+    held_out_log_likelihood: float
+
+
 def to_sequences(
     rows: DataFrame, value: str, keys: Sequence[str] = (), carried: Sequence[str] = ()
 ) -> DataFrame:
@@ -157,8 +168,6 @@ def refit_each(
 
     Returns the models with the log likelihood they reach; without a series they are unchanged.
     """
-    _require_normal_states(*models)
-    parameters = ("start", "trans", "means", "variances")
 
     @F.arrow_udf("struct<log_likelihood: double, parameters: array<array<double>>>")
     def fitted(numbers: pa.Array, lists: pa.Array) -> pa.Array:
@@ -167,10 +176,11 @@ def refit_each(
             model, series = models[number], to_padded(lists.slice(row, 1))
             for _ in range(iterations):
                 model = reestimate(model, expected_counts(model, *series), _MIN_DEPARTURES)
+            own = model.start, model.trans, model.means, model.variances, *(model.components or [])
             results.append(
                 {
                     "log_likelihood": log_likelihood(expected_counts(model, *series)),
-                    "parameters": [getattr(model, name).ravel().tolist() for name in parameters],
+                    "parameters": [np.ravel(values).tolist() for values in own],
                 }
             )
         return pa.array(results)
@@ -179,9 +189,12 @@ def refit_each(
     fits = numbered.repartition(len(models)).select("number", fitted("number", "values"))
     refitted = [(model, 0.0) for model in models]
     for number, fit in fits.collect():
-        start, trans, means, variances = map(np.array, fit.parameters)
-        trans = trans.reshape(len(start), len(start))
-        model = RegimeModel(models[number].model_id, start, trans, means, variances)
+        start, trans, means, variances, *mixed = map(np.array, fit.parameters)
+        chain = models[number].model_id, start, trans.reshape(len(start), len(start))
+        if mixed:
+            model = mixture_model(*chain, [components.reshape(-1, 3) for components in mixed])
+        else:
+            model = RegimeModel(*chain, means, variances)
         refitted[number] = model, fit.log_likelihood
     return refitted
 
@@ -193,30 +206,56 @@ def fit_pooled(
 
     Each iteration is one scan of ``sequences``, so pass a materialized table.
     """
-    _require_normal_states(model)
-    counts = _pooled_counts(sequences, model)
-    if counts.size == 0:
-        return model, 0.0
+    return fit_all_pooled(sequences, [model], iterations)[0]
+
+
+def fit_all_pooled(
+    sequences: DataFrame, models: Sequence[RegimeModel], iterations: int = EM_ITERATIONS
+) -> list[tuple[RegimeModel, float]]:
+    """:func:`fit_pooled` for several models, which share each scan. No series changes none."""
+    counts = _pooled_counts(sequences, models)
+    if not counts:
+        return [(model, 0.0) for model in models]
     for _ in range(iterations):
-        model = reestimate(model, counts)
-        counts = _pooled_counts(sequences, model)
-    return model, log_likelihood(counts)
+        models = list(map(reestimate, models, counts))
+        counts = _pooled_counts(sequences, models)
+    return list(zip(models, map(log_likelihood, counts), strict=True))
 
 
-def _require_normal_states(*models: RegimeModel) -> None:
-    if mixed := [model.model_id for model in models if model.components]:
-        raise ValueError(f"the regime models {mixed} emit mixtures, which cannot be refitted")
+def try_models(
+    earlier: DataFrame,
+    whole: DataFrame,
+    models: Sequence[RegimeModel],
+    iterations: int = EM_ITERATIONS,
+) -> list[Trial]:
+    """Fit models to the beginnings of many series, and rank them by how they foresee the rest.
+
+    ``earlier`` holds the first days of the series in ``whole``. Each later value is judged given
+    all values before it. The best model comes first, and equals keep their order.
+    """
+    fits = fit_all_pooled(earlier, models, iterations)
+    counts = _pooled_counts(whole, [model for model, _ in fits])
+    totals = list(map(log_likelihood, counts)) or [0.0] * len(fits)
+    trials = [Trial(*fit, total - fit[1]) for fit, total in zip(fits, totals, strict=True)]
+    return sorted(trials, key=lambda trial: -trial.held_out_log_likelihood)
 
 
-def _pooled_counts(sequences: DataFrame, model: RegimeModel) -> np.ndarray:
+def _pooled_counts(sequences: DataFrame, models: Sequence[RegimeModel]) -> list[np.ndarray]:
+    """Each model's expected counts over all series; an empty list if there is no series."""
+
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = expected_counts(model, *to_padded(batch["values"]))
-            yield pa.record_batch({"place": np.arange(counts.size), "expected": counts})
-
-    parts = sequences.select("values").mapInArrow(per_batch, "place bigint, expected double")
-    totals = parts.groupBy("place").sum("expected").collect()
-    return np.array([total for _, total in sorted(totals)])
+            series = to_padded(batch["values"])
+            for number, model in enumerate(models):
+                counts = expected_counts(model, *series)
+                keys = {"number": np.full(counts.size, number), "place": np.arange(counts.size)}
+                yield pa.record_batch({**keys, "expected": counts})
+
+    fields = "number bigint, place bigint, expected double"
+    parts = sequences.select("values").mapInArrow(per_batch, fields)
+    totals = sorted(parts.groupBy("number", "place").sum("expected").collect())
+    by_model = groupby(totals, key=lambda row: row.number)
+    return [np.array([total for *_, total in own]) for _, own in by_model]
 
 
 def _keys(sequences: DataFrame) -> list[str]:

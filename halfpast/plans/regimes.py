@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfpast.frames import local_frame
 from halfpast.functions.numeric import from_bps
-from halfpast.models.hmm import RegimeModel
+from halfpast.models.hmm import RegimeModel, with_heavy_tails
 from halfpast.operators import regimes
 from halfpast.operators.weights import market_returns
 from halfpast.plans import inputs
-from halfpast.sources.models import load_regime_models, write_regime_models
-from halfpast.sources.tables import read_table
-from halfpast.storage import materialize, new_folder
+from halfpast.sources.models import (
+    by_component,
+    load_regime_models,
+    regime_states,
+    write_regime_models,
+)
+from halfpast.storage import materialize, new_folder, scratch_tables
 
 # Where the pooled fit starts: a calm state 0 and a turbulent state 1, both persistent.
 CALM_OR_TURBULENT = RegimeModel(
@@ -25,13 +31,20 @@ CALM_OR_TURBULENT = RegimeModel(
     variances=np.array([0.5, 2.0]),
 )
 
+# How many normal components a state may emit, in the models that are tried against each other.
+COMPONENT_COUNTS = (1, 2, 3)
+
 
 def _market_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     return regimes.to_sequences(market_return(spark, data_dir), "market_ret")
 
 
 def _stock_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    series = inputs.dataset(spark, data_dir).withColumn("target", from_bps(F.col("target")))
+    return _target_sequences(inputs.dataset(spark, data_dir))
+
+
+def _target_sequences(dataset: DataFrame) -> DataFrame:
+    series = dataset.withColumn("target", from_bps(F.col("target")))
     return regimes.to_sequences(series, "target", keys=["stock_id"])
 
 
@@ -41,7 +54,7 @@ def _stored(spark: SparkSession, fits: list[tuple[RegimeModel, float]]) -> DataF
     write_regime_models(spark, [model for model, _ in fits], folder)
     reached = [(model.model_id, likelihood) for model, likelihood in fits]
     likelihoods = local_frame(spark, reached, "model_id bigint, log_likelihood double")
-    return read_table(spark, folder, "regime_models").join(likelihoods, "model_id")
+    return regime_states(spark, folder).join(likelihoods, "model_id")
 
 
 def market_return(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,3 +111,31 @@ def fit_pooled_regime_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, [fit]).select(
         "state_no", "start_prob", stay, "state_mean", "state_variance", "log_likelihood"
     )
+
+
+def refit_mixture_regime_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored model refitted to the market with heavy-tailed states, one row per component.
+
+    Under normal states one wild day forces a change of regime; a wide component absorbs it.
+    """
+    models = [with_heavy_tails(model) for model in load_regime_models(spark, data_dir)]
+    fits = regimes.refit_each(_market_sequence(spark, data_dir), models)
+    return by_component(_stored(spark, fits))
+
+
+def select_regime_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether heavy tails pay: calm-or-turbulent models of all stocks, judged on the later period.
+
+    One row per component. ``model_id`` is the number of components in each of the model's states.
+    """
+    starts = [replace(with_heavy_tails(CALM_OR_TURBULENT, n), model_id=n) for n in COMPONENT_COUNTS]
+    earlier, whole = inputs.periods(spark, data_dir)[0], _stock_sequences(spark, data_dir)
+    with scratch_tables(spark) as store:
+        trials = regimes.try_models(store(_target_sequences(earlier)), whole, starts)
+    outcomes = local_frame(
+        spark,
+        [(own.model.model_id, own.held_out_log_likelihood, own is trials[0]) for own in trials],
+        "model_id bigint, held_out_log_likelihood double, is_best boolean",
+    )
+    fits = [(trial.model, trial.log_likelihood) for trial in trials]
+    return by_component(_stored(spark, fits)).join(outcomes, "model_id")

@@ -40,9 +40,24 @@ def _write_model_table(spark: SparkSession, rows: list[tuple], folder: str, name
     local_frame(spark, rows, _schema(name)).coalesce(1).write.parquet(table_path(folder, name))
 
 
+def regime_states(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder's hidden Markov models, one row per state."""
+    return _model_table(spark, folder, "regime_models")
+
+
+def by_component(states: DataFrame) -> DataFrame:
+    """Unpack :func:`regime_states` into one row per component. A normal state is its only one."""
+    keys, moments = ["model_id", "state_no"], ["state_mean", "state_variance"]
+    whole = F.array(F.struct(F.lit(1.0), *moments)).cast(states.schema["components"].dataType)
+    mixture = F.when(F.size("components") > 0, F.col("components")).otherwise(whole)
+    others = states.drop(*keys, *moments, "components").columns
+    numbered = states.select("*", F.posexplode(mixture).alias("component_no", "component"))
+    return numbered.select(*keys, "component_no", "component.*", *others)
+
+
 def load_regime_models(spark: SparkSession, folder: str) -> list[RegimeModel]:
     """All hidden Markov models of a folder, by ascending id. Fails if there is none."""
-    table = _model_table(spark, folder, "regime_models")
+    table = regime_states(spark, folder)
     states = defaultdict(list)
     for row in sorted(collect_bounded(table, MAX_REGIME_STATES, "regime states")):
         states[row.model_id].append(row)

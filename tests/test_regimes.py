@@ -183,8 +183,6 @@ def test_stored_mixtures_decode_like_an_exhaustive_search(spark, tmp_path):
     for _, own in found[found.model_id > 1].groupby("model_id"):
         assert own.state_no.tolist() == own.market_regime.tolist() == best.tolist()
         np.testing.assert_allclose(own.log_density, np.log(fits[steps, best]))
-    with pytest.raises(ValueError, match="cannot be refitted"):
-        regimes.refit_each(series, models)
 
 
 def test_mixtures_stay_finite_far_out_and_must_be_distributions():
@@ -193,3 +191,83 @@ def test_mixtures_stay_finite_far_out_and_must_be_distributions():
     for components in ([], [(0.5, 0, 1)], [(1, 0, 0)], [(2, 0, 1), (-1, 0, 1)]):
         with pytest.raises(ValueError, match="no mixture"):
             hmm.mixture_model(1, [1.0], [[1.0]], [components])
+
+
+def refit_mixtures_by_enumeration(model, series, iterations):
+    """Every component is a state of its own here, and every path through those is listed."""
+    for iteration in range(iterations + 1):
+        owners = np.repeat(range(model.n_states), [len(own) for own in model.components])
+        weights, means, variances = np.vstack(model.components).T
+        chain = model.start[owners] * weights, model.trans[np.ix_(owners, owners)] * weights
+        listed = [all_paths(model_of(*chain, means, variances), values) for values in series]
+        if iteration == iterations:
+            return model, sum(np.log(density.sum()) for _, density in listed)
+
+        visits, moves = [], np.zeros_like(model.trans)
+        for paths, density in listed:
+            chance = density / density.sum()
+            visits.append(np.tensordot(chance, np.eye(len(owners))[paths], 1))
+            np.add.at(moves, (owners[paths[:, :-1]], owners[paths[:, 1:]]), chance[:, None])
+        start = np.bincount(owners, np.mean([steps[0] for steps in visits], axis=0))
+        visits, values = np.vstack(visits).T, np.concatenate(series)
+        mixed = [[] for _ in start]
+        for state, own, mean, variance in zip(owners, visits, means, variances, strict=True):
+            if own.any():
+                mean = np.average(values, weights=own)
+                variance = max(np.average((values - mean) ** 2, weights=own), 1e-3)
+            mixed[state].append((own.sum() / visits[owners == state].sum(), mean, variance))
+        model = hmm.mixture_model(1, start, moves / moves.sum(axis=1)[:, None], mixed)
+
+
+def test_mixtures_are_refitted_like_an_enumeration_of_components(sequences, many_partitions):
+    mixed = hmm.mixture_model(1, THREE_STATES.start, THREE_STATES.trans, MIXTURES)
+    plain, pooled = regimes.fit_all_pooled(sequences, [THREE_STATES, mixed], 2)
+    (alone,) = regimes.refit_each(sequences.where("stock_id = 'A'"), [mixed], 2)
+    assert_same_fit(plain, refit_by_enumeration(THREE_STATES, list(SERIES.values()), 2))
+    for fit, series in ((pooled, list(SERIES.values())), (alone, [SERIES["A"]])):
+        expected = refit_mixtures_by_enumeration(mixed, series, 2)
+        assert_same_fit(fit, expected)
+        ours, theirs = (np.vstack(model.components) for model, _ in (fit, expected))
+        np.testing.assert_allclose(ours, theirs, atol=1e-9)
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.floats(-1e4, 1e4), min_size=1, max_size=12), st.integers(2, 4))
+def test_heavy_tails_keep_the_moments_and_no_refit_lowers_the_likelihood(values, n_components):
+    model, series = hmm.with_heavy_tails(THREE_STATES, n_components), to_padded(pa.array([values]))
+    assert_same_fit((model, 0), (THREE_STATES, 0))
+    reached = []
+    for _ in range(4):
+        counts = hmm.expected_counts(model, *series)
+        reached.append(hmm.log_likelihood(counts))
+        model = hmm.reestimate(model, counts)
+    assert (np.diff(reached) > -1e-6).all()
+
+
+def test_heavy_tails_win_on_later_days_that_have_them(spark):
+    values = np.random.default_rng(3).standard_t(2.5, size=(40, 60))
+    whole = local_frame(spark, zip(values.tolist()), "values array<double>").repartition(3)
+    earlier = whole.selectExpr("slice(values, 1, 40) AS values")
+    calm = model_of([1], [[1]], [0], [1])
+    starts = [calm, hmm.with_heavy_tails(calm)]
+
+    best, normal = regimes.try_models(earlier, whole, starts, 3)
+    seen, later = values[:, :40], values[:, 40:]
+    logs = -((later - seen.mean()) ** 2 / seen.var() + np.log(2 * np.pi * seen.var())) / 2
+    assert normal.held_out_log_likelihood == pytest.approx(logs.sum())
+    assert best.model.components and best.held_out_log_likelihood > logs.sum() + 50
+    assert regimes.try_models(earlier.limit(0), whole.limit(0), starts)[0] == (calm, 0, 0)
+
+
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
+@pytest.mark.parametrize(
+    "query", [plans.refit_mixture_regime_models, plans.select_regime_emissions]
+)
+def test_the_stored_mixtures_are_distributions(spark, request, query, tables):
+    rows = query(spark, request.getfixturevalue(tables)).toPandas()
+    assert rows.component_no.max() > 0 and np.isfinite(rows.log_likelihood).all()
+    np.testing.assert_allclose(rows.groupby(["model_id", "state_no"]).weight.sum(), 1)
+    np.testing.assert_allclose(rows.trans.map(sum), 1)
+    if "is_best" in rows:
+        (best,) = set(rows[rows.is_best].held_out_log_likelihood)
+        assert best == rows.held_out_log_likelihood.max()
