@@ -8,16 +8,33 @@ the cover that passes them. For such a product, the Shapley value of feature ``i
         the product over j != i of (t * passes[j] + (1 - t) * share[j])
 
 (Owen 1972). The integrand is a polynomial, so Gauss-Legendre quadrature gives it exactly.
+
+A linear leaf adds to its value the excess of its line over that value, if the row has all the
+line's features. An unknown feature is present as often as among the rows in that leaf, and then
+has their mean, independently of the others. So the excess is a sum of such products too, and one
+quadrature serves all its terms.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 
-from halfpast.models.trees import Tree, TreeModel, goes_left
+from halfpast.models.trees import Tree, TreeModel, goes_left, reached_leaves
+
+
+class Background(NamedTuple):
+    """How often the rows in a leaf have a feature, and its mean among those. By default never."""
 
+    presence: float = 0.0
+    mean: float = 0.0
+
+
+# Keyed by the tree's id, the leaf and the feature.
+Backgrounds = Mapping[tuple[int, int, int], Background]
+Path = dict[int, tuple[np.ndarray, float]]
 Quadrature = tuple[np.ndarray, np.ndarray]
 
 
@@ -32,46 +49,118 @@ def branch_shares(tree: Tree, leaf_counts: np.ndarray) -> np.ndarray:
     return shares
 
 
-def expected_score(model: TreeModel, shares: list[np.ndarray]) -> float:
+def term_sums(model: TreeModel, columns: np.ndarray) -> np.ndarray:
+    """Per term of every line: the rows in its leaf, those with its feature, and their sum of it."""
+    sums = []
+    for tree in model.trees:
+        leaves = reached_leaves(tree, columns)
+        for leaf, line in tree.lines.items():
+            terms = columns[np.ix_(line.features, np.flatnonzero(leaves == leaf))]
+            sums += [(len(own), (~np.isnan(own)).sum(), np.nansum(own)) for own in terms]
+    return np.ravel(sums)
+
+
+def term_backgrounds(model: TreeModel, sums: np.ndarray) -> Backgrounds:
+    """What :func:`term_sums` say of the features of each leaf that ever has them."""
+    lines = [(tree.tree_id, *entry) for tree in model.trees for entry in tree.lines.items()]
+    terms = [(tree_id, leaf, feature) for tree_id, leaf, line in lines for feature in line.features]
+    return {
+        terms[place]: Background(n_present / n_rows, total / n_present)
+        for place, (n_rows, n_present, total) in enumerate(sums.reshape(-1, 3).tolist())
+        if n_present
+    }
+
+
+def expected_score(model: TreeModel, shares: list[np.ndarray], backgrounds: Backgrounds) -> float:
     """The model's score when no feature is known."""
     score = 0.0
     for tree, tree_shares in zip(model.trees, shares, strict=True):
-        reach = tree_shares.copy()
+        reach, values = tree_shares.copy(), tree.values.copy()
         for split in tree.splits:
             reach[[split.left, split.right]] *= reach[split.node]
-        score += float(reach @ tree.values)
+        for leaf, line in tree.lines.items():
+            _, coefficients, presence, means = _line_terms(tree, leaf, backgrounds)
+            values[leaf] += presence.prod() * (line.intercept + coefficients @ means - values[leaf])
+        score += float(reach @ values)
     return score
 
 
-def shapley_values(model: TreeModel, shares: list[np.ndarray], columns: np.ndarray) -> np.ndarray:
+def shapley_values(
+    model: TreeModel, shares: list[np.ndarray], backgrounds: Backgrounds, columns: np.ndarray
+) -> np.ndarray:
     """Each feature's contribution to each row's score, with shape (features, rows)."""
     contributions = np.zeros(columns.shape)
     rules: dict[int, Quadrature] = {}
+
+    def rule(n_factors: int) -> Quadrature:
+        if n_factors not in rules:
+            points, weights = np.polynomial.legendre.leggauss((n_factors + 1) // 2)
+            rules[n_factors] = (points + 1) / 2, weights / 2
+        return rules[n_factors]
+
     for tree, tree_shares in zip(model.trees, shares, strict=True):
-        for value, path in _leaf_paths(tree, tree_shares, columns):
-            depth = len(path)
-            if depth not in rules:
-                points, weights = np.polynomial.legendre.leggauss((depth + 1) // 2)
-                rules[depth] = (points + 1) / 2, weights / 2
-            passes, path_shares = map(np.array, zip(*path.values(), strict=True))
-            parts = _leaf_contributions(value, passes, path_shares, rules[depth])
-            for feature, part in zip(path, parts, strict=True):
-                contributions[feature] += part
+        for leaf, path in _leaf_paths(tree, tree_shares, columns).items():
+            if path:
+                passes, path_shares = map(np.array, zip(*path.values(), strict=True))
+                parts = _leaf_contributions(tree.values[leaf], passes, path_shares, rule(len(path)))
+                for feature, part in zip(path, parts, strict=True):
+                    contributions[feature] += part
+            if leaf in tree.lines and (players := sorted({*path, *tree.lines[leaf].features})):
+                game = _line_factors(players, path, _line_terms(tree, leaf, backgrounds), columns)
+                excess = tree.lines[leaf].intercept - tree.values[leaf]
+                contributions[players] += _line_game(excess, *game, rule(len(players)))
     return contributions
 
 
-def _leaf_paths(
-    tree: Tree, shares: np.ndarray, columns: np.ndarray
-) -> Iterator[tuple[float, dict[int, tuple[np.ndarray, float]]]]:
-    """Each leaf's value and, per feature on its path, the rows and the share that pass."""
-    paths: dict[int, dict] = {0: {}}
+def _leaf_paths(tree: Tree, shares: np.ndarray, columns: np.ndarray) -> dict[int, Path]:
+    """For each leaf and feature on its path, the rows and the share that pass."""
+    paths: dict[int, Path] = {0: {}}
     for split in tree.splits:
         above = paths.pop(split.node)
         passes, share = above.get(split.feature, (True, 1.0))
         left_taken = goes_left(split, columns)
         for child, taken in ((split.left, left_taken), (split.right, ~left_taken)):
             paths[child] = {**above, split.feature: (passes & taken, share * shares[child])}
-    return ((tree.values[leaf], path) for leaf, path in paths.items() if path)
+    return paths
+
+
+def _line_terms(tree: Tree, leaf: int, backgrounds: Backgrounds) -> tuple[np.ndarray, ...]:
+    """A line's distinct features, and the coefficient, presence and mean of each."""
+    line = tree.lines[leaf]
+    features, places = np.unique(np.array(line.features, int), return_inverse=True)
+    assumed = [backgrounds.get((tree.tree_id, leaf, own), Background()) for own in features]
+    return features, np.bincount(places, line.coefficients), *np.reshape(assumed, (-1, 2)).T
+
+
+def _line_factors(
+    players: list[int], path: Path, terms: tuple[np.ndarray, ...], columns: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per feature, known and unknown: whether it lets the line apply, and its term if it does."""
+    known, unknown = np.zeros((2, len(players), columns.shape[1])), np.zeros((2, len(players), 1))
+    for place, feature in enumerate(players):
+        known[0, place], unknown[0, place] = path.get(feature, (1.0, 1.0))
+    for feature, coefficient, presence, mean in zip(*terms, strict=True):
+        place, values = players.index(feature), columns[feature]
+        known[0, place] *= ~np.isnan(values)
+        known[1, place] = np.where(known[0, place], coefficient * values, 0.0)
+        unknown[0, place] *= presence
+        unknown[1, place] = unknown[0, place] * coefficient * mean
+    return known, unknown
+
+
+def _line_game(
+    constant: float, known: np.ndarray, unknown: np.ndarray, rule: Quadrature
+) -> np.ndarray:
+    """Shapley values of a line: its chance to apply, times its constant plus its expected terms."""
+    gains, integrals = known - unknown, np.zeros(known.shape[1:])
+    for point, weight in zip(*rule, strict=True):
+        chances, amounts = unknown + point * gains
+        # A chance of zero is so whether its feature is known or not, which leaves it no gain.
+        divisors = np.where(chances > 0, chances, 1.0)
+        terms = amounts / divisors
+        rest = constant + terms.sum(axis=0) - terms
+        integrals += weight * chances.prod(axis=0) / divisors * (gains[0] * rest + gains[1])
+    return integrals
 
 
 def _leaf_contributions(

@@ -1,7 +1,7 @@
 """Tree scoring and Shapley values against row-by-row definitions."""
 
 import random
-from itertools import combinations, count
+from itertools import combinations, count, filterfalse, product
 from math import comb
 
 import numpy as np
@@ -197,5 +197,45 @@ def test_stored_linear_leaves_and_missing_zeros_score_like_a_plain_walk(spark, t
     columns = np.array([[row[name] for row in rows] for name in model.features], float)
     blanked = [[walked({**row, name: None})[0] for row in rows] for name in [*model.features, ""]]
     np.testing.assert_allclose(scores_without_each_feature(model, columns), blanked)
-    with pytest.raises(ValueError, match="linear leaves"):
-        diagnostics.attributions(dataset, model)
+
+
+def linear_value_given(known, row, node_id, covering):
+    """Like :func:`value_given`, with every unknown feature of a line drawn from the leaf's rows."""
+    node = LINEAR_NODES[node_id]
+    if "leaf_value" in node:
+        terms, plain = node.get("terms", []), node["leaf_value"]
+        factors, intercept = [factor for _, factor in terms], node.get("intercept", plain)
+        pools = [[own[n] for own in ([row] if n in known else covering)] for n, _ in terms]
+        draws = product(*[pool or [None] for pool in pools])
+        return np.mean([plain if None in x else intercept + np.dot(x, factors) for x in draws])
+
+    def is_left(own):
+        is_blank = node["zero_missing"] and own[node["feature"]] == 0
+        return node["null_left"] if is_blank else goes_left(node, own)
+
+    left, right = list(filter(is_left, covering)), list(filterfalse(is_left, covering))
+    share = len(left) / len(covering) if covering else 0.5
+    if node["feature"] in known:
+        share = float(is_left(row))
+    on_left = linear_value_given(known, row, node["left_id"], left)
+    return share * on_left + (1 - share) * linear_value_given(known, row, node["right_id"], right)
+
+
+def test_attributions_of_linear_leaves_are_the_shapley_values_of_all_coalitions(spark):
+    names, chance = [*FEATURES, "ret_d_2"], random.Random(5)
+    rows = [{name: chance.choice([None, 0, 1, 1, 2]) for name in names} for _ in range(20)]
+    dataset, model = dataset_of(spark, rows), tree_model("main", LINEAR_NODES.values())
+    explained = diagnostics.attributions(dataset.repartition(3), model).orderBy("stock_id")
+    coalitions = [frozenset(own) for size in range(6) for own in combinations(names, size)]
+    for row, parts in zip(rows, explained.collect(), strict=True):
+        worths = {
+            known: sum(linear_value_given(known, row, root, rows) for root in ROOTS) / 1e4
+            for known in coalitions
+        }
+        assert parts.base_value == pytest.approx(worths[frozenset()])
+        assert parts.pred == pytest.approx(walked(row)[0] / 1e4)
+        for name in names:
+            others = (known for known in coalitions if name not in known)
+            gains = [(worths[own | {name}] - worths[own]) / comb(4, len(own)) for own in others]
+            assert parts[name] == pytest.approx(sum(gains) / 5, abs=1e-12)
+    assert diagnostics.attributions(dataset.limit(0), model).isEmpty()
