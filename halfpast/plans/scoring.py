@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from halfpast.frames import union_all
 from halfpast.jobs.prediction_store import PredictionStore
+from halfpast.models.trees import TreeModel
 from halfpast.operators import diagnostics
 from halfpast.operators.evaluation import r2_by_slice
 from halfpast.operators.lags import pack_lags
+from halfpast.operators.linear_leaves import fit_linear_leaves
 from halfpast.operators.scoring import format_predictions, with_prediction
 from halfpast.plans import inputs
 from halfpast.settings import LAGS, STOCK_DAY
-from halfpast.sources.models import load_tree_model, load_tree_models
+from halfpast.sources.models import load_tree_model, load_tree_models, write_tree_models
 from halfpast.sources.tables import read_table
-from halfpast.storage import new_folder
+from halfpast.storage import new_folder, scratch_folder
 
 
 def scoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +62,36 @@ def leaf_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prediction of the main model as a base value plus one part per feature."""
-    model = load_tree_model(spark, data_dir)
+    return _explained(spark, data_dir, load_tree_model(spark, data_dir))
+
+
+def linear_leaf_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether linear leaves pay: the main model's R² with and without them, in both periods.
+
+    The lines are fitted on the earlier period, and scored as they come back from a model folder.
+    """
+    plain = load_tree_model(spark, data_dir)
+    with scratch_folder(spark) as folder:
+        write_tree_models(spark, [plain, _with_linear_leaves(spark, data_dir, plain)], folder)
+        models = load_tree_models(spark, folder)
+    periods = zip(("earlier", "later"), inputs.periods(spark, data_dir), strict=True)
+    return union_all(
+        diagnostics.compare_models(rows, models).select(F.lit(name).alias("period"), "*")
+        for name, rows in periods
+    )
+
+
+def linear_leaf_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`prediction_attributions` once the leaves hold lines fitted on the earlier period."""
+    model = _with_linear_leaves(spark, data_dir, load_tree_model(spark, data_dir))
+    return _explained(spark, data_dir, model)
+
+
+def _with_linear_leaves(spark: SparkSession, data_dir: str, plain: TreeModel) -> TreeModel:
+    earlier, _ = inputs.periods(spark, data_dir)
+    return replace(fit_linear_leaves(earlier, plain), name=f"{plain.name}_linear")
+
+
+def _explained(spark: SparkSession, data_dir: str, model: TreeModel) -> DataFrame:
     parts = pack_lags(diagnostics.attributions(inputs.spread_dataset(spark, data_dir), model))
     return parts.select(*STOCK_DAY, "pred", "base_value", *LAGS.blocks, "market_regime")
