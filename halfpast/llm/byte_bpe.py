@@ -39,7 +39,7 @@ from halfpast.llm.columns import broadcast_model, named, text_of
 from halfpast.llm.merge_replay import Vocabulary
 from halfpast.llm.piece_cache import gather
 from halfpast.llm.shingles import mix
-from halfpast.llm.word_split import split_words
+from halfpast.llm.word_split import PATTERN, Splitter, splitter
 from halfpast.sources.bucketed import MAX_BUCKETS, Bucketing
 from halfpast.storage import new_folder
 
@@ -66,6 +66,7 @@ def encode_texts(
     docs: DataFrame,
     vocabulary: Vocabulary,
     *,
+    pattern: str = PATTERN,
     round_trip: bool = False,
     sizes: EncodingSizes = EncodingSizes(),
     id_column: str = "doc_id",
@@ -78,11 +79,12 @@ def encode_texts(
     repeated, and are only carried along. Other columns are not read, and no rows give no rows.
     A text may be of any length, but the replay of one word takes about 50 times its bytes.
 
+    Each match of ``pattern`` is merged apart, so pass the one that the vocabulary was made with.
     ``round_trip`` adds the column of :func:`decode_ids`, without a second Python worker per task.
     """
     spark = docs.sparkSession
     texts = docs.select(named(id_column).alias("doc_id"), text_of(text).alias("text"))
-    blocks = _stored_blocks(texts, sizes.block_bytes)
+    blocks = _stored_blocks(texts, splitter(pattern), sizes.block_bytes)
     n_blocks, n_bytes = blocks.agg(F.count("*"), F.zeroifnull(F.sum("n_word_bytes"))).first()
     n_pools = math.ceil(n_blocks / sizes.pooled_blocks) or 1
     n_shares = math.ceil(n_bytes / n_pools / sizes.replay_bytes) or 1
@@ -144,10 +146,10 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _stored_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
+def _stored_blocks(texts: DataFrame, split: Splitter, block_bytes: int) -> DataFrame:
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = chunks_of(batches, "text")
-        return map(_block, runs_of(chunks, lambda chunk: chunk.nbytes, block_bytes))
+        runs = runs_of(chunks_of(batches, "text"), lambda chunk: chunk.nbytes, block_bytes)
+        return map(partial(_block, split=split), runs)
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
     fields = f"doc_ids array<{id_type}>, n_words binary, layout binary, n_word_bytes long"
@@ -157,9 +159,9 @@ def _stored_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
     return by_block.store(numbered, new_folder(texts.sparkSession, "blocks"), compression="zstd")
 
 
-def _block(chunks: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
+def _block(chunks: Sequence[pa.RecordBatch], split: Splitter) -> pa.RecordBatch:
     """Some texts as one row. ``layout`` lists their words by number among the distinct ones."""
-    words, counts = zip(*(split_words(chunk["text"]) for chunk in chunks), strict=True)
+    words, counts = zip(*(split(chunk["text"]) for chunk in chunks), strict=True)
     coded = pa.chunked_array(words).dictionary_encode().chunks
     doc_ids = pa.concat_arrays([chunk["doc_id"] for chunk in chunks])
     lengths, data = _packed_words(coded[-1].dictionary if coded else words[0])

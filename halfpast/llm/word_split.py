@@ -2,13 +2,17 @@
 
 The words are the matches of :data:`PATTERN`. Each of its alternatives looks only a character or
 two ahead, so all of their ends can be found at once from the kinds of neighbouring characters.
+Any other pattern is matched text by text, which is slower.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 
 from halfpast.llm.buffers import bytes_of, cut_at
 
@@ -22,6 +26,8 @@ _WHITE_SPACE = (
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 
+Splitter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
+
 
 def _kinds_of(characters: pa.Array) -> np.ndarray:
     is_space = pc.is_in(characters, pa.array(list(_WHITE_SPACE), characters.type))
@@ -66,3 +72,18 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
     cuts = np.flatnonzero(is_cut)
     return cut_at(data, cuts), np.diff(np.searchsorted(cuts, bounds))
+
+
+def splitter(pattern: str) -> Splitter:
+    """:func:`split_words` for any pattern. Text that no match covers is in no word."""
+    if pattern == PATTERN:
+        return split_words
+    compiled = regex.compile(pattern)
+
+    def split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        matches = map(compiled.finditer, texts.to_pylist())
+        words = [[match[0] for match in own if match[0]] for own in matches]
+        lists = pa.array(words, pa.large_list(pa.large_binary()))
+        return lists.flatten(), lists.value_lengths().to_numpy()
+
+    return split

@@ -30,8 +30,8 @@ AWKWARD = [
 ]
 
 
-def library(ranks):
-    return tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+def library(ranks, pattern=PATTERN):
+    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 def replayed(vocabulary, words):
@@ -45,9 +45,14 @@ def vocabulary():
 
 
 @pytest.fixture(scope="module")
-def expected():
+def ranks():
     lines = (Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_RANKS).read_bytes().splitlines()
-    encoding = library({base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)})
+    return {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
+
+
+@pytest.fixture(scope="module")
+def expected(ranks):
+    encoding = library(ranks)
     return lambda text: encoding.encode_ordinary(text or "")
 
 
@@ -83,6 +88,18 @@ def test_ids_do_not_depend_on_how_the_work_is_cut(spark, vocabulary, expected):
     assert dict(encoded.collect()) == dict(enumerate(map(expected, texts)))
 
 
+@pytest.mark.parametrize(
+    "pattern",
+    [r"(?i:'s|'ll)|[^\n\p{L}\p{N}]?\p{L}+|\p{N}{1,3}|\s*\n|\s+|[^\s\p{L}\p{N}]+", r"(a|b)\p{L}"],
+    ids=["short numbers", "groups and gaps"],
+)
+def test_other_split_patterns_equal_the_library(spark, vocabulary, ranks, pattern):
+    texts = [*AWKWARD, "", None, "In 1234567 (days) IT'LL be 2024.\n\n", prose(200)]
+    encoded = encode_texts(documents(spark, texts), vocabulary, pattern=pattern)
+    wanted = library(ranks, pattern).encode_ordinary_batch([text or "" for text in texts])
+    assert dict(encoded.collect()) == dict(enumerate(wanted))
+
+
 def test_odd_rows_are_encoded_whole_and_decode_to_their_text(spark, vocabulary, expected):
     encoded = encode_texts(odd_documents(spark, "ids", "block", "layout"), vocabulary)
     rows = decode_ids(encoded.selectExpr("*", "1 AS decoded"), vocabulary).collect()
