@@ -43,6 +43,12 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def prefixed(fields: str, prefix: str) -> str:
+    """A list of fields of simple types, with the prefix before each name."""
+    pairs = (field.split() for field in fields.split(","))
+    return ", ".join(f"{quoted(prefix + name)} {kind}" for name, kind in pairs)
+
+
 def chunk_slices(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch between texts into runs of about :data:`CHUNK_BYTES`."""
     chunks = pc.binary_length(texts).to_numpy().cumsum() // CHUNK_BYTES

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from halfpast.llm.columns import code_points, map_texts, named, text_of, with_fields
+from halfpast.llm.columns import code_points, map_texts, named, prefixed, text_of, with_fields
 from halfpast.llm.logistic import sigmoid
 from halfpast.llm.sampling import balanced_sample, collect_sample
 
@@ -115,12 +115,16 @@ class LanguageIdentifier:
         odds = np.exp(losses.min() - losses)
         return odds / odds.sum()
 
-    def identify(self, docs: DataFrame, min_lead: float = 0.5, text: str = "text") -> DataFrame:
+    def identify(
+        self, docs: DataFrame, min_lead: float = 0.5, text: str = "text", prefix: str = ""
+    ) -> DataFrame:
         """Add ``lang_pred``, its chance as ``score``, the ``runner_up`` and ``ambiguous``.
 
         A text is ambiguous if the winner's chance leads by less than ``min_lead``. Ties go to the
         first language in the alphabet. A text that is null or has no letter is ``und``, with score
-        0 and ambiguous; so is every text if no language was learned.
+        0 and ambiguous; so is every text if no language was learned. Texts count whole, repeated
+        rows all stay, and no rows give no rows. The results' names start with ``prefix``, and they
+        replace input columns of the same names.
         """
 
         def identify_one(body: str) -> tuple:
@@ -134,7 +138,7 @@ class LanguageIdentifier:
             return self.languages[first], float(chances[first]), self.languages[second], ambiguous
 
         fields = "lang_pred string, score double, runner_up string, ambiguous boolean"
-        return with_fields(docs, map_texts(identify_one, fields, text_of(text)))
+        return with_fields(docs, map_texts(identify_one, prefixed(fields, prefix), text_of(text)))
 
 
 def _has_letter(text: str) -> bool:

@@ -96,7 +96,7 @@ def pack_documents(
     the document, its ``n_tokens``, and its ``bin_id`` and ``position`` there. Bin ids are unique
     but not consecutive. Repeated rows are all packed, and ``copy`` counts them from 0. A null id
     is packed like any other. A document whose length is null or not positive gives one row with
-    no tokens and a null bin. Other columns are not read.
+    no tokens and a null bin. Ids must be whole numbers, and other columns are not read.
     """
     if min(capacity, max_per_source, group_pieces) < 1:
         raise ValueError("capacity, max_per_source and group_pieces must be positive")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfpast.llm.boosting import BoostedTrees, Condition
-from halfpast.llm.columns import text_of, unused_name
+from halfpast.llm.columns import named, text_of, unused_name
 from halfpast.llm.logistic import fit_lasso
 from halfpast.llm.sampling import collect_sample, labelled_sample
 
@@ -125,14 +125,16 @@ class RuleEnsemble:
             terms = [*terms[2:], terms[0] + terms[1]]
         return 1 / (1 + F.exp(-terms[0]))
 
-    def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
+    def score(self, docs: DataFrame, text: str = "text", prefix: str = "") -> DataFrame:
         """Add ``score`` from 0 to 1, and ``predicted``, which is 1 from a score of 0.5.
 
-        Null and empty texts are scored like any other, from statistics that are all 0.
+        Null and empty texts are scored like any other, from statistics that are all 0. Texts count
+        whole, repeated rows all stay, and no rows give no rows. The results' names start with
+        ``prefix``, and they replace input columns of the same names.
         """
-        name = unused_name(docs, "statistics")
-        scored = with_statistics(docs, name, text).withColumn("score", self.expression(F.col(name)))
-        return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int")).drop(name)
+        name, score = unused_name(docs, "statistics"), f"{prefix}score"
+        scored = with_statistics(docs, name, text).withColumn(score, self.expression(F.col(name)))
+        return scored.withColumn(f"{prefix}predicted", (named(score) >= 0.5).cast("int")).drop(name)
 
     def keep_good(self, docs: DataFrame, min_score: float = 0.5, text: str = "text") -> DataFrame:
         """The unchanged rows that score at least ``min_score``."""

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfpast.llm.columns import map_texts, text_of, with_fields
+from halfpast.llm.columns import map_texts, prefixed, text_of, with_fields
 from halfpast.llm.lexicon import TOKEN, TermIndex, grammar_words, learn_insults
 from halfpast.llm.logistic import fit_lasso, sigmoid
 from halfpast.llm.sampling import collect_sample, labelled_sample
@@ -83,15 +83,15 @@ class ToxicityScorer:
         worst = max(clauses, key=lambda clause: clause[0], default=(0, None))[1]
         return score, int(score >= 0.5), len(clauses), worst
 
-    def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
+    def score(self, docs: DataFrame, text: str = "text", prefix: str = "") -> DataFrame:
         """Add ``score`` from 0 to 1, ``predicted``, ``n_clauses`` matched and the ``worst_clause``.
 
         ``predicted`` is 1 from a score of 0.5. The worst clause is given as its lower-case words,
         and is the first of equals. A null or empty text matches nothing and gets the base score.
         Texts count whole, repeated rows all stay, no rows give no rows, and input columns with the
-        names of the results are replaced.
+        names of the results are replaced. Those names start with ``prefix``.
         """
-        fields = "score double, predicted int, n_clauses int, worst_clause string"
+        fields = prefixed("score double, predicted int, n_clauses int, worst_clause string", prefix)
         return with_fields(docs, map_texts(self.score_text, fields, text_of(text)))
 
     def _measure(self, text: str) -> tuple[float, float, list[tuple[float, str]]]:

@@ -1,13 +1,18 @@
 """Conflict-constrained best fit against a search of all bins, and the packing of tables."""
 
+import os
+from collections import Counter
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
+from tokenizers import Tokenizer
 
 from halfpast.frames import local_frame
 from halfpast.llm import queries
-from halfpast.llm.packing import best_fit, fill_sequences, pack_documents
+from halfpast.llm.packing import CAPACITY, best_fit, fill_sequences, pack_documents
+from halfpast.llm.tokens import DEFAULT_TOKENIZER
 from tests.support import assert_same_rows
 
 BITS = st.sampled_from([0, 1, 2, 4, 8])
@@ -91,3 +96,26 @@ def test_sequences_hold_each_piece_where_it_was_placed(spark):
     assert fill_sequences(pieces.limit(0), tokens.limit(0), 16).isEmpty()
     with pytest.raises(PySparkException, match="no tokens for the piece"):
         fill_sequences(pieces, tokens.where("doc_id <> 5"), 16).collect()
+
+
+def test_the_query_places_the_library_s_tokens_as_a_search_of_all_bins_does(spark, data_dir):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
+    pieces = []
+    for doc in queries.read_corpus_table(spark, data_dir, "documents").collect():
+        length = len(tokenizer.encode(doc.text, add_special_tokens=False)) + 1
+        marks = doc.source, tuple(doc.text.lower().encode().split())
+        starts = range(0, length, CAPACITY)
+        pieces += [(min(length - start, CAPACITY), doc.doc_id, start, *marks) for start in starts]
+    pieces.sort(key=lambda piece: (-piece[0], *piece[1:3]))
+    ((common, _),) = Counter(piece[3] for piece in pieces).most_common(1)
+
+    used, held, expected = Counter(), {}, []
+    for size, doc_id, start, *marks in sorted(pieces, key=lambda piece: piece[3] != common):
+        fitting = (n for n in used if used[n] + size <= CAPACITY and held[n].isdisjoint(marks))
+        number = max(fitting, key=used.get, default=len(used))
+        expected.append((doc_id, start, size, number, used[number]))
+        used[number] += size
+        held.setdefault(number, set()).update(marks)
+    names = "doc_id", "piece_start", "n_tokens", "bin_id", "position"
+    found = queries.packed_sequences(spark, data_dir).select(*names).collect()
+    assert sorted(found) == sorted(expected)
