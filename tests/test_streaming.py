@@ -145,6 +145,32 @@ def test_lags_reach_back_over_pauses_empty_batches_and_replays(spark, tmp_path):
     assert_same_rows(job.read(spark), intraday_lags(everything, 4))
 
 
+def test_running_queries_emit_lags_as_files_land_and_resume_their_state(spark, tmp_path):
+    def deliver(number):
+        # A made-up vendor file, which appears whole.
+        lines = [f"{day(number)},15:{m}:00,A,0.{m},{m * number}" for m in (15, 30, 45)]
+        written = tmp_path / f"{day(number):%Y%m%d}.csv"
+        written.write_text("\n".join(["Date,Time,Id,CumReturnResid,CumVolume", *lines]))
+        written.rename(tmp_path / BAR_FEED.folder / written.name)
+
+    (tmp_path / BAR_FEED.folder).mkdir()
+    job = CutoffFeatureStream(str(tmp_path / "job"), count=3)
+    for numbers in ((2, 3), (5,)):
+        bars = stream_feed(spark, str(tmp_path), BAR_FEED)
+        running = job.start(bars, {"processingTime": "200 milliseconds"})
+        try:
+            for number in numbers:
+                deliver(number)
+                # A trigger that listed its folder just before a file came can end the first wait.
+                for query in running.queries:
+                    query.processAllAvailable()
+                    query.processAllAvailable()
+        finally:
+            running.stop()
+    lags = job.read(spark).orderBy("trade_date").select("volume_t_3", "volume_t_2", "volume_t_1")
+    assert lags.collect() == [(None, 30, 30), (30, 45, 45), (45, 75, 75)]
+
+
 def test_vendor_files_are_ingested_as_they_land(spark, tmp_path):
     header = ["Id", "Date", "Time", "Flag", "CumReturnResid", "CumVolume"]
     # The deliveries, including the damaged row, are made up for the test.
