@@ -2,6 +2,7 @@
 
 Tag 0 lies outside every span. Tags ``2k + 1`` and ``2k + 2`` begin and continue a span of kind k.
 The batch is the last axis of every array, and both directions of the LSTM advance together.
+As in the paper, a cell forgets as much as it admits, so one gate does both.
 Its activation is an algebraic sigmoid. That learns as well as the hyperbolic tangent, which would
 cost half of a scan on processors without wide vector units.
 """
@@ -44,7 +45,7 @@ def symbols_of(text: str) -> np.ndarray:
 
 
 class Tagger(NamedTuple):
-    """The weights. ``gates`` maps state, embedding and a constant 1 to the four LSTM gates."""
+    """The weights. ``gates`` maps state, embedding and a constant 1 to two gates and the news."""
 
     embedding: np.ndarray
     gates: np.ndarray
@@ -56,8 +57,8 @@ class Tagger(NamedTuple):
     def untrained(cls, n_kinds: int, units: int, width: int = 8) -> Tagger:
         """Seeded random weights that find no span."""
         random, n_tags = np.random.default_rng(0), 2 * n_kinds + 1
-        gates = random.normal(0, 0.15, (2, 4 * units, units + width + 1))
-        gates[:, units : 2 * units, -1] = 0.8
+        gates = random.normal(0, 0.15, (2, 3 * units, units + width + 1))
+        gates[:, :units, -1] = -0.8
         weights = (
             random.normal(0, 0.7, (width, _N_SYMBOLS)),
             gates,
@@ -125,31 +126,34 @@ class Tagger(NamedTuple):
     def scores(self, symbols: np.ndarray, margin: int = 0, tape: list | None = None) -> np.ndarray:
         """The score of each tag at each place but the margins, which only give context.
 
-        ``tape`` receives what the gradients will need.
+        ``tape`` receives what the gradients will need. The direction is the middle axis here, so
+        that every gate is one contiguous block, which NumPy updates without copying it.
         """
         (length, batch), units, number = symbols.shape, self.emission.shape[2], self.bias.dtype
-        symbols = np.ascontiguousarray(symbols)
-        inputs = np.zeros((2, self.gates.shape[2], batch), number)
-        inputs[:, -1] = 1
-        state, cell = inputs[:, :units], np.zeros((2, units, batch), number)
-        gates, sums = np.empty((2, 2, 4 * units, batch), number)
-        logistic, (admit, keep, show, news) = gates[:, : 3 * units], np.split(gates, 4, axis=1)
+        both_ways = np.stack([symbols, symbols[::-1]], axis=1).astype(np.intp, order="C")
+        inputs = np.zeros((self.gates.shape[2], 2, batch), number)
+        inputs[-1] = 1
+        state, embedded = inputs[:units], inputs[units:-1]
+        cell, spare = np.zeros((2, units, 2, batch), number)
+        gates, sums = np.empty((2, 3 * units, 2, batch), number)
+        logistic, (admit, show, news) = gates[: 2 * units], np.split(gates, 3)
+        votes = np.empty((2, len(self.bias), batch), number)
         scores = np.empty((length - 2 * margin, len(self.bias), batch), number)
         scores[:] = self.bias[:, None]
-        by_symbol = np.ascontiguousarray(self.embedding.T)
         for step in range(length - margin):
-            inputs[0, units:-1] = by_symbol.take(symbols[step], axis=0).T
-            inputs[1, units:-1] = by_symbol.take(symbols[~step], axis=0).T
-            _squash(np.matmul(self.gates, inputs, out=sums), out=gates)
+            self.embedding.take(both_ways[step], axis=1, out=embedded, mode="wrap")
+            np.matmul(self.gates, inputs.swapaxes(0, 1), out=sums.swapaxes(0, 1))
+            _squash(sums, out=gates)
             logistic += 1
             logistic *= 0.5
             if tape is not None:
-                tape.append((inputs.copy(), gates.copy(), cell.copy()))
-            cell *= keep
-            cell += admit * news
-            np.multiply(show, _squash(cell), out=state)
+                tape.append([array.swapaxes(0, 1).copy() for array in (inputs, gates, cell)])
+            news -= cell
+            news *= admit
+            cell += news
+            np.multiply(show, _squash(cell, out=spare), out=state)
             if step >= margin:
-                forward, backward = self.emission @ state
+                forward, backward = np.matmul(self.emission, state.swapaxes(0, 1), out=votes)
                 scores[step - margin] += forward
                 scores[margin + ~step] += backward
         return scores
@@ -161,19 +165,20 @@ class Tagger(NamedTuple):
             self.scores(symbols, 0, tape), self.transitions, tags
         )
         inputs, gates, before = map(np.stack, zip(*tape, strict=True))
-        admit, keep, show, news = np.split(gates, 4, axis=2)
-        squashed = _squash(keep * before + admit * news)
+        admit, show, news = np.split(gates, 3, axis=2)
+        keep, change = 1 - admit, news - before
+        squashed = _squash(before + admit * change)
 
         d_outputs = np.stack([d_scores, d_scores[::-1]], axis=1)
         d_states, to_cell = self.emission.mT @ d_outputs, show * _squash_slope(squashed)
-        d_gates = np.concatenate([news, before, squashed, admit * _squash_slope(news)], axis=2)
-        d_gates[:, :, : 3 * units] *= 0.5 * _squash_slope(2 * gates[:, :, : 3 * units] - 1)
+        d_gates = np.concatenate([change, squashed, admit * _squash_slope(news)], axis=2)
+        d_gates[:, :, : 2 * units] *= 0.5 * _squash_slope(2 * gates[:, :, : 2 * units] - 1)
         d_inputs, backward = np.empty_like(inputs), np.ascontiguousarray(self.gates.mT)
         d_state = d_cell = 0
         for step in reversed(range(len(symbols))):
             d_state = d_state + d_states[step]
             d_cell = d_cell + d_state * to_cell[step]
-            d_gates[step] *= np.concatenate([d_cell, d_cell, d_state, d_cell], axis=1)
+            d_gates[step] *= np.concatenate([d_cell, d_state, d_cell], axis=1)
             np.matmul(backward, d_gates[step], out=d_inputs[step])
             d_state, d_cell = d_inputs[step, :, :units], d_cell * keep[step]
 
