@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import statistics
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -19,10 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfpast.llm.columns import map_texts, named, text_of
+from halfpast.llm.shingles import Similarity
 from halfpast.storage import materialize
 
 CAPACITY = 2048
 
+# Shallow trees suffice here: two texts that share a leaf by chance are merely packed apart.
+NEAR_COPIES = Similarity(shingle_words=2, threshold=0.8, depth=3)
+
 _PIECE_COLUMNS = ["doc_id", "source", "cluster", "copy", "piece_start", "n_tokens"]
 
 
@@ -45,7 +50,7 @@ class _Bin:
 def best_fit(
     pieces: Iterable[tuple[int, int, int]], capacity: int, max_per_source: int = 1
 ) -> Iterator[tuple[int, int]]:
-    """The bin and position of each piece, given its size, source bit and cluster bit.
+    """The bin and position of each piece, given its size, source bit and cluster bits.
 
     Bins are ordered by the room left. The search starts at the first with enough room and goes on
     through its successors until one admits the piece. Of equally tight bins the oldest wins.
@@ -75,6 +80,20 @@ def copy_cluster(text: str = "text") -> Column:
     return map_texts(digest, "cluster long", text_of(text))["cluster"]
 
 
+def near_copy_clusters(similarity: Similarity = NEAR_COPIES, text: str = "text") -> Column:
+    """Overlapping clusters of near copies: the leaves that a text reaches in chosen-path trees.
+
+    Two texts that the ``similarity`` links share one with a chance of at least its ``recall``, and
+    finding them takes no join. A text that is null or has no word is in no cluster.
+    """
+
+    def leaves(body: str) -> tuple:
+        shingles = similarity.shingles(body)
+        return (similarity.paths(shingles) if len(shingles) else [],)
+
+    return map_texts(leaves, "clusters array<long>", text_of(text))["clusters"]
+
+
 def pack_documents(
     docs: DataFrame,
     capacity: int = CAPACITY,
@@ -85,12 +104,15 @@ def pack_documents(
     length: str = "n_tokens",
     source: str | None = "source",
     cluster: str | None = "cluster",
+    more_clusters: str | None = None,
 ) -> DataFrame:
     """Assign every token of every document to a bin of ``capacity`` tokens.
 
     No bin holds two pieces of one duplicate ``cluster``, or more than ``max_per_source`` pieces of
     one ``source``. A null source or cluster conflicts with nothing; pass None for the column to
-    lift its rule. A task places about ``group_pieces`` pieces, and equally long ones by id.
+    lift its rule. ``more_clusters`` names an array of whole numbers, for documents that belong to
+    several clusters, as by :func:`near_copy_clusters`. No two pieces of a bin share any of those
+    either. A task places about ``group_pieces`` pieces, and equally long ones by id.
 
     Returns one row per piece: ``doc_id``, ``source``, ``cluster``, ``copy``, its ``piece_start`` in
     the document, its ``n_tokens``, and its ``bin_id`` and ``position`` there. Bin ids are unique
@@ -104,23 +126,26 @@ def pack_documents(
         named(id_column).cast("long").alias("doc_id"),
         (named(source) if source else F.lit(None)).cast("string").alias("source"),
         (named(cluster) if cluster else F.lit(None)).cast("string").alias("cluster"),
+        (named(more_clusters) if more_clusters else F.lit(None)).cast("array<long>").alias("more"),
         F.greatest(named(length).cast("long"), F.lit(0)).alias("length"),
     )
     pieces = materialize(_pieces(lengths, capacity))
     n_groups = max(math.ceil(pieces.count() / group_pieces), 1)
     no_place = F.lit(None).cast("long")
-    empty = pieces.where("n_tokens = 0").withColumns({"bin_id": no_place, "position": no_place})
+    empty = pieces.where("n_tokens = 0").select(*_PIECE_COLUMNS)
+    empty = empty.withColumns({"bin_id": no_place, "position": no_place})
 
     def pack_group(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        group = _in_placing_order(group.select(_PIECE_COLUMNS))
-        marks = _bits(group["source"]), _bits(group["cluster"])
+        group = _in_placing_order(group)
+        marks = _bits(group["source"]), _cluster_bits(group["cluster"], group["more"])
+        group = group.select(_PIECE_COLUMNS)
         described = zip(group["n_tokens"].to_pylist(), *marks, strict=True)
         numbers, positions = zip(*best_fit(described, capacity, max_per_source), strict=True)
         bin_ids = [number * n_groups + key[0].as_py() for number in numbers]
         return group.append_column("bin_id", [bin_ids]).append_column("position", [positions])
 
-    group = F.pmod(F.xxhash64(*_PIECE_COLUMNS), F.lit(n_groups))
-    grouped = pieces.where("n_tokens > 0").withColumn("group", group).groupBy("group")
+    drawn = pieces.where("n_tokens > 0").withColumn("draw", F.xxhash64(*pieces.columns))
+    grouped = drawn.withColumn("group", F.pmod("draw", F.lit(n_groups))).groupBy("group")
     return grouped.applyInArrow(pack_group, empty.schema).unionByName(empty)
 
 
@@ -166,7 +191,7 @@ def _pieces(lengths: DataFrame, capacity: int) -> DataFrame:
     starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(capacity))
     size = F.least(F.col("length") - F.col("piece_start"), F.lit(capacity))
     cut = copies.withColumn("piece_start", F.explode(starts)).withColumn("n_tokens", size)
-    return cut.select(*_PIECE_COLUMNS)
+    return cut.select(*_PIECE_COLUMNS, "more")
 
 
 def _in_placing_order(group: pa.Table) -> pa.Table:
@@ -175,7 +200,7 @@ def _in_placing_order(group: pa.Table) -> pa.Table:
     Its pieces need bins of their own anyway. Placed last, its short ones would find all bins full.
     """
     order = [("n_tokens", "descending"), *((name, "ascending") for name in _PIECE_COLUMNS)]
-    group = group.sort_by(order)
+    group = group.sort_by([*order, ("draw", "ascending")])
     sources = group["source"].to_pylist()
     common = statistics.mode([source for source in sources if source is not None] or [None])
     return group.take(sorted(range(len(group)), key=lambda place: sources[place] != common))
@@ -185,3 +210,13 @@ def _bits(values: pa.ChunkedArray) -> Iterator[int]:
     """A bit of its own for each value in the group, and none for null."""
     codes = values.combine_chunks().dictionary_encode().indices.to_pylist()
     return (0 if code is None else 1 << code for code in codes)
+
+
+def _cluster_bits(clusters: pa.ChunkedArray, more: pa.ChunkedArray) -> list[int]:
+    """Each piece's clusters as a bitmap. Only those with several pieces in the group take a bit."""
+    rows = zip(clusters.to_pylist(), more.to_pylist(), strict=True)
+    memberships = [{first, *(others or ())} - {None} for first, others in rows]
+    sizes = Counter(cluster for held in memberships for cluster in held)
+    shared = (cluster for cluster, size in sizes.items() if size > 1)
+    bits = {cluster: 1 << place for place, cluster in enumerate(shared)}
+    return [sum(bits.get(cluster, 0) for cluster in held) for held in memberships]

@@ -19,7 +19,7 @@ from halfpast.llm.main_text import MainTextExtractor
 from halfpast.llm.merge_replay import Vocabulary
 from halfpast.llm.near_duplicates import find_near_duplicates
 from halfpast.llm.neighbours import find_neighbours
-from halfpast.llm.packing import copy_cluster, pack_documents
+from halfpast.llm.packing import copy_cluster, near_copy_clusters, pack_documents
 from halfpast.llm.pii import PiiDetector
 from halfpast.llm.pii_patterns import KINDS
 from halfpast.llm.quality import RuleEnsemble
@@ -80,13 +80,14 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_texts(docs: DataFrame) -> DataFrame:
-    """Pack documents by their tokens. Texts equal but for case and spacing form a cluster."""
-    clustered = docs.select("doc_id", "source", "text", copy_cluster().alias("cluster"))
-    return pack_documents(with_token_counts(clustered))
+    """Pack documents by their tokens, and keep both exact and near copies apart."""
+    clusters = copy_cluster().alias("cluster"), near_copy_clusters().alias("near")
+    clustered = docs.select("doc_id", "source", "text", *clusters)
+    return pack_documents(with_token_counts(clustered), more_clusters="near")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's pieces in sequences of 2,048 tokens that repeat no source and no text."""
+    """Every document's pieces in sequences of 2,048 tokens that hold no near copies."""
     return pack_texts(read_corpus_table(spark, data_dir, "documents"))
 
 

@@ -11,15 +11,17 @@ from tokenizers import Tokenizer
 
 from halfpast.frames import local_frame
 from halfpast.llm import queries
-from halfpast.llm.packing import CAPACITY, best_fit, fill_sequences, pack_documents
+from halfpast.llm.packing import CAPACITY, NEAR_COPIES, best_fit, fill_sequences, pack_documents
 from halfpast.llm.tokens import DEFAULT_TOKENIZER
+from tests.llm.support import words
 from tests.support import assert_same_rows
 
 BITS = st.sampled_from([0, 1, 2, 4, 8])
+BITMAPS = st.integers(0, 15)
 LENGTHS = "doc_id long, n_tokens long, source string, cluster long"
 
 
-@given(st.lists(st.tuples(st.integers(1, 10), BITS, BITS), max_size=40), st.integers(1, 3))
+@given(st.lists(st.tuples(st.integers(1, 10), BITS, BITMAPS), max_size=40), st.integers(1, 3))
 def test_each_piece_gets_the_tightest_compatible_bin(pieces, max_per_source):
     bins, expected = [], []
     for size, source, cluster in pieces:
@@ -28,7 +30,7 @@ def test_each_piece_gets_the_tightest_compatible_bin(pieces, max_per_source):
             for number, held in enumerate(bins)
             if sum(piece[0] for piece in held) + size <= 10
             and sum(0 < piece[1] == source for piece in held) < max_per_source
-            and not any(0 < piece[2] == cluster for piece in held)
+            and not any(piece[2] & cluster for piece in held)
         ]
         used, number = min(fitting, default=(0, len(bins)))
         bins += [[]] * (not fitting)
@@ -74,6 +76,22 @@ def test_texts_that_differ_in_case_and_spacing_never_share_a_sequence(spark):
     assert empty.n_tokens == 1
 
 
+def test_near_copies_never_share_a_sequence_and_other_texts_still_do(spark):
+    # The ten texts of a family share 40 of 50 word pairs, which is exactly the threshold.
+    rows = [(n, None, " ".join(words(41, n // 10) + words(5, 100 + n))) for n in range(80)]
+    docs = local_frame(spark, rows, "doc_id long, source string, text string")
+    pieces = queries.pack_texts(docs).selectExpr("bin_id", "doc_id DIV 10 AS family").toPandas()
+    assert not pieces.duplicated().any()
+    assert pieces.bin_id.nunique() == 10
+
+
+def test_any_shared_cluster_parts_two_pieces_but_a_null_one_does_not(spark):
+    rows = [(1, [1, 2, 2]), (2, [3, 2]), (3, [None, 4]), (4, [None]), (5, []), (6, None)]
+    docs = local_frame(spark, rows, "doc_id long, more array<int>").selectExpr("*", "1 AS n_tokens")
+    pieces = pack_documents(docs, source=None, cluster=None, more_clusters="more")
+    assert [row.bin_id for row in pieces.orderBy("doc_id").collect()] == [0, 1, 0, 0, 0, 0]
+
+
 def test_sequences_hold_each_piece_where_it_was_placed(spark):
     ids = {n: [n * 1_000 + k for k in range(n * n % 47)] for n in range(40)}
     ids |= {None: [7, 8], 40: None, 41: list(range(5_000))}
@@ -103,7 +121,8 @@ def test_the_query_places_the_library_s_tokens_as_a_search_of_all_bins_does(spar
     pieces = []
     for doc in queries.read_corpus_table(spark, data_dir, "documents").collect():
         length = len(tokenizer.encode(doc.text, add_special_tokens=False)) + 1
-        marks = doc.source, tuple(doc.text.lower().encode().split())
+        leaves = NEAR_COPIES.paths(NEAR_COPIES.shingles(doc.text)).tolist()
+        marks = doc.source, tuple(doc.text.lower().encode().split()), *leaves
         starts = range(0, length, CAPACITY)
         pieces += [(min(length - start, CAPACITY), doc.doc_id, start, *marks) for start in starts]
     pieces.sort(key=lambda piece: (-piece[0], *piece[1:3]))
