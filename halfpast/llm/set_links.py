@@ -9,20 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfpast.frames import broadcast_if_small
 from halfpast.llm.components import connected_components, local_components
+from halfpast.llm.crowds import Regrouping
 from halfpast.llm.shingles import Similarity
 
 # A set takes up at least this much of a block, which bounds the number of sets in one.
 _MIN_WEIGHT = 500
 _COLUMNS_AT_ONCE = 2048
 
-# A group is a crowd if more than this many of its blocks would have to meet each other.
-_FEW_BLOCKS = 2
-
-# The kin of all components that provably have no link to each other. No node has this number.
-_ALOOF = -1
-
 
 def confirmed_components(
     suspects: DataFrame,
@@ -47,11 +41,9 @@ def confirmed_components(
         .join(labels, "node", "left")
         .withColumn("label", F.coalesce("label", "node"))
     ).withColumn("kin", F.col("label"))
-    plans = store(_block_plans(members, block_shingles))
-    crowds = plans.where(F.col("n_other") > _FEW_BLOCKS).select("group")
-    if not crowds.isEmpty():
-        members = store(_with_aloof_kin(members, broadcast_if_small(crowds), sets, similarity))
-        plans = store(_block_plans(members, block_shingles))
+    regrouping = Regrouping(similarity, block_shingles, store)
+    members = regrouping.arrange(members, sets)
+    plans = store(regrouping.plans(members))
 
     def compare(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         return _tile_links(tile, key[1].as_py(), key[2].as_py(), similarity)
@@ -73,43 +65,6 @@ def _partner_links(suspects: DataFrame, sets: DataFrame, similarity: Similarity)
     return measured.where(is_link).select("node", "partner")
 
 
-def _with_aloof_kin(
-    members: DataFrame, crowds: DataFrame, sets: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Spare a crowd, such as the pages of one template, the comparisons that cannot succeed.
-
-    A set's own shingles are those that no other component in any crowd has. It is *aloof* if these
-    would keep it from linking with a set that had all its other shingles and as many of its own.
-    Two aloof sets of different components then cannot link, whatever they share.
-    """
-    crowded = members.join(crowds, "group", "semi")
-    chosen = crowded.select("node", "label").distinct().join(sets, "node")
-    held = chosen.select("node", "label", F.explode("shingles").alias("shingle"))
-    is_own = (F.min("label") == F.max("label")).alias("is_own")
-    n_sets = F.count("*").alias("n_sets")
-    holders = held.groupBy("shingle").agg(is_own, F.min("label").alias("label"), n_sets)
-    # Counting only what all sets of a component hold needs no join back to them.
-    own = holders.where("is_own").groupBy("label", "n_sets").count()
-    sizes = chosen.groupBy("label").agg(n_sets, F.max("n_shingles").alias("n"))
-    size, kin = F.col("n"), F.when(F.isnotnull("n"), _ALOOF).otherwise(F.col("label"))
-    could_link = similarity.links(size - F.col("count"), size, size)
-    aloof = sizes.join(own, ["label", "n_sets"]).where(~could_link).select("label", "n")
-    marked = crowded.join(aloof, "label", "left").withColumn("kin", kin).drop("n")
-    return members.join(crowds, "group", "anti").unionByName(marked)
-
-
-def _block_plans(members: DataFrame, block_shingles: int) -> DataFrame:
-    """For each group with several kins, how many blocks the largest and the others fill."""
-    parts = members.groupBy("group", "kin").agg(F.sum("weight").alias("weight"))
-    largest = F.max(F.struct("weight", "kin"))
-    plans = parts.groupBy("group").agg(
-        largest["kin"].alias("main_kin"),
-        F.ceil(largest["weight"] / block_shingles).alias("n_main"),
-        F.ceil((F.sum("weight") - largest["weight"]) / block_shingles).alias("n_other"),
-    )
-    return plans.where("n_other > 0")
-
-
 def _tiles(members: DataFrame, plans: DataFrame) -> DataFrame:
     """Send members to the pairs of blocks, ``low`` and ``high``, that their own block is part of.
 

@@ -109,16 +109,41 @@ def components_in_small_blocks(spark, texts):
     return column(found, "component_id", "doc_id")
 
 
-def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+@pytest.fixture
+def sets_sent(monkeypatch):
+    """How many full sets each search sends to be compared in blocks."""
+
     def counted(members, plans):
         met = tiles(members, plans)
-        copies_sent.append(met.count() / members.count())
+        counts.append(met.count())
         return met
 
-    copies_sent, tiles = [], set_links._tiles
+    counts, tiles = [], set_links._tiles
     monkeypatch.setattr(set_links, "_tiles", counted)
+    return counts
+
+
+def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, sets_sent):
     assert components_in_small_blocks(spark, [*PAGES, PAGES[0] + " again"]) == [*range(400), 0]
-    assert copies_sent[0] < 0.5
+    assert sets_sent[0] < len(PAGES) / 2
+
+
+def test_a_crowd_that_shares_its_varying_parts_branches_on_them(spark, sets_sent):
+    """Three trees found the crowd, but no partners, so every link must come from a branch."""
+    generator, template = random.Random(2), words(85, seed=10_000)
+    parts = [words(generator.randint(6, 9), seed) for seed in range(600)]
+    texts = [" ".join(sum(generator.sample(parts, 2), template)) for _ in range(500)]
+    shingled = [BY_WORD.shingles(text).view(np.int64).tolist() for text in texts]
+    sets = local_frame(spark, enumerate(shingled), "node long, shingles array<long>")
+    sets = materialize(sets.selectExpr("*", "bigint(size(shingles)) AS n_shingles"))
+    suspects = sets.selectExpr(
+        "node", "explode(array(1L, 2L, 3L)) AS group", "bigint(NULL) AS partner", "0 AS agreement"
+    )
+    found = set_links.confirmed_components(suspects, sets, BY_WORD, materialize, 10_000)
+    labels, expected = dict(found.collect()), all_pairs_components(texts)
+    assert [labels.get(node, node) for node in range(500)] == expected
+    assert 20 < len(set(expected)) < 400
+    assert sets_sent[0] < 4 * len(texts)
 
 
 def test_the_bare_template_still_links_all_its_pages(spark):
