@@ -6,38 +6,89 @@ of its number.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-NEIGHBOUR_FIELDS = "node long, neighbours array<long>, distances array<float>"
+_NEIGHBOUR_FIELDS = "node long, neighbours array<long>, distances array<float>"
+START_FIELDS = f"{_NEIGHBOUR_FIELDS}, far array<long>"
+GRAPH_FIELDS = f"{_NEIGHBOUR_FIELDS}, is_new array<boolean>"
 OFFER_FIELDS = "page long, takers array<long>, neighbours array<long>, distances array<float>"
 MEASURE_FIELDS = "query_id long, distance array<double>, node array<long>"
 
-_PIVOTS_AT_ONCE = 32
+_PIVOTS_AT_ONCE, _ROWS_AT_ONCE = 32, 256
 _MAX_UNRANKED_OFFERS = 1_500_000
 
-# A node whose list is not full has no radius, and is offered this many of each circle's closest.
-_OFFERS_WITHOUT_RADIUS = 3
+# A grid's step is at most this share of the usual distance between neighbours.
+_GRID_TOLERANCE = 0.01
+_GRID_TYPES = {"tinyint": np.int8, "smallint": np.int16, "float": np.float32}
+
+
+class Grid(NamedTuple):
+    """Vectors travel through the descent as multiples of ``step``, in numbers of a Spark type."""
+
+    number: str
+    step: float
+
+    @classmethod
+    def coarsest(cls, extent: float, distance: float) -> Grid:
+        """The narrowest numbers that reach ``extent`` and still rank neighbours at ``distance``."""
+        for number in ("tinyint", "smallint"):
+            step = extent / np.iinfo(_GRID_TYPES[number]).max
+            if step <= _GRID_TOLERANCE * distance:
+                return cls(number, step)
+        return cls("float", 1.0)
+
+    def encode(self, vectors: np.ndarray) -> np.ndarray:
+        steps = vectors if self.number == "float" else np.rint(vectors / self.step)
+        return steps.astype(_GRID_TYPES[self.number])
+
+    def decode(self, steps: np.ndarray) -> np.ndarray:
+        return steps * np.float32(self.step)
+
+
+def open_page(rows: pa.Table, page: int, n_pages: int, degree: int, n_far: int) -> pa.Table:
+    """Number a page's vectors by ``digest``, and link each to its nearest and to random others."""
+    rows = rows.drop_columns("page").sort_by("digest")
+    nodes = np.arange(len(rows)) * n_pages + page
+    places, distances = _nearest_within(as_matrix(rows["vector"]), degree)
+    far = np.random.default_rng(page).choice(nodes, (len(nodes), n_far))
+    rows = rows.append_column("node", pa.array(nodes))
+    for name, values in {"neighbours": nodes[places], "distances": distances, "far": far}.items():
+        offsets = np.arange(len(nodes) + 1) * values.shape[1]
+        rows = rows.append_column(name, pa.ListArray.from_arrays(offsets, values.ravel()))
+    return rows
 
 
-def member_fields(vector_type: str) -> str:
+def cross_pages(cell: pa.Table, degree: int, n_pages: int) -> pa.Table:
+    """Offer each node of a cell its nearest there, if they are news and inside its ``radius``."""
+    cell = cell.sort_by("node")
+    nodes, radii = cell["node"].to_numpy(), cell["radius"].fill_null(np.inf).to_numpy()
+    places, distances = _nearest_within(as_matrix(cell["vector"]), degree)
+    pages = nodes % n_pages
+    chosen = np.nonzero((distances < radii[:, None]) & (pages[places] != pages[:, None]))
+    return _addressed(nodes[chosen[0]], nodes[places[chosen]], distances[chosen], n_pages)
+
+
+def member_fields(grid: Grid) -> str:
     """The schema of :func:`address_members`."""
     lists = "nodes array<long>, radii array<float>, n_pivots array<long>, pivots array<long>"
-    return f"page long, {lists}, vectors {vector_type}"
+    return f"page long, {lists}, vectors array<{grid.number}>"
 
 
-def address_members(members: pa.RecordBatch, n_pages: int) -> pa.RecordBatch:
+def address_members(members: pa.RecordBatch, n_pages: int, grid: Grid) -> pa.RecordBatch:
     """Send each node once to every page that has a pivot in whose circle it stands.
 
     A row of ``members`` holds a ``node``, its ``vector``, its ``pivots``, and the squared distance
-    to its farthest neighbour as ``radius``.
+    to its farthest neighbour as ``radius``. A pivot is complemented where the node is new to it.
     """
     pivots, rows = _flattened(members["pivots"])
-    keys = pivots % n_pages * len(members) + rows
+    keys = np.maximum(pivots, ~pivots) % n_pages * len(members) + rows
     copies, n_pivots = np.unique(keys, return_counts=True)
     pages, rows = np.divmod(copies, len(members))
-    offsets, vectors = _run_offsets(pages), _matrix(members["vector"])
+    offsets, vectors = _run_offsets(pages), grid.encode(as_matrix(members["vector"]))
     radii = members["radius"].fill_null(np.inf).to_numpy()
     lists = {
         "nodes": (offsets, members["node"].to_numpy()[rows]),
@@ -49,38 +100,43 @@ def address_members(members: pa.RecordBatch, n_pages: int) -> pa.RecordBatch:
     return pa.record_batch({"page": pages[offsets[:-1]], **_as_lists(lists)})
 
 
-def local_join(members: pa.Table, degree: int, n_pages: int) -> pa.Table:
+def local_join(members: pa.Table, degree: int, n_pages: int, grid: Grid) -> pa.Table:
     """Let the members of each circle of a page meet, and send each one its best finds."""
     nodes, radii, n_pivots, pivots, vectors = (
         _values(members[name]) for name in ("nodes", "radii", "n_pivots", "pivots", "vectors")
     )
     nodes, firsts, places = np.unique(nodes, return_index=True, return_inverse=True)
-    radii, vectors = radii[firsts], vectors.reshape(len(places), -1)[firsts]
-    circles = _circles(pivots, np.repeat(places, n_pivots))
-    sizes = (circles >= 0).sum(axis=1)
+    radii, vectors = radii[firsts], grid.decode(vectors.reshape(len(places), -1)[firsts])
+    circles, is_new = _circles(pivots, np.repeat(places, n_pivots))
+    sizes, pages = (circles >= 0).sum(axis=1), (nodes % n_pages).astype(np.int32)
     by_size = np.argsort(sizes, kind="stable")
     batches = np.split(by_size, range(_PIVOTS_AT_ONCE, len(by_size), _PIVOTS_AT_ONCE))
     offers, n_unranked = [], 0
     for batch in batches:
-        offers.append(_offers(circles[batch, : sizes[batch[-1]]], vectors, radii))
+        part = batch, slice(sizes[batch[-1]])
+        strangers = _strangers(pages[circles[part]], is_new[part])
+        offers.append(_offers(circles[part], strangers, vectors, radii))
         n_unranked += len(offers[-1][0])
         if n_unranked > _MAX_UNRANKED_OFFERS or batch is batches[-1]:
             columns = map(np.concatenate, zip(*offers, strict=True))
             offers, n_unranked = [_nearest(*columns, degree)], 0
     ((takers, offered, distances),) = offers
-    order = np.argsort(nodes[takers] % n_pages, kind="stable")
-    takers, neighbours, distances = nodes[takers[order]], nodes[offered[order]], distances[order]
-    return _grouped(
-        "page", takers % n_pages, takers=takers, neighbours=neighbours, distances=distances
-    )
+    return _addressed(nodes[takers], nodes[offered], distances, n_pages)
 
 
-def merge_offers(offers: pa.Table, degree: int) -> pa.Table:
-    """The nearest distinct neighbours of each node of a page, out of all that it was offered."""
-    ends = np.stack([_values(offers["takers"]), _values(offers["neighbours"])])
+def merge_offers(offers: pa.Table, held: pa.Table, degree: int) -> pa.Table:
+    """The nearest distinct neighbours of each node of a page, and which it did not hold before."""
+    neighbours, rows = _flattened(held["neighbours"])
+    ends = [
+        np.append(held["node"].to_numpy()[rows], _values(offers["takers"])),
+        np.append(neighbours, _values(offers["neighbours"])),
+    ]
     nodes, places = np.unique(ends, return_inverse=True)
-    takers, offered, distances = _nearest(*places, _values(offers["distances"]), degree)
-    return _grouped("node", nodes[takers], neighbours=nodes[offered], distances=distances)
+    distances = np.append(_values(held["distances"]), _values(offers["distances"]))
+    takers, offered, distances = _nearest(*places, distances, degree)
+    is_new = ~np.isin(takers << 32 | offered, (places[0] << 32 | places[1])[: len(rows)], True)
+    lists = {"neighbours": nodes[offered], "distances": distances, "is_new": is_new}
+    return _grouped("node", nodes[takers], **lists)
 
 
 def split_by_page(wanted: pa.Array, n_pages: int) -> pa.Array:
@@ -103,9 +159,9 @@ def measure(requests: pa.Table, page: pa.Table, width: int) -> pa.Table:
     query_ids, found_distances, found_nodes = [], [], []
     if len(requests) and len(page):
         page = page.sort_by("node")
-        nodes, vectors = page["node"].to_numpy(), _matrix(page["vector"]).astype(np.float64)
+        nodes, vectors = page["node"].to_numpy(), as_matrix(page["vector"]).astype(np.float64)
         query_ids, bounds = requests["query_id"].to_numpy(), requests["bound"].fill_null(np.inf)
-        asked = _matrix(requests["query"]), requests["wanted"], bounds.to_numpy()
+        asked = as_matrix(requests["query"]), requests["wanted"], bounds.to_numpy()
         for query, wanted, bound in zip(*asked, strict=True):
             wanted = np.sort(wanted.values.to_numpy())
             places = np.minimum(np.searchsorted(nodes, wanted), len(nodes) - 1)
@@ -127,7 +183,7 @@ def measure(requests: pa.Table, page: pa.Table, width: int) -> pa.Table:
 
 def least_distances(nodes: pa.RecordBatch, queries: np.ndarray, count: int) -> pa.RecordBatch:
     """Each query's ``count`` smallest distances to some nodes, by comparing it with them all."""
-    vectors = _matrix(nodes["vector"]).astype(np.float64)
+    vectors = as_matrix(nodes["vector"]).astype(np.float64)
     remoteness = np.einsum("ij,ij->i", vectors, vectors) - 2 * queries @ vectors.T
     nearest = np.argpartition(remoteness, min(count, len(vectors)) - 1)[:, :count]
     distances = np.linalg.norm(vectors[nearest] - queries[:, None], axis=2)
@@ -135,17 +191,18 @@ def least_distances(nodes: pa.RecordBatch, queries: np.ndarray, count: int) -> p
     return pa.record_batch({"probe": probes, "distance": distances.ravel()})
 
 
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One row for each of some equally long lists."""
+    return _values(vectors).reshape(len(vectors), -1 if len(vectors) else 0)
+
+
 def _values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
 
 
-def _flattened(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _flattened(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values of a list column, and the row of each."""
-    return _values(lists), np.repeat(np.arange(len(lists)), lists.value_lengths())
-
-
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return _values(vectors).reshape(len(vectors), -1)
+    return _values(lists), np.repeat(np.arange(len(lists)), pc.list_value_length(lists))
 
 
 def _run_offsets(keys: np.ndarray) -> np.ndarray:
@@ -169,18 +226,50 @@ def _ranks(keys: np.ndarray) -> np.ndarray:
     return np.arange(len(keys)) - np.searchsorted(keys, keys)
 
 
-def _circles(pivots: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The rows around each pivot, padded with -1."""
-    order = np.argsort(pivots * (rows.max() + 1) + rows)
-    ranks = _ranks(pivots[order])
+def _addressed(
+    takers: np.ndarray, neighbours: np.ndarray, distances: np.ndarray, n_pages: int
+) -> pa.Table:
+    """Offers as one row for each page of takers."""
+    order = np.argsort(takers % n_pages, kind="stable")
+    lists = {"neighbours": neighbours[order], "distances": distances[order]}
+    return _grouped("page", takers[order] % n_pages, takers=takers[order], **lists)
+
+
+def _nearest_within(vectors: np.ndarray, degree: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of each vector's nearest others, and their squared distances in rising order."""
+    points, count = vectors - vectors[0].astype(np.float64), min(degree, len(vectors) - 1)
+    lengths, found = np.einsum("ij,ij->i", points, points), []
+    for rows in np.array_split(np.arange(len(points)), len(points) // _ROWS_AT_ONCE + 1):
+        remoteness = lengths - 2 * points[rows] @ points.T
+        remoteness[np.arange(len(rows)), rows] = np.inf
+        places = np.argpartition(remoteness, count)[:, :count]
+        squares = np.abs(np.take_along_axis(remoteness, places, 1) + lengths[rows, None])
+        found.append((np.take_along_axis(places, squares.argsort(), 1), np.sort(squares)))
+    places, squares = map(np.concatenate, zip(*found, strict=True))
+    return places, squares.astype(np.float32)
+
+
+def _circles(pivots: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows around each pivot, padded with -1, and which of them are new there."""
+    plain = np.maximum(pivots, ~pivots)
+    order = np.argsort(plain * (rows.max() + 1) + rows)
+    ranks = _ranks(plain[order])
     numbers = np.cumsum(ranks == 0) - 1
     circles = np.full((numbers[-1] + 1, ranks.max() + 1), -1, np.int32)
-    circles[numbers, ranks] = rows[order]
-    return circles
+    is_new = np.zeros(circles.shape, bool)
+    circles[numbers, ranks], is_new[numbers, ranks] = rows[order], pivots[order] < 0
+    return circles, is_new
+
+
+def _strangers(pages: np.ndarray, is_new: np.ndarray) -> np.ndarray:
+    """The pairs of each circle that have met neither there nor on a common page."""
+    return (is_new[:, :, None] | is_new[:, None, :]) & (pages[:, :, None] != pages[:, None, :])
 
 
-def _offers(circles: np.ndarray, vectors: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each member of some circles, the fellows inside its radius, and their squared distances."""
+def _offers(
+    circles: np.ndarray, strangers: np.ndarray, vectors: np.ndarray, radii: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Each member of some circles, the strangers inside its radius, and their squared distances."""
     width = circles.shape[1]
     points = vectors.take(circles, axis=0)
     # Measured from one of its members, a tight circle keeps its precision far from the origin.
@@ -189,12 +278,9 @@ def _offers(circles: np.ndarray, vectors: np.ndarray, radii: np.ndarray) -> tupl
     distances = points @ (-2 * points).mT
     distances += lengths[:, :, None]
     distances += lengths[:, None, :]
-    distances[:, np.arange(width), np.arange(width)] = np.inf
 
     reach = np.where(circles < 0, 0, radii[circles])
-    if width > _OFFERS_WITHOUT_RADIUS and (unbounded := np.isinf(reach)).any():
-        reach[unbounded] = np.sort(distances[unbounded])[:, _OFFERS_WITHOUT_RADIUS]
-    close = np.flatnonzero(distances < reach[:, :, None])
+    close = np.flatnonzero(strangers & (distances < reach[:, :, None]))
     taker, fellow = np.divmod(close, width)
     return circles.ravel()[taker], circles[taker // width, fellow], distances.ravel()[close]
 

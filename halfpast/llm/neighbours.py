@@ -1,9 +1,9 @@
 """Approximate nearest neighbours: a graph built by NN-descent, and a greedy search of it.
 
-NN-descent (Dong, Charikar and Li, 2011) starts from random neighbours and, pass by pass, lets
-the neighbours of each node meet. Every pass and every step of a search is a few Spark joins.
-Nodes are dealt by hash into pages of bounded size, which are the units of NumPy work, and equal
-vectors share one node, so neither a dense cluster nor a mass of copies can crowd a task.
+Every pass of the descent and every step of a search is a few Spark joins. Near vectors share pages
+of bounded size, which are the units of NumPy work, and a search starts on its query's own page.
+Equal vectors share one node and equal queries one search, so neither a dense cluster nor a mass of
+copies can crowd a task.
 """
 
 from __future__ import annotations
@@ -19,15 +19,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
-from halfpast.frames import collect_bounded, local_frame, union_all
+from halfpast.frames import collect_bounded, union_all
 from halfpast.llm import neighbour_kernels as kernels
 from halfpast.llm.columns import named
+from halfpast.llm.neighbour_descent import descend, edges_of, reversed_edges
+from halfpast.llm.neighbour_pages import Paging
+from halfpast.llm.sampling import collect_sample
 from halfpast.storage import materialize, scratch_tables
 
 MAX_LENGTHS = 64
 
-_MEMBERS_AT_ONCE = 2048
-_MAX_PIVOTS = 1 << 20
+_MIN_CELLS, _SAMPLE_PER_CELL = 4, 256
+_DIGEST_TYPE = "struct<high: long, low: long>"
 
 
 @dataclass(frozen=True)
@@ -35,13 +38,15 @@ class GraphSettings:
     """A node keeps ``degree`` neighbours, and some ``far_links`` that join separate clusters.
 
     The descent ends when a pass shortens the neighbours' distances by less than ``min_gain``,
-    as a share of their geometric mean.
+    as a share of their geometric mean. The trees that form the pages are fitted on a sample of at
+    most ``max_sample_values`` numbers; every vector is indexed, however small that sample is.
     """
 
     degree: int = 32
     far_links: int = 2
     min_gain: float = 0.01
     page_nodes: int = 4096
+    max_sample_values: int = 8_000_000
 
 
 @dataclass(frozen=True)
@@ -52,7 +57,7 @@ class NeighbourGraph:
     links: DataFrame
     members: DataFrame
     dimension: int
-    n_pages: int
+    paging: Paging
 
     @classmethod
     def build(
@@ -75,20 +80,25 @@ class NeighbourGraph:
         dimension, _, n_vectors = lengths.orderBy(F.desc("n"), "dimension").first() or (0, 0, 1)
         usable = usable.where(F.size("vector") == dimension)
 
-        n_pages = math.ceil(n_vectors / settings.page_nodes)
-        page = F.pmod(F.xxhash64("vector"), F.lit(n_pages))
-        slot = F.row_number().over(Window.partitionBy(page).orderBy(F.xxhash64("vector"), "vector"))
-        node = (slot.cast("long") - 1) * n_pages + page
-        nodes = materialize(usable.select("vector").distinct().withColumn("node", node))
-        members = materialize(usable.join(nodes, "vector").select("node", "vec_id"))
+        n_cells = max(math.ceil(n_vectors / settings.page_nodes), _MIN_CELLS)
+        n_sampled = min(n_cells * _SAMPLE_PER_CELL, settings.max_sample_values // max(dimension, 1))
+        sample = _sample(usable, n_vectors, n_sampled)
+        # With one cell more or less, two trees share no border even where vectors lie on a line.
+        other = Paging.fit(usable, sample, n_cells + 1, settings.page_nodes)
+        paging = Paging.fit(usable, sample, other.n_cells - 1, settings.page_nodes)
+
+        start, degree = materialize(_open_pages(usable, paging, settings)), settings.degree
+        digests = usable.select(_digest("vector"), "vec_id")
+        members = materialize(digests.join(start, "digest").select("node", "vec_id"))
         with scratch_tables(rows.sparkSession) as store:
-            edges = _descend(nodes, n_pages, settings, store)
-            far = _random_edges(nodes, settings.far_links, seed=1)
-            linked = union_all([edges, _reversed(edges, settings.degree, seed=0), far])
-            links = materialize(
-                linked.groupBy("node").agg(F.collect_set("neighbour").alias("links"))
-            )
-        return cls(nodes, links, members, dimension, n_pages)
+            crossing = other.page("vector")
+            graph = descend(start, crossing, paging.n_pages, degree, settings.min_gain, store)
+            links = materialize(_links(start, graph, degree))
+        return cls(start.select("node", "vector"), links, members, dimension, paging)
+
+    @property
+    def n_pages(self) -> int:
+        return self.paging.n_pages
 
     def search(
         self,
@@ -107,7 +117,7 @@ class NeighbourGraph:
         Each query keeps a beam of the ``width`` nearest nodes seen and follows all their links,
         until a step brings nothing new into the beam's best quarter. The recall is then measured
         against brute force on ``n_probes`` of the queries. Below ``min_recall``, the whole search
-        runs again with twice the width, so the recall holds as the table grows.
+        runs again with twice the width and from twice the pages, so the recall holds at any size.
 
         Distances are Euclidean, in double precision, and ties go to the smaller id. With
         ``exclude_own``, rows that have the query's id are left out. Queries that could not be
@@ -120,15 +130,18 @@ class NeighbourGraph:
         by_query = asked.groupBy(F.col("vec_id").alias("query_id"))
         with scratch_tables(queries.sparkSession) as store:
             unique = store(by_query.agg(F.min("vector").alias("query")))
-            for doublings in itertools.count():
-                beams = self._walk(unique, max(width, 4 * (k + 1)) << doublings, store)
+            walkers = store(unique.groupBy("query").agg(F.min("query_id").alias("query_id")))
+            for effort in (1 << doublings for doublings in itertools.count()):
+                beams = self._walk(walkers, max(width, 4 * (k + 1)) * effort, effort, store)
                 if self._recall(beams, k + exclude_own, n_probes) >= min_recall:
                     break
             # Of the rows that share a vector, no query can need more than its k and its own.
             by_id = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
             placed = self.members.distinct().withColumn("place", by_id)
             firsts = placed.where(F.col("place") <= k + 1)
-            found = beams.select("query_id", F.inline("beam")).join(firsts, "node")
+            askers = unique.select("query_id", _digest("query"))
+            answered = askers.join(beams.select(_digest("query"), "beam"), "digest")
+            found = answered.select("query_id", F.inline("beam")).join(firsts, "node")
             if exclude_own:
                 found = found.where("vec_id <> query_id")
             rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
@@ -136,9 +149,12 @@ class NeighbourGraph:
             return materialize(ranked.where(F.col("rank") <= k))
 
     def _walk(
-        self, queries: DataFrame, width: int, store: Callable[[DataFrame], DataFrame]
+        self, queries: DataFrame, width: int, n_starts: int, store: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
-        """The final beams. Nodes are numbered in hash order, so the first are a random start."""
+        """The final beams of walks that start on ``n_starts`` pages, from the query's own on.
+
+        A page's nodes are numbered in hash order, so its first ones are a random start.
+        """
         n_pages, beam = self.n_pages, F.col("beam")
 
         @F.arrow_udf("array<struct<page: long, wanted: array<long>>>")
@@ -153,9 +169,14 @@ class NeighbourGraph:
             fields = distances.alias("distance"), nodes.alias("node"), marks
             return F.arrays_zip(*fields).alias("beam")
 
-        pages = self.nodes.withColumn("page", _page("node", n_pages)).repartition("page").persist()
-        start = F.sequence(F.lit(0).cast("long"), F.lit(width - 1))
-        steps, kept = queries.withColumns({"links": start, "bound": F.lit(math.inf)}), queries
+        def first_nodes(page: Column) -> Column:
+            return F.sequence(page % n_pages, F.lit(width * n_pages - 1), F.lit(n_pages))
+
+        pages = self.nodes.withColumn("page", F.col("node") % n_pages).repartition("page").persist()
+        homes = F.sequence("home", F.col("home") + min(n_starts, n_pages) - 1)
+        start = {"links": F.flatten(F.transform(homes, first_nodes)), "bound": F.lit(math.inf)}
+        steps = queries.withColumn("home", self.paging.page("query")).withColumns(start)
+        kept = queries
         nearest = F.slice(F.sort_array(F.flatten(F.collect_list(beam))), 1, width).alias("beam")
         try:
             while True:
@@ -238,74 +259,39 @@ def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
     )
 
 
-def _page(node: str, n_pages: int) -> Column:
-    return F.col(node) % n_pages
+def _digest(vector: str) -> Column:
+    """128 bits that stand for a vector in joins."""
+    halves = F.xxhash64(vector).alias("high"), F.xxhash64(F.lit(1), vector).alias("low")
+    return F.struct(*halves).cast(_DIGEST_TYPE).alias("digest")
 
 
-def _random_edges(nodes: DataFrame, count: int, seed: int) -> DataFrame:
-    """Nodes are numbered nearly without gaps. An edge into a gap meets nothing in later joins."""
-    draws = nodes.select(
-        "node", F.explode(F.lit(list(range(count))).cast("array<int>")).alias("draw")
-    )
-    target = F.pmod(F.xxhash64("node", "draw", F.lit(seed)), F.lit(max(nodes.count(), 1)))
-    return draws.select("node", target.alias("neighbour"))
+def _sample(usable: DataFrame, n_vectors: int, count: int) -> np.ndarray:
+    """At most ``count`` of about ``n_vectors`` distinct vectors, chosen by hash."""
+    drawn = usable.select("vector", F.xxhash64("vector").alias("draw"))
+    chosen = drawn.where(F.pmod("draw", F.lit(n_vectors)) < count).distinct()
+    return kernels.as_matrix(collect_sample(chosen, count)["vector"]).astype(np.float64)
 
 
-def _reversed(edges: DataFrame, degree: int, seed: int) -> DataFrame:
-    """Reverse a random ``degree`` of the edges into each node, as NN-descent prescribes.
+def _open_pages(usable: DataFrame, paging: Paging, settings: GraphSettings) -> DataFrame:
+    """One ``node`` per distinct vector, with its nearest and its ``far`` links on its own page."""
+    n_pages, degree, n_far = paging.n_pages, settings.degree, settings.far_links
 
-    Spark applies the limit before the shuffle too, so the edges into a hub are never gathered.
-    """
-    lottery = Window.partitionBy("neighbour").orderBy(
-        F.hash("node", "neighbour", F.lit(seed)), "node"
-    )
-    drawn = edges.withColumn("place", F.row_number().over(lottery)).where(F.col("place") <= degree)
-    return drawn.select(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
+    def open_page(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        return kernels.open_page(rows, key[0].as_py(), n_pages, degree, n_far)
 
+    vectors = usable.select("vector").distinct()
+    dealt = vectors.select(paging.page("vector").alias("page"), _digest("vector"), "vector")
+    kept = f"digest {_DIGEST_TYPE}, vector {usable.schema['vector'].dataType.simpleString()}"
+    return dealt.groupBy("page").applyInArrow(open_page, f"{kept}, {kernels.START_FIELDS}")
 
-def _descend(
-    nodes: DataFrame, n_pages: int, settings: GraphSettings, store: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """The edges from each ``node`` to every ``neighbour`` that the descent ends with."""
-    degree = settings.degree
-
-    def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), _MEMBERS_AT_ONCE):
-                yield kernels.address_members(batch.slice(first, _MEMBERS_AT_ONCE), n_pages)
-
-    def introduce(members: pa.Table) -> pa.Table:
-        return kernels.local_join(members, degree, n_pages)
-
-    def merge(offers: pa.Table) -> pa.Table:
-        return kernels.merge_offers(offers, degree)
-
-    member_fields = kernels.member_fields(nodes.schema["vector"].dataType.simpleString())
-    edges, spread = _random_edges(nodes, degree, seed=0), math.inf
-    graph = local_frame(nodes.sparkSession, [], kernels.NEIGHBOUR_FIELDS)
-    itself = nodes.select("node", F.col("node").alias("neighbour"))
-    for iteration in itertools.count(1):
-        circles = union_all([edges, _reversed(edges, degree, iteration), itself])
-        radii = graph.select("node", F.get("distances", degree - 1).alias("radius"))
-        members = _pivots_by_member(circles).join(nodes, "node").join(radii, "node", "left")
-        addressed = members.mapInArrow(address, member_fields)
-        offers = addressed.groupBy("page").applyInArrow(introduce, kernels.OFFER_FIELDS)
-        takers = F.array_repeat("node", F.size("neighbours"))
-        held = graph.select(_page("node", n_pages), takers, "neighbours", "distances")
-        graph = store(
-            offers.union(held).groupBy("page").applyInArrow(merge, kernels.NEIGHBOUR_FIELDS)
-        )
-        edges = graph.select("node", F.explode("neighbours").alias("neighbour"))
-
-        squares = graph.select(F.explode("distances").alias("square"))
-        finite = squares.where(F.col("square") < math.inf)
-        before, spread = spread, finite.agg(F.avg(F.log("square")) / 2).first()[0]
-        if spread is None or before - spread <= settings.min_gain:
-            return edges
-
-
-def _pivots_by_member(circles: DataFrame) -> DataFrame:
-    """The pivots in whose circles each node stands. A hub gets several rows of bounded length."""
-    members = circles.select(F.col("node").alias("pivot"), F.col("neighbour").alias("node"))
-    parts = members.repartition("node").groupBy("node", F.floor(F.col("pivot") / _MAX_PIVOTS))
-    return parts.agg(F.collect_set("pivot").alias("pivots")).select("node", "pivots")
+
+def _links(start: DataFrame, graph: DataFrame, degree: int) -> DataFrame:
+    """Where a search goes from each ``node``: along its edges, against some, and far."""
+    inward = reversed_edges(edges_of(graph), degree, seed=0).groupBy("node")
+    lists = [
+        graph.select("node", F.col("neighbours").alias("links")),
+        inward.agg(F.collect_list("neighbour").alias("links")),
+        start.select("node", F.col("far").alias("links")),
+    ]
+    links = F.array_distinct(F.flatten(F.collect_list("links"))).alias("links")
+    return union_all(lists).groupBy("node").agg(links)

@@ -7,6 +7,8 @@ import pytest
 
 from halfpast.frames import local_frame
 from halfpast.llm import queries
+from halfpast.llm.neighbour_kernels import Grid
+from halfpast.llm.neighbour_pages import CellTree, Paging
 from halfpast.llm.neighbours import GraphSettings, NeighbourGraph, find_neighbours
 from tests.support import data_folder
 
@@ -38,6 +40,18 @@ def test_clusters_and_a_mass_of_copies_over_several_pages(spark):
     assert sorted(found[found.query_id == 0].vec_id) == list(range(3, 33, 3))
 
 
+def test_further_passes_of_the_descent_find_more_true_neighbours(spark):
+    vectors = np.random.default_rng(6).normal(size=(1_200, 10))
+    nearest = np.linalg.norm(vectors[:, None] - vectors, axis=2).argsort()[:, 1:11]
+    rows, shares = local_frame(spark, enumerate(vectors.tolist()), VECTORS), []
+    for min_gain in (1, 0.01):
+        graph = NeighbourGraph.build(rows, GraphSettings(10, 0, min_gain, page_nodes=40))
+        ids = dict(graph.members.collect())
+        linked = {ids[node]: [ids[link] for link in links] for node, links in graph.links.collect()}
+        shares.append(np.mean([np.isin(true, linked[row]) for row, true in enumerate(nearest)]))
+    assert shares[0] < shares[1] > 0.9
+
+
 def test_a_poor_graph_is_searched_more_widely_until_the_recall_holds(spark):
     vectors = np.random.default_rng(5).normal(size=(500, 32))
     rows = local_frame(spark, enumerate(vectors.tolist()), VECTORS)
@@ -46,6 +60,28 @@ def test_a_poor_graph_is_searched_more_widely_until_the_recall_holds(spark):
     assert recall(graph.search(asked, width=1).toPandas(), vectors, 20) > 0.94
 
 
+@pytest.mark.parametrize("n_cells", [1, 2, 7])
+def test_cells_are_equally_large_and_hold_near_vectors(n_cells):
+    line = np.linspace([0, 5], [3, 9], 700)
+    cells = CellTree.fit(line, n_cells).locate(line)
+    assert np.bincount(cells).tolist() == [700 // n_cells] * n_cells
+    assert np.count_nonzero(np.diff(cells)) == n_cells - 1
+
+
+def test_pages_stay_bounded_when_the_sample_misleads(spark):
+    rows = spark.range(2_000).selectExpr("array(100d + id) AS vector")
+    paging = Paging.fit(rows, np.linspace([0], [1], 64), n_cells=8, page_nodes=250)
+    sizes = rows.select(paging.page("vector").alias("page")).toPandas().page.value_counts()
+    assert sizes.sum() == 2_000 and sizes.max() < 375
+
+
+@pytest.mark.parametrize("distance, number", [(1, "tinyint"), (0.1, "smallint"), (1e-4, "float")])
+def test_vectors_are_rounded_only_far_below_the_distance_of_neighbours(distance, number):
+    vectors, grid = np.linspace([-1, 1], [1, -1], 999), Grid.coarsest(1, distance)
+    assert grid.number == number
+    assert np.abs(grid.decode(grid.encode(vectors)) - vectors).max() < distance / 100
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [-inf, 1.0], [1.0, 1.0, 1.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (None, [1.0, 1.0])]
@@ -55,6 +91,12 @@ def test_odd_rows(spark):
     assert sorted(found.collect()) == [(1, 1, 2, 2.0), (1, 2, 3, 2.0)]
 
 
+def test_equal_queries_share_a_search_but_each_leaves_out_its_own_row(spark):
+    vectors = local_frame(spark, [(1, [1.0, 0.0]), (2, [1.0, -0.0]), (3, [4.0, 4.0])], VECTORS)
+    found = find_neighbours(vectors, vectors.where("vec_id < 3")).collect()
+    assert sorted(found) == [(1, 1, 2, 0.0), (1, 2, 3, 5.0), (2, 1, 1, 0.0), (2, 2, 3, 5.0)]
+
+
 def test_queries_of_a_rare_length_meet_the_vectors_of_that_length(spark):
     rows = [(1, [1.0]), (2, [3.0]), (3, [4.0]), (4, [1.0, 1.0]), (5, [1.0, 2.0])]
     vectors = local_frame(spark, rows, VECTORS)
