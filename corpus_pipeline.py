@@ -56,7 +56,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences that repeat no source and no text.
+    """Place every document's tokens in sequences that repeat no source and hold no near copies.
 
     A null or empty text is its end mark alone, and a long one is cut into pieces. Each repeat of a
     row is placed, and further columns are dropped.
