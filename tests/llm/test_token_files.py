@@ -98,3 +98,11 @@ def test_the_query_reads_back_every_document(spark, data_dir, ids_of, many_parti
         expected.append((row.doc_id, start, len(ids), zlib.crc32(ids.tobytes())))
         start += len(ids)
     assert sorted(queries.stored_tokens(spark, data_dir).collect()) == expected
+
+
+def test_texts_that_share_an_id_are_all_written_in_the_order_of_a_hash(spark, tmp_path, ids_of):
+    docs = documents(spark, [prose(5, seed) for seed in range(9)]).selectExpr("7 AS doc_id", "text")
+    write_token_files(docs, str(tmp_path / "tokens"), end_id=2)
+    written = read_token_files(spark, str(tmp_path / "tokens")).orderBy("start").collect()
+    by_hash = sorted(docs.selectExpr("xxhash64(text)", "text").collect())
+    assert [row.ids for row in written] == [ids_of(text) for _, text in by_hash]
