@@ -71,27 +71,20 @@ def best_fit(
         yield number, capacity - room
 
 
-def copy_cluster(text: str = "text") -> Column:
-    """A cluster for texts equal but for case and spacing. Null counts as the empty text."""
+def copy_clusters(similarity: Similarity = NEAR_COPIES, text: str = "text") -> Column:
+    """A text's ``cluster`` of copies and its ``near`` clusters, regardless of case and spacing.
 
-    def digest(body: str) -> tuple[int]:
-        return (xxhash.xxh3_64_intdigest(b" ".join(body.lower().encode().split())) >> 1,)
-
-    return map_texts(digest, "cluster long", text_of(text))["cluster"]
-
-
-def near_copy_clusters(similarity: Similarity = NEAR_COPIES, text: str = "text") -> Column:
-    """Overlapping clusters of near copies: the leaves that a text reaches in chosen-path trees.
-
-    Two texts that the ``similarity`` links share one with a chance of at least its ``recall``, and
-    finding them takes no join. A text that is null or has no word is in no cluster.
+    Copies have equal shingles. The near clusters are the leaves that a text reaches in chosen-path
+    trees. Two texts that the ``similarity`` links share one with a chance of at least its
+    ``recall``, and finding them takes no join. Null counts as the empty text, which has no leaves.
     """
 
-    def leaves(body: str) -> tuple:
-        shingles = similarity.shingles(body)
-        return (similarity.paths(shingles) if len(shingles) else [],)
+    def describe(body: str) -> tuple:
+        shingles = similarity.shingles(body.lower())
+        leaves = similarity.paths(shingles) if len(shingles) else []
+        return xxhash.xxh3_64_intdigest(shingles) >> 1, leaves
 
-    return map_texts(leaves, "clusters array<long>", text_of(text))["clusters"]
+    return map_texts(describe, "cluster long, near array<long>", text_of(text))
 
 
 def pack_documents(
@@ -111,7 +104,7 @@ def pack_documents(
     No bin holds two pieces of one duplicate ``cluster``, or more than ``max_per_source`` pieces of
     one ``source``. A null source or cluster conflicts with nothing; pass None for the column to
     lift its rule. ``more_clusters`` names an array of whole numbers, for documents that belong to
-    several clusters, as by :func:`near_copy_clusters`. No two pieces of a bin share any of those
+    several clusters, as by :func:`copy_clusters`. No two pieces of a bin share any of those
     either. A task places about ``group_pieces`` pieces, and equally long ones by id.
 
     Returns one row per piece: ``doc_id``, ``source``, ``cluster``, ``copy``, its ``piece_start`` in

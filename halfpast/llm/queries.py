@@ -19,7 +19,7 @@ from halfpast.llm.main_text import MainTextExtractor
 from halfpast.llm.merge_replay import Vocabulary
 from halfpast.llm.near_duplicates import find_near_duplicates
 from halfpast.llm.neighbours import find_neighbours
-from halfpast.llm.packing import copy_cluster, near_copy_clusters, pack_documents
+from halfpast.llm.packing import copy_clusters, pack_documents
 from halfpast.llm.pii import PiiDetector
 from halfpast.llm.pii_patterns import KINDS
 from halfpast.llm.quality import RuleEnsemble
@@ -81,9 +81,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_texts(docs: DataFrame) -> DataFrame:
     """Pack documents by their tokens, and keep both exact and near copies apart."""
-    clusters = copy_cluster().alias("cluster"), near_copy_clusters().alias("near")
-    clustered = docs.select("doc_id", "source", "text", *clusters)
-    return pack_documents(with_token_counts(clustered), more_clusters="near")
+    clustered = docs.select("doc_id", "source", "text", copy_clusters().alias("clusters"))
+    counted = with_token_counts(clustered).select("*", "clusters.*")
+    return pack_documents(counted, more_clusters="near")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,7 +121,7 @@ def test_the_query_places_the_library_s_tokens_as_a_search_of_all_bins_does(spar
     pieces = []
     for doc in queries.read_corpus_table(spark, data_dir, "documents").collect():
         length = len(tokenizer.encode(doc.text, add_special_tokens=False)) + 1
-        leaves = NEAR_COPIES.paths(NEAR_COPIES.shingles(doc.text)).tolist()
+        leaves = NEAR_COPIES.paths(NEAR_COPIES.shingles(doc.text.lower())).tolist()
         marks = doc.source, tuple(doc.text.lower().encode().split()), *leaves
         starts = range(0, length, CAPACITY)
         pieces += [(min(length - start, CAPACITY), doc.doc_id, start, *marks) for start in starts]
