@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from halfpast.frames import local_frame
+from halfpast.jobs.history import FeedHistory
 from halfpast.jobs.ledger import TargetLedger
 from halfpast.operators.cleaning import daily_reports
 from halfpast.sources.tables import SCHEMAS
-from tests.support import bar, day, reports_of
+from halfpast.streaming.runner import split_into_deliveries
+from tests.support import bar, day, raw_bars_of, reports_of
 
 
 class Write(NamedTuple):
@@ -68,3 +70,14 @@ def test_vintages_are_neither_stored_nor_shuffled(spark, tmp_path, writes):
         assert max(write.n_rows for write in writes) < recent.count() / 4
         assert n_shuffles(recent) == 1
         assert "Generate" not in plan_of(recent).partition(" Exchange ")[2]
+
+
+def test_arriving_bars_are_kept_without_a_shuffle(spark, tmp_path, writes):
+    history = FeedHistory(spark, str(tmp_path))
+    history.add(reports_of(spark, bars_of(2, 3)), daily_reports(raw_daily_of(spark, 2)))
+    assert Write(f"{tmp_path}/bars", 0, 12) in writes
+
+
+def test_deliveries_are_cut_without_a_shuffle(spark):
+    pieces = split_into_deliveries(raw_bars_of(spark, bars_of(2, 3, 4)), "file_name")
+    assert [(n_shuffles(piece), piece.count()) for piece in pieces] == [(0, 6)] * 3
