@@ -1,19 +1,23 @@
 """How often the jobs shuffle, write and collect their rows. All rows are made up for the tests."""
 
 import io
+import pickle
 from contextlib import redirect_stdout
 from typing import NamedTuple
 
 import pytest
+from pyspark import RDD
 from pyspark.sql import DataFrameWriter
 
 from halfpast.frames import local_frame
 from halfpast.jobs.history import FeedHistory
 from halfpast.jobs.ledger import TargetLedger
+from halfpast.models.boosting import Boosting
+from halfpast.operators.boosting import fit_boosted_trees
 from halfpast.operators.cleaning import daily_reports
 from halfpast.sources.tables import SCHEMAS
 from halfpast.streaming.runner import split_into_deliveries
-from tests.support import bar, day, raw_bars_of, reports_of
+from tests.support import bar, dataset_of, day, raw_bars_of, reports_of
 
 
 class Write(NamedTuple):
@@ -81,3 +85,21 @@ def test_arriving_bars_are_kept_without_a_shuffle(spark, tmp_path, writes):
 def test_deliveries_are_cut_without_a_shuffle(spark):
     pieces = split_into_deliveries(raw_bars_of(spark, bars_of(2, 3, 4)), "file_name")
     assert [(n_shuffles(piece), piece.count()) for piece in pieces] == [(0, 6)] * 3
+
+
+def test_training_collects_no_histograms_however_many_tasks_sum_them(spark, monkeypatch):
+    def measured(rdd):
+        rows = collect(rdd)
+        sizes.append(len(pickle.dumps(rows)))
+        return rows
+
+    collect, sizes = RDD.collect, []
+    monkeypatch.setattr(RDD, "collect", measured)
+    monkeypatch.setattr("halfpast.operators.boosting._SUMMED_AT_ONCE", 3)
+    rows = dataset_of(spark, [{"ret_d_1": n, "target": n % 20} for n in range(60)])
+    wanted = {"main": (Boosting(2, 2), day(9))}
+    many = rows.repartition(spark.sparkContext.defaultParallelism)
+    ours, theirs = (fit_boosted_trees(own, wanted)["main"] for own in (many, rows.coalesce(1)))
+    assert 0 < max(sizes) < 5_000
+    for tree, other in zip(ours.trees, theirs.trees, strict=True):
+        assert tree.splits and tree.values.tolist() == other.values.tolist()
