@@ -14,10 +14,11 @@ from halfpast.jobs.history import FeedHistory
 from halfpast.jobs.ledger import TargetLedger
 from halfpast.models.boosting import Boosting
 from halfpast.operators.boosting import fit_boosted_trees
-from halfpast.operators.cleaning import daily_reports
+from halfpast.operators.cleaning import bar_reports, daily_reports
 from halfpast.sources.tables import SCHEMAS
+from halfpast.sources.vendor_files import BAR_FEED, read_feed, write_vendor_files
 from halfpast.streaming.runner import split_into_deliveries
-from tests.support import bar, dataset_of, day, raw_bars_of, reports_of
+from tests.support import assert_same_rows, bar, dataset_of, day, raw_bars_of, reports_of
 
 
 class Write(NamedTuple):
@@ -103,3 +104,16 @@ def test_training_collects_no_histograms_however_many_tasks_sum_them(spark, monk
     assert 0 < max(sizes) < 5_000
     for tree, other in zip(ours.trees, theirs.trees, strict=True):
         assert tree.splits and tree.values.tolist() == other.values.tolist()
+
+
+@pytest.fixture(scope="module")
+def vendor_files(spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("vendor")
+    write_vendor_files(raw_bars_of(spark, bars_of(2, 3)), raw_daily_of(spark, 2, 3), str(root))
+    return root
+
+
+def test_restored_vendor_files_are_compressed_and_read_by_header(spark, vendor_files):
+    assert {part.suffix for part in vendor_files.rglob("part-*")} == {".gz"}
+    restored = read_feed(spark, str(vendor_files), BAR_FEED)
+    assert_same_rows(bar_reports(restored), reports_of(spark, bars_of(2, 3)))
