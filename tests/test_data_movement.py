@@ -5,16 +5,19 @@ import pickle
 from contextlib import redirect_stdout
 from typing import NamedTuple
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import RDD
 from pyspark.sql import DataFrameWriter
 
-from halfpast.frames import local_frame
+from halfpast.frames import MAX_BAR_SPLIT_BYTES, local_frame, split_bytes
 from halfpast.jobs.history import FeedHistory
+from halfpast.jobs.intake import take_in
 from halfpast.jobs.ledger import TargetLedger
 from halfpast.models.boosting import Boosting
 from halfpast.operators.boosting import fit_boosted_trees
 from halfpast.operators.cleaning import bar_reports, daily_reports
+from halfpast.settings import DateRange
 from halfpast.sources.tables import SCHEMAS
 from halfpast.sources.vendor_files import BAR_FEED, read_feed, write_vendor_files
 from halfpast.streaming.runner import split_into_deliveries
@@ -117,3 +120,12 @@ def test_restored_vendor_files_are_compressed_and_read_by_header(spark, vendor_f
     assert {part.suffix for part in vendor_files.rglob("part-*")} == {".gz"}
     restored = read_feed(spark, str(vendor_files), BAR_FEED)
     assert_same_rows(bar_reports(restored), reports_of(spark, bars_of(2, 3)))
+
+
+def test_parsed_bars_are_packed_tightly_and_read_in_small_splits(spark, vendor_files):
+    before = split_bytes(spark)
+    with take_in(spark, str(vendor_files), DateRange()) as intake:
+        assert split_bytes(spark) == MAX_BAR_SPLIT_BYTES < before
+        stored = pq.read_metadata(intake.reports.inputFiles()[0].removeprefix("file://"))
+        assert stored.row_group(0).column(0).compression == "ZSTD"
+    assert split_bytes(spark) == before
