@@ -11,6 +11,7 @@ from pyspark import RDD
 from pyspark.sql import DataFrameWriter
 
 from halfpast.frames import MAX_BAR_SPLIT_BYTES, local_frame, split_bytes
+from halfpast.jobs.dataset import run_dataset_job
 from halfpast.jobs.history import FeedHistory
 from halfpast.jobs.intake import take_in
 from halfpast.jobs.ledger import TargetLedger
@@ -18,6 +19,7 @@ from halfpast.models.boosting import Boosting
 from halfpast.operators.boosting import fit_boosted_trees
 from halfpast.operators.cleaning import bar_reports, daily_reports
 from halfpast.settings import DateRange
+from halfpast.sources.dataset_files import read_dataset
 from halfpast.sources.tables import SCHEMAS
 from halfpast.sources.vendor_files import BAR_FEED, read_feed, write_vendor_files
 from halfpast.streaming.runner import split_into_deliveries
@@ -129,3 +131,12 @@ def test_parsed_bars_are_packed_tightly_and_read_in_small_splits(spark, vendor_f
         stored = pq.read_metadata(intake.reports.inputFiles()[0].removeprefix("file://"))
         assert stored.row_group(0).column(0).compression == "ZSTD"
     assert split_bytes(spark) == before
+
+
+def test_large_parts_of_a_dataset_are_written_where_they_are(
+    spark, data_dir, vendor_files, tmp_path, writes, monkeypatch
+):
+    monkeypatch.setattr("halfpast.jobs.dataset._MIN_PART_ROWS", 1)
+    run_dataset_job(spark, str(vendor_files), str(tmp_path), "2024-01-01", "2024-01-09", data_dir)
+    assert [write[1:] for write in writes if write.path == str(tmp_path)] == [(0, 2), (0, 2)]
+    assert read_dataset(spark, str(tmp_path)).count() == 4
