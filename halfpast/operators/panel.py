@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfpast.frames import union_all
 from halfpast.functions.clock import FIRST_SLOT, LAST_SLOT, slot_end, slot_number
 from halfpast.operators.cleaning import settle_bars
-from halfpast.operators.density import MAX_DAY_REPORTS, split_by_density
+from halfpast.operators.density import MAX_DAY_REPORTS, Route, in_day_ranges, split_by_density
 from halfpast.settings import BAR_KEY, BAR_MEASURES, STOCK_DAY
 
 
@@ -20,6 +21,31 @@ def join_bars_daily(bars: DataFrame, daily: DataFrame) -> DataFrame:
     return bars.drop("file_name").join(daily.drop("file_name"), STOCK_DAY, "left")
 
 
+def join_bars_daily_by_day(
+    bars: DataFrame,
+    daily: DataFrame,
+    then: Route = lambda rows: rows,
+    max_day_reports: int = MAX_DAY_REPORTS,
+) -> DataFrame:
+    """The rows of :func:`join_bars_daily`, gathered by day and so ready to be stored.
+
+    Ordinary stocks take one shuffle, which also serves ``then``, a further step within stock days.
+    """
+    return split_by_density(bars, max_day_reports).gathered_by_day(
+        lambda ordinary: then(_join_in_day_ranges(ordinary, daily)),
+        lambda dense: then(join_bars_daily(dense, daily)),
+    )
+
+
+def _join_in_day_ranges(bars: DataFrame, daily: DataFrame) -> DataFrame:
+    """Spark's joins need hash partitions, so both sides meet in a window instead."""
+    bars, fields = bars.drop("file_name"), daily.drop("file_name", *STOCK_DAY).columns
+    both = union_all([bars, daily.select(*STOCK_DAY, F.struct(*fields).alias("daily"))])
+    matches = F.collect_list("daily").over(Window.partitionBy(*STOCK_DAY))
+    matched = in_day_ranges(both).withColumn("matches", matches).where(F.isnull("daily"))
+    return matched.select(*STOCK_DAY, *bars.drop(*STOCK_DAY).columns, F.inline_outer("matches"))
+
+
 def resample_quarter_hours(reports: DataFrame, max_day_reports: int = MAX_DAY_REPORTS) -> DataFrame:
     """Exactly one row per regular quarter hour, ``slot_ts``, of each stock and day with a bar.
 

@@ -1,9 +1,9 @@
 """Keep bar-level tables current as files arrive.
 
 A correction may come arbitrarily late, so no watermark could ever expire state. The stored table
-is therefore the state: each batch settles its rows against the stock days it touches, and rewrites
-only their buckets, of which each day has ``n_buckets``. What wins is decided by file name, so
-batching, order and replays after a restart change nothing.
+is therefore the state: each batch settles its rows against the buckets it touches, of which each
+day has ``n_buckets``, and rewrites only those. What wins is decided by file name, so batching,
+order and replays after a restart change nothing.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from halfpast.operators.cleaning import (
     with_measure_files,
 )
 from halfpast.operators.increments import bar_increments
-from halfpast.operators.panel import join_bars_daily
+from halfpast.operators.panel import join_bars_daily_by_day
 from halfpast.settings import BAR_KEY, BAR_MEASURES, DAILY_MEASURES, STOCK_DAY
 from halfpast.sources.partitioned import DEFAULT_BUCKETS, BucketedTable
 from halfpast.streaming.runner import Stream, Trigger, for_each_batch
@@ -69,7 +69,7 @@ class IncrementStream:
         return for_each_batch(reports, self.folder, trigger, self.apply_batch)
 
     def apply_batch(self, reports: DataFrame, batch_id: int) -> None:
-        """Recompute the stock days that one batch of reports touches."""
+        """Recompute the buckets that one batch of reports touches."""
         table = self._table(reports.sparkSession)
         table.update(reports, lambda old: bar_increments(stored_and_new(old, reports)))
 
@@ -104,12 +104,16 @@ class PanelStream:
         new_daily = with_measure_files(both.where(F.isnull("ts")), DAILY_MEASURES)
         daily.update(new_daily, lambda old: settle_daily(union_all([old, new_daily])))
 
+        def settled(joined: DataFrame) -> DataFrame:
+            return settle_bars(joined, *[F.max(name).alias(name) for name in DAILY_MEASURES])
+
         def rejoined(old: DataFrame) -> DataFrame:
-            bars = settle_bars(stored_and_new(old, both.where(F.isnotnull("ts"))))
-            attributes = daily.rows_of(both).select(*STOCK_DAY, *DAILY_MEASURES)
-            return join_bars_daily(bars, attributes.hint("rebalance"))
+            rows = stored_and_new(old, both).drop(*DAILY_MEASURES)
+            attributes = daily.rows_of(rows).select(*STOCK_DAY, *DAILY_MEASURES)
+            reports = rows.where(F.isnotnull("ts"))
+            return join_bars_daily_by_day(reports, attributes.hint("rebalance"), settled)
 
-        self._table(spark).update(both, rejoined)
+        self._table(spark).rewrite(both, rejoined)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current panel."""

@@ -9,8 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark import RDD
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from halfpast.frames import MAX_BAR_SPLIT_BYTES, local_frame, split_bytes
+from halfpast.frames import MAX_BAR_SPLIT_BYTES, local_frame, split_bytes, union_all
 from halfpast.jobs.dataset import run_dataset_job
 from halfpast.jobs.history import FeedHistory
 from halfpast.jobs.intake import take_in
@@ -18,10 +19,12 @@ from halfpast.jobs.ledger import TargetLedger
 from halfpast.models.boosting import Boosting
 from halfpast.operators.boosting import fit_boosted_trees
 from halfpast.operators.cleaning import bar_reports, daily_reports
+from halfpast.operators.panel import join_bars_daily, join_bars_daily_by_day
 from halfpast.settings import DateRange
 from halfpast.sources.dataset_files import read_dataset
 from halfpast.sources.tables import SCHEMAS
 from halfpast.sources.vendor_files import BAR_FEED, read_feed, write_vendor_files
+from halfpast.streaming.bars import PanelStream
 from halfpast.streaming.runner import split_into_deliveries
 from tests.support import assert_same_rows, bar, dataset_of, day, raw_bars_of, reports_of
 
@@ -140,3 +143,20 @@ def test_large_parts_of_a_dataset_are_written_where_they_are(
     run_dataset_job(spark, str(vendor_files), str(tmp_path), "2024-01-01", "2024-01-09", data_dir)
     assert [write[1:] for write in writes if write.path == str(tmp_path)] == [(0, 2), (0, 2)]
     assert read_dataset(spark, str(tmp_path)).count() == 4
+
+
+@pytest.mark.parametrize("max_day_reports", [1, 3, 99], ids=["dense", "mixed", "ordinary"])
+def test_the_join_by_day_has_the_rows_of_the_plain_join(spark, max_day_reports):
+    bars = reports_of(spark, bars_of(2, 3, 4) + bars_of(2, stocks="A"))
+    daily = daily_reports(raw_daily_of(spark, 2, 2, 3, 9))
+    by_day = join_bars_daily_by_day(bars, daily, max_day_reports=max_day_reports)
+    assert_same_rows(by_day, join_bars_daily(bars, daily))
+
+
+def test_new_days_of_the_panel_are_written_once(spark, tmp_path, writes):
+    job, daily = PanelStream(str(tmp_path), n_buckets=1), daily_reports(raw_daily_of(spark, 2, 3))
+    job.apply_batch(union_all([reports_of(spark, bars_of(2, 3)), daily]), 0)
+    assert sum(write.n_rows for write in writes if f"{tmp_path}/panel" in write.path) == 12
+    late = reports_of(spark, [bar("B", 2, "10:00:00", file=9)])
+    job.apply_batch(union_all([late, daily.limit(0)]), 1)
+    assert job.read(spark).agg(F.count("*"), F.count("est_vol")).first() == (13, 6)
