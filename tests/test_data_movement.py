@@ -160,3 +160,10 @@ def test_new_days_of_the_panel_are_written_once(spark, tmp_path, writes):
     late = reports_of(spark, [bar("B", 2, "10:00:00", file=9)])
     job.apply_batch(union_all([late, daily.limit(0)]), 1)
     assert job.read(spark).agg(F.count("*"), F.count("est_vol")).first() == (13, 6)
+
+
+def test_the_log_of_many_days_takes_one_shuffle(spark, tmp_path, writes):
+    ledger = TargetLedger(spark, str(tmp_path))
+    ledger.update(raw_bars_of(spark, bars_of(2, 3, 4)), raw_daily_of(spark, 2, 3, 4))
+    assert [write.n_shuffles for write in writes if write.path.endswith("/log")] == [1]
+    assert [row.n_values for row in sorted(ledger.bounds().collect())] == [0, 1, 2]
