@@ -71,7 +71,9 @@ class IncrementStream:
     def apply_batch(self, reports: DataFrame, batch_id: int) -> None:
         """Recompute the buckets that one batch of reports touches."""
         table = self._table(reports.sparkSession)
-        table.update(reports, lambda old: bar_increments(stored_and_new(old, reports)))
+        table.rewrite(
+            reports, lambda old: bar_increments(stored_and_new(old, reports), by_day=True)
+        )
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current increments."""

@@ -19,12 +19,13 @@ from halfpast.jobs.ledger import TargetLedger
 from halfpast.models.boosting import Boosting
 from halfpast.operators.boosting import fit_boosted_trees
 from halfpast.operators.cleaning import bar_reports, daily_reports
+from halfpast.operators.increments import bar_increments
 from halfpast.operators.panel import join_bars_daily, join_bars_daily_by_day
 from halfpast.settings import DateRange
 from halfpast.sources.dataset_files import read_dataset
 from halfpast.sources.tables import SCHEMAS
 from halfpast.sources.vendor_files import BAR_FEED, read_feed, write_vendor_files
-from halfpast.streaming.bars import PanelStream
+from halfpast.streaming.bars import IncrementStream, PanelStream
 from halfpast.streaming.runner import split_into_deliveries
 from tests.support import assert_same_rows, bar, dataset_of, day, raw_bars_of, reports_of
 
@@ -167,3 +168,10 @@ def test_the_log_of_many_days_takes_one_shuffle(spark, tmp_path, writes):
     ledger.update(raw_bars_of(spark, bars_of(2, 3, 4)), raw_daily_of(spark, 2, 3, 4))
     assert [write.n_shuffles for write in writes if write.path.endswith("/log")] == [1]
     assert [row.n_values for row in sorted(ledger.bounds().collect())] == [0, 1, 2]
+
+
+def test_new_increments_are_shuffled_and_written_once(spark, tmp_path, writes):
+    reports = reports_of(spark, bars_of(2, 3) + bars_of(2, stocks="A"))
+    IncrementStream(str(tmp_path)).apply_batch(reports, 0)
+    assert [write[1:] for write in writes if write.n_rows] == [(1, 12)]
+    assert_same_rows(bar_increments(reports, 3, by_day=True), bar_increments(reports))
