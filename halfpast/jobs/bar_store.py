@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfpast.frames import union_all
 from halfpast.operators.cleaning import bar_reports, rejected_bars, settle_bars, with_measure_files
+from halfpast.operators.density import in_day_ranges, split_by_density
 from halfpast.settings import BAR_KEY, BAR_MEASURES
 from halfpast.sources.partitioned import DEFAULT_BUCKETS, BucketedTable, overwrite_partitions
 
@@ -32,6 +33,13 @@ def stored_and_new(stored: DataFrame, reports: DataFrame) -> DataFrame:
     return union_all([stored, with_measure_files(reports, BAR_MEASURES)])
 
 
+def _settled_by_day(reports: DataFrame, *also: Column) -> DataFrame:
+    return split_by_density(reports).gathered_by_day(
+        lambda ordinary: settle_bars(in_day_ranges(ordinary), *also),
+        lambda dense: settle_bars(dense, *also),
+    )
+
+
 class BarStore:
     """Settled bars stored by day and bucket. Merges commute and can be repeated without effect."""
 
@@ -41,12 +49,14 @@ class BarStore:
 
     def load(self, reports: DataFrame) -> None:
         """Fill a new store. Later outcomes compare with the values of this load."""
-        self._table.load(settle_bars(reports).withColumn("as_loaded", F.struct(*BAR_MEASURES)))
+        self._table.load(settle_bars(reports).hint("rebalance", "trade_date").withColumn("as_loaded", F.struct(*BAR_MEASURES)))
 
     def merge(self, reports: DataFrame) -> None:
-        """Apply new bars and corrections, settling only the stock days that they touch."""
+        """Apply new bars and corrections, settling only the buckets that they touch."""
         loaded = F.max("as_loaded").alias("as_loaded")
-        self._table.update(reports, lambda old: settle_bars(stored_and_new(old, reports), loaded))
+        self._table.rewrite(
+            reports, lambda old: _settled_by_day(stored_and_new(old, reports), loaded)
+        )
 
     def read(self) -> DataFrame:
         """The current bars, each ``inserted``, ``updated`` or ``kept`` since the load."""

@@ -18,14 +18,14 @@ from halfpast.jobs.intake import take_in
 from halfpast.jobs.ledger import TargetLedger
 from halfpast.models.boosting import Boosting
 from halfpast.operators.boosting import fit_boosted_trees
-from halfpast.operators.cleaning import bar_reports, daily_reports
+from halfpast.operators.cleaning import bar_reports, daily_reports, settle_bars
 from halfpast.operators.increments import bar_increments
 from halfpast.operators.panel import join_bars_daily, join_bars_daily_by_day
 from halfpast.settings import DateRange
 from halfpast.sources.dataset_files import read_dataset
 from halfpast.sources.tables import SCHEMAS
 from halfpast.sources.vendor_files import BAR_FEED, read_feed, write_vendor_files
-from halfpast.streaming.bars import IncrementStream, PanelStream
+from halfpast.streaming.bars import BarIngest, IncrementStream, PanelStream
 from halfpast.streaming.runner import split_into_deliveries
 from tests.support import assert_same_rows, bar, dataset_of, day, raw_bars_of, reports_of
 
@@ -175,3 +175,14 @@ def test_new_increments_are_shuffled_and_written_once(spark, tmp_path, writes):
     IncrementStream(str(tmp_path)).apply_batch(reports, 0)
     assert [write[1:] for write in writes if write.n_rows] == [(1, 12)]
     assert_same_rows(bar_increments(reports, 3, by_day=True), bar_increments(reports))
+
+
+def test_ingest_writes_only_the_revised_buckets_twice(spark, tmp_path, writes):
+    job = BarIngest(str(tmp_path), n_buckets=1)
+    first, second = bars_of(2), [*bars_of(3, 4), bar("A", 2, "15:30:00", 0.9, file=4)]
+    job.apply_batch(raw_bars_of(spark, first), 0)
+    writes.clear()
+    job.apply_batch(raw_bars_of(spark, second), 1)
+    assert [write[1:] for write in writes if write.n_rows] == [(1, 18), (0, 6)]
+    stored = job.read(spark)
+    assert_same_rows(stored, settle_bars(reports_of(spark, first + second)).select(stored.columns))
