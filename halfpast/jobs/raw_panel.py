@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from halfpast.functions.numeric import finite, quoted
 from halfpast.operators.cleaning import bar_report_columns, has_usable_key, is_usable_bar
-from halfpast.operators.panel import join_bars_daily
+from halfpast.operators.panel import join_bars_daily_by_day
 from halfpast.settings import BAR_KEY, BAR_MEASURES, DAILY_MEASURES, DateRange
 from halfpast.sources.day_files import CsvColumn
 from halfpast.sources.vendor_files import BAR_FEED, DAILY_FEED, read_feed_with_extras
-from halfpast.storage import FileSystem
+from halfpast.storage import FileSystem, materialize
 
 PANEL_COLUMNS = [*BAR_KEY, *BAR_MEASURES, *DAILY_MEASURES]
 
@@ -27,6 +27,7 @@ def load_wide_panel(
     start: str | None = None,
     end: str | None = None,
     csv_options: Mapping[str, str] | None = None,
+    bars_path: str | None = None,
 ) -> DataFrame:
     """Each usable bar beside each daily row of its stock and day, with all their extra columns.
 
@@ -34,23 +35,29 @@ def load_wide_panel(
     empty or its file lacks the column. A name that both feeds use gets ``_x`` for the bars and
     ``_y`` for the daily rows, and so does one that is taken otherwise, case aside. A blank header
     becomes ``unnamed``.
+
+    The rows come gathered by day. They read a table of parsed bars, which ``bars_path`` can place.
     """
     days = DateRange.parse(start, end)
     (bars, bar_extras), (daily, daily_extras) = (
         read_feed_with_extras(spark, input_folder, feed, days, csv_options)
         for feed in (BAR_FEED, DAILY_FEED)
     )
-    panel = join_bars_daily(
-        bars.where(is_usable_bar()).select(*bar_report_columns(), *[c.name for c in bar_extras]),
+    kept = [*bar_report_columns(), *[column.name for column in bar_extras]]
+    panel = join_bars_daily_by_day(
+        materialize(bars.where(is_usable_bar()).select(*kept), bars_path, compression="zstd"),
         daily.where(has_usable_key()).withColumns({name: finite(name) for name in DAILY_MEASURES}),
     )
     return panel.select(*PANEL_COLUMNS, *_under_own_names(bar_extras, daily_extras))
 
 
 def store_wide_panel(panel: DataFrame, path: str) -> DataFrame:
-    """Write the panel as a new Parquet table by day, which appears only whole, and read it back."""
+    """Write the panel as a new Parquet table by day, which appears only whole, and read it back.
+
+    It is not shuffled, so it should be gathered by day as :func:`load_wide_panel` leaves it.
+    """
     with FileSystem(panel.sparkSession, path).staged(path) as staged:
-        panel.hint("rebalance", "trade_date").write.partitionBy("trade_date").parquet(staged)
+        panel.write.partitionBy("trade_date").parquet(staged)
     stored = panel.sparkSession.read.schema(panel.schema).parquet(path)
     return stored.select(*map(quoted, panel.columns))
 

@@ -16,6 +16,7 @@ from halfpast.jobs.dataset import run_dataset_job
 from halfpast.jobs.history import FeedHistory
 from halfpast.jobs.intake import take_in
 from halfpast.jobs.ledger import TargetLedger
+from halfpast.jobs.raw_panel import load_wide_panel, store_wide_panel
 from halfpast.models.boosting import Boosting
 from halfpast.operators.boosting import fit_boosted_trees
 from halfpast.operators.cleaning import bar_reports, daily_reports, settle_bars
@@ -186,3 +187,11 @@ def test_ingest_writes_only_the_revised_buckets_twice(spark, tmp_path, writes):
     assert [write[1:] for write in writes if write.n_rows] == [(1, 18), (0, 6)]
     stored = job.read(spark)
     assert_same_rows(stored, settle_bars(reports_of(spark, first + second)).select(stored.columns))
+
+
+def test_the_wide_panel_is_joined_and_stored_in_one_shuffle(
+    spark, vendor_files, tmp_path, writes, tiny_limits
+):
+    stored = store_wide_panel(load_wide_panel(spark, str(vendor_files)), str(tmp_path / "panel"))
+    assert sum(write.n_shuffles for write in writes) == 1
+    assert stored.agg(F.count("*"), F.count("venue")).first() == (12, 6)
