@@ -63,12 +63,28 @@ def _audit_feed(
 
 
 def panel_coverage(reports: DataFrame, daily: DataFrame, cutoff: dt.time = CUTOFF) -> DataFrame:
-    """Per day, how many stocks have the bars and the daily row that the dataset needs."""
-    sightings = union_all([reports.select(*BAR_KEY).distinct(), daily.select(*STOCK_DAY)])
+    """Per day, how many stocks have the bars and the daily row that the dataset needs.
+
+    A stock's regular bars of a day are one bit each, so only the bars between the quarter hours
+    are told apart by their times.
+    """
+    slot, ts = F.col("slot"), F.col("ts")
+    is_regular = slot.between(FIRST_SLOT, LAST_SLOT) & (ts == slot_end(slot))
+    bit = F.when(is_regular, F.call_function("shiftleft", F.lit(1), slot - FIRST_SLOT)).otherwise(1)
+    bars = (
+        reports.withColumn("slot", slot_number())
+        .groupBy(*STOCK_DAY, F.when(~is_regular, ts).alias("tick"))
+        .agg(
+            F.bit_count(F.bit_or(bit)).alias("n_bars"),
+            F.max("ts").alias("ts"),
+            F.bool_or(is_at(cutoff)).alias("has_cutoff_bar"),
+        )
+    )
+    sightings = union_all([bars, daily.select(*STOCK_DAY, F.lit(0).alias("n_bars"))])
     stock_days = sightings.groupBy(*STOCK_DAY).agg(
-        F.count("ts").alias("n_bars"),
+        F.sum("n_bars").alias("n_bars"),
         F.max("ts").alias("ts"),
-        F.bool_or(is_at(cutoff)).alias("has_cutoff_bar"),
+        F.bool_or("has_cutoff_bar").alias("has_cutoff_bar"),
         F.bool_or(F.isnull("ts")).alias("has_daily"),
     )
     return stock_days.groupBy("trade_date").agg(

@@ -22,6 +22,7 @@ from halfpast.operators.boosting import fit_boosted_trees
 from halfpast.operators.cleaning import bar_reports, daily_reports, settle_bars
 from halfpast.operators.increments import bar_increments
 from halfpast.operators.panel import join_bars_daily, join_bars_daily_by_day
+from halfpast.operators.quality import panel_coverage
 from halfpast.settings import DateRange
 from halfpast.sources.dataset_files import read_dataset
 from halfpast.sources.tables import SCHEMAS
@@ -195,3 +196,15 @@ def test_the_wide_panel_is_joined_and_stored_in_one_shuffle(
     stored = store_wide_panel(load_wide_panel(spark, str(vendor_files)), str(tmp_path / "panel"))
     assert sum(write.n_shuffles for write in writes) == 1
     assert stored.agg(F.count("*"), F.count("venue")).first() == (12, 6)
+
+
+def test_coverage_keeps_no_key_per_regular_bar(spark):
+    times = ["00:00:00", "09:30:00", "09:45:00", "15:29:59.5", "15:30:00", "16:00:00", "23:59:59"]
+    reports = reports_of(spark, [bar("A", 2, time) for time in times * 2] + bars_of(2, stocks="B"))
+    coverage = panel_coverage(reports, daily_reports(raw_daily_of(spark, 2, 3)))
+    keys = [line.partition("keys=[")[2].partition("]")[0] for line in plan_of(coverage).split("\n")]
+    assert not any(", ts#" in own for own in keys)
+    assert [row[:7] for row in sorted(coverage.collect())] == [
+        (day(2), 10, 2, 2, 2, 1, 0),
+        (day(3), 0, 0, 0, 0, 0, 1),
+    ]
