@@ -39,6 +39,10 @@ _DAY_END_FIELDS = (
     "has_cutoff_bar boolean"
 )
 
+# Each key of the state store costs milliseconds per batch, so stocks share keys by their hash.
+# Checkpoints depend on this number.
+_STATE_GROUPS = 2_048
+
 
 @dataclass(frozen=True)
 class CutoffFeatureStream:
@@ -46,8 +50,8 @@ class CutoffFeatureStream:
 
     Files must arrive whole and in name order. A first query reduces each stock's day to its last
     few increments on either side of the cutoff, so that no flood of ticks reaches a key. A second
-    keeps each stock's latest increments in Spark's state store. A batch thus reads and writes the
-    state of its own stocks alone, and a stock may pause for any time.
+    keeps each stock's latest increments in Spark's state store. A batch thus reads and writes only
+    the state of its own stocks' groups, and a stock may pause for any time.
     """
 
     folder: str
@@ -87,10 +91,11 @@ class CutoffFeatureStream:
         inbox = f"{self.folder}/day_ends"
         FileSystem(spark, inbox).make_folder(inbox)
         days = spark.readStream.schema(_DAY_END_FIELDS).parquet(inbox, recursiveFileLookup=True)
-        packed = days.groupBy("stock_id").applyInPandasWithState(
-            _follow_stock(2 * self.count),
+        grouped = days.withColumn("group", F.pmod(F.xxhash64("stock_id"), F.lit(_STATE_GROUPS)))
+        packed = grouped.groupBy("group").applyInPandasWithState(
+            _follow_stocks(2 * self.count),
             outputStructType="stock_id string, trade_date date, lags array<double>",
-            stateStructType="latest array<double>",
+            stateStructType="stocks array<string>, latest array<array<double>>",
             outputMode="append",
             timeoutConf=GroupStateTimeout.NoTimeout,
         )
@@ -109,18 +114,19 @@ class CutoffFeatureStream:
         return read_partitions(spark, f"{self.folder}/features", schema)
 
 
-def _follow_stock(width: int) -> Callable:
-    """What takes a stock through its new days. Its state is its ``width`` latest values."""
+def _follow_stocks(width: int) -> Callable:
+    """What takes some stocks through their new days. It keeps ``width`` latest values of each."""
 
-    def follow(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-        (latest,), emitted = state.getOption or ([],), []
-        days = [day for part in parts for day in part.itertuples()]
-        for day in sorted(days, key=lambda day: day.trade_date):
-            lags = (day.early.tolist() + latest)[:width]
-            latest = (day.late.tolist() + lags)[:width]
-            if day.has_cutoff_bar:
-                emitted.append((*key, day.trade_date, lags))
-        state.update((latest,))
+    def follow(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        latest, emitted = dict(zip(*state.getOption or (), strict=True)), []
+        names = [*STOCK_DAY, "early", "late", "has_cutoff_bar"]
+        days = [day for part in parts for day in zip(*[part[n] for n in names], strict=True)]
+        for stock, date, early, late, has_cutoff_bar in sorted(days, key=lambda day: day[1]):
+            lags = (early.tolist() + latest.get(stock, []))[:width]
+            latest[stock] = (late.tolist() + lags)[:width]
+            if has_cutoff_bar:
+                emitted.append((stock, date, lags))
+        state.update((list(latest), list(latest.values())))
         if emitted:
             yield pd.DataFrame(emitted, columns=[*STOCK_DAY, "lags"])
 

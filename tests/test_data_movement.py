@@ -21,6 +21,7 @@ from halfpast.models.boosting import Boosting
 from halfpast.operators.boosting import fit_boosted_trees
 from halfpast.operators.cleaning import bar_reports, daily_reports, settle_bars
 from halfpast.operators.increments import bar_increments
+from halfpast.operators.lags import intraday_lags
 from halfpast.operators.panel import join_bars_daily, join_bars_daily_by_day
 from halfpast.operators.quality import panel_coverage
 from halfpast.settings import DateRange
@@ -28,6 +29,7 @@ from halfpast.sources.dataset_files import read_dataset
 from halfpast.sources.tables import SCHEMAS
 from halfpast.sources.vendor_files import BAR_FEED, read_feed, write_vendor_files
 from halfpast.streaming.bars import BarIngest, IncrementStream, PanelStream
+from halfpast.streaming.features import CutoffFeatureStream
 from halfpast.streaming.runner import split_into_deliveries
 from tests.support import assert_same_rows, bar, dataset_of, day, raw_bars_of, reports_of
 
@@ -208,3 +210,16 @@ def test_coverage_keeps_no_key_per_regular_bar(spark):
         (day(2), 10, 2, 2, 2, 1, 0),
         (day(3), 0, 0, 0, 0, 0, 1),
     ]
+
+
+def test_stocks_that_share_a_state_key_keep_their_own_lags(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("halfpast.streaming.features._STATE_GROUPS", 1)
+    batches = [[*bars_of(2), bar("A", 2, "16:00:00")], bars_of(4, 3, stocks="BC"), bars_of(9)]
+    job = CutoffFeatureStream(str(tmp_path), count=5)
+    for batch_id, rows in enumerate(batches):
+        job.apply_batch(reports_of(spark, rows), batch_id)
+        query = job.start_lags(spark)
+        query.awaitTermination()
+        assert query.recentProgress[0].stateOperators[0].numRowsTotal == 1
+    everything = reports_of(spark, [row for rows in batches for row in rows])
+    assert_same_rows(job.read(spark), intraday_lags(everything, 5))
