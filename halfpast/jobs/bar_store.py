@@ -49,7 +49,7 @@ class BarStore:
 
     def load(self, reports: DataFrame) -> None:
         """Fill a new store. Later outcomes compare with the values of this load."""
-        self._table.load(settle_bars(reports).hint("rebalance", "trade_date").withColumn("as_loaded", F.struct(*BAR_MEASURES)))
+        self._table.load(_settled_by_day(reports).withColumn("as_loaded", F.struct(*BAR_MEASURES)))
 
     def merge(self, reports: DataFrame) -> None:
         """Apply new bars and corrections, settling only the buckets that they touch."""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from halfpast.frames import MAX_BAR_SPLIT_BYTES, local_frame, split_bytes, union_all
+from halfpast.jobs.bar_store import BarStore
 from halfpast.jobs.dataset import run_dataset_job
 from halfpast.jobs.history import FeedHistory
 from halfpast.jobs.intake import take_in
@@ -223,3 +224,14 @@ def test_stocks_that_share_a_state_key_keep_their_own_lags(spark, tmp_path, monk
         assert query.recentProgress[0].stateOperators[0].numRowsTotal == 1
     everything = reports_of(spark, [row for rows in batches for row in rows])
     assert_same_rows(job.read(spark), intraday_lags(everything, 5))
+
+
+def test_a_bar_store_is_loaded_in_one_shuffle_and_takes_a_flood(spark, tmp_path, writes):
+    store = BarStore(spark, str(tmp_path))
+    store.load(reports_of(spark, bars_of(2, 3)))
+    assert [write[1:] for write in writes] == [(1, 12)]
+    correction = reports_of(spark, [bar("A", 2, "15:30:00", 0.9, file=4)])
+    copies = correction.crossJoin(spark.range(60_000)).drop("id")
+    store.merge(copies.unionByName(reports_of(spark, bars_of(4))))
+    outcomes = dict(store.read().groupBy("outcome").count().collect())
+    assert outcomes == {"kept": 11, "updated": 1, "inserted": 6}
