@@ -108,7 +108,7 @@ def shapley_values(
             if leaf in tree.lines and (players := sorted({*path, *tree.lines[leaf].features})):
                 game = _line_factors(players, path, _line_terms(tree, leaf, backgrounds), columns)
                 excess = tree.lines[leaf].intercept - tree.values[leaf]
-                contributions[players] += _line_game(excess, *game, rule(len(players)))
+                contributions[players] += _line_contributions(excess, *game, rule(len(players)))
     return contributions
 
 
@@ -148,6 +148,34 @@ def _line_factors(
     return known, unknown
 
 
+def _line_contributions(
+    constant: float, known: np.ndarray, unknown: np.ndarray, rule: Quadrature
+) -> np.ndarray:
+    """:func:`_line_game`, which for short lines is solved once per pattern and looked up.
+
+    Among rows in which the same features let the line apply, the values are linear in the terms.
+    """
+    passes, terms = known
+    depth, n_rows = passes.shape
+    if 2**depth * (depth + 1) >= n_rows:
+        return _line_game(constant, known, unknown, rule)
+    bits = 1 << np.arange(depth)
+    cases = (np.arange(2**depth) & bits[:, None] > 0).astype(float)
+    offsets = _line_game(constant, np.stack([cases, np.zeros_like(cases)]), unknown, rule)
+    unit_terms = np.stack([np.tile(cases, depth), np.eye(depth).repeat(2**depth, axis=1)])
+    no_means = np.stack([unknown[0], np.zeros_like(unknown[1])])
+    slopes = np.split(_line_game(0.0, unit_terms, no_means, rule), depth, axis=1)
+
+    patterns = np.einsum("i,ij->j", bits.astype(float), passes).astype(np.intp)
+    values = offsets.take(patterns, axis=1)
+    part = np.empty_like(values)
+    for slope, term in zip(slopes, terms, strict=True):
+        slope.take(patterns, axis=1, out=part, mode="wrap")
+        part *= term
+        values += part
+    return values
+
+
 def _line_game(
     constant: float, known: np.ndarray, unknown: np.ndarray, rule: Quadrature
 ) -> np.ndarray:

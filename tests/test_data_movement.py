@@ -5,6 +5,7 @@ import pickle
 from contextlib import redirect_stdout
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark import RDD
@@ -18,7 +19,9 @@ from halfpast.jobs.history import FeedHistory
 from halfpast.jobs.intake import take_in
 from halfpast.jobs.ledger import TargetLedger
 from halfpast.jobs.raw_panel import load_wide_panel, store_wide_panel
+from halfpast.models import shapley
 from halfpast.models.boosting import Boosting
+from halfpast.models.trees import reached_leaves
 from halfpast.operators.boosting import fit_boosted_trees
 from halfpast.operators.cleaning import bar_reports, daily_reports, settle_bars
 from halfpast.operators.increments import bar_increments
@@ -27,12 +30,14 @@ from halfpast.operators.panel import join_bars_daily, join_bars_daily_by_day
 from halfpast.operators.quality import panel_coverage
 from halfpast.settings import DateRange
 from halfpast.sources.dataset_files import read_dataset
+from halfpast.sources.models import tree_model
 from halfpast.sources.tables import SCHEMAS
 from halfpast.sources.vendor_files import BAR_FEED, read_feed, write_vendor_files
 from halfpast.streaming.bars import BarIngest, IncrementStream, PanelStream
 from halfpast.streaming.features import CutoffFeatureStream
 from halfpast.streaming.runner import split_into_deliveries
 from tests.support import assert_same_rows, bar, dataset_of, day, raw_bars_of, reports_of
+from tests.test_trees import LINEAR_NODES
 
 
 class Write(NamedTuple):
@@ -235,3 +240,22 @@ def test_a_bar_store_is_loaded_in_one_shuffle_and_takes_a_flood(spark, tmp_path,
     store.merge(copies.unionByName(reports_of(spark, bars_of(4))))
     outcomes = dict(store.read().groupBy("outcome").count().collect())
     assert outcomes == {"kept": 11, "updated": 1, "inserted": 6}
+
+
+def test_lines_are_solved_per_pattern_and_not_per_row(monkeypatch):
+    def counted(constant, known, *others):
+        widths.append(known.shape[2])
+        return solve(constant, known, *others)
+
+    model, random = tree_model("main", LINEAR_NODES.values()), np.random.default_rng(3)
+    shape = len(model.features), 2_000
+    columns = random.choice([np.nan, 0, 1, 2, -0.37, 1.6e3], shape)
+    counts = [np.bincount(reached_leaves(t, columns), minlength=len(t.values)) for t in model.trees]
+    shares = list(map(shapley.branch_shares, model.trees, counts))
+    known = model, shares, shapley.term_backgrounds(model, shapley.term_sums(model, columns))
+    one_by_one = np.hstack([shapley.shapley_values(*known, columns[:, [n]]) for n in range(200)])
+    solve, widths = shapley._line_game, []
+    monkeypatch.setattr(shapley, "_line_game", counted)
+    together = shapley.shapley_values(*known, columns)
+    np.testing.assert_allclose(together[:, :200], one_by_one, rtol=1e-12, atol=1e-10)
+    assert 0 < max(widths) < 200
