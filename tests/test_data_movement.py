@@ -23,12 +23,13 @@ from halfpast.models import shapley
 from halfpast.models.boosting import Boosting
 from halfpast.models.trees import reached_leaves
 from halfpast.operators.boosting import fit_boosted_trees
+from halfpast.operators.by_stock import partition_by_stock
 from halfpast.operators.cleaning import bar_reports, daily_reports, settle_bars
 from halfpast.operators.increments import bar_increments
-from halfpast.operators.lags import intraday_lags
+from halfpast.operators.lags import increments_within_reach, intraday_lags
 from halfpast.operators.panel import join_bars_daily, join_bars_daily_by_day
 from halfpast.operators.quality import panel_coverage
-from halfpast.settings import DateRange
+from halfpast.settings import STOCK_DAY, DateRange
 from halfpast.sources.dataset_files import read_dataset
 from halfpast.sources.models import tree_model
 from halfpast.sources.tables import SCHEMAS
@@ -259,3 +260,35 @@ def test_lines_are_solved_per_pattern_and_not_per_row(monkeypatch):
     together = shapley.shapley_values(*known, columns)
     np.testing.assert_allclose(together[:, :200], one_by_one, rtol=1e-12, atol=1e-10)
     assert 0 < max(widths) < 200
+
+
+def test_days_are_gzipped_unless_a_run_asks_for_the_same_rows_as_plain_text(
+    spark, data_dir, vendor_files, tmp_path
+):
+    folders = spark, str(vendor_files), str(tmp_path)
+    run_dataset_job(*folders, "2024-01-01", "2024-01-09", data_dir)
+    assert {part.suffix for part in tmp_path.rglob("part-*")} == {".gz"}
+    first = read_dataset(spark, str(tmp_path)).toArrow()
+    run_dataset_job(*folders, "2024-01-01", "2024-01-09", data_dir, compress=False)
+    assert {part.suffix for part in tmp_path.rglob("part-*")} == {".csv"}
+    assert_same_rows(read_dataset(spark, str(tmp_path)), first, tolerance=0)
+
+
+def test_packed_bars_arrive_whole_and_where_plain_ones_would(spark):
+    odd = [bar("A", 2, "10:00:00"), bar("A", 2, "10:00:00.000001", 1e-300, file=9)] * 2
+    reports = reports_of(spark, bars_of(2, 3, stocks="ABCDÄ ") + odd)
+    both = partition_by_stock(reports, 3), reports.repartition(3, "stock_id")
+    placed = [rows.withColumn("task", F.spark_partition_id()) for rows in both]
+    assert_same_rows(*placed, tolerance=0)
+    assert partition_by_stock(reports.limit(0), 3).isEmpty()
+
+
+def test_counted_bars_travel_packed_to_as_many_tasks_as_they_need(spark):
+    reports = reports_of(spark, bars_of(2, 3))
+    counted = reports.groupBy(*STOCK_DAY).agg(F.lit(1_000).alias("n_reports"))
+    many = counted.crossJoin(spark.range(150_000))
+    plan = plan_of(increments_within_reach(reports, counted=many))
+    unpacking, shuffle = plan.split(" Exchange ")
+    assert "Generate inline" in unpacking
+    assert ", 400)" in shuffle.splitlines()[0]
+    assert_same_rows(intraday_lags(reports, 4, counted=counted), intraday_lags(reports, 4))
