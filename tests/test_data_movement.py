@@ -1,6 +1,7 @@
 """How often the jobs shuffle, write and collect their rows. All rows are made up for the tests."""
 
 import io
+import json
 import pickle
 from contextlib import redirect_stdout
 from typing import NamedTuple
@@ -18,6 +19,7 @@ from halfpast.jobs.dataset import run_dataset_job
 from halfpast.jobs.history import FeedHistory
 from halfpast.jobs.intake import take_in
 from halfpast.jobs.ledger import TargetLedger
+from halfpast.jobs.panel_store import PanelStore, StoreLayout
 from halfpast.jobs.raw_panel import load_wide_panel, store_wide_panel
 from halfpast.models import shapley
 from halfpast.models.boosting import Boosting
@@ -292,3 +294,23 @@ def test_counted_bars_travel_packed_to_as_many_tasks_as_they_need(spark):
     assert "Generate inline" in unpacking
     assert ", 400)" in shuffle.splitlines()[0]
     assert_same_rows(intraday_lags(reports, 4, counted=counted), intraday_lags(reports, 4))
+
+
+def test_a_store_fits_its_buckets_to_its_bars_and_writes_days_from_them(
+    spark, data_dir, vendor_files, tmp_path, monkeypatch
+):
+    def recording(writer, path, **options):
+        plans.append(plan_of(writer._df))
+        return write(writer, path, **options)
+
+    monkeypatch.setattr("halfpast.operators.by_stock._MAX_TASK_BARS", 4)
+    monkeypatch.setattr("halfpast.jobs.dataset._MIN_PART_ROWS", 1)
+    folder, output = tmp_path / "store", tmp_path / "dataset"
+    PanelStore(spark, str(folder), StoreLayout(n_buckets=None)).add_files(str(vendor_files))
+    assert json.loads((folder / "layout.json").read_text())["n_buckets"] == 3
+    write, plans = DataFrameWriter.csv, []
+    monkeypatch.setattr(DataFrameWriter, "csv", recording)
+    PanelStore(spark, str(folder)).build(str(output), "2024-01-01", "2024-01-09", data_dir)
+    assert ["REBALANCE" in plan for plan in plans] == [False]
+    assert {part.suffix for part in output.rglob("part-*")} == {".gz"}
+    assert read_dataset(spark, str(output)).count() == 4
