@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from halfpast.frames import MAX_BAR_SPLIT_BYTES, local_frame, split_bytes, union_all
 from halfpast.jobs.bar_store import BarStore
-from halfpast.jobs.dataset import run_dataset_job
+from halfpast.jobs.dataset import _kept_for_commits, run_dataset_job
 from halfpast.jobs.history import FeedHistory
 from halfpast.jobs.intake import take_in
 from halfpast.jobs.ledger import TargetLedger
@@ -31,7 +31,7 @@ from halfpast.operators.increments import bar_increments
 from halfpast.operators.lags import increments_within_reach, intraday_lags
 from halfpast.operators.panel import join_bars_daily, join_bars_daily_by_day
 from halfpast.operators.quality import panel_coverage
-from halfpast.settings import STOCK_DAY, DateRange
+from halfpast.settings import LAGS, STOCK_DAY, DateRange
 from halfpast.sources.dataset_files import read_dataset
 from halfpast.sources.models import tree_model
 from halfpast.sources.tables import SCHEMAS
@@ -314,3 +314,16 @@ def test_a_store_fits_its_buckets_to_its_bars_and_writes_days_from_them(
     assert ["REBALANCE" in plan for plan in plans] == [False]
     assert {part.suffix for part in output.rglob("part-*")} == {".gz"}
     assert read_dataset(spark, str(output)).count() == 4
+
+
+def test_rows_that_wait_for_their_commit_hold_a_target_once_for_all_its_lags(spark, tmp_path):
+    names, targets = LAGS.blocks["ret_d"], np.random.default_rng(1).normal(size=(50, 80)).tolist()
+    records = [
+        {"stock_id": str(stock), "trade_date": day(n + 1), **dict(zip(names, own[n:]))}
+        for n in range(60)
+        for stock, own in enumerate(targets)
+    ]
+    rows = dataset_of(spark, [*records, {"ret_t_3": 0.1, "volume_t_26": 7.0}]).coalesce(1)
+    assert_same_rows(_kept_for_commits(rows, LAGS, str(tmp_path / "rows")), rows, tolerance=0)
+    n_bytes = sum(part.stat().st_size for part in tmp_path.rglob("part-*"))
+    assert n_bytes < len(records) * len(names) * 8 / 5
