@@ -327,3 +327,29 @@ def test_rows_that_wait_for_their_commit_hold_a_target_once_for_all_its_lags(spa
     assert_same_rows(_kept_for_commits(rows, LAGS, str(tmp_path / "rows")), rows, tolerance=0)
     n_bytes = sum(part.stat().st_size for part in tmp_path.rglob("part-*"))
     assert n_bytes < len(records) * len(names) * 8 / 5
+
+
+@pytest.fixture(scope="module")
+def busy_day(spark, tmp_path_factory):
+    """Vendor files with one part of 150,000 bars, whose returns take 40,000 different values."""
+    bars = spark.range(150_000, numPartitions=1).selectExpr(
+        "format_string('S%07d', id DIV 25) AS stock_id",
+        "DATE '2024-01-02' AS trade_date",
+        "format_string('10:%02d:00', id % 25) AS bar_time",
+        "pmod(hash(id), 40000) / 1e6 AS cum_ret",
+        "pmod(hash(id, 1), 20000) * 1e2 AS cum_volume",
+        "string(NULL) AS remark",
+        "'20240102.csv' AS file_name",
+    )
+    root = tmp_path_factory.mktemp("busy")
+    write_vendor_files(bars, raw_daily_of(spark, 2), str(root))
+    return root
+
+
+def test_parsed_returns_keep_their_dictionary_though_they_repeat_slowly(spark, busy_day):
+    with take_in(spark, str(busy_day), DateRange()) as intake:
+        (part,) = intake.reports.inputFiles()
+        stored = pq.read_metadata(part.removeprefix("file://"))
+    returns = stored.row_group(0).column(stored.schema.names.index("cum_ret"))
+    assert returns.num_values == 150_000
+    assert returns.has_dictionary_page
