@@ -1,5 +1,6 @@
 """How often the jobs shuffle, write and collect their rows. All rows are made up for the tests."""
 
+import gzip
 import io
 import json
 import pickle
@@ -353,3 +354,10 @@ def test_parsed_returns_keep_their_dictionary_though_they_repeat_slowly(spark, b
     returns = stored.row_group(0).column(stored.schema.names.index("cum_ret"))
     assert returns.num_values == 150_000
     assert returns.has_dictionary_page
+
+
+def test_restored_bars_are_packed_tighter_than_by_the_fastest_gzip(busy_day):
+    (part,) = (busy_day / BAR_FEED.folder).rglob("part-*")
+    text = gzip.decompress(part.read_bytes())
+    assert text.count(b"\n") == 150_001
+    assert part.stat().st_size < 0.9 * len(gzip.compress(text, 1))
